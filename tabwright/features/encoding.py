@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.features.stage import Setting, Stage
-from tabwright.functions.values import column, mapped, quoted
+from tabwright.functions import sql
+from tabwright.functions.values import column, mapped
 from tabwright.operators.joins import lookup_join
 from tabwright.operators.profile import value_counts
 from tabwright.operators.ranking import numbered
@@ -93,8 +94,8 @@ class FeatureEncoderModel(Stage, Model):
 
     def _vector(self) -> Column:
         settings = self.settings
-        numbers = [f"coalesce(double({quoted(name)}), double('NaN'))" for name in settings.numericCols]
-        slots = [quoted(slot_column(name)) for name in settings.categoricalCols]
+        numbers = [f"coalesce(double({sql.quoted(name)}), double('NaN'))" for name in settings.numericCols]
+        slots = [sql.quoted(slot_column(name)) for name in settings.categoricalCols]
         if settings.width <= DENSE_SLOTS:
             ones = [f"if({slot} IN ({', '.join(slots)}), 1D, 0D)" for slot in range(len(numbers), settings.width)]
             return array_to_vector(F.expr(f"array({', '.join(numbers + ones)})"))

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.features.stage import Setting, Stage
-from tabwright.functions.values import column, double_sql, finite_sql
+from tabwright.functions import sql
+from tabwright.functions.values import column
 from tabwright.operators.profile import value_counts
 from tabwright.operators.quantiles import approx_quantiles, exact_quantiles
 
@@ -30,7 +31,7 @@ class MedianImputerModel(Stage, Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumns(
             {
-                name: F.expr(f"coalesce({finite_sql(name)}, {double_sql(fill)})")
+                name: F.expr(f"coalesce({sql.finite(name)}, {sql.double(fill)})")
                 for name, fill in self.settings.fills.items()
             }
         )

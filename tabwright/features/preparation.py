@@ -3,12 +3,15 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StructType
 
 from tabwright.features.encoding import FeatureEncoder
 from tabwright.features.imputers import MedianImputer, ModeImputer
 from tabwright.features.scaling import Standardiser
+from tabwright.features.stage import Setting, Stage
+from tabwright.runtime.threads import in_parallel
 
 
 @dataclass(frozen=True)
@@ -35,12 +38,34 @@ class FeatureRoles:
         return [name for name in self.numeric if name not in self.flags]
 
 
-def preparation(roles: FeatureRoles, fill: bool = False, output: str | None = "features") -> Pipeline:
-    """Standardise the numbers, one-hot the categories and assemble both into ``output``.
+class Preparation(Stage, Estimator):
+    """Standardises the numbers, one-hot encodes the categories and assembles both into a vector.
 
-    With ``fill``, missing numbers first take the median and missing categories the mode.
+    The fitted pipeline has the stages for the numbers and then those for the categories.
     """
-    numeric, categorical = list(roles.numeric), list(roles.categorical)
-    imputers = [MedianImputer(inputCols=numeric), ModeImputer(inputCols=categorical)] if fill else []
-    encoder = FeatureEncoder(numericCols=numeric, categoricalCols=categorical, outputCol=output)
-    return Pipeline(stages=[*imputers, Standardiser(inputCols=roles.continuous), encoder])
+
+    numericCols = Setting("the numeric feature columns", ())
+    categoricalCols = Setting("the categorical feature columns", ())
+    flagCols = Setting("the numeric columns that keep their 0/1 scale", ())
+    fill = Setting("whether missing numbers first take the median, and categories the mode", False)
+    outputCol = Setting("the vector column to add; null for only the slot columns", "features")
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        settings = self.settings
+        roles = FeatureRoles(settings.numericCols, settings.categoricalCols, settings.flagCols)
+        numbers = [Standardiser(inputCols=roles.continuous)]
+        categories = [
+            FeatureEncoder(numericCols=roles.numeric, categoricalCols=roles.categorical, outputCol=settings.outputCol)
+        ]
+        if settings.fill:
+            numbers.insert(0, MedianImputer(inputCols=roles.numeric))
+            categories.insert(0, ModeImputer(inputCols=roles.categorical))
+        # The two branches read different columns, so neither waits for the other.
+        branches = [Pipeline(stages=numbers), Pipeline(stages=categories)]
+        fitted = in_parallel(dataset.sparkSession, lambda branch: branch.fit(dataset), branches)
+        return PipelineModel([stage for branch in fitted for stage in branch.stages])
+
+
+def preparation(roles: FeatureRoles, **settings) -> Preparation:
+    """The preparation of the columns in ``roles``."""
+    return Preparation(numericCols=roles.numeric, categoricalCols=roles.categorical, flagCols=roles.flags, **settings)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.features.stage import Setting, Stage
-from tabwright.functions.values import double_sql, finite_sql
+from tabwright.functions import sql
 from tabwright.runtime.bounds import local_table
 
 
@@ -22,7 +22,7 @@ class Standardiser(Stage, Estimator):
         # A constant column is recognised by its extremes: its deviation may be rounding noise.
         statistics = [
             F.expr(f"if(min({x}) = max({x}), array(min({x}), 1D), array(avg({x}), stddev_pop({x})))")
-            for x in map(finite_sql, names)
+            for x in map(sql.finite, names)
         ]
         learned = dict(zip(names, dataset.agg(*statistics).first())) if names else {}
         return StandardiserModel(
@@ -46,7 +46,7 @@ class StandardiserModel(Stage, Model):
         centers, spreads = self.settings.centers, self.settings.spreads
         return dataset.withColumns(
             {
-                name: F.expr(f"({finite_sql(name)} - {double_sql(center)}) / {double_sql(spreads[name])}")
+                name: F.expr(f"({sql.finite(name)} - {sql.double(center)}) / {sql.double(spreads[name])}")
                 for name, center in centers.items()
             }
         )

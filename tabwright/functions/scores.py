@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tabwright.functions.values import pick
+
 # The risk bands in rising order, and the scores at which the second and the third begin.
 RISK_BANDS = ("low", "medium", "high")
 RISK_BAND_STARTS = (0.35, 0.65)
@@ -28,7 +30,7 @@ def predicted_class(score: Column, threshold: float = DECISION_THRESHOLD) -> Col
 
 def risk_group(score: Column, captions: Sequence[str] = ("low risk", "high risk")) -> Column:
     """The caption of the predicted class."""
-    return F.get(F.lit(list(captions)), predicted_class(score))
+    return pick(captions, predicted_class(score))
 
 
 def displayed(score: Column) -> Column:

@@ -1,47 +1,21 @@
 """Missing values, flags, ratios and small literal lookups."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
 
-
-def quoted(name: str) -> str:
-    """A column name as a SQL identifier, whatever dots or spaces a CSV header gave it."""
-    return "`" + name.replace("`", "``") + "`"
+from tabwright.functions import sql
 
 
 def column(name: str) -> Column:
-    return F.col(quoted(name))
-
-
-def double_sql(number: float | None) -> str:
-    """A SQL literal that parses back to exactly ``number``."""
-    return "double(NULL)" if number is None else f"double('{float(number)!r}')"
-
-
-def finite_sql(name: str) -> str:
-    value = f"double({quoted(name)})"
-    return f"if(abs({value}) < double('inf'), {value}, NULL)"
+    """The column with exactly this name."""
+    return F.expr(sql.quoted(name))
 
 
 def finite(name: str) -> Column:
     """The column as a double, with null for NaN and the infinities."""
-    return F.expr(finite_sql(name))
-
-
-def nan_as_null(field: StructField) -> Column:
-    """The column in its own type, with null as the only way to be missing."""
-    value = column(field.name)
-    if isinstance(field.dataType, (DoubleType, FloatType)):
-        return F.when(~F.isnan(value), value)
-    return value
-
-
-def is_flag(name: str) -> Column:
-    """True for 0 and 1, and false for anything else, null included."""
-    return F.expr(f"coalesce({quoted(name)} IN (0, 1), false)")
+    return F.expr(sql.finite(name))
 
 
 def repaired_flag(name: str) -> Column:
@@ -54,16 +28,16 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def mapped(key: Column, values: Mapping, value_type: str) -> Column:
-    """``values[key]`` for a small mapping, and null for other keys."""
-    if not values:
-        return F.lit(None).cast(value_type)
-    choices = F.array(*[F.lit(value).cast(value_type) for value in values.values()])
-    return F.get(choices, position_in(key, list(values)))
+def position_in(value: Column, options: Iterable) -> Column:
+    """The position of ``value`` in a short list, from 0; -1 if it is not there, and null for null."""
+    return F.array_position(F.expr(sql.array(options)), value).cast("int") - 1
+
 
+def pick(values: Iterable, position: Column | str, value_type: str | None = None) -> Column:
+    """The value at a position of a short list, from 0, and null outside it."""
+    return F.get(F.expr(sql.array(values, value_type)), position)
 
-def position_in(value: Column, options: list) -> Column:
-    """The position of ``value`` in a short list, from 0, and null if it is not there."""
-    if not options:
-        return F.lit(None).cast("int")
-    return F.nullif(F.array_position(F.lit(options), value), F.lit(0)).cast("int") - 1
+
+def mapped(key: Column, values: Mapping, value_type: str) -> Column:
+    """``values[key]`` for a small mapping, and null for other keys."""
+    return pick(values.values(), position_in(key, values), value_type)

@@ -17,10 +17,10 @@ from pyspark.sql.types import ArrayType
 
 from tabwright.errors import SizeLimitError
 from tabwright.features.stage import Setting, Stage
-from tabwright.functions.values import column
+from tabwright.functions.values import column, pick
 from tabwright.learners.blocks import Blocks
 from tabwright.runtime import bounds
-from tabwright.runtime.arrays import to_lists, to_matrix
+from tabwright.runtime.arrays import to_columns, to_lists
 from tabwright.runtime.session import ship_package
 
 # Trees work on dense rows. A wider vector calls for a linear model.
@@ -28,9 +28,9 @@ MAX_WIDTH = 4_096
 
 
 class Examples(NamedTuple):
-    """One block of training rows: features, class positions and a random seed per row."""
+    """One block of training rows: values (feature, row), and each row's class position and random seed."""
 
-    matrix: np.ndarray
+    columns: np.ndarray
     labels: np.ndarray
     seeds: np.ndarray
 
@@ -69,11 +69,11 @@ class Classifier(Stage, Estimator):
             raise SizeLimitError(f"Trees take at most {MAX_WIDTH} features, not {width}.")
 
         def pack(table: pa.Table) -> Examples:
-            matrix = to_matrix(table["features"], width)
-            if not np.isfinite(matrix).all():
+            columns = to_columns(table["features"], width)
+            if not np.isfinite(columns).all():
                 raise ValueError("Training features must be finite: fill or set aside other rows first.")
             labels = np.searchsorted(np.array(classes), table["label"].to_numpy()).astype(np.int16)
-            return Examples(matrix, labels, table["seed"].to_numpy().view(np.uint64))
+            return Examples(columns, labels, table["seed"].to_numpy().view(np.uint64))
 
         shared = {
             "featuresCol": settings.featuresCol,
@@ -113,8 +113,8 @@ class ClassifierModel(Stage, Model):
 
     def likeliest(self, shares: Column) -> Column:
         """The label with the highest of ``shares``; ties go to the smaller label."""
-        labels = F.lit(list(self.settings.classes)).cast(f"array<{self.settings.labelType}>")
-        return F.get(labels, F.array_position(shares, F.array_max(shares)).cast("int") - 1)
+        top = F.array_position(shares, F.array_max(shares)).cast("int") - 1
+        return pick(self.settings.classes, top, self.settings.labelType)
 
     def _with_shares(self, dataset: DataFrame) -> DataFrame:
         """Add the class shares as ``_shares``, without a shuffle, so that it also works on streams."""
@@ -122,13 +122,15 @@ class ClassifierModel(Stage, Model):
 
         @F.arrow_udf("array<double>")
         def class_shares(features: pa.Array) -> pa.Array:
-            return to_lists(scorer.value(to_matrix(features, width)))
+            return to_lists(scorer.value(to_columns(features, width)))
 
-        return dataset.withColumn("_shares", class_shares(feature_array(dataset, self.settings.featuresCol)))
+        # Declared nondeterministic only so that a later filter does not make Spark score twice.
+        shares = class_shares.asNondeterministic()(feature_array(dataset, self.settings.featuresCol))
+        return dataset.withColumn("_shares", shares)
 
     @abstractmethod
     def _scorer(self) -> Callable[[np.ndarray], np.ndarray]:
-        """A picklable function from a feature matrix to each row's class shares."""
+        """A picklable function from values (feature, row) to shares (row, class)."""
 
 
 def feature_array(dataset: DataFrame, name: str) -> Column:

@@ -23,7 +23,7 @@ def find_edges(blocks: Blocks, max_bins: int) -> list[np.ndarray]:
         return KeyedSums(distinct, counts[None])
 
     summaries = blocks.reduce(
-        lambda block: [summarise(values) for values in block.matrix.T],
+        lambda block: [summarise(values) for values in block.columns],
         merge_each(partial(_merged, points=points)),
     )
     edges = []
@@ -34,10 +34,10 @@ def find_edges(blocks: Blocks, max_bins: int) -> list[np.ndarray]:
     return edges
 
 
-def bin_codes(matrix: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+def bin_codes(columns: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     """The bins, one row per feature. A code is at most ``c`` if the value is at most edge ``c``."""
     code_type = np.min_scalar_type(max(map(len, edges)))
-    return np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, matrix.T)], dtype=code_type)
+    return np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, columns)], dtype=code_type)
 
 
 def bin_starts(edges: list[np.ndarray]) -> np.ndarray:

@@ -20,9 +20,9 @@ from tabwright.runtime.session import ship_package
 from tabwright.runtime.storage import materialise
 
 BLOCK_ROWS = 8_192
+MOST_ROWS_PER_TASK = 4_000_000
 FAN_IN = 16
 
-_MOST_ROWS_PER_TASK = 4_000_000
 _BUFFERED_PARTIALS = 4
 _BLOCK = "block_id bigint, data binary"
 _PARTIAL = "shard bigint, part bigint, data binary"
@@ -37,7 +37,7 @@ class Blocks:
         """``task_rows`` is the least number of rows whose work outweighs starting a task."""
         ship_package(rows.sparkSession)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.partitions = max(2, min(cores, row_count // task_rows), -(-row_count // _MOST_ROWS_PER_TASK))
+        self.partitions = max(2, min(cores, row_count // task_rows), -(-row_count // MOST_ROWS_PER_TASK))
         block_rows = BLOCK_ROWS
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

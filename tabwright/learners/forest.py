@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabwright.features.stage import Setting
 from tabwright.functions.draws import DEFAULT_SEED
-from tabwright.functions.values import column
+from tabwright.functions.values import column, pick
 from tabwright.learners import splits
 from tabwright.learners.base import Classifier, ClassifierModel, TrainingSet, feature_array
 from tabwright.learners.binning import bin_codes, find_edges
@@ -70,7 +70,7 @@ class _ForestClassifier(Classifier):
             model, views = estimator._grow(train, list(members.values()))
             return model.view_shares(rows.drop("actual"), views).select(
                 "row_id",
-                F.get(F.lit(list(members)), "view").alias("candidate"),
+                pick(members, "view").alias("candidate"),
                 model.likeliest(F.col("shares")).alias("predicted"),
             )
 
@@ -96,10 +96,12 @@ class _ForestClassifier(Classifier):
                 edges=self._bin_features(training),
             )
             pieces = grow_forest(training.blocks, rules, int(sizes.sum()))
+        nodes, last_grove = pieces.agg(F.sum("size"), F.max("grove")).first()
         model = ForestModel(
             **training.model_settings,
             numTrees=len(trees.seed),
-            numNodes=pieces.agg(F.sum("size")).first()[0],
+            numNodes=nodes,
+            numGroves=last_grove + 1,
             criterion=settings.criterion,
             classWeights=rules.class_weights.tolist(),
             pieces=pieces,
@@ -119,7 +121,7 @@ class RandomForest(_ForestClassifier):
 
     def _bin_features(self, training: TrainingSet) -> np.ndarray:
         edges = find_edges(training.blocks, self.settings.maxBins)
-        training.blocks.rewrite(lambda block: block._replace(matrix=bin_codes(block.matrix, edges).T.copy()))
+        training.blocks.rewrite(lambda block: block._replace(columns=bin_codes(block.columns, edges)))
         most = max(1, *map(len, edges))
         return np.array([np.pad(cuts, (0, most - len(cuts))) for cuts in edges])
 
@@ -139,6 +141,7 @@ class ForestModel(ClassifierModel):
 
     numTrees = Setting("the number of trees", 0)
     numNodes = Setting("the number of nodes in all trees", 0)
+    numGroves = Setting("the number of groups in which the trees are stored", 1)
     criterion = Setting("the impurity that the splits reduced", "gini")
     classWeights = Setting("the weight of a row of each class", ())
     tables = ("pieces",)
@@ -163,7 +166,8 @@ class ForestModel(ClassifierModel):
 
     def view_shares(self, rows: DataFrame, views: Sequence[View]) -> DataFrame:
         """The class ``shares`` of each row (``row_id``, ``features``) under each ``view``."""
-        return joined_votes(rows, self.pieces, views, np.array(self.settings.classWeights), self.settings.width)
+        settings, weights = self.settings, np.array(self.settings.classWeights)
+        return joined_votes(rows, self.pieces, settings.numGroves, views, weights, settings.width)
 
     def _with_shares(self, dataset: DataFrame) -> DataFrame:
         settings = self.settings

@@ -80,8 +80,8 @@ def _grow_crown(blocks: Blocks, rules: Rules, trees: np.ndarray, subtree_rows: i
         now, later = take(frontier, slice(per_pass)), take(frontier, slice(per_pass, None))
         crown, opened, _ = splits.advance(rules, crown, now, _find_cuts(blocks, rules, crown, now))
         is_small = crown.rows[opened.node] <= subtree_rows
-        small.append(take(opened, is_small))
-        frontier = concat([later, take(opened, ~is_small)])
+        small.append(take(opened, np.flatnonzero(is_small)))
+        frontier = concat([later, take(opened, np.flatnonzero(~is_small))])
     return crown, _in_tree_order(crown, concat(small))
 
 
@@ -132,17 +132,17 @@ def _grow_subtrees(
         found = _entries(rules, router, first_tree, tops.tree, small.node, block)
         reached = ((router.left[small.node[entries.at]], entries.row) for entries in found)
         for batch, row in batch_members(len(block.labels), reached):
-            matrix, labels, seeds = take(block, row)
+            features, seeds = to_bytes(block.columns.take(row, axis=1).T), block.seeds[row].view(np.int64)
             yield pa.record_batch(
-                {"batch": batch, "features": to_bytes(matrix), "label": labels, "seed": seeds.view(np.int64)}
+                {"batch": batch.astype(np.int32), "features": features, "label": block.labels[row], "seed": seeds}
             )
 
     def finish(key: tuple, rows: pa.Table) -> pa.Table:
         router, tops, small, batches = plan.value
         batch = key[0].as_py()
         tops, small = take(tops, batches[batch]), take(small, batches[batch])
-        matrix = from_bytes(rows["features"], rules.width, value_type)
-        examples = Examples(matrix, rows["label"].to_numpy(), rows["seed"].to_numpy().view(np.uint64))
+        columns = from_bytes(rows["features"], rules.width, value_type).T.copy()
+        examples = Examples(columns, rows["label"].to_numpy(), rows["seed"].to_numpy().view(np.uint64))
         grown = []
         for some in slices_by_weight(tops.rows, ENTRIES_AT_ONCE):
             entries = concat(list(_entries(rules, router, first_tree, tops.tree[some], small.node[some], examples)))
@@ -150,8 +150,8 @@ def _grow_subtrees(
             grown.append(Piece(grove, batch, small.node[some], _with_value_thresholds(rules, nodes)).as_row())
         return pa.Table.from_pylist(grown)
 
-    scattered = blocks.flat_map(scatter, "batch bigint, features binary, label smallint, seed bigint")
-    by_batch = scattered.repartitionById(len(batches), scattered.batch.cast("int")).groupBy(scattered.batch.cast("int"))
+    scattered = blocks.flat_map(scatter, "batch int, features binary, label smallint, seed bigint")
+    by_batch = scattered.repartitionById(len(batches), "batch").groupBy("batch")
     return materialise(pieces.union(by_batch.applyInArrow(finish, PIECES)))
 
 
@@ -177,12 +177,12 @@ def _entries(
     for row, tree in row_tree_pairs(len(examples.labels), np.unique(trees)):
         draws = np.ones(len(row), dtype=np.uint8)
         if rules.bootstrap:
-            luck = splits.mix(examples.seeds[row] ^ rules.trees.seed[tree])
-            draws = _POISSON_DRAWS[(luck >> 48).view(np.int64)]
-            drawn = np.flatnonzero(draws)
-            row, tree, draws = row[drawn], tree[drawn], draws[drawn]
-        found, at = positions_among(nodes, router.descend(examples.matrix, row, tree - first_tree))
-        yield Entries(row[found], at, draws[found])
+            luck = splits.mix(examples.seeds.take(row) ^ rules.trees.seed.take(tree))
+            draws = _POISSON_DRAWS.take((luck >> 48).view(np.int64))
+            drawn = np.flatnonzero(draws > 0)
+            row, tree, draws = row.take(drawn), tree.take(drawn), draws.take(drawn)
+        found, at = positions_among(nodes, router.descend(examples.columns, row, tree - first_tree))
+        yield Entries(row.take(found), at, draws.take(found))
 
 
 def _in_tree_order(nodes: Nodes, frontier: Frontier) -> Frontier:

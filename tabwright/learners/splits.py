@@ -98,11 +98,14 @@ def streams(seeds: np.ndarray, first: int, count: int) -> np.ndarray:
 def extents(examples: Examples, entries: Entries, nodes: int) -> np.ndarray:
     """Per open node and feature, minus the lowest and the highest value, so both merge by maximum."""
     order = np.argsort(entries.at.astype(np.min_scalar_type(nodes)), kind="stable")
-    starts, values = run_starts(entries.at[order]), examples.matrix.take(entries.row[order], axis=0)
-    found = np.full((2, nodes, values.shape[1]), -np.inf)
-    found[0, entries.at[order[starts]]] = -np.minimum.reduceat(values, starts)
-    found[1, entries.at[order[starts]]] = np.maximum.reduceat(values, starts)
-    return found
+    at, row = entries.at.take(order), entries.row.take(order)
+    starts, found = run_starts(at), np.full((2, len(examples.columns), nodes), -np.inf)
+    present = slice(None) if len(starts) == nodes else at[starts]
+    for feature, values in enumerate(examples.columns):
+        values = values.take(row)
+        found[0, feature, present] = -np.minimum.reduceat(values, starts)
+        found[1, feature, present] = np.maximum.reduceat(values, starts)
+    return found.swapaxes(1, 2)
 
 
 def propose(rules: Rules, nodes: Nodes, frontier: Frontier, extent: np.ndarray | None) -> Proposals:
@@ -123,13 +126,12 @@ def tally(rules: Rules, proposals: Proposals, examples: Examples, entries: Entri
     """For each proposed feature, the draws and the rows of every node, bin and class."""
     node_bits = rules.bin_bits + rules.label_bits
     cells = len(proposals.features) << node_bits
-    values, offsets = examples.matrix.ravel(), entries.row * rules.width
-    node_and_label = entries.at << node_bits | examples.labels[entries.row]
+    node_and_label = entries.at << node_bits | examples.labels.take(entries.row)
     tallies = []
-    for slot, features in enumerate(np.ascontiguousarray(proposals.features.T)):
-        bins = values[offsets + features[entries.at]]
+    for slot, features in enumerate(proposals.features.T):
+        bins = _values_of(features, examples, entries)
         if rules.edges is None:
-            bins = bins > proposals.thresholds[:, slot][entries.at]
+            bins = bins > proposals.thresholds[:, slot].take(entries.at)
         tallies.append(_count(node_and_label | bins.astype(np.intp) << rules.label_bits, entries.draws, cells))
     return tallies
 
@@ -177,8 +179,8 @@ def advance(rules: Rules, nodes: Nodes, frontier: Frontier, cuts: Cuts) -> tuple
 
 def follow(examples: Examples, entries: Entries, cuts: Cuts, moves: np.ndarray) -> Entries:
     """Move the entries to the new frontier, dropping those that have reached a leaf."""
-    values = examples.matrix.ravel()[entries.row * examples.matrix.shape[1] + cuts.feature[entries.at]]
-    at = moves.ravel()[2 * entries.at + (values > cuts.threshold[entries.at])]
+    goes_right = _values_of(cuts.feature, examples, entries) > cuts.threshold.take(entries.at)
+    at = moves.take(2 * entries.at + goes_right)
     return take(entries._replace(at=at), np.flatnonzero(at >= 0))
 
 
@@ -191,6 +193,11 @@ def weighted_impurity(counts: np.ndarray, class_weights: np.ndarray, criterion:
     return weight * np.log(weight) - (weighted * np.log(np.maximum(weighted, 1e-300))).sum(axis=0)
 
 
+def _values_of(features: np.ndarray, examples: Examples, entries: Entries) -> np.ndarray:
+    """Each entry's value of the feature that is given for its node."""
+    return examples.columns.take((features * len(examples.labels)).take(entries.at) + entries.row)
+
+
 def _may_split(rules: Rules, nodes: Nodes) -> np.ndarray:
     limits = take(rules.trees, nodes.tree)
     enough = nodes.rows >= np.maximum(limits.min_split, 2 * limits.min_leaf)
@@ -201,15 +208,15 @@ def _count(keys: np.ndarray, draws: np.ndarray, cells: int) -> KeyedSums:
     """Count into a dense array while that is small, and by sorting once it would be mostly empty."""
     if cells <= 2 * len(keys):
         rows = np.bincount(keys, minlength=cells)
-        found = np.flatnonzero(rows)
-        return KeyedSums(found, np.stack([np.bincount(keys, draws, cells)[found], rows[found]]))
+        found = np.flatnonzero(rows > 0)
+        return KeyedSums(found, np.stack([np.bincount(keys, draws, cells).take(found), rows.take(found)]))
     packed = (keys << _DRAW_BITS | draws).astype(np.int32 if cells << _DRAW_BITS < 1 << 31 else np.int64)
     packed.sort()
     keys = packed >> _DRAW_BITS
     starts = run_starts(keys)
     rows = run_lengths(starts, len(keys))
     drawn = np.diff(np.cumsum(packed & (1 << _DRAW_BITS) - 1)[starts + rows - 1], prepend=0)
-    return KeyedSums(keys[starts], np.stack([drawn, rows]))
+    return KeyedSums(keys.take(starts), np.stack([drawn, rows]))
 
 
 def _best_cut(rules: Rules, counted: KeyedSums, min_leaf: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -220,7 +227,8 @@ def _best_cut(rules: Rules, counted: KeyedSums, min_leaf: np.ndarray) -> tuple[n
     table = np.zeros((len(rules.class_weights) + 1, len(starts)))
     table[counted.keys & (1 << rules.label_bits) - 1, place_no] = counted.sums[0]
     table[-1] = np.bincount(place_no, counted.sums[1])
-    node, bins = places[starts] >> rules.bin_bits, places[starts] & (1 << rules.bin_bits) - 1
+    places = places.take(starts)
+    node, bins = places >> rules.bin_bits, places & (1 << rules.bin_bits) - 1
 
     first = run_starts(node)
     lengths = run_lengths(first, len(node))
@@ -231,7 +239,7 @@ def _best_cut(rules: Rules, counted: KeyedSums, min_leaf: np.ndarray) -> tuple[n
     left -= (ends - total).repeat(lengths, axis=1)
 
     impurity = sum(weighted_impurity(side[:-1], rules.class_weights, rules.criterion) for side in (left, right))
-    valid = np.minimum(left[-1], right[-1]) >= min_leaf[node]
+    valid = np.minimum(left[-1], right[-1]) >= min_leaf.take(node)
     # Single precision makes cuts that differ only by rounding tie, so the first of them wins.
     score = np.where(valid, -1 - impurity, -np.inf).astype(np.float32)
     top = np.maximum.reduceat(score, first)

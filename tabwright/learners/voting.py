@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.functions.values import pick
 from tabwright.learners.nodes import (
     CROWN,
     NO_BATCH,
@@ -23,7 +24,7 @@ from tabwright.learners.nodes import (
 from tabwright.operators.joins import cogroup_in_pieces
 from tabwright.operators.routing import LEAF, Router
 from tabwright.runtime import bounds
-from tabwright.runtime.arrays import concat, from_bytes, to_bytes, to_lists, to_matrix
+from tabwright.runtime.arrays import concat, from_bytes, to_bytes, to_columns, to_lists
 
 _WALKS_PER_TASK = 4_000_000
 
@@ -48,7 +49,7 @@ class View(NamedTuple):
 
 
 class WholeForest(NamedTuple):
-    """All pieces put together. Calling it gives the mean leaf shares of each matrix row."""
+    """All pieces put together. Calling it gives the mean leaf shares of each row."""
 
     router: Router
     roots: np.ndarray
@@ -69,16 +70,17 @@ class WholeForest(NamedTuple):
                 values[piece.roots + crown_start] = values[start : start + len(piece.roots)]
         return WholeForest(nodes.router, np.concatenate(roots), nodes.shares(class_weights))
 
-    def __call__(self, matrix: np.ndarray) -> np.ndarray:
-        trees, votes = len(self.roots), np.zeros((len(matrix), self.shares.shape[1]))
-        for row, root in row_tree_pairs(len(matrix), self.roots):
-            for leaves in self.router.descend(matrix, row, root).reshape(-1, max(len(matrix), 1)):
+    def __call__(self, columns: np.ndarray) -> np.ndarray:
+        rows = columns.shape[1]
+        votes = np.zeros((rows, self.shares.shape[1]))
+        for row, root in row_tree_pairs(rows, self.roots):
+            for leaves in self.router.descend(columns, row, root).reshape(-1, max(rows, 1)):
                 votes += self.shares.take(leaves, axis=0)
-        return votes / trees
+        return votes / len(self.roots)
 
 
 def joined_votes(
-    rows: DataFrame, pieces: DataFrame, views: Sequence[View], class_weights: np.ndarray, width: int
+    rows: DataFrame, pieces: DataFrame, groves: int, views: Sequence[View], class_weights: np.ndarray, width: int
 ) -> DataFrame:
     """The class ``shares`` of each ``row_id`` under each ``view`` (by position).
 
@@ -89,10 +91,10 @@ def joined_votes(
     crowns = pieces.where(F.col("batch") == CROWN)
     partial_votes = [
         _grove_votes(rows, row_count, crown, pieces, views, class_weights, width)
-        for grove in range(crowns.count())
+        for grove in range(groves)
         for crown in read_pieces(crowns.where(F.col("grove") == grove).toArrow())
     ]
-    trees = F.get(F.lit([view.trees for view in views]), "view")
+    trees = pick([view.trees for view in views], "view")
     shares = F.array(*[F.sum(F.col("votes")[k]) / trees for k in range(len(class_weights))])
     return reduce(DataFrame.union, partial_votes).groupBy("row_id", "view").agg(shares.alias("shares"))
 
@@ -113,7 +115,7 @@ def _grove_votes(
         shares = _gridded(crown.shares(class_weights))
         shares[(crown.feature == LEAF) & (crown.left != NO_BATCH)] = 0
         for batch in batches:
-            ballot = _Ballot(batch["row_id"].to_numpy(), to_matrix(batch["features"], width), len(class_weights))
+            ballot = _Ballot(batch["row_id"].to_numpy(), to_columns(batch["features"], width), len(class_weights))
             for number, view in enumerate(views):
                 router = view.pruned(crown)
                 for row, root in row_tree_pairs(len(batch), roots[view.includes(crown.tree[roots])]):
@@ -123,21 +125,24 @@ def _grove_votes(
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         router = shared.value.nodes.router
         for batch in batches:
-            ids, matrix = batch["row_id"].to_numpy(), to_matrix(batch["features"], width)
+            ids, columns = batch["row_id"].to_numpy(), to_columns(batch["features"], width)
             pairs = row_tree_pairs(len(batch), shared.value.roots)
-            reached = ((router.left[router.descend(matrix, row, root)], row) for row, root in pairs)
+            reached = ((router.left[router.descend(columns, row, root)], row) for row, root in pairs)
             for target, row in batch_members(len(batch), reached):
                 target, row = target[target != NO_BATCH], row[target != NO_BATCH]
-                yield pa.record_batch({"batch": target, "row_id": ids[row], "features": to_bytes(matrix[row])})
+                features = to_bytes(columns.take(row, axis=1).T)
+                yield pa.record_batch({"batch": target, "row_id": ids[row], "features": features})
 
     def in_subtrees(sent: pa.Table, held: pa.Table) -> pa.Table:
         crown, roots = shared.value.nodes, shared.value.roots
-        ballot = _Ballot(sent["row_id"].to_numpy(), from_bytes(sent["features"], width, np.float64), len(class_weights))
+        columns = from_bytes(sent["features"], width, np.float64).T.copy()
+        ballot = _Ballot(sent["row_id"].to_numpy(), columns, len(class_weights))
         reachable = [_reachable(crown, view) for view in views]
         for piece in read_pieces(held):
-            shares, own_roots = _gridded(piece.nodes.shares(class_weights)), roots[np.isin(crown.tree[roots], piece.nodes.tree)]
+            shares = _gridded(piece.nodes.shares(class_weights))
+            own_roots = roots[np.isin(crown.tree[roots], crown.tree[piece.roots])]
             for row, root in row_tree_pairs(len(sent), own_roots):
-                found, start = positions_among(piece.roots, crown.router.descend(ballot.matrix, row, root))
+                found, start = positions_among(piece.roots, crown.router.descend(columns, row, root))
                 for number, view in enumerate(views):
                     mine = np.flatnonzero(reachable[number][piece.roots][start])
                     if len(mine):
@@ -154,13 +159,13 @@ def _grove_votes(
 class _Ballot:
     """Sums the votes that one task casts for its rows, so that each leaves as a single row."""
 
-    def __init__(self, ids: np.ndarray, matrix: np.ndarray, classes: int):
-        self.ids, self.matrix = ids, matrix
+    def __init__(self, ids: np.ndarray, columns: np.ndarray, classes: int):
+        self.ids, self.columns = ids, columns
         self.votes = {0: np.zeros((classes, len(ids)))}
 
     def cast(self, view: int, router: Router, shares: np.ndarray, row: np.ndarray, start: np.ndarray) -> None:
         votes = self.votes.setdefault(view, np.zeros_like(self.votes[0]))
-        reached = shares.take(router.descend(self.matrix, row, start), axis=0)
+        reached = shares.take(router.descend(self.columns, row, start), axis=0)
         for class_votes, class_shares in zip(votes, reached.T):
             class_votes += np.bincount(row, class_shares, len(self.ids))
 

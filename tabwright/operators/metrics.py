@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.functions import sql
 from tabwright.functions.values import safe_ratio
 from tabwright.runtime import bounds
 
@@ -49,9 +50,7 @@ def confusion_matrix(counts: DataFrame, labels: Labels, by: Sequence[str] = ())
 
 def wide_confusion_matrix(counts: DataFrame, labels: Sequence, by: Sequence[str] = ()) -> DataFrame:
     """The matrix as people read it: rows ``real_<label>`` and columns ``pred_<label>``."""
-    cells = [
-        F.sum(F.when(F.col("predicted") == label, F.col("n"))).alias(f"pred_{label}") for label in labels
-    ]
+    cells = [F.expr(f"sum(if(predicted = {sql.literal(label)}, n, 0))").alias(f"pred_{label}") for label in labels]
     return (
         confusion_matrix(counts, labels, by)
         .groupBy(*by, "actual")
@@ -176,5 +175,5 @@ def _weighted_mean(measure: str) -> Column:
 
 
 def _domain(counts: DataFrame, labels: Labels) -> Column:
-    domain = labels if isinstance(labels, Column) else F.lit(list(labels))
+    domain = labels if isinstance(labels, Column) else F.expr(sql.array(labels))
     return domain.cast(f"array<{counts.schema['actual'].dataType.simpleString()}>")

@@ -1,12 +1,13 @@
 """What a table holds: its size, gaps, classes and distinct values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tabwright.functions.values import column, nan_as_null
+from tabwright.functions import sql
+from tabwright.functions.values import column
 from tabwright.operators.ranking import numbered
 from tabwright.runtime import bounds
 
@@ -16,41 +17,42 @@ TOTAL = "(total)"
 _SKETCH_BITS = 14
 
 
+def aggregate_rows(df: DataFrame, rows: Iterable[Mapping[str, str]]) -> DataFrame:
+    """Several result rows from one pass, each given as SQL aggregates by column name."""
+    return df.agg(F.expr(f"array({', '.join(map(sql.struct, rows))}) AS rows")).selectExpr("inline(rows)")
+
+
 def overview(df: DataFrame, features: Sequence[str], labels: Sequence[str]) -> DataFrame:
     """One row: the table's shape and how many feature and label values are null or NaN."""
     return df.agg(
         F.count("*").alias("n_rows"),
         F.lit(len(features)).alias("n_features"),
         F.lit(len(labels)).alias("n_labels"),
-        _missing(df, features).alias("missing_features"),
-        _missing(df, labels).alias("missing_labels"),
+        F.expr(_missing(df, features)).alias("missing_features"),
+        F.expr(_missing(df, labels)).alias("missing_labels"),
     )
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """The null or NaN values of each column, and a ``(total)`` row."""
     scopes = {**{name: [name] for name in df.columns}, TOTAL: df.columns}
-    counts = [
-        F.struct(F.lit(name).alias("column_name"), _missing(df, columns).alias("missing"))
-        for name, columns in scopes.items()
-    ]
-    return df.agg(F.array(*counts).alias("rows")).select(F.inline("rows"))
+    return aggregate_rows(
+        df, ({"column_name": sql.literal(name), "missing": _missing(df, columns)} for name, columns in scopes.items())
+    )
 
 
 def class_sizes(df: DataFrame, label: str) -> dict:
     """The rows of each label, in the label's own sort order. Unlabelled rows are left out."""
-    counts = df.groupBy(nan_as_null(df.schema[label]).alias("label")).count().dropna()
+    counts = df.groupBy(F.expr(sql.nan_as_null(df.schema[label])).alias("label")).count().dropna()
     found = bounds.collect_bounded(counts, bounds.MAX_CLASSES, f"classes in {label}")
     return dict(sorted(found))
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_rows`` for each ``column_name`` and ``value`` (as text, null included), in one scan."""
-    pairs = []
-    for name in columns:
-        pairs += [F.lit(name), nan_as_null(df.schema[name]).cast("string")]
+    pairs = ", ".join(f"{sql.literal(name)}, string({sql.nan_as_null(df.schema[name])})" for name in columns)
     return (
-        df.select(F.stack(F.lit(len(columns)), *pairs).alias("column_name", "value"))
+        df.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)")
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("n_rows"))
     )
@@ -117,21 +119,20 @@ def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's filled rows and an estimate of its distinct values, without a wide shuffle."""
 
-    def counted(name: str) -> Column:
+    def counted(name: str) -> dict[str, str]:
         # The sketch skips empty text, which is a value here, so it is given hashes.
-        hashed = F.when(column(name).isNotNull(), F.xxhash64(column(name)))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(column(name)).alias("filled"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("distinct_estimate"),
-        )
+        hashed = f"nvl2({sql.quoted(name)}, xxhash64({sql.quoted(name)}), NULL)"
+        return {
+            "column_name": sql.literal(name),
+            "filled": f"count({sql.quoted(name)})",
+            "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_BITS}))",
+        }
 
-    return df.agg(F.array(*map(counted, columns)).alias("rows")).select(F.inline("rows"))
+    return aggregate_rows(df, map(counted, columns))
 
 
-def _missing(df: DataFrame, columns: Sequence[str]) -> Column:
-    filled = [F.count(nan_as_null(df.schema[name])) for name in columns]
-    return F.count("*") * len(columns) - sum(filled, F.lit(0))
+def _missing(df: DataFrame, columns: Sequence[str]) -> str:
+    return f"count(*) * {len(columns)}" + "".join(f" - count({sql.nan_as_null(df.schema[name])})" for name in columns)
 
 
 def _as_number(df: DataFrame, columns: Sequence[str]) -> Column:

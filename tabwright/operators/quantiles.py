@@ -3,10 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.values import column, double_sql, finite, finite_sql
+from tabwright.functions import sql
+from tabwright.functions.values import column, pick
+from tabwright.operators.profile import aggregate_rows
 from tabwright.operators.ranking import RankProbe, values_at_ranks
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -62,36 +64,33 @@ def approx_quantiles(
     """Each column's quantiles from one pass, within a small rank error."""
     if not columns:
         return {}
-    sketched = df.agg(*[approx_quantile(finite(name), list(probabilities)) for name in columns])
+    sketched = df.agg(*[F.expr(sketched_quantiles(sql.finite(name), probabilities)) for name in columns])
     return {name: found or [None] * len(probabilities) for name, found in zip(columns, sketched.first())}
 
 
-def approx_quantile(value: Column, probability: float | list[float]) -> Column:
-    """The aggregate behind all approximate quantiles."""
-    return F.percentile_approx(value, probability, SKETCH_ACCURACY)
+def sketched_quantiles(value: str, probabilities: Sequence[float]) -> str:
+    """The SQL aggregate behind all approximate quantiles."""
+    return f"percentile_approx({value}, {sql.array(probabilities)}, {SKETCH_ACCURACY})"
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles, one row per column."""
     quartiles = exact_quantiles(df, columns, QUARTILES)
-    described = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *_moments(finite_sql(name)),
-            F.expr(f"array({', '.join(map(double_sql, quartiles[name]))})").alias("quartiles"),
-        )
-        for name in columns
+    rows = [
+        {"column_name": sql.literal(name), **_moments(sql.finite(name)), "quartiles": sql.array(found, "double")}
+        for name, found in quartiles.items()
     ]
-    return _in_report_order(df.agg(F.array(*described).alias("rows")).select(F.inline("rows")), [])
+    return _in_report_order(aggregate_rows(df, rows), [])
 
 
 def describe_approx(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Like ``describe``, in one pass and per group, for each column that has a value there."""
+    statistics = {**_moments("value"), "quartiles": sketched_quantiles("value", QUARTILES)}
     described = (
         _long_values(df, columns, by=by)
         .groupBy(*map(column, by), "group_no")
-        .agg(*_moments("value"), approx_quantile(F.col("value"), list(QUARTILES)).alias("quartiles"))
-        .withColumn("column_name", F.get(F.lit(list(columns)), "group_no"))
+        .agg(*[F.expr(f"{statistic} AS {name}") for name, statistic in statistics.items()])
+        .withColumn("column_name", pick(columns, "group_no"))
     )
     return _in_report_order(described, by)
 
@@ -105,11 +104,12 @@ def iqr_outliers(
     """
     quartiles = (exact_quantiles if exact else approx_quantiles)(df, columns, (0.25, 0.75))
 
-    def counted(name: str) -> Column:
-        value, (q1, q3) = finite_sql(name), map(double_sql, quartiles[name])
-        reach, slack = f"{double_sql(FENCE_FACTOR)} * ({q3} - {q1})", double_sql(tolerance)
+    def counted(name: str) -> dict[str, str]:
+        value, (q1, q3) = sql.finite(name), map(sql.double, quartiles[name])
+        reach, slack = f"{sql.double(FENCE_FACTOR)} * ({q3} - {q1})", sql.double(tolerance)
         lower, upper = f"({q1} - {reach})", f"({q3} + {reach})"
-        fields = {
+        return {
+            "column_name": sql.literal(name),
             "n": f"count({value})",
             "q1": q1,
             "q3": q3,
@@ -117,9 +117,8 @@ def iqr_outliers(
             "upper_fence": upper,
             "outliers": f"count_if({value} < {lower} - {slack} OR {value} > {upper} + {slack})",
         }
-        return F.struct(F.lit(name).alias("column_name"), *_named(fields))
 
-    return df.agg(F.array(*map(counted, columns)).alias("rows")).select(F.inline("rows"))
+    return aggregate_rows(df, map(counted, columns))
 
 
 def _long_values(
@@ -127,7 +126,7 @@ def _long_values(
 ) -> DataFrame:
     """One row per finite ``value``, with the position of its column as ``group_no``."""
     pairs = [
-        f"{number}, {finite_sql(name)}"
+        f"{number}, {sql.finite(name)}"
         for number, name in enumerate(columns)
         if only is None or number in only
     ]
@@ -138,7 +137,7 @@ def _long_values(
 def _buckets_at_quantiles(values: DataFrame, probabilities: Sequence[float]) -> DataFrame:
     """For both ranks around each quantile's position, the bucket that holds it."""
     whole = Window.partitionBy("group_no")
-    positions = [f"{double_sql(p)} * (n - 1)" for p in probabilities]
+    positions = [f"{sql.double(p)} * (n - 1)" for p in probabilities]
     ranks = ", ".join(f"floor({position}) + 1, ceil({position}) + 1" for position in positions)
     return (
         values.groupBy("group_no", F.expr(_BUCKET).alias("bucket"))
@@ -151,21 +150,14 @@ def _buckets_at_quantiles(values: DataFrame, probabilities: Sequence[float]) ->
     )
 
 
-def _moments(value: str) -> list[Column]:
-    constant = f"count({value}) > 1 AND min({value}) = max({value})"
-    return _named(
-        {
-            "n": f"count({value})",
-            "mean": f"avg({value})",
-            "std": f"if({constant}, 0D, stddev_samp({value}))",
-            "min_value": f"min({value})",
-            "max_value": f"max({value})",
-        }
-    )
-
-
-def _named(expressions: dict[str, str]) -> list[Column]:
-    return [F.expr(expression).alias(name) for name, expression in expressions.items()]
+def _moments(value: str) -> dict[str, str]:
+    return {
+        "n": f"count({value})",
+        "mean": f"avg({value})",
+        "std": f"if(count({value}) > 1 AND min({value}) = max({value}), 0D, stddev_samp({value}))",
+        "min_value": f"min({value})",
+        "max_value": f"max({value})",
+    }
 
 
 def _in_report_order(described: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -3,10 +3,8 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tabwright.functions.values import quoted
-from tabwright.operators.validation import first_failure
+from tabwright.functions import sql
 
 FLAG, CONTINUOUS, NUMERIC, CATEGORICAL = "flag", "continuous", "numeric", "categorical"
 
@@ -34,42 +32,29 @@ def parse_requests(requests: DataFrame, roles: Mapping[str, str], payload: str =
     ``error`` is the first that applies of ``malformed``, ``missing:<all absent keys>``,
     ``flag:<first bad flag>`` and ``value:<first other bad feature>``, and nulls all features.
     """
-    names = list(roles)
-    kept = [quoted(name) for name in requests.columns]
-    members = requests.selectExpr(*kept, f"{_object_members(payload)} AS _members")
-    fields = members.select(
-        *kept,
-        F.col("_members").isNull().alias("_malformed"),
-        *[F.col("_members")[name].alias(f"_field{i}") for i, name in enumerate(names)],
-    )
-    typed = fields.selectExpr(
-        *kept,
-        "_malformed",
-        *[f"schema_of_variant(_field{i}) AS _kind{i}" for i in range(len(names))],
-        *[
-            f"try_cast(_field{i} AS {'string' if roles[name] == CATEGORICAL else 'double'}) AS _value{i}"
-            for i, name in enumerate(names)
-        ],
-    )
+    kept, members = [sql.quoted(name) for name in requests.columns], []
+    absent, bad_flags, bad_values, values = [], [], [], {}
+    for position, (name, role) in enumerate(roles.items()):
+        (column_type, acceptable), member = _ROLES[role], f"_members[{sql.literal(name)}]"
+        kind, value = f"_kind{position}", f"_value{position}"
+        members.append(f"{sql.let('member', member, 'schema_of_variant(member)')} AS {kind}")
+        members.append(f"try_cast({member} AS {'string' if role == CATEGORICAL else 'double'}) AS {value}")
+        absent.append(f"if({kind} IS NULL, {sql.literal(name)}, NULL)")
+        refused = f"NOT ({acceptable.format(kind=kind, value=value)})"
+        if role == FLAG:
+            bad_flags.append((f"flag:{name}", refused))
+        else:
+            bad_values.append((f"value:{name}", refused))
+        values[name] = f"cast(if(_error IS NULL, {value}, NULL) AS {column_type})"
 
-    absent = [F.when(F.expr(f"_kind{i} IS NULL"), name) for i, name in enumerate(names)]
-    refused = {
-        name: ~F.expr(_ROLES[roles[name]][1].format(kind=f"_kind{i}", value=f"_value{i}"))
-        for i, name in enumerate(names)
-    }
-    error = F.coalesce(
-        F.when(F.col("_malformed"), "malformed"),
-        F.when(F.coalesce(*absent).isNotNull(), F.concat(F.lit("missing:"), F.concat_ws(",", *absent))),
-        first_failure((f"flag:{name}", refused[name]) for name in names if roles[name] == FLAG),
-        first_failure((f"value:{name}", refused[name]) for name in names if roles[name] != FLAG),
-    )
-    return typed.withColumn("error", error).selectExpr(
-        *kept,
-        "error",
-        *[
-            f"cast(if(error IS NULL, _value{i}, NULL) AS {_ROLES[roles[name]][0]}) AS {quoted(name)}"
-            for i, name in enumerate(names)
-        ],
+    missing = f"concat('missing:', nullif(concat_ws(',', {', '.join(absent)}), ''))"
+    error = f"if(_malformed, 'malformed', coalesce({missing}, {sql.first_failure(bad_flags + bad_values)}))"
+    return (
+        requests.selectExpr(*kept, f"{_object_members(payload)} AS _members")
+        .selectExpr(*kept, "_members IS NULL AS _malformed", *members)
+        .selectExpr("*", f"{error} AS _error")
+        # Filters are not pushed through a generator, where each mention would repeat the parse.
+        .selectExpr(*kept, f"inline_outer(array({sql.struct({'error': '_error', **values})}))")
     )
 
 
@@ -80,8 +65,8 @@ def _object_members(payload: str) -> str:
     Spark's parser ignores whatever follows the first value, so the payload is parsed as the first
     element of an array whose second element is reached only if nothing trails it.
     """
-    text = quoted(payload)
+    text = sql.quoted(payload)
     framed = f"try_cast(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS array<variant>)"
     whole = f"try_cast(get(parts, 1) AS bigint) = xxhash64({text})"
     members = f"if({whole}, try_cast(get(parts, 0) AS map<string, variant>), NULL)"
-    return f"transform(array({framed}), parts -> {members})[0]"
+    return sql.let("parts", framed, members)

@@ -18,19 +18,16 @@ class Router(NamedTuple):
     threshold: np.ndarray
     left: np.ndarray
 
-    def descend(self, matrix: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The leaf that each of ``rows`` of the matrix reaches from its node in ``starts``."""
-        values, offsets = matrix.ravel(), rows * matrix.shape[1]
+    def descend(self, columns: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The leaf that each of ``rows`` reaches from its node in ``starts``; ``columns`` is (feature, row)."""
         reached = starts.astype(np.intp)
-        moving = np.flatnonzero(self.feature[reached] != LEAF)
-        at, offsets = reached[moving], offsets[moving]
-        feature = self.feature[at]
+        moving, at = np.arange(len(rows)), reached
         while len(moving):
-            at = self.left[at] + (values[offsets + feature] > self.threshold[at])
-            feature = self.feature[at]
-            inner = feature != LEAF
-            if not inner.all():
+            feature = self.feature.take(at)
+            if feature.min() == LEAF:
                 reached[moving] = at
-                kept = np.flatnonzero(inner)
-                moving, at, offsets, feature = moving[kept], at[kept], offsets[kept], feature[kept]
+                inner = np.flatnonzero(feature != LEAF)
+                moving, at, rows, feature = (values.take(inner) for values in (moving, at, rows, feature))
+            values = columns.take(feature * np.intp(columns.shape[1]) + rows)
+            at = self.left.take(at) + (values > self.threshold.take(at))
         return reached

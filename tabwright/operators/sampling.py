@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.draws import DEFAULT_SEED, random_long
-from tabwright.functions.values import column, position_in
+from tabwright.functions.values import column, pick, position_in
 from tabwright.operators.profile import class_sizes
 from tabwright.operators.ranking import RankProbe, values_at_ranks
 
@@ -65,7 +65,7 @@ def stratified_split(
     }
     by_class = {name: [quota[name] for quota in quotas.values()] for name in sizes}
     part = _deal(df, label, random_long(seed, f"split:{label}", column(key)), by_class)
-    return Split(F.coalesce(F.get(F.lit(list(quotas)), part), F.lit(EXCLUDED)), quotas)
+    return Split(F.coalesce(pick(quotas, part), F.lit(EXCLUDED)), quotas)
 
 
 def stratified_folds(df: DataFrame, label: str, key: str, folds: int, seed: int = DEFAULT_SEED) -> Column:
@@ -110,14 +110,13 @@ def _deal(df: DataFrame, label: str, draw: Column, quotas: Mapping[object, Seque
     ]
     draws = df.select(class_no.alias("group_no"), draw.alias("value"))
     found = values_at_ranks(draws, probes, 4 * _slack(max(ranks[-1] for ranks in ends)))
-    last_draw = {(probe.group_no, probe.rank): f"{value}L" for probe, value in zip(probes, found)}
+    next_draw = {(probe.group_no, probe.rank): value + 1 for probe, value in zip(probes, found)}
 
     passed = []
     for part in range(len(ends[0]) - 1):
-        cuts = [last_draw.get((number, ranks[part]), "bigint(NULL)") for number, ranks in enumerate(ends)]
-        beyond = draw > F.get(F.expr(f"array({', '.join(cuts)})"), class_no)
-        passed.append(F.coalesce(beyond, F.lit(True)).cast("int"))
-    return F.when(class_no.isNotNull(), sum(passed))
+        cuts = [next_draw.get((number, ranks[part]), _LOWEST_DRAW) for number, ranks in enumerate(ends)]
+        passed.append((draw >= pick(cuts, class_no, "bigint")).cast("int"))
+    return sum(passed)
 
 
 def _probe(class_no: int, rank: int, size: int) -> RankProbe:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.errors import FlagIntegrityError, MissingColumnsError
-from tabwright.functions.values import column, finite, is_flag
+from tabwright.functions import sql
+from tabwright.operators.profile import aggregate_rows
 
 
 def require_columns(present: Iterable[str], required: Iterable[str]) -> None:
@@ -16,46 +17,34 @@ def require_columns(present: Iterable[str], required: Iterable[str]) -> None:
         raise MissingColumnsError(absent)
 
 
-def first_failure(failures: Iterable[tuple[str, Column]]) -> Column:
-    """The text of the first condition that holds, or null if none does."""
-    texts = [F.when(failed, text) for text, failed in failures]
-    return F.coalesce(*texts, F.lit(None).cast("string"))
-
-
 def row_error(flags: Sequence[str], numbers: Sequence[str]) -> Column:
     """``flag:<name>`` for the first bad flag, else ``value:<name>`` for the first bad number."""
-    return first_failure(
-        [(f"flag:{name}", ~is_flag(name)) for name in flags]
-        + [(f"value:{name}", finite(name).isNull()) for name in numbers]
-    )
+    return F.expr(sql.first_failure((error, f"NOT {holds}") for error, holds in _row_checks(flags, numbers).items()))
+
+
+def row_is_valid(flags: Sequence[str], numbers: Sequence[str]) -> Column:
+    """True where ``row_error`` is null."""
+    return F.expr(" AND ".join(["true", *_row_checks(flags, numbers).values()]))
 
 
 def check_flags(df: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Add ``accepted``, and the ``bad_column`` and ``bad_value`` of the first flag not 0 or 1."""
-    marked = df.withColumn("bad_column", first_failure((name, ~is_flag(name)) for name in flags))
-    values = [F.when(F.col("bad_column") == name, column(name)) for name in flags]
-    return marked.withColumns(
-        {"accepted": F.col("bad_column").isNull(), "bad_value": F.coalesce(*values)}
-    )
+    bad = {name: f"NOT {sql.is_flag(name)}" for name in flags}
+    values = "".join(f" WHEN {is_bad} THEN {sql.quoted(name)}" for name, is_bad in bad.items())
+    marked = df.selectExpr("*", f"{sql.first_failure(bad.items())} AS bad_column", f"CASE{values} END AS bad_value")
+    return marked.withColumn("accepted", F.isnull("bad_column"))
 
 
 def flag_integrity(df: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Count what each flag holds. It has ``passed`` if that is 0, 1 and nothing else."""
-    counts = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(column(name) == 0).alias("zeros"),
-            F.count_if(column(name) == 1).alias("ones"),
-            F.count_if(column(name).isNull()).alias("nulls"),
-            F.count_if(~column(name).isin(0, 1)).alias("other_values"),
-        )
-        for name in flags
-    ]
-    return (
-        df.agg(F.array(*counts).alias("rows"))
-        .select(F.inline("rows"))
-        .withColumn("passed", F.expr("zeros > 0 AND ones > 0 AND nulls + other_values = 0"))
-    )
+    tests = {"zeros": "= 0", "ones": "= 1", "nulls": "IS NULL", "other_values": "NOT IN (0, 1)"}
+
+    def counted(name: str) -> dict[str, str]:
+        counts = {kind: f"count_if({sql.quoted(name)} {test})" for kind, test in tests.items()}
+        return {"column_name": sql.literal(name), **counts}
+
+    passed = F.expr("zeros > 0 AND ones > 0 AND nulls + other_values = 0")
+    return aggregate_rows(df, map(counted, flags)).withColumn("passed", passed)
 
 
 def require_intact_flags(df: DataFrame, flags: Sequence[str]) -> None:
@@ -63,3 +52,9 @@ def require_intact_flags(df: DataFrame, flags: Sequence[str]) -> None:
     failed = [row.column_name for row in flag_integrity(df, flags).collect() if not row.passed]
     if failed:
         raise FlagIntegrityError(f"Flags must hold exactly the values 0 and 1: {', '.join(failed)}")
+
+
+def _row_checks(flags: Sequence[str], numbers: Sequence[str]) -> dict[str, str]:
+    """Each error in order of precedence, with the SQL condition that rules it out."""
+    finite = {f"value:{name}": f"isnotnull({sql.finite(name)})" for name in numbers}
+    return {f"flag:{name}": sql.is_flag(name) for name in flags} | finite

@@ -2,5 +2,6 @@
 
 Jobs take DataFrames or paths and an output folder. Queries take ``(spark, data_dir)``, where
 ``data_dir`` holds one ``<table>.parquet`` per table, and return a DataFrame. Where a query's
-result can be stated in SQL, the ``sql`` folder beside it holds that statement for DuckDB.
+result can be stated in SQL, the ``*_sql`` module beside it holds that statement for DuckDB, and
+the tests compare the two.
 """

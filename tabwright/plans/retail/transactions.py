@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tabwright.features.encoding import FeatureEncoder, slot_column
 from tabwright.features.imputers import MedianImputer, ModeImputer
 from tabwright.features.preparation import FeatureRoles, preparation
+from tabwright.functions import sql
 from tabwright.functions.dates import calendar_parts, parse_date
-from tabwright.functions.values import finite, nan_as_null
 from tabwright.operators import sampling
-from tabwright.operators.quantiles import approx_quantile
+from tabwright.operators.profile import aggregate_rows
+from tabwright.operators.quantiles import sketched_quantiles
 from tabwright.operators.validation import require_columns
 from tabwright.runtime.storage import new_folder
 from tabwright.runtime.threads import in_parallel
@@ -45,7 +46,8 @@ VALIDATION_SHARE = 0.1
 
 def with_calendar(transactions: DataFrame) -> DataFrame:
     """Add the three calendar features, which are null unless the date is valid."""
-    return transactions.withColumns(calendar_parts(parse_date(F.col(DATE).cast("string")), "purchase"))
+    parsed = transactions.withColumn("_date", parse_date(F.col(DATE).cast("string")))
+    return parsed.withColumns(calendar_parts(F.col("_date"), "purchase")).drop("_date")
 
 
 def training_table(transactions: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def training_table(transactions: DataFrame) -> DataFrame:
     require_columns(transactions.columns, REQUIRED)
     dated = with_calendar(transactions)
     kept = [name for name in (KEY, *FEATURES, *TARGETS) if name in dated.columns]
-    return dated.select(*[nan_as_null(dated.schema[name]).alias(name) for name in kept])
+    return dated.selectExpr(*[f"{sql.nan_as_null(dated.schema[name])} AS {name}" for name in kept])
 
 
 def retail_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,20 +74,18 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median fills for each target's own training rows, all from one pass."""
 
-    def learned(target: str, feature: str) -> Column:
-        value = F.when(F.col(target).isNotNull(), F.col(feature))
-        return F.struct(
-            F.lit(target).alias("target"),
-            F.lit(feature).alias("feature"),
-            F.count(value).alias("n"),
-            (F.count(target) - F.count(value)).alias("missing"),
-            approx_quantile(value, 0.5).alias("fill_value"),
-        )
+    def learned(target: str, feature: str) -> dict[str, str]:
+        value = f"nvl2({target}, {sql.finite(feature)}, NULL)"
+        return {
+            "target": sql.literal(target),
+            "feature": sql.literal(feature),
+            "n": f"count({value})",
+            "missing": f"count({target}) - count({value})",
+            "fill_value": f"{sketched_quantiles(value, [0.5])}[0]",
+        }
 
     dated = with_calendar(read_table(spark, data_dir, TABLE, spread=True))
-    numbers = dated.select(*TARGETS, *[finite(name).alias(name) for name in ROLES.numeric])
-    fills = [learned(target, feature) for target in TARGETS for feature in ROLES.numeric]
-    return numbers.agg(F.array(*fills).alias("fills")).select(F.inline("fills"))
+    return aggregate_rows(dated, (learned(target, feature) for target in TARGETS for feature in ROLES.numeric))
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:

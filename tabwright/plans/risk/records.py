@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tabwright.features.preparation import FeatureRoles
 from tabwright.features.scaling import Standardiser
-from tabwright.functions.values import is_flag
 from tabwright.operators import neighbours, profile, validation
 from tabwright.runtime.storage import new_folder
 from tabwright.sources.tables import read_table
@@ -41,12 +40,13 @@ APPROXIMATE_RECALL = 0.95
 
 def record_error() -> Column:
     """Why a record cannot be trained on, or null. Outliers are usable: extremes matter clinically."""
-    return F.coalesce(validation.row_error(FLAGS, ROLES.continuous), F.when(~is_flag(LABEL), "label"))
+    unknown_outcome = F.when(~validation.row_is_valid([LABEL], []), "label")
+    return F.coalesce(validation.row_error(FLAGS, ROLES.continuous), unknown_outcome)
 
 
 def usable(records: DataFrame) -> DataFrame:
     """The records with finite continuous features and 0 or 1 in every flag and the label."""
-    return records.where(record_error().isNull()).select(KEY, *FEATURES, LABEL)
+    return records.where(validation.row_is_valid([*FLAGS, LABEL], ROLES.continuous)).select(KEY, *FEATURES, LABEL)
 
 
 def usable_records(spark: SparkSession, data_dir: str) -> DataFrame:

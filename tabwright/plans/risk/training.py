@@ -1,5 +1,7 @@
 """Train the risk forest: split, standardise, rebalance, tune, evaluate and save."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from tabwright.sources.sinks import write_reports, write_table
 from tabwright.sources.tables import read_input, read_table, table_path
 from tabwright.tuning import search
 
-FOLDS, CANDIDATES = 5, 20
+FOLDS = 5
 
 # The forest settings from which the search draws its candidates.
 SEARCH_SPACE = search.grid(
@@ -33,12 +35,15 @@ SEARCH_SPACE = search.grid(
     minLeaf=(1, 2, 4),
     criterion=("gini", "entropy"),
 )
+CANDIDATES = tuple(search.random_draw(SEARCH_SPACE, 20))
 
 _SETTING_COLUMNS = ("trees", "max_depth", "min_split", "min_leaf", "criterion")
 _EXAMPLE_KEY = "example_id"
 
 
-def run_training(spark: SparkSession, source: DataFrame | str, output: str) -> DataFrame:
+def run_training(
+    spark: SparkSession, source: DataFrame | str, output: str, candidates: Sequence[dict] = CANDIDATES
+) -> DataFrame:
     """The whole training run on a table or a CSV file; gives one row of sizes, settings and results.
 
     Writes the model to ``bundle``, unusable records to ``rejected``, and the profile, learned
@@ -58,7 +63,7 @@ def run_training(spark: SparkSession, source: DataFrame | str, output: str) -> D
     prepared = preparation(ROLES).fit(train)
     balanced = rebalanced(prepared, train)
     require_intact_flags(balanced, FLAGS)
-    examples, family = _examples(prepared, balanced), _candidate_forests()
+    examples, family = _examples(prepared, balanced), _forests(candidates)
     folds = search.prepared_folds(examples, LABEL, _EXAMPLE_KEY, FOLDS, lambda fitted, held: (fitted, held))
     trials = search.cross_validate(family, folds, search.positive_f1)
     settings = search.best_trial(trials).settings
@@ -147,7 +152,7 @@ def risk_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
         return _examples(prepared, rebalanced(prepared, train)), prepared.transform(validation).select("features", LABEL)
 
     folds = search.prepared_folds(usable, LABEL, KEY, FOLDS, prepare)
-    trials = search.cross_validate(_candidate_forests(), folds, search.positive_f1)
+    trials = search.cross_validate(_forests(CANDIDATES), folds, search.positive_f1)
     train_fixed(usable, search.best_trial(trials).settings, new_folder(spark, "risk-search-winner"))
     return _trial_table(spark, trials, folds)
 
@@ -181,9 +186,8 @@ def _examples(prepared: PipelineModel, balanced: DataFrame) -> DataFrame:
     return prepared.stages[1].transform(balanced).select(identity, "features", LABEL)
 
 
-def _candidate_forests() -> search.Family:
-    forest = RandomForest(labelCol=LABEL, keyCol=_EXAMPLE_KEY)
-    return search.Family(reporting.MODEL_NAME, forest, search.random_draw(SEARCH_SPACE, CANDIDATES))
+def _forests(candidates: Sequence[dict]) -> search.Family:
+    return search.Family(reporting.MODEL_NAME, RandomForest(labelCol=LABEL, keyCol=_EXAMPLE_KEY), candidates)
 
 
 def _fitted_bundle(prepared: PipelineModel, examples: DataFrame, settings: dict) -> Bundle:
@@ -212,9 +216,15 @@ def _profile(table: DataFrame) -> dict[str, DataFrame]:
 
 def _trial_table(spark: SparkSession, trials: list[search.Trial], folds: list[search.Fold]) -> DataFrame:
     validated_rows = sum(fold.validation_rows for fold in folds)
+
+    def row(trial: search.Trial) -> tuple:
+        forest = RandomForest(**trial.settings).settings
+        settings = forest.numTrees, forest.maxDepth, forest.minSplit, forest.minLeaf, forest.criterion
+        return trial.candidate_no, *settings, validated_rows, trial.fold_scores, trial.mean_score, trial.rank
+
     return local_table(
         spark,
-        [(t.candidate_no, *t.settings.values(), validated_rows, t.fold_scores, t.mean_score, t.rank) for t in trials],
+        map(row, trials),
         "candidate_no int, trees int, max_depth int, min_split int, min_leaf int, criterion string,"
         " validated_rows bigint, fold_scores array<double>, mean_score double, rank int",
     )

@@ -1,0 +1,24 @@
+"""One-hot slots in DuckDB's SQL, shared by the wine and the retail statements."""
+
+from collections.abc import Sequence
+
+
+def with_slots(rows: str, shown: str, categorical: Sequence[str], is_training: str, first_slot: int) -> str:
+    """The ``shown`` columns of ``rows``, then the slot of each categorical column and the width."""
+    seen = " UNION ".join(
+        f"SELECT {position} AS position, {name}::VARCHAR AS category FROM source WHERE {is_training}"
+        for position, name in enumerate(categorical)
+    )
+    joins = " ".join(
+        f"LEFT JOIN (SELECT * FROM slots WHERE position = {position}) s{position}"
+        f" ON s{position}.category IS NOT DISTINCT FROM source.{name}::VARCHAR"
+        for position, name in enumerate(categorical)
+    )
+    return f"""
+WITH source AS MATERIALIZED ({rows}),
+slots AS (
+    SELECT *, (row_number() OVER (ORDER BY position, category NULLS LAST) + {first_slot} - 1)::INTEGER AS slot
+    FROM ({seen}))
+SELECT {shown}, {", ".join(f"s{position}.slot AS {name}_slot" for position, name in enumerate(categorical))},
+       (SELECT count(*) + {first_slot} FROM slots)::INTEGER AS width
+FROM source {joins}"""

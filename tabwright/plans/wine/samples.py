@@ -1,19 +1,17 @@
 """The wine samples: which are usable, their feature vectors, their split and their rebalancing."""
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.features.encoding import slot_column
 from tabwright.features.preparation import FeatureRoles, preparation
 from tabwright.features.scaling import Standardiser
-from tabwright.functions.values import finite, mapped
+from tabwright.functions.values import mapped
 from tabwright.operators import sampling
 from tabwright.operators.profile import class_sizes
 from tabwright.operators.ranking import numbered
 from tabwright.operators.smote import synthetic_rows
+from tabwright.operators.validation import row_is_valid
 from tabwright.runtime.storage import new_folder
 from tabwright.sources.sinks import write_feature_matrix
 from tabwright.sources.tables import read_table
@@ -26,13 +24,9 @@ def roles_of(samples: DataFrame) -> FeatureRoles:
     return FeatureRoles.from_types(samples.schema, ignore=(KEY, LABEL))
 
 
-def all_finite(measures: list[str] | tuple[str, ...]) -> Column:
-    return reduce(and_, (finite(name).isNotNull() for name in measures), F.lit(True))
-
-
 def usable(samples: DataFrame) -> DataFrame:
     """The rated samples whose measures are all finite."""
-    return samples.where(F.col(LABEL).isNotNull() & all_finite(roles_of(samples).numeric))
+    return samples.where(F.col(LABEL).isNotNull() & row_is_valid([], roles_of(samples).numeric))
 
 
 def without_lone_grades(samples: DataFrame) -> tuple[DataFrame, dict]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 # A named tuple of equally long arrays, which is a small table inside a task.
-Columns = TypeVar("Columns", bound=tuple)
+Parallel = TypeVar("Parallel", bound=tuple)
 
 
 class KeyedSums(NamedTuple):
@@ -27,11 +27,14 @@ class KeyedSums(NamedTuple):
         return KeyedSums(keys[starts], np.add.reduceat(sums, starts, axis=1))
 
 
-def take(table: Columns, index: np.ndarray | slice) -> Columns:
-    return table._make(values[index] for values in table)
+def take(table: Parallel, index: np.ndarray | slice) -> Parallel:
+    """The items of all arrays at the given positions."""
+    if isinstance(index, slice):
+        return table._make(values[index] for values in table)
+    return table._make(values.take(index, axis=0) for values in table)
 
 
-def concat(tables: Sequence[Columns]) -> Columns:
+def concat(tables: Sequence[Parallel]) -> Parallel:
     return tables[0]._make(map(np.concatenate, zip(*tables)))
 
 
@@ -40,6 +43,11 @@ def to_matrix(lists: ArrowColumn, width: int) -> np.ndarray:
     return _single(lists).flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
 
 
+def to_columns(lists: ArrowColumn, width: int) -> np.ndarray:
+    """Like ``to_matrix`` but with one row per feature, which is faster to test a feature at a time."""
+    return np.ascontiguousarray(to_matrix(lists, width).T)
+
+
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from tabwright.errors import SizeLimitError
-from tabwright.functions.values import quoted
+from tabwright.functions.sql import quoted
 
 BROADCAST_BYTES = 128 << 20
 MAX_CLASSES = 2_000

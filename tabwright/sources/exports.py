@@ -9,13 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabwright.functions.csv_fields import split_fields, typed_value, unquoted
-from tabwright.functions.values import column
+from tabwright.functions import sql
+from tabwright.functions.csv_fields import is_filled, split_fields, typed_value
 from tabwright.operators.joins import lookup_join
-from tabwright.operators.validation import first_failure
 from tabwright.runtime import bounds
 from tabwright.runtime.threads import in_parallel
-from tabwright.sources.csv_files import field_texts, inferred_types
+from tabwright.sources.csv_files import inferred_types
 
 
 def parse_lines(files: DataFrame, lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -24,22 +23,20 @@ def parse_lines(files: DataFrame, lines: DataFrame, types: Mapping[str, str]) ->
     ``error`` is the first that applies of ``header`` (the file lacks a column), ``too_many_fields``
     and ``number:<first column whose field does not fit>``, and nulls all values.
     """
-    places = [F.array_position("names", name).cast("int") - 1 for name in types]
-    headers = files.select("file_id", "file_name", _header_names().alias("names")).select(
-        "file_id", "file_name", F.size("names").alias("columns"), F.array(*places).alias("places")
+    places = f"transform({sql.array(types)}, name -> int(array_position(names, name)) - 1)"
+    headers = files.withColumn("names", _header_names()).selectExpr(
+        "file_id", "file_name", "size(names) AS columns", f"{places} AS places"
     )
     kept = ["line_id", "file_name", "line_text"]
-    shape_error = first_failure(
-        [("header", F.array_contains("places", -1)), ("too_many_fields", F.size("fields") > F.col("columns"))]
-    )
-    texts = _lines_of(headers, lines).select(
-        *kept, shape_error.alias("error"), *field_texts({name: F.col("places")[i] for i, name in enumerate(types)})
-    )
-    values = {name: f"_value{i}" for i, name in enumerate(types)}
-    typed = texts.withColumns({values[name]: typed_value(column(name), kind) for name, kind in types.items()})
-    unfit = first_failure((f"number:{name}", column(name).isNotNull() & F.isnull(values[name])) for name in types)
-    return typed.withColumn("error", F.coalesce("error", unfit)).select(
-        *kept, "error", *[F.when(F.isnull("error"), F.col(values[name])).alias(name) for name in types]
+    misshapen = [("header", "array_contains(places, -1)"), ("too_many_fields", "size(fields) > columns")]
+    unfit = [(f"number:{name}", f"_value{i} IS NULL AND {is_filled(f'texts[{i}]')}") for i, name in enumerate(types)]
+    return (
+        _lines_of(headers, lines)
+        .selectExpr("*", "transform(places, place -> get(fields, place)) AS texts")
+        .selectExpr("*", *[f"{typed_value(f'texts[{i}]', kind)} AS _value{i}" for i, kind in enumerate(types.values())])
+        .selectExpr("*", f"{sql.first_failure(misshapen + unfit)} AS error")
+        .selectExpr(*kept, "error", *[f"if(error IS NULL, _value{i}, NULL)" for i in range(len(types))])
+        .toDF(*kept, "error", *types)
     )
 
 
@@ -108,10 +105,10 @@ def restore_files(files: DataFrame, lines: DataFrame, root: str) -> None:
 
 
 def _header_names() -> Column:
-    return F.transform(split_fields(F.col("header_text")), unquoted)
+    return F.expr(split_fields("header_text"))
 
 
 def _lines_of(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The non-empty lines of the files in ``headers``, with their ``fields``."""
     joined = lookup_join(lines.where("line_text != ''"), headers, "file_id", bounds.measured_bytes(headers))
-    return joined.where("columns IS NOT NULL").withColumn("fields", split_fields(F.col("line_text")))
+    return joined.where("columns IS NOT NULL").withColumn("fields", F.expr(split_fields("line_text")))

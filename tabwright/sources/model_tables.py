@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabwright.errors import ModelNotFoundError, SizeLimitError
 from tabwright.features.encoding import FeatureEncoderModel
 from tabwright.features.scaling import StandardiserModel
-from tabwright.functions.values import position_in
+from tabwright.functions.values import mapped, position_in
 from tabwright.learners.forest import ForestModel
 from tabwright.learners.logistic_model import INTERCEPT, Head, LogisticModel, NumericTerm
 from tabwright.learners.nodes import CROWN, NO_BATCH, PIECES, Nodes, Piece
@@ -43,7 +43,7 @@ def load_exported_forest(spark: SparkSession, folder: str, model_name: str) -> B
     names = [row.feature for row in features]
     exported = (
         _table(spark, folder, "saved_forest")
-        .withColumn("feature", F.coalesce(position_in(F.col("feature"), names), F.lit(LEAF)))
+        .withColumn("feature", position_in(F.col("feature"), names))
         .limit(MAX_EXPORTED_NODES + 1)
         .toArrow()
     )
@@ -113,12 +113,14 @@ def load_exported_logistic(spark: SparkSession, folder: str, targets: Sequence[s
     class_no = F.coalesce(
         *[F.when(F.col("model_name") == head.target, position_in(F.col("class_label"), head.classes)) for head in heads]
     )
-    by_class = ", ".join(f"sum(if(class_no = {k}, weight, 0D))" for k in range(max(len(h.classes) for h in heads)))
+    class_counts = {head.target: len(head.classes) for head in heads}
+    by_class = ", ".join(f"sum(if(class_no = {k}, weight, 0D))" for k in range(max(class_counts.values())))
     category_weights = (
         weights.where(is_category)
         .withColumn("class_no", class_no)
         .groupBy(F.col("model_name").alias("target"), "feature", "category")
         .agg(F.expr(f"array({by_class})").alias("weights"))
+        .withColumn("weights", F.slice("weights", 1, mapped(F.col("target"), class_counts, "int")))
     )
     return Bundle(PipelineModel([LogisticModel.of(heads, category_weights)]), {"roles": roles})
 

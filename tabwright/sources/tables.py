@@ -26,6 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return table
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"No table at {path}")
+    return spark.read.parquet(path)
+
+
 def read_input(
     spark: SparkSession,
     source: DataFrame | str,
@@ -40,11 +46,9 @@ def read_input(
     A path that ends in ``.csv`` is read as by ``read_csv``, and any other as Parquet.
     """
     if not isinstance(source, DataFrame):
-        if str(source).endswith(CSV_SUFFIX):
-            return read_csv(spark, str(source), quarantine, types, required, key, aliases)
-        if not storage.exists(spark, source):
-            raise FileNotFoundError(f"No table at {source}")
-        source = spark.read.parquet(str(source))
+        if source.endswith(CSV_SUFFIX):
+            return read_csv(spark, source, quarantine, types, required, key, aliases)
+        source = read_parquet(spark, source)
     table = source.withColumnsRenamed(dict(aliases or {}))
     require_columns(table.columns, required)
     if key in table.columns:
