@@ -2,6 +2,7 @@
 
 import itertools
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
@@ -16,10 +17,12 @@ from tabwright.operators.joins import lookup_join
 from tabwright.operators.profile import value_counts
 from tabwright.operators.ranking import numbered
 from tabwright.runtime import bounds
+from tabwright.runtime.arrays import to_matrix
+from tabwright.runtime.session import ship_package
 from tabwright.runtime.storage import materialise
 
 # Vectors with more slots than this are sparse.
-DENSE_SLOTS = 256
+DENSE_SLOTS = 48
 
 
 def slot_column(feature: str) -> str:
@@ -90,9 +93,11 @@ class FeatureEncoderModel(Stage, Model):
                 settings.vocabularyBytes[name],
                 keys=dataset.select(category),
             ).drop("_category")
-        return encoded.withColumn(settings.outputCol, self._vector()) if settings.outputCol else encoded
+        if not settings.outputCol:
+            return encoded
+        return encoded.withColumn(settings.outputCol, self._vector(dataset.sparkSession))
 
-    def _vector(self) -> Column:
+    def _vector(self, spark: SparkSession) -> Column:
         settings = self.settings
         numbers = [f"coalesce(double({sql.quoted(name)}), double('NaN'))" for name in settings.numericCols]
         slots = [sql.quoted(slot_column(name)) for name in settings.categoricalCols]
@@ -100,13 +105,18 @@ class FeatureEncoderModel(Stage, Model):
             ones = [f"if({slot} IN ({', '.join(slots)}), 1D, 0D)" for slot in range(len(numbers), settings.width)]
             return array_to_vector(F.expr(f"array({', '.join(numbers + ones)})"))
 
-        indices = f"array_compact(array({', '.join([*map(str, range(len(numbers))), *slots])}))"
-        values = f"slice(array({', '.join(numbers + ['1D'] * len(slots))}), 1, size({indices}))"
-        layout = f"named_struct('type', 0Y, 'size', {settings.width}, 'indices', {indices}, 'values', {values})"
+        ship_package(spark)
+        count, width = len(numbers), settings.width
 
-        # No SQL function makes a sparse vector, but Arrow takes its layout as one without copying.
+        # No SQL function makes a sparse vector, so its fields are laid out in Arrow.
         @F.arrow_udf(VectorUDT())
-        def sparse_vector(layouts: pa.Array) -> pa.Array:
-            return layouts
-
-        return sparse_vector(F.expr(layout))
+        def sparse_vector(numbers: pa.Array, *slots: pa.Array) -> pa.Array:
+            size = len(numbers)
+            indices = np.column_stack([np.tile(np.arange(count), (size, 1)), *(s.fill_null(-1) for s in slots)])
+            values, is_set = np.hstack([to_matrix(numbers, count), np.ones((size, len(slots)))]), indices >= 0
+            offsets = np.append(0, is_set.sum(axis=1).cumsum()).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(offsets, a[is_set]) for a in (indices.astype(np.int32), values)]
+            fields = [np.zeros(size, dtype=np.int8), np.full(size, width, dtype=np.int32), *lists]
+            return pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
+
+        return sparse_vector(F.expr(f"cast(array({', '.join(numbers)}) AS array<double>)"), *map(F.expr, slots))

@@ -60,6 +60,11 @@ def finite(name: str) -> str:
     return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 
+def ratio(numerator: str, denominator: str) -> str:
+    """A quotient that is 0 where the denominator is 0."""
+    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
+
+
 def nan_as_null(field: StructField) -> str:
     """The column in its own type, with null as the only way to be missing."""
     value = quoted(field.name)

@@ -23,11 +23,6 @@ def repaired_flag(name: str) -> Column:
     return F.bround(column(name)).cast("int")
 
 
-def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """A quotient that is 0 where the denominator is 0."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
 def position_in(value: Column, options: Iterable) -> Column:
     """The position of ``value`` in a short list, from 0; -1 if it is not there, and null for null."""
     return F.array_position(F.expr(sql.array(options)), value).cast("int") - 1

@@ -22,6 +22,7 @@ from tabwright.learners.blocks import Blocks
 from tabwright.runtime import bounds
 from tabwright.runtime.arrays import to_columns, to_lists
 from tabwright.runtime.session import ship_package
+from tabwright.runtime.storage import materialise
 
 # Trees work on dense rows. A wider vector calls for a linear model.
 MAX_WIDTH = 4_096
@@ -59,6 +60,9 @@ class Classifier(Stage, Estimator):
             column(settings.labelCol).alias("label"),
             F.xxhash64(identity).alias("seed"),
         ).dropna(subset="label")
+        if not settings.keyCol:
+            # Positions could change when a lost task is retried, so they are frozen before any shuffle.
+            rows = materialise(rows)
         sizes = rows.groupBy("label").agg(F.count("*"), F.max(F.size("features")))
         found = sorted(bounds.collect_bounded(sizes, bounds.MAX_CLASSES, f"classes in {settings.labelCol}"))
         if not found:

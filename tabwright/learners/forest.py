@@ -149,7 +149,8 @@ class ForestModel(ClassifierModel):
     def importances(self, feature_names: Sequence[str]) -> DataFrame:
         """Each ``feature`` with its ``importance`` and ``rank``, by the impurity its splits remove."""
         ship_package(self.pieces.sparkSession)
-        names, weights, criterion = pa.array(feature_names), np.array(self.settings.classWeights), self.settings.criterion
+        names = pa.array(feature_names)
+        weights, criterion = np.array(self.settings.classWeights), self.settings.criterion
 
         def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for nodes in (piece.nodes for batch in batches for piece in read_pieces(batch)):
@@ -198,8 +199,12 @@ def _covering_trees(wanted: list[SimpleNamespace], seed: int) -> tuple[splits.Tr
     runs, views, first = [], {}, 0
     for min_leaf, positions in by_leaf.items():
         size = max(wanted[position].numTrees for position in positions)
-        seeds = splits.streams(splits.mix(np.array([seed]).astype(np.uint64)), 0, size)[0]
-        run = splits.TreeLimits(seeds, np.zeros(size, dtype=int), np.full(size, np.iinfo(int).max), np.full(size, min_leaf))
+        run = splits.TreeLimits(
+            seed=splits.streams(splits.mix(np.array([seed]).astype(np.uint64)), 0, size)[0],
+            max_depth=np.zeros(size, dtype=int),
+            min_split=np.full(size, np.iinfo(int).max),
+            min_leaf=np.full(size, min_leaf),
+        )
         for position in positions:
             forest = wanted[position]
             depth = UNLIMITED_DEPTH if forest.maxDepth is None else forest.maxDepth

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tabwright.errors import SizeLimitError
 from tabwright.learners import splits
 from tabwright.learners.base import Examples
 from tabwright.learners.blocks import Blocks, merge_each
@@ -40,6 +41,9 @@ _BATCH_BYTES = 256 << 20
 # The tally cells of one pass. Open nodes beyond them wait for the next.
 PASS_CELLS = 1 << 25
 
+# Even a single tree's crown must fit one process. That allows for about a trillion rows.
+MAX_CROWN_NODES = 20_000_000
+
 _TREES_PER_SHARD = 24
 
 # How often a bootstrap sample draws a row, by 16 random bits: Poisson with mean 1.
@@ -79,6 +83,8 @@ def _grow_crown(blocks: Blocks, rules: Rules, trees: np.ndarray, subtree_rows: i
         frontier = _in_tree_order(crown, frontier)
         now, later = take(frontier, slice(per_pass)), take(frontier, slice(per_pass, None))
         crown, opened, _ = splits.advance(rules, crown, now, _find_cuts(blocks, rules, crown, now))
+        if len(crown.tree) > MAX_CROWN_NODES:
+            raise SizeLimitError(f"The top of the trees has over {MAX_CROWN_NODES} nodes: limit their depth.")
         is_small = crown.rows[opened.node] <= subtree_rows
         small.append(take(opened, np.flatnonzero(is_small)))
         frontier = concat([later, take(opened, np.flatnonzero(~is_small))])

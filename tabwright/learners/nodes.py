@@ -22,6 +22,9 @@ UNLIMITED_DEPTH = np.iinfo(np.int32).max
 # Row and tree pairs handled at once, few enough to stay in the processor's cache.
 ENTRIES_AT_ONCE = 1 << 16
 
+# Many pairs, as chunks of two parallel arrays.
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 class Nodes(NamedTuple):
     """Nodes as parallel arrays, with the distinct ``rows`` and the class ``counts`` of each."""
@@ -66,8 +69,8 @@ class Piece(NamedTuple):
         for values in self.nodes:
             narrow = values.dtype if values.dtype.kind == "f" else np.min_scalar_type(-2 - values.max())
             np.save(content, values.astype(narrow), allow_pickle=False)
-        packed = zlib.compress(content.getvalue(), 1)
-        return {"grove": self.grove, "batch": self.batch, "size": len(self.nodes.tree), "roots": self.roots, "nodes": packed}
+        size, packed = len(self.nodes.tree), zlib.compress(content.getvalue(), 1)
+        return {"grove": self.grove, "batch": self.batch, "size": size, "roots": self.roots, "nodes": packed}
 
 
 def read_pieces(table: pa.Table | pa.RecordBatch) -> Iterator[Piece]:
@@ -86,7 +89,7 @@ def positions_among(wanted: np.ndarray, values: np.ndarray) -> tuple[np.ndarray,
     return found, position[found]
 
 
-def row_tree_pairs(rows: int, trees: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def row_tree_pairs(rows: int, trees: np.ndarray) -> Pairs:
     """Every row with every tree, a few trees at a time."""
     step = max(1, ENTRIES_AT_ONCE // max(rows, 1))
     for start in range(0, len(trees), step):
@@ -94,7 +97,7 @@ def row_tree_pairs(rows: int, trees: np.ndarray) -> Iterator[tuple[np.ndarray, n
         yield np.tile(np.arange(rows), len(some)), some.repeat(rows)
 
 
-def batch_members(rows: int, reached: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def batch_members(rows: int, reached: Pairs) -> Pairs:
     """The distinct (batch, row) pairs, so that a row travels once however many subtrees need it."""
     codes = [np.unique(batch * rows + row) for batch, row in reached]
     distinct = np.unique(np.concatenate(codes))

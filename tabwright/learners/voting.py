@@ -149,10 +149,12 @@ def _grove_votes(
                         ballot.cast(number, view.pruned(piece.nodes), shares, row[found[mine]], start[mine])
         return ballot.result()
 
-    scattered = rows.mapInArrow(scatter, "batch bigint, row_id bigint, features binary")
+    def send(some_rows: DataFrame) -> DataFrame:
+        return some_rows.mapInArrow(scatter, "batch bigint, row_id bigint, features binary")
+
     subtrees = pieces.where((F.col("grove") == top.grove) & (F.col("batch") != CROWN))
     tasks = bounds.task_count(rows.sparkSession, row_count * len(top.roots), _WALKS_PER_TASK)
-    joined = cogroup_in_pieces(scattered, subtrees, "batch", row_count, tasks).applyInArrow(in_subtrees, schema)
+    joined = cogroup_in_pieces(rows, row_count, send, subtrees, "batch", tasks).applyInArrow(in_subtrees, schema)
     return rows.mapInArrow(in_crown, schema).union(joined)
 
 

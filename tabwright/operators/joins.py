@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
@@ -10,79 +12,75 @@ PIECE = "_piece"
 GROUP_ROWS = 500_000
 
 # Any key beyond the most frequent ten thousand has less than 0.01% of the rows.
-_HOT_KEYS = 10_000
+_MOST_HOT_KEYS = 10_000
+_SAMPLED_ROWS_PER_GROUP = 1_000
 
 
-def split_hot_keys(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    rows_per_piece: int,
-    keys: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Add a ``PIECE`` column to both sides, for joining or cogrouping on it beside ``key``.
+class HotKeys:
+    """The keys with more than ``rows_per_piece`` rows, each to be joined in several pieces.
 
-    The rows of a key with more than ``rows_per_piece`` are dealt over several pieces, and only
-    that key's lookup rows are copied to each piece. ``keys`` may give the key column of ``rows``
-    from a source that is cheaper to count.
+    Join ``deal(rows)`` to ``copy(lookup)`` on ``PIECE`` as well as on the key. Unlike a salt for
+    all keys, this copies only the lookup rows of hot ones.
     """
-    sizes = (rows if keys is None else keys).groupBy(key).count()
-    crowded = (
-        sizes.where(F.col("count") > rows_per_piece)
-        .orderBy(F.desc("count"))
-        .limit(_HOT_KEYS)
-        .select(F.col(key).alias("_hot_key"), F.ceil(F.col("count") / rows_per_piece).alias("_pieces"))
-    )
-    found = crowded.collect()
-    if not found:
-        return rows.withColumn(PIECE, F.lit(0)), lookup.withColumn(PIECE, F.lit(0))
-
-    def with_piece(side: DataFrame, piece: str) -> DataFrame:
-        hot = bounds.local_table(side.sparkSession, found, crowded.schema)
-        marked = side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        return marked.withColumn(PIECE, F.expr(piece)).drop("_hot_key", "_pieces")
 
-    # A retried task reads the same partition, so dealing by partition is safe to repeat.
-    return (
-        with_piece(rows, "pmod(spark_partition_id(), coalesce(_pieces, 1))"),
-        with_piece(lookup, "explode(sequence(0L, coalesce(_pieces, 1) - 1))"),
-    )
+    def __init__(self, rows: DataFrame, key: str, rows_per_piece: float):
+        crowded = (
+            rows.groupBy(F.col(key).alias("_hot_key"))
+            .agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
+            .where("_pieces > 1")
+            .orderBy(F.desc("_pieces"))
+            .limit(_MOST_HOT_KEYS)
+        )
+        self.key, self.schema, self.found = key, crowded.schema, crowded.collect()
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row one piece. A retried task reads the same partition, so it deals the same."""
+        return self._with_piece(rows, "pmod(spark_partition_id(), coalesce(_pieces, 1))")
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Give each row all pieces of its key."""
+        return self._with_piece(lookup, "explode(sequence(0L, coalesce(_pieces, 1) - 1))")
+
+    def _with_piece(self, side: DataFrame, piece: str) -> DataFrame:
+        if not self.found:
+            return side.withColumn(PIECE, F.lit(0))
+        hot = F.broadcast(bounds.local_table(side.sparkSession, self.found, self.schema))
+        marked = side.join(hot, F.col(self.key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.withColumn(PIECE, F.expr(piece)).drop("_hot_key", "_pieces")
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    lookup_bytes: int | None = None,
-    keys: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame, key: str, lookup_bytes: int, keys: DataFrame | None = None
 ) -> DataFrame:
     """Left join a lookup table that has one row per ``key``; null is a key like any other.
 
-    A lookup whose measured ``lookup_bytes`` fit is broadcast. Any other is shuffled, with hot
-    keys split, except against a stream, where the trigger already bounds the rows of a batch.
+    A lookup whose measured ``lookup_bytes`` fit is broadcast. Any other is shuffled, with hot keys
+    split, except against a stream, where the trigger already bounds the rows of a batch. ``keys``
+    may give the key column of ``rows`` from a source that is cheaper to count.
     """
     matches = F.col(key).eqNullSafe(F.col("_lookup_key"))
-    if lookup_bytes is not None and bounds.fits_broadcast(lookup_bytes):
+    if bounds.fits_broadcast(lookup_bytes):
         lookup = F.broadcast(lookup)
     elif not rows.isStreaming:
-        rows, lookup = split_hot_keys(rows, lookup, key, bounds.ROWS_PER_TASK, keys)
+        hot = HotKeys(rows if keys is None else keys, key, bounds.ROWS_PER_TASK)
+        rows, lookup = hot.deal(rows), hot.copy(lookup)
         matches &= F.col(PIECE) == F.col("_lookup_piece")
     lookup = lookup.withColumnsRenamed({key: "_lookup_key", PIECE: "_lookup_piece"})
     return rows.join(lookup, matches, "left").drop("_lookup_key", "_lookup_piece", PIECE)
 
 
 def cogroup_in_pieces(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    most_rows_per_key: int,
-    tasks: int,
-    keys: DataFrame | None = None,
+    source: DataFrame, source_rows: int, send: Callable[[DataFrame], DataFrame], lookup: DataFrame, key: str, tasks: int
 ) -> PandasCogroupedOps:
-    """Cogroup so that every group has all of a key's lookup rows and a bounded piece of its rows."""
-    columns = [key]
-    if most_rows_per_key > GROUP_ROWS:
-        rows, lookup = split_hot_keys(rows, lookup, key, GROUP_ROWS, keys)
-        columns.append(PIECE)
-    left, right = (side.repartition(tasks, *columns).groupBy(*columns) for side in (rows, lookup))
+    """Cogroup ``send(source)`` so that each group has a key's lookup rows and a bounded piece of its own.
+
+    ``send`` addresses each source row to any number of different keys. It may be costly, so hot
+    keys are found by sending a sample.
+    """
+    sent, columns = send(source), [key]
+    if source_rows > GROUP_ROWS:
+        share = min(1.0, _SAMPLED_ROWS_PER_GROUP / GROUP_ROWS)
+        hot = HotKeys(send(source.sample(share, seed=0)), key, GROUP_ROWS * share)
+        sent, lookup, columns = hot.deal(sent), hot.copy(lookup), [key, PIECE]
+    left, right = (side.repartition(tasks, *columns).groupBy(*columns) for side in (sent, lookup))
     return left.cogroup(right)

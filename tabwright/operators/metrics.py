@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
-from tabwright.functions.values import safe_ratio
+from tabwright.operators.profile import aggregate_rows
 from tabwright.runtime import bounds
 
 # A label domain: a list, or an array expression that may depend on the group.
@@ -19,6 +19,7 @@ Labels = Sequence | Column
 OUTCOMES = ("tn", "fp", "fn", "tp")
 
 _AVERAGES = ("accuracy", "macro avg", "weighted avg")
+_ACCURACY = sql.ratio("sum(hits)", "sum(support)")
 
 
 def confusion_counts(
@@ -74,18 +75,16 @@ def class_metrics(counts: DataFrame, labels: Labels = (), by: Sequence[str] = ()
     if isinstance(labels, Column) or labels:
         unmet = counts.select(*by).distinct().withColumn("label", F.explode(_domain(counts, labels)))
         tallies = tallies.union(unmet.selectExpr("*", "0L", "0L", "0L"))
-    support, claimed, hits = F.col("support"), F.col("claimed"), F.col("hits")
-    others = F.sum(support).over(Window.partitionBy(*by)) - support
     return (
         tallies.groupBy(*by, "label")
-        .agg(*[F.sum(name).alias(name) for name in ("support", "claimed", "hits")])
-        .withColumns(
-            {
-                "precision": safe_ratio(hits, claimed),
-                "sensitivity": safe_ratio(hits, support),
-                "specificity": safe_ratio(others - (claimed - hits), others),
-                "f1": safe_ratio(2 * hits, support + claimed),
-            }
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in ("support", "claimed", "hits")])
+        .withColumn("others", F.sum("support").over(Window.partitionBy(*by)) - F.col("support"))
+        .selectExpr(
+            "* EXCEPT (others)",
+            f"{sql.ratio('hits', 'claimed')} AS precision",
+            f"{sql.ratio('hits', 'support')} AS sensitivity",
+            f"{sql.ratio('others - (claimed - hits)', 'others')} AS specificity",
+            f"{sql.ratio('2 * hits', 'support + claimed')} AS f1",
         )
     )
 
@@ -96,82 +95,70 @@ def summary(counts: DataFrame, labels: Labels = (), by: Sequence[str] = ()) -> D
     The macro rates average over the whole label domain, so a class that is never met lowers
     them. Macro F1 averages only over the classes that are actual or predicted in the group.
     """
-    return (
-        class_metrics(counts, labels, by)
-        .groupBy(*by)
-        .agg(
-            F.sum("support").alias("n_rows"),
-            safe_ratio(F.sum("hits"), F.sum("support")).alias("accuracy"),
-            F.avg("sensitivity").alias("sensitivity_macro"),
-            F.avg("specificity").alias("specificity_macro"),
-            F.expr("avg(f1) FILTER (WHERE support + claimed > 0)").alias("f1_macro"),
-            _weighted_mean("f1").alias("f1_weighted"),
-        )
-    )
+    averages = {
+        "n_rows": "sum(support)",
+        "accuracy": _ACCURACY,
+        "sensitivity_macro": "avg(sensitivity)",
+        "specificity_macro": "avg(specificity)",
+        "f1_macro": "avg(f1) FILTER (WHERE support + claimed > 0)",
+        "f1_weighted": _weighted_mean("f1"),
+    }
+    classes = class_metrics(counts, labels, by)
+    return classes.groupBy(*by).agg(*[F.expr(f"{average} AS {name}") for name, average in averages.items()])
 
 
 def classification_report(counts: DataFrame, labels: Labels = (), by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support per class, then accuracy, macro and weighted rows."""
     classes = class_metrics(counts, labels, by).withColumnRenamed("sensitivity", "recall")
     measures = ("precision", "recall", "f1")
-    nothing = F.lit(None).cast("double")
     averages = [
-        [nothing, nothing, safe_ratio(F.sum("hits"), F.sum("support"))],
-        [F.avg(name) for name in measures],
+        [sql.double(None), sql.double(None), _ACCURACY],
+        [f"avg({name})" for name in measures],
         [_weighted_mean(name) for name in measures],
     ]
     rows = [
-        F.struct(
-            F.lit(entry).alias("entry"),
-            *[value.alias(name) for name, value in zip(measures, values)],
-            F.sum("support").alias("support"),
-        )
+        {"entry": sql.literal(entry), **dict(zip(measures, values)), "support": "sum(support)"}
         for entry, values in zip(_AVERAGES, averages)
     ]
-    overall = classes.groupBy(*by).agg(F.array(*rows).alias("rows")).select(*by, F.inline("rows"))
-    entry = F.col("label").cast("string").alias("entry")
-    return classes.select(*by, entry, *measures, "support").unionByName(overall)
+    by_class = classes.selectExpr(*by, "string(label) AS entry", *measures, "support")
+    return by_class.unionByName(aggregate_rows(classes, rows, by))
 
 
-def class_reports(counts: DataFrame, labels: Sequence) -> dict[str, DataFrame]:
-    """One model's results class by class, as the three tables that people read, each in order."""
-    entries = F.concat(_domain(counts, labels).cast("array<string>"), F.lit(list(_AVERAGES)))
+def class_reports(counts: DataFrame, labels: Sequence, by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The results class by class, as the three tables that people read, each in order."""
+    entry_no = F.array_position(
+        F.concat(_domain(counts, labels).cast("array<string>"), F.expr(sql.array(_AVERAGES))), F.col("entry")
+    )
+    rates = class_metrics(counts, labels, by).selectExpr(
+        *by, "label", "support", "hits", "sensitivity AS class_accuracy", "sensitivity", "specificity"
+    )
     return {
-        "confusion_matrix": wide_confusion_matrix(counts, labels),
-        "class_rates": class_metrics(counts, labels)
-        .select("label", "support", "hits", F.col("sensitivity").alias("class_accuracy"), "sensitivity", "specificity")
-        .orderBy("label"),
-        "classification_report": classification_report(counts, labels).orderBy(
-            F.array_position(entries, F.col("entry"))
-        ),
+        "confusion_matrix": wide_confusion_matrix(counts, labels, by),
+        "class_rates": rates.orderBy(*by, "label"),
+        "classification_report": classification_report(counts, labels, by).orderBy(*by, entry_no),
     }
 
 
 def binary_metrics(counts: DataFrame, by: Sequence[str] = (), positive: object = 1) -> DataFrame:
     """The four outcome counts and their rates, for one class against the rest."""
-    outcome = (F.col("actual") == positive).cast("int") * 2 + (F.col("predicted") == positive).cast("int")
-    totals = [
-        F.sum(F.when(outcome == number, F.col("n")).otherwise(0)).alias(name)
-        for number, name in enumerate(OUTCOMES)
-    ]
+    outcome = f"2 * int(actual = {sql.literal(positive)}) + int(predicted = {sql.literal(positive)})"
+    totals = [F.expr(f"sum(if({outcome} = {number}, n, 0)) AS {name}") for number, name in enumerate(OUTCOMES)]
     return with_binary_rates(counts.groupBy(*by).agg(*totals))
 
 
 def with_binary_rates(outcomes: DataFrame) -> DataFrame:
     """Add accuracy, sensitivity, specificity and F1 to the columns ``tn``, ``fp``, ``fn``, ``tp``."""
-    tn, fp, fn, tp = map(F.col, OUTCOMES)
-    return outcomes.withColumns(
-        {
-            "accuracy": safe_ratio(tp + tn, tn + fp + fn + tp),
-            "sensitivity": safe_ratio(tp, tp + fn),
-            "specificity": safe_ratio(tn, tn + fp),
-            "f1": safe_ratio(2 * tp, 2 * tp + fp + fn),
-        }
+    return outcomes.selectExpr(
+        "*",
+        f"{sql.ratio('tp + tn', 'tn + fp + fn + tp')} AS accuracy",
+        f"{sql.ratio('tp', 'tp + fn')} AS sensitivity",
+        f"{sql.ratio('tn', 'tn + fp')} AS specificity",
+        f"{sql.ratio('2 * tp', '2 * tp + fp + fn')} AS f1",
     )
 
 
-def _weighted_mean(measure: str) -> Column:
-    return safe_ratio(F.sum(F.col(measure) * F.col("support")), F.sum("support"))
+def _weighted_mean(measure: str) -> str:
+    return sql.ratio(f"sum({measure} * support)", "sum(support)")
 
 
 def _domain(counts: DataFrame, labels: Labels) -> Column:

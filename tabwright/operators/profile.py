@@ -17,9 +17,10 @@ TOTAL = "(total)"
 _SKETCH_BITS = 14
 
 
-def aggregate_rows(df: DataFrame, rows: Iterable[Mapping[str, str]]) -> DataFrame:
-    """Several result rows from one pass, each given as SQL aggregates by column name."""
-    return df.agg(F.expr(f"array({', '.join(map(sql.struct, rows))}) AS rows")).selectExpr("inline(rows)")
+def aggregate_rows(df: DataFrame, rows: Iterable[Mapping[str, str]], by: Sequence[str] = ()) -> DataFrame:
+    """Several result rows per group from one pass, each given as SQL aggregates by column name."""
+    aggregated = df.groupBy(*map(column, by)).agg(F.expr(f"array({', '.join(map(sql.struct, rows))}) AS _rows"))
+    return aggregated.select(*map(column, by), F.inline_outer("_rows"))
 
 
 def overview(df: DataFrame, features: Sequence[str], labels: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
-from tabwright.functions.values import column, pick
+from tabwright.functions.values import column
 from tabwright.operators.profile import aggregate_rows
 from tabwright.operators.ranking import RankProbe, values_at_ranks
 
@@ -85,14 +85,11 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe_approx(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Like ``describe``, in one pass and per group, for each column that has a value there."""
-    statistics = {**_moments("value"), "quartiles": sketched_quantiles("value", QUARTILES)}
-    described = (
-        _long_values(df, columns, by=by)
-        .groupBy(*map(column, by), "group_no")
-        .agg(*[F.expr(f"{statistic} AS {name}") for name, statistic in statistics.items()])
-        .withColumn("column_name", pick(columns, "group_no"))
-    )
-    return _in_report_order(described, by)
+    rows = [
+        {"column_name": sql.literal(name), **_moments(value), "quartiles": sketched_quantiles(value, QUARTILES)}
+        for name, value in zip(columns, map(sql.finite, columns))
+    ]
+    return _in_report_order(aggregate_rows(df, rows, by), by).where("n > 0")
 
 
 def iqr_outliers(
@@ -121,17 +118,14 @@ def iqr_outliers(
     return aggregate_rows(df, map(counted, columns))
 
 
-def _long_values(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), only: set[int] | None = None
-) -> DataFrame:
+def _long_values(df: DataFrame, columns: Sequence[str], only: set[int] | None = None) -> DataFrame:
     """One row per finite ``value``, with the position of its column as ``group_no``."""
     pairs = [
         f"{number}, {sql.finite(name)}"
         for number, name in enumerate(columns)
         if only is None or number in only
     ]
-    stacked = F.expr(f"stack({len(pairs)}, {', '.join(pairs)})").alias("group_no", "value")
-    return df.select(*map(column, by), stacked).where("value IS NOT NULL")
+    return df.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (group_no, value)").where("value IS NOT NULL")
 
 
 def _buckets_at_quantiles(values: DataFrame, probabilities: Sequence[float]) -> DataFrame:

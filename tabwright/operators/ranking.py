@@ -3,9 +3,10 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tabwright.functions.sql import quoted
 from tabwright.functions.values import column
 from tabwright.runtime import bounds
 from tabwright.runtime.storage import materialise
@@ -18,46 +19,48 @@ def running_totals(
     amounts: Mapping[str, Column],
     largest_group: int | None = None,
 ) -> DataFrame:
-    """Add each amount's sum over the group's rows up to and including this one.
+    """Add each amount's sum over the group up to and including this row, and as ``<name>_total`` over all of it.
 
     A plain window would sort a whole group in one task, so it is used only when the caller
     knows that the ``largest_group`` is small. Otherwise the rows are cut into ranges of the sort
-    order, each range sums its own rows, and the totals of earlier ranges are added on.
+    order, each range sums its own rows, and the sums of the other ranges are added on.
     """
 
-    def sums(*partition: Column | str) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    def sums(so_far: WindowSpec, whole: WindowSpec, values: Mapping[str, Column | str]) -> dict[str, Column]:
+        windows = {"": so_far, "_total": whole}
+        return {name + suffix: F.sum(values[name]).over(windows[suffix]) for name in values for suffix in windows}
+
+    def sums_within(*partition: Column | str) -> dict[str, Column]:
+        whole = Window.partitionBy(*partition)
+        return sums(whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow), whole, amounts)
 
     groups = [column(name) for name in by]
     if largest_group is not None and largest_group <= bounds.ROWS_PER_TASK:
-        return df.withColumns(sums(*groups))
+        return df.withColumns(sums_within(*groups))
 
     # Range boundaries come from a sample, so they are frozen before the rows are read twice.
-    ranged = materialise(
-        df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*groups))
-    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # Only a range's first group can have begun earlier, which leaves one row per partition.
+    ranged = materialise(df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+    ranged, group = ranged.withColumn("_group", F.struct(*groups)), Window.partitionBy("_group")
+    elsewhere = sums(group.orderBy("_range"), group, {name: name for name in amounts})
+    # Only a range's first and last group can reach into another, which leaves two rows per partition.
     carried = (
         ranged.groupBy("_range", "_group")
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select(
             "_range",
             "_group",
-            F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts]).alias("_carried"),
+            F.count("*").over(group).alias("_ranges"),
+            F.struct(
+                *[(total - F.col(name.removesuffix("_total"))).alias(name) for name, total in elsewhere.items()]
+            ).alias("_carried"),
         )
-        .where(F.col("_carried")[next(iter(amounts))].isNotNull())
+        .where("_ranges > 1")
     )
-    totals = {
-        name: own + F.coalesce(F.col("_carried")[name], F.lit(0))
-        for name, own in sums("_range", *groups).items()
-    }
+    own = sums_within("_range", *groups)
     return (
         ranged.join(F.broadcast(carried), ["_range", "_group"], "left")
-        .withColumns(totals)
-        .drop("_range", "_group", "_carried")
+        .withColumns({name: own[name] + F.expr(f"coalesce(_carried.{quoted(name)}, 0)") for name in own})
+        .drop("_range", "_group", "_ranges", "_carried")
     )
 
 
@@ -71,7 +74,7 @@ def numbered(
 ) -> DataFrame:
     """Number each group's rows in order, without gaps."""
     counted = running_totals(df, by, order, {name: F.lit(1)}, largest_group)
-    return counted.withColumn(name, F.col(name) + (start - 1))
+    return counted.withColumn(name, F.col(name) + (start - 1)).drop(f"{name}_total")
 
 
 class RankProbe(NamedTuple):

@@ -35,10 +35,10 @@ def parse_requests(requests: DataFrame, roles: Mapping[str, str], payload: str =
     kept, members = [sql.quoted(name) for name in requests.columns], []
     absent, bad_flags, bad_values, values = [], [], [], {}
     for position, (name, role) in enumerate(roles.items()):
-        (column_type, acceptable), member = _ROLES[role], f"_members[{sql.literal(name)}]"
-        kind, value = f"_kind{position}", f"_value{position}"
-        members.append(f"{sql.let('member', member, 'schema_of_variant(member)')} AS {kind}")
-        members.append(f"try_cast({member} AS {'string' if role == CATEGORICAL else 'double'}) AS {value}")
+        (column_type, acceptable), path = _ROLES[role], sql.literal(f'$[0]["{name}"]')
+        kind, value, json_type = f"_kind{position}", f"_value{position}", "string" if role == CATEGORICAL else "double"
+        members.append(f"{sql.let('member', f'variant_get(_json, {path})', 'schema_of_variant(member)')} AS {kind}")
+        members.append(f"try_variant_get(_json, {path}, '{json_type}') AS {value}")
         absent.append(f"if({kind} IS NULL, {sql.literal(name)}, NULL)")
         refused = f"NOT ({acceptable.format(kind=kind, value=value)})"
         if role == FLAG:
@@ -48,25 +48,23 @@ def parse_requests(requests: DataFrame, roles: Mapping[str, str], payload: str =
         values[name] = f"cast(if(_error IS NULL, {value}, NULL) AS {column_type})"
 
     missing = f"concat('missing:', nullif(concat_ws(',', {', '.join(absent)}), ''))"
-    error = f"if(_malformed, 'malformed', coalesce({missing}, {sql.first_failure(bad_flags + bad_values)}))"
+    error = f"if(_is_object, coalesce({missing}, {sql.first_failure(bad_flags + bad_values)}), 'malformed')"
     return (
-        requests.selectExpr(*kept, f"{_object_members(payload)} AS _members")
-        .selectExpr(*kept, "_members IS NULL AS _malformed", *members)
+        _with_json(requests, sql.quoted(payload))
+        .selectExpr(*kept, "_is_object", *members)
         .selectExpr("*", f"{error} AS _error")
         # Filters are not pushed through a generator, where each mention would repeat the parse.
         .selectExpr(*kept, f"inline_outer(array({sql.struct({'error': '_error', **values})}))")
     )
 
 
-def _object_members(payload: str) -> str:
-    """SQL for the top-level members of a payload that is one JSON object, else null.
+def _with_json(requests: DataFrame, payload: str) -> DataFrame:
+    """Add ``_json``, an array that begins with the parsed payload, and whether that ``_is_object``.
 
-    Variants keep JSON's types, so ``"1"`` differs from ``1`` and a null from an absent key.
-    Spark's parser ignores whatever follows the first value, so the payload is parsed as the first
-    element of an array whose second element is reached only if nothing trails it.
+    Variants keep JSON's types, so ``"1"`` differs from ``1`` and a null from an absent key. Spark's
+    parser ignores whatever follows the first value, hence the array: its second element, a hash of
+    the payload, is reached only if nothing trails the first.
     """
-    text = sql.quoted(payload)
-    framed = f"try_cast(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS array<variant>)"
-    whole = f"try_cast(get(parts, 1) AS bigint) = xxhash64({text})"
-    members = f"if({whole}, try_cast(get(parts, 0) AS map<string, variant>), NULL)"
-    return sql.let("parts", framed, members)
+    framed = requests.selectExpr("*", f"try_parse_json(concat('[', {payload}, ',', xxhash64({payload}), ']')) AS _json")
+    is_whole = f"try_variant_get(_json, '$[1]', 'bigint') = xxhash64({payload})"
+    return framed.selectExpr("*", rf"{is_whole} AND {payload} RLIKE r'\A\s*[{{]' AS _is_object")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.values import safe_ratio
+from tabwright.functions import sql
 from tabwright.runtime import bounds
 
 # The test metrics that rank models, most decisive first.
@@ -43,8 +43,7 @@ def feature_importances(gains: DataFrame, features: Sequence[str]) -> DataFrame:
         F.max("feature_no").alias("feature_no"), F.sum("share").alias("share")
     )
     # Every gaining tree's shares sum to 1, so the sum of all shares counts those trees.
-    importance = safe_ratio("share", F.sum("share").over(Window.partitionBy()))
-    scores = shares.withColumn("importance", importance)
+    scores = shares.withColumn("importance", F.expr(sql.ratio("share", "sum(share) OVER ()")))
     return ranked(scores, ["importance"], "feature_no").select("feature", "importance", "rank")
 
 

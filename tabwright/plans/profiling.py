@@ -1,7 +1,7 @@
 """Get to know the three training tables before anything is fitted."""
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tabwright.plans.retail import transactions
 from tabwright.plans.risk import records
 from tabwright.plans.risk.training import FOLDS as CLINICAL_FOLDS
 from tabwright.plans.wine import samples
-from tabwright.runtime.threads import in_parallel
+from tabwright.runtime.threads import in_parallel, together
 from tabwright.sources.tables import read_table
 from tabwright.tuning.comparison import FOLDS as WINE_FOLDS
 
@@ -35,30 +35,25 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null or NaN values in every stored column, with a total per table."""
-    return _stacked(_named(profile.missing_counts(read_table(spark, data_dir, name)), name) for name in TARGETS_BY_TABLE)
+    tables = {name: read_table(spark, data_dir, name) for name in TARGETS_BY_TABLE}
+    return _stacked(_named(profile.missing_counts(table), name) for name, table in tables.items())
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every target's classes in label order, with their rows and percentages."""
-    return _stacked(
-        profile.class_distribution(read_table(spark, data_dir, name), targets) for name, targets in TARGETS_BY_TABLE.items()
-    )
+    return _over_tables(spark, data_dir, profile.class_distribution, TARGETS_BY_TABLE)
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class weights under which the wine and retail classifiers treat all classes alike."""
-    return _stacked(
-        profile.balanced_weights(read_table(spark, data_dir, name), TARGETS_BY_TABLE[name])
-        for name in (samples.TABLE, transactions.TABLE)
-    )
+    targets = {name: TARGETS_BY_TABLE[name] for name in (samples.TABLE, transactions.TABLE)}
+    return _over_tables(spark, data_dir, profile.balanced_weights, targets)
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """All values of the clinical flags and the retail categories, to reveal stray codes and spellings."""
     columns = {records.TABLE: records.FLAGS, transactions.TABLE: transactions.CATEGORICAL}
-    return _stacked(
-        in_parallel(spark, lambda name: profile.distinct_values(read_table(spark, data_dir, name), columns[name]), columns)
-    )
+    return _over_tables(spark, data_dir, profile.distinct_values, columns)
 
 
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +65,15 @@ def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics and quartiles of the continuous clinical and the stored retail numbers."""
     columns = {records.TABLE: records.ROLES.continuous, transactions.TABLE: transactions.STORED_NUMERIC}
-    return _stacked(
-        in_parallel(spark, lambda name: quantiles.describe(read_table(spark, data_dir, name), columns[name]), columns)
-    )
+    return _over_tables(spark, data_dir, quantiles.describe, columns)
 
 
 def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored retail numbers described overall and per product, with approximate quartiles."""
     table = read_table(spark, data_dir, transactions.TABLE, spread=True)
-    scopes = F.expr("stack(2, 'all', '', 'product', product_id)").alias("scope", "product_id")
-    scoped = table.select(scopes, *transactions.STORED_NUMERIC).where("product_id IS NOT NULL")
-    return quantiles.describe_approx(scoped, transactions.STORED_NUMERIC, by=["scope", "product_id"])
+    overall = quantiles.describe_approx(table, transactions.STORED_NUMERIC)
+    products = quantiles.describe_approx(table.dropna(subset="product_id"), transactions.STORED_NUMERIC, ["product_id"])
+    return overall.selectExpr("'all' AS scope", "'' AS product_id", "*").union(products.selectExpr("'product'", "*"))
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,19 +90,25 @@ def iqr_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validation fold of every labelled clinical record and wine sample."""
-    plans = [
-        (records, F.col(records.LABEL).isin(0, 1), CLINICAL_FOLDS),
-        (samples, F.col(samples.LABEL).isNotNull(), WINE_FOLDS),
-    ]
-
-    def assigned(plan: tuple) -> DataFrame:
-        source, is_labelled, folds = plan
-        labelled = read_table(spark, data_dir, source.TABLE).where(is_labelled)
-        fold_no = sampling.stratified_folds(labelled, source.LABEL, source.KEY, folds)
-        rows = labelled.select(source.KEY, source.LABEL, fold_no).toDF("source_id", "label", "fold_no")
-        return _named(rows, source.TABLE)
-
-    return _stacked(in_parallel(spark, assigned, plans))
+
+    def dealt(table: str, key: str, label: str, is_labelled: str, folds: int) -> DataFrame:
+        labelled = read_table(spark, data_dir, table).where(f"{label} {is_labelled}")
+        fold_no = sampling.stratified_folds(labelled, label, key, folds)
+        return _named(labelled.select(key, label, fold_no).toDF("source_id", "label", "fold_no"), table)
+
+    clinical = partial(dealt, records.TABLE, records.KEY, records.LABEL, "IN (0, 1)", CLINICAL_FOLDS)
+    wine = partial(dealt, samples.TABLE, samples.KEY, samples.LABEL, "IS NOT NULL", WINE_FOLDS)
+    return _stacked(together(spark, clinical, wine))
+
+
+def _over_tables(
+    spark: SparkSession,
+    data_dir: str,
+    report: Callable[[DataFrame, Sequence[str]], DataFrame],
+    columns: Mapping[str, Sequence[str]],
+) -> DataFrame:
+    """One report on the given columns of several tables."""
+    return _stacked(in_parallel(spark, lambda name: report(read_table(spark, data_dir, name), columns[name]), columns))
 
 
 def _named(rows: DataFrame, table_name: str) -> DataFrame:

@@ -62,10 +62,14 @@ def clinical_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wine_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cellar's ``samples.csv``, restored from the archive and read into typed columns."""
-    files, lines = _archive(spark, data_dir)
-    root = new_folder(spark, "wine-files")
-    exports.restore_files(files.where("folder = 'cellar' AND file_name = 'samples.csv'"), lines, root)
-    return read_csv(spark, f"{root}/cellar/samples.csv", f"{root}/overfull_lines", WINE_COLUMN_TYPES, [samples.LABEL])
+    path = _restored(spark, data_dir, "cellar", "samples.csv")
+    return read_csv(spark, path, new_folder(spark, "overfull-lines"), WINE_COLUMN_TYPES, [samples.LABEL])
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same file as any undeclared file is read: types inferred, rows numbered in order."""
+    path = _restored(spark, data_dir, "cellar", "samples.csv")
+    return read_csv(spark, path, new_folder(spark, "overfull-lines"), key="row_no")
 
 
 def retail_csv_fallback_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +97,12 @@ def _archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_lines")
 
 
+def _restored(spark: SparkSession, data_dir: str, folder: str, file_name: str) -> str:
+    """The path of one archived file, newly written out."""
+    (files, lines), root = _archive(spark, data_dir), new_folder(spark, "restored-files")
+    exports.restore_files(files.where((F.col("folder") == folder) & (F.col("file_name") == file_name)), lines, root)
+    return f"{root}/{folder}/{file_name}"
+
+
 def _csv_only(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_name").endswith(CSV_SUFFIX))

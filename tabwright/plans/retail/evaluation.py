@@ -32,12 +32,8 @@ def outcomes(table: DataFrame, bundle: Bundle) -> DataFrame:
 def run_evaluation(table: DataFrame, model_location: str, output: str) -> DataFrame:
     """Summarise each target and write ``metrics.csv`` in target order."""
     bundle = inference.load_models(table.sparkSession, model_location)
-    heads = inference.heads_of(bundle)
-    target_no = position_in(F.col("target"), [head.target for head in heads])
-    counts = materialise(metrics.confusion_counts(outcomes(table, bundle), by=["target"]))
-    classes = F.get(F.array(*[head.labels for head in heads]), target_no)
-    summary = materialise(metrics.summary(counts, classes, ["target"]))
-    write_csv(summary.orderBy(target_no), f"{output}/metrics.csv")
+    summary = materialise(metrics.summary(*_counts_and_classes(table, bundle), ["target"]))
+    write_csv(summary.orderBy(_target_no(bundle)), f"{output}/metrics.csv")
     return summary
 
 
@@ -47,6 +43,13 @@ def saved_retail_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_evaluation(table, data_dir, new_folder(spark, "retail-evaluation"))
 
 
+def saved_retail_class_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each class of each target against the rest, to show which classes the macro rates hide."""
+    table, bundle = read_table(spark, data_dir, transactions.TABLE, spread=True), inference.load_models(spark, data_dir)
+    rates = metrics.class_metrics(*_counts_and_classes(table, bundle), ["target"])
+    return rates.select("target", "label", "support", "hits", "sensitivity", "specificity")
+
+
 def retail_metrics_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target's results product by product, to show where the models fail and how unseen ones fare."""
     bundle, by = inference.load_models(spark, data_dir), ["target", "product_id", "known_product"]
@@ -61,3 +64,13 @@ def retail_metrics_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     evaluated = metrics.summary(counts, by=by).join(totals, by)
     return evaluated.select(*by, "n_rows", "hits", "accuracy", "f1_weighted", "mean_confidence")
+
+
+def _counts_and_classes(table: DataFrame, bundle: Bundle) -> tuple[DataFrame, Column]:
+    """The confusion counts by ``target``, and the classes of a row's target."""
+    counts = materialise(metrics.confusion_counts(outcomes(table, bundle), by=["target"]))
+    return counts, F.get(F.array(*[head.labels for head in inference.heads_of(bundle)]), _target_no(bundle))
+
+
+def _target_no(bundle: Bundle) -> Column:
+    return position_in(F.col("target"), [head.target for head in inference.heads_of(bundle)])

@@ -9,13 +9,21 @@ count(*) FILTER (actual = label AND predicted <> label) AS fn,
 count(*) FILTER (actual <> label AND predicted <> label) AS tn,
 2 * tp / nullif(2 * tp + fp + fn, 0) AS f1"""
 
-SAVED_RETAIL_EVALUATION = f"""
-WITH {OUTCOMES},
+_CLASSES = f"""{OUTCOMES},
 labelled AS (SELECT * FROM outcomes WHERE actual IS NOT NULL),
 known_labels AS (
     SELECT target, actual AS label FROM labelled UNION SELECT model_name, class_label FROM saved_weights),
 classes AS (
-    SELECT target, label, {_AGAINST_THE_REST} FROM labelled JOIN known_labels USING (target) GROUP BY target, label)
+    SELECT target, label, {_AGAINST_THE_REST} FROM labelled JOIN known_labels USING (target) GROUP BY target, label)"""
+
+SAVED_RETAIL_CLASS_RATES = f"""
+WITH {_CLASSES}
+SELECT target, label, tp + fn AS support, tp AS hits, coalesce(tp / nullif(tp + fn, 0), 0) AS sensitivity,
+       coalesce(tn / nullif(tn + fp, 0), 0) AS specificity
+FROM classes"""
+
+SAVED_RETAIL_EVALUATION = f"""
+WITH {_CLASSES}
 SELECT target, sum(tp + fn)::BIGINT AS n_rows, sum(tp) / n_rows AS accuracy,
        avg(coalesce(tp / nullif(tp + fn, 0), 0)) AS sensitivity_macro,
        avg(coalesce(tn / nullif(tn + fp, 0), 0)) AS specificity_macro,

@@ -33,8 +33,13 @@ STORED_NUMERIC_TYPES = {
     "is_black_friday": "int",
 }
 CALENDAR = ("purchase_month", "purchase_day", "purchase_dayofweek")
-TARGETS = ("product_category", "payment_method", "age_group")
+TARGET_DESCRIPTIONS = {
+    "product_category": "the category of the product",
+    "payment_method": "how the purchase was paid",
+    "age_group": "the customer's age group",
+}
 
+TARGETS = tuple(TARGET_DESCRIPTIONS)
 STORED_NUMERIC = tuple(STORED_NUMERIC_TYPES)
 ROLES = FeatureRoles(numeric=(*STORED_NUMERIC, *CALENDAR), categorical=CATEGORICAL)
 FEATURES = (*CATEGORICAL, *ROLES.numeric)
@@ -99,7 +104,8 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slot that each category sets, null if unseen; the vocabulary is saved for other rows."""
     transactions = read_table(spark, data_dir, TABLE)
-    encoder = FeatureEncoder(categoricalCols=CATEGORICAL, outputCol=None).fit(_labelled(transactions, "product_category"))
+    training = _labelled(transactions, "product_category")
+    encoder = FeatureEncoder(categoricalCols=CATEGORICAL, outputCol=None).fit(training)
     encoder.save(new_folder(spark, "retail-vocabulary"))
     width = F.lit(encoder.settings.width).alias("width")
     return encoder.transform(transactions).select(KEY, *map(slot_column, CATEGORICAL), width)

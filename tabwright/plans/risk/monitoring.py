@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions import sql
 from tabwright.functions.dates import utc_day
 from tabwright.functions.scores import RISK_BANDS, predicted_class, risk_band
-from tabwright.functions.values import safe_ratio
 from tabwright.operators import metrics, roc
 from tabwright.operators.joins import lookup_join
+from tabwright.operators.profile import aggregate_rows
 from tabwright.plans.risk import records
 from tabwright.runtime import bounds
 from tabwright.sources.tables import read_table
@@ -54,23 +55,19 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's scores fall into the three risk bands, and the deaths seen in each."""
-    bands = [
-        F.struct(
-            F.lit(band).alias("risk_band"),
-            F.count_if(F.col("band") == band).alias("n_rows"),
-            F.count_if((F.col("band") == band) & (F.col("actual") == 1)).alias("deaths"),
-        )
-        for band in RISK_BANDS
-    ]
-    return (
-        counted_scores(read_table(spark, data_dir, SCORE_LOG))
-        .withColumn("band", risk_band(F.col("score")))
-        .groupBy("model_name")
-        .agg(F.count("*").alias("model_rows"), F.array(*bands).alias("bands"))
-        .select("model_name", "model_rows", F.inline("bands"))
-        .withColumns({"percent": F.expr("100D * n_rows / model_rows"), "death_rate": safe_ratio("deaths", "n_rows")})
-        .drop("model_rows")
-    )
+
+    def outcomes(band: str) -> dict[str, str]:
+        n_rows, deaths = f"count_if(band = '{band}')", f"count_if(band = '{band}' AND actual = 1)"
+        return {
+            "risk_band": sql.literal(band),
+            "n_rows": n_rows,
+            "deaths": deaths,
+            "percent": f"100D * {n_rows} / count(*)",
+            "death_rate": sql.ratio(deaths, n_rows),
+        }
+
+    banded = counted_scores(read_table(spark, data_dir, SCORE_LOG)).withColumn("band", risk_band(F.col("score")))
+    return aggregate_rows(banded, map(outcomes, RISK_BANDS), by=["model_name"])
 
 
 def risk_metrics_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:

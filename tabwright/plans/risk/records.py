@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabwright.features.preparation import FeatureRoles
 from tabwright.features.scaling import Standardiser
 from tabwright.operators import neighbours, profile, validation
-from tabwright.runtime.storage import new_folder
+from tabwright.runtime.storage import materialise, new_folder
 from tabwright.sources.tables import read_table
 
 TABLE, KEY, LABEL = "clinical_records", "record_id", "death_event"
@@ -50,7 +50,8 @@ def usable(records: DataFrame) -> DataFrame:
 
 
 def usable_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable(read_table(spark, data_dir, TABLE))
+    """The usable records of the stored table, kept for the many passes of training."""
+    return materialise(usable(read_table(spark, data_dir, TABLE, spread=True)))
 
 
 def validate_binary_rows(spark: SparkSession, data_dir: str) -> DataFrame:

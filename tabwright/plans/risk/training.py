@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.features.preparation import preparation
+from tabwright.features.scaling import Standardiser
 from tabwright.functions.scores import predicted_class
 from tabwright.functions.values import repaired_flag
 from tabwright.learners.forest import RandomForest
@@ -60,19 +61,17 @@ def run_training(
         lambda: _split(records.usable(table)),
     )
 
-    prepared = preparation(ROLES).fit(train)
-    balanced = rebalanced(prepared, train)
-    require_intact_flags(balanced, FLAGS)
-    examples, family = _examples(prepared, balanced), _forests(candidates)
-    folds = search.prepared_folds(examples, LABEL, _EXAMPLE_KEY, FOLDS, lambda fitted, held: (fitted, held))
-    trials = search.cross_validate(family, folds, search.positive_f1)
+    prepared, examples = _prepare(train)
+    require_intact_flags(examples, FLAGS)
+    folds = search.prepared_folds(examples.select(_EXAMPLE_KEY, "features", LABEL), LABEL, _EXAMPLE_KEY, FOLDS)
+    trials = search.cross_validate(_forests(candidates), folds, search.positive_f1)
     settings = search.best_trial(trials).settings
     bundle = _fitted_bundle(prepared, examples, settings)
     save_bundle(spark, bundle, f"{output}/bundle")
 
     scored = materialise(reporting.with_score(test, bundle).select(F.col(LABEL).alias("actual"), "score"))
     counts = materialise(metrics.confusion_counts(scored, predicted=predicted_class(F.col("score"))))
-    sizes = rejected_rows, split.rows(TRAIN), split.rows(TEST), balanced.count()
+    sizes = rejected_rows, split.rows(TRAIN), split.rows(TEST), examples.count()
     summary = _summary(sizes, _trial_table(spark, trials, folds), counts, roc.roc_auc(scored).first().auc)
     reports = {
         "learned_means": prepared.stages[0].statistics(spark),
@@ -85,21 +84,18 @@ def run_training(
     return summary
 
 
-def train_fixed(records_table: DataFrame, settings: dict, bundle_path: str) -> Bundle:
+def train_fixed(table: DataFrame, settings: dict, bundle_path: str) -> Bundle:
     """Fit and save a forest with the given settings on all usable records, rebalanced."""
-    train = records.usable(records_table)
-    prepared = preparation(ROLES).fit(train)
-    bundle = _fitted_bundle(prepared, _examples(prepared, rebalanced(prepared, train)), settings)
-    save_bundle(train.sparkSession, bundle, bundle_path)
+    bundle = _fitted_bundle(*_prepare(records.usable(table)), settings)
+    save_bundle(table.sparkSession, bundle, bundle_path)
     return bundle
 
 
-def rebalanced(prepared: PipelineModel, train: DataFrame) -> DataFrame:
+def rebalanced(scaled: DataFrame) -> DataFrame:
     """The standardised training records, and synthetic ones that make both outcomes equally many.
 
     Interpolation leaves flags between 0 and 1, which means nothing clinically, so they are rounded.
     """
-    scaled = prepared.stages[0].transform(train)
     synthetic = synthetic_rows(scaled, LABEL, KEY, FEATURES).withColumns(
         {"synthetic": F.lit(True), **{name: repaired_flag(name) for name in FLAGS}}
     )
@@ -114,10 +110,10 @@ def risk_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's data: balanced training rows and untouched test rows, scaled by training alone."""
     _, train, test = _split(records.usable_records(spark, data_dir))
-    prepared = preparation(ROLES).fit(train)
-    balanced = rebalanced(prepared, train)
+    scaling = Standardiser(inputCols=ROLES.continuous).fit(train)
+    balanced = rebalanced(scaling.transform(train))
     require_intact_flags(balanced, FLAGS)
-    held_out = _as_real(prepared.stages[0].transform(test)).withColumn("side", F.lit(TEST))
+    held_out = _as_real(scaling.transform(test)).withColumn("side", F.lit(TEST))
     both = balanced.withColumn("side", F.lit(TRAIN)).unionByName(held_out, allowMissingColumns=True)
     return both.select("synthetic", "row_no", "side", LABEL, "base_id", "neighbour_id", "gap", *FEATURES)
 
@@ -127,9 +123,8 @@ def risk_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = _with_raw_features(records.usable_records(spark, data_dir))
     split, train, _ = _split(usable)
     forest = RandomForest(labelCol=LABEL, keyCol=KEY, numTrees=100, maxDepth=10, minLeaf=2).fit(train)
-    everyone = _with_raw_features(records.usable(read_table(spark, data_dir, records.TABLE, spread=True)))
     score = reporting.positive_share()
-    return forest.transform(everyone).select(
+    return forest.transform(usable).select(
         KEY, LABEL, split.side.alias("side"), score.alias("score"), predicted_class(score).alias("predicted")
     )
 
@@ -148,8 +143,8 @@ def risk_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = records.usable_records(spark, data_dir)
 
     def prepare(train: DataFrame, validation: DataFrame) -> tuple[DataFrame, DataFrame]:
-        prepared = preparation(ROLES).fit(train)
-        return _examples(prepared, rebalanced(prepared, train)), prepared.transform(validation).select("features", LABEL)
+        prepared, examples = _prepare(train)
+        return examples, prepared.transform(validation).select("features", LABEL)
 
     folds = search.prepared_folds(usable, LABEL, KEY, FOLDS, prepare)
     trials = search.cross_validate(_forests(CANDIDATES), folds, search.positive_f1)
@@ -181,9 +176,12 @@ def _with_raw_features(usable: DataFrame) -> DataFrame:
     return usable.withColumn("features", F.array(*FEATURES))
 
 
-def _examples(prepared: PipelineModel, balanced: DataFrame) -> DataFrame:
-    identity = F.xxhash64("synthetic", "row_no").alias(_EXAMPLE_KEY)
-    return prepared.stages[1].transform(balanced).select(identity, "features", LABEL)
+def _prepare(train: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    """The preparation learned from the records, and their rebalanced rows as feature vectors."""
+    prepared = preparation(ROLES).fit(train)
+    scaling, encoder = prepared.stages
+    examples = encoder.transform(rebalanced(scaling.transform(train)))
+    return prepared, examples.withColumn(_EXAMPLE_KEY, F.xxhash64("synthetic", "row_no"))
 
 
 def _forests(candidates: Sequence[dict]) -> search.Family:

@@ -38,7 +38,7 @@ def adaboost_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted stumps on all usable samples, round by round, with thresholds in the measures' own units."""
     kept, _ = samples.without_lone_grades(samples.usable(read_table(spark, data_dir, samples.TABLE)))
     measures = samples.roles_of(kept).numeric
-    boosting = AdaBoost(labelCol=LABEL, numRounds=100, learningRate=0.5)
+    boosting = AdaBoost(labelCol=LABEL, keyCol=KEY, numRounds=100, learningRate=0.5)
     return boosting.fit(kept.withColumn("features", F.array(*measures))).stump_table(spark, measures)
 
 

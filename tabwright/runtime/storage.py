@@ -44,7 +44,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a path to write to, and put the result at ``path`` once the write has succeeded."""
     target = _locate(spark, path)[1]
     parent, version = target.getParent().toString(), f"{target.getName()}-{_stamp()}"
-    staged = f"{parent}/_staging/{version}"
+    staged = f"{parent}/_staged-{version}"
     yield staged
     if exists(spark, path):
         _move(spark, path, f"{parent}/_replaced/{version}")

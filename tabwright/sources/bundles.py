@@ -1,15 +1,21 @@
-"""A bundle is all that scoring needs from training: a fitted pipeline and the facts about it."""
+"""A bundle is all that scoring needs from training: a fitted pipeline and the facts about it.
+
+It is a folder with ``bundle.json`` and one subfolder per stage in Spark ML's format. Nothing in
+it is pickled.
+"""
 
 import json
+import pkgutil
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import SparkSession
 
 from tabwright.errors import ModelNotFoundError
 from tabwright.runtime import storage
+from tabwright.runtime.threads import in_parallel
 
-_DETAILS_FILE = "details.json"
+_MANIFEST = "bundle.json"
 
 
 @dataclass(frozen=True)
@@ -21,18 +27,25 @@ class Bundle:
 
 
 def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
-    """Save without pickle. An earlier bundle stays in place until the new one is complete."""
+    """An earlier bundle at ``path`` stays in place until the new one is complete."""
+    stages = {f"{number}_{type(stage).__name__}": stage for number, stage in enumerate(bundle.model.stages)}
+    classes = {folder: f"{type(stage).__module__}:{type(stage).__qualname__}" for folder, stage in stages.items()}
+    manifest = json.dumps({"stages": classes, "details": bundle.details}, indent=2, default=str)
     with storage.replacing(spark, path) as staged:
-        bundle.model.write().session(spark).save(f"{staged}/model")
-        storage.write_file(spark, f"{staged}/{_DETAILS_FILE}", json.dumps(bundle.details, indent=2))
+        in_parallel(spark, lambda folder: stages[folder].save(f"{staged}/{folder}"), stages)
+        storage.write_file(spark, f"{staged}/{_MANIFEST}", manifest)
 
 
 def is_bundle(spark: SparkSession, path: str) -> bool:
-    return storage.exists(spark, f"{path}/{_DETAILS_FILE}")
+    return storage.exists(spark, f"{path}/{_MANIFEST}")
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     if not is_bundle(spark, path):
         raise ModelNotFoundError(path)
-    details = json.loads(storage.read_text(spark, f"{path}/{_DETAILS_FILE}"))
-    return Bundle(PipelineModel.read().session(spark).load(f"{path}/model"), details)
+    manifest = json.loads(storage.read_text(spark, f"{path}/{_MANIFEST}"))
+
+    def load_stage(folder: str) -> Transformer:
+        return pkgutil.resolve_name(manifest["stages"][folder]).load(f"{path}/{folder}")
+
+    return Bundle(PipelineModel(in_parallel(spark, load_stage, manifest["stages"])), manifest["details"])

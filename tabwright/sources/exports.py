@@ -98,8 +98,8 @@ def restore_files(files: DataFrame, lines: DataFrame, root: str) -> None:
         own = lines.where(F.col("file_id") == file.file_id).selectExpr(
             f"(line_id - {file.first}L) DIV {ids_per_part}L AS part", "line_id", "line_text"
         )
-        in_parts = own.union(headers).repartitionById(parts, F.col("part").cast("int"))
-        in_parts.sortWithinPartitions("line_id").select("line_text").write.text(f"{root}/{file.folder}/{file.file_name}")
+        in_parts = own.union(headers).repartitionById(parts, F.col("part").cast("int")).sortWithinPartitions("line_id")
+        in_parts.select("line_text").write.text(f"{root}/{file.folder}/{file.file_name}")
 
     in_parallel(spark, restore, bounds.collect_bounded(listed, bounds.MAX_REPORT_ROWS, "files to restore"))
 

@@ -54,7 +54,9 @@ def latest_risk_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/patients", schema, latest, snapshot_every=16)
 
 
-def start_latest_risk(requests: DataFrame, model_location: str, output: str, keep_running: bool = False) -> StreamingQuery:
+def start_latest_risk(
+    requests: DataFrame, model_location: str, output: str, keep_running: bool = False
+) -> StreamingQuery:
     """Keep each patient's latest valid report in ``latest_risk_table``. Copies change no maximum."""
     spark = requests.sparkSession
     bundle, table = reporting.load_model(spark, model_location), latest_risk_table(spark, output)
@@ -75,7 +77,9 @@ def daily_bands_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/daily_bands", schema, totals, snapshot_every=1)
 
 
-def start_daily_bands(requests: DataFrame, model_location: str, output: str, keep_running: bool = False) -> StreamingQuery:
+def start_daily_bands(
+    requests: DataFrame, model_location: str, output: str, keep_running: bool = False
+) -> StreamingQuery:
     """Keep the number of requests per UTC day and risk band in ``daily_bands_table``."""
     spark = requests.sparkSession
     bundle, table = reporting.load_model(spark, model_location), daily_bands_table(spark, output)
@@ -108,9 +112,10 @@ def start_daily_metrics(log: DataFrame, output: str, keep_running: bool = False)
     table = daily_metrics_table(log.sparkSession, output)
 
     def count(batch: DataFrame, batch_no: int) -> None:
-        table.upsert(monitoring.outcome_counts(batch, _MODEL_DAY), batch_no)
+        dated = batch.withColumn("logged_day", utc_day("logged_at"))
+        table.upsert(monitoring.outcome_counts(dated, _MODEL_DAY), batch_no)
 
-    counted = monitoring.valid_scores(log).dropDuplicates(["score_id"]).withColumn("logged_day", utc_day("logged_at"))
+    counted = runs.first_deliveries(monitoring.valid_scores(log), "score_id")
     return runs.start(log.sparkSession, counted.writeStream.foreachBatch(count), output, keep_running)
 
 
@@ -145,7 +150,7 @@ def binary_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_deliveries(requests: DataFrame) -> DataFrame:
-    return requests.select("request_id", "sent_at", "payload").dropDuplicates(["request_id"])
+    return runs.first_deliveries(requests.select("request_id", "sent_at", "payload"), "request_id")
 
 
 def _replayed_requests(spark: SparkSession, data_dir: str, output: str) -> DataFrame:

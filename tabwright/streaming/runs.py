@@ -1,7 +1,10 @@
 """Start streams, and replay a stored table through one."""
 
 import threading
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -29,6 +32,20 @@ def replay(spark: SparkSession, table: str, schema: str, inbox: str, batches: in
     return file_stream(spark, table, schema, max(1, -(-len(stored.inputFiles()) // batches)))
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` once, however late its copies come.
+
+    Streaming deduplication has no map-side step, so one id that is redelivered en masse would
+    flood one task. Copies are therefore thinned out within each Arrow batch before the shuffle.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, keep_running: bool) -> StreamingQuery:
     """Start, or resume from ``<output>/checkpoint``, and stop when caught up unless told to keep running.
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.runtime import storage
 from tabwright.sources.sinks import write_table
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 class AppendTable:
     """All rows of all batches."""
@@ -38,9 +40,7 @@ class KeyedTable:
     work of reading. Earlier folders are then no longer read and may be expired.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: str, merge: Callable[[DataFrame], DataFrame], snapshot_every: int
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, merge: Merge, snapshot_every: int):
         self.spark, self.folder, self.schema = spark, folder, schema
         self.merge, self.snapshot_every = merge, snapshot_every
 

@@ -12,8 +12,8 @@ from tabwright.runtime.bounds import local_table
 from tests.helpers import rows
 
 
-def fit_and_apply(spark, estimator, column_type, training, other, output="x"):
-    training, other = (local_table(spark, enumerate(values), f"id int, x {column_type}") for values in (training, other))
+def fit_and_apply(spark, estimator, kind, training, other, output="x"):
+    training, other = (local_table(spark, enumerate(values), f"id int, x {kind}") for values in (training, other))
     return [row[output] for row in sorted(estimator.fit(training).transform(other).collect())]
 
 
@@ -32,7 +32,8 @@ def test_scaling_divides_by_the_population_deviation(spark, training, other, exp
 @pytest.mark.parametrize("exact, median", [(True, 2.5), (False, 2.0)])
 def test_gaps_take_the_training_median(spark, exact, median):
     imputer = MedianImputer(inputCols=["x"], exact=exact)
-    assert fit_and_apply(spark, imputer, "double", [1, 2, 3, 4, None, np.nan], [9, None, -np.inf]) == [9, median, median]
+    filled = fit_and_apply(spark, imputer, "double", [1, 2, 3, 4, None, np.nan], [9, None, -np.inf])
+    assert filled == [9, median, median]
 
 
 def test_tied_modes_go_to_the_first_value(spark):
@@ -46,7 +47,7 @@ def test_an_unseen_category_sets_no_slot(spark):
     np.testing.assert_array_equal(vectors, np.eye(4, 3))
 
 
-def test_roles_follow_the_column_types(spark):
+def test_roles_follow_the_kinds(spark):
     schema = local_table(spark, [], "id int, a decimal(5, 2), b boolean, c string, d tinyint").schema
     assert FeatureRoles.from_types(schema, ignore=["id"]) == FeatureRoles(("a", "d"), ("b", "c"))
 
@@ -54,7 +55,10 @@ def test_roles_follow_the_column_types(spark):
 def test_a_saved_preparation_makes_the_same_sparse_vectors_without_a_broadcast(spark, tmp_path, monkeypatch, request):
     monkeypatch.setattr(encoding, "DENSE_SLOTS", 4)
     table = spark.range(120, numPartitions=3).selectExpr(
-        "id", "nullif(id % 5, 4) AS `a size`", "id % 2 AS flag", "if(id % 3 = 0, 'hot', nullif(string(id), '1')) AS name"
+        "id",
+        "nullif(id % 5, 4) AS `a size`",
+        "id % 2 AS flag",
+        "if(id % 3 = 0, 'hot', nullif(string(id), '1')) AS name",
     )
     roles = FeatureRoles(numeric=["a size", "flag"], categorical=["name"], flags=["flag"])
     fitted = preparation(roles, fill=True).fit(table.where("id < 100"))

@@ -27,7 +27,8 @@ def impurity(members, criterion):
 
 def walk(model):
     """Every node's tree, depth, feature, threshold and shares, with the training rows that reach it."""
-    router, roots, shares = WholeForest.of(list(read_pieces(model.pieces.toArrow())), np.array(model.settings.classWeights))
+    pieces = list(read_pieces(model.pieces.toArrow()))
+    router, roots, shares = WholeForest.of(pieces, np.array(model.settings.classWeights))
     waiting = [(tree, root, 0, np.arange(len(LABELS))) for tree, root in enumerate(roots)]
     for tree, node, depth, members in waiting:
         feature, threshold = router.feature[node], router.threshold[node]
@@ -105,19 +106,20 @@ def test_candidates_that_share_trees_predict_like_separate_forests(spark, table)
         {forest.numTrees: 2},
         {forest.numTrees: 4, forest.minLeaf: 6},
     ]
-    together = forest.predict_candidates(table, held_out, candidates).groupBy("candidate", "actual", "predicted").count()
+    together = forest.predict_candidates(table, held_out, candidates)
     separately = [
         (number, *cell)
         for number, model in enumerate(forest.fit(table, candidates))
         for cell in rows(model.transform(held_out).groupBy("label", "prediction").count())
     ]
-    assert rows(together) == separately
+    assert rows(together.groupBy("candidate", "actual", "predicted").count()) == separately
 
 
 def test_identical_rows_with_different_labels_end_in_one_leaf(spark):
     same = examples(spark, np.ones((30, 3)), np.arange(30) % 3 // 2)
     for learner in (RandomForest, ExtraTrees):
-        np.testing.assert_allclose(probabilities(learner(numTrees=2, bootstrap=False).fit(same), same)[0], [2 / 3, 1 / 3])
+        model = learner(numTrees=2, bootstrap=False).fit(same)
+        np.testing.assert_allclose(probabilities(model, same)[0], [2 / 3, 1 / 3])
 
 
 def test_unusable_input_is_refused(table):

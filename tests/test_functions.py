@@ -41,7 +41,8 @@ def test_days_are_cut_at_midnight_utc(spark):
 def test_a_boundary_score_is_in_the_higher_band_but_one_half_is_low_risk(spark):
     given = [0.34999, 0.35, 0.5, 0.64999, 0.65, None]
     assert applied(spark, given, "double", scores.risk_band(F.col("x"))) == ["low", *["medium"] * 3, "high", None]
-    assert applied(spark, given, "double", scores.risk_group(F.col("x"))) == ["low risk"] * 3 + ["high risk"] * 2 + [None]
+    groups = applied(spark, given, "double", scores.risk_group(F.col("x")))
+    assert groups == ["low risk"] * 3 + ["high risk"] * 2 + [None]
 
 
 def test_repaired_flags_round_one_half_down(spark):
@@ -49,11 +50,12 @@ def test_repaired_flags_round_one_half_down(spark):
 
 
 def test_ratios_are_zero_without_a_denominator(spark):
-    assert applied(spark, [4, 0], "int", values.safe_ratio(F.lit(1), "x")) == [0.25, 0.0]
+    assert applied(spark, [4, 0], "int", F.expr(sql.ratio("1", "x"))) == [0.25, 0.0]
 
 
 def test_lookups_give_null_for_other_keys(spark):
-    assert applied(spark, ["b", "z", None], "string", values.mapped(F.col("x"), {"a": 1, "b": 2}, "int")) == [2, None, None]
+    looked_up = values.mapped(F.col("x"), {"a": 1, "b": 2}, "int")
+    assert applied(spark, ["b", "z", None], "string", looked_up) == [2, None, None]
     assert applied(spark, ["b"], "string", values.mapped(F.col("x"), {}, "int")) == [None]
 
 

@@ -53,7 +53,8 @@ def test_tied_scores_count_half(spark):
 
 def test_areas_hold_when_all_scores_crowd_into_a_sliver(spark):
     scored = spark.range(30_000, numPartitions=4).selectExpr(
-        "int(id % 4 = 0) AS actual", "if(id % 3 = 0, 0.5D, 0.5 + (pmod(hash(id), 999) + 300 * actual - 500) * 1e-12) AS score"
+        "int(id % 4 = 0) AS actual",
+        "if(id % 3 = 0, 0.5D, 0.5 + (pmod(hash(id), 999) + 300 * actual - 500) * 1e-12) AS score",
     )
     expected = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="actual", numBins=0).evaluate(scored)
     assert roc.roc_auc(scored).first().auc == pytest.approx(expected, abs=1e-12)
@@ -68,12 +69,13 @@ def test_monthly_area_estimates(spark, small_dir):
     for row in estimates:
         month = months[row.model_name, str(row.month_start)]
         assert (row.positives, row.negatives) == (month.actual.sum(), (month.actual == 0).sum())
-        both = row.positives and row.negatives
-        assert row.auc_estimate == (pytest.approx(area_under_curve(month.actual, month.score), abs=0.003) if both else None)
+        exact = area_under_curve(month.actual, month.score) if row.positives and row.negatives else None
+        assert row.auc_estimate == pytest.approx(exact, abs=0.003)
 
 
 def test_rounding_noise_never_decides_a_rank(spark):
-    scores = local_table(spark, [(1, 0.3, 0.5), (2, 0.1 + 0.2, 0.5), (3, 0.3, 0.6)], "no int, f1 double, accuracy double")
+    results = [(1, 0.3, 0.5), (2, 0.1 + 0.2, 0.5), (3, 0.3, 0.6)]
+    scores = local_table(spark, results, "no int, f1 double, accuracy double")
     assert list(fetched(selection.ranked(scores, ["f1", "accuracy"], "no"), "rank").no) == [3, 1, 2]
 
 

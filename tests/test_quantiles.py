@@ -65,7 +65,8 @@ def test_approximate_fences_have_exact_outlier_counts(spark, learnable_dir):
         row, values = by_column[name], table[name][np.isfinite(table[name])]
         assert_near_quantile(row.q1, values, 0.25)
         assert_near_quantile(row.q3, values, 0.75)
-        assert (row.lower_fence, row.upper_fence) == (row.q1 - 1.5 * (row.q3 - row.q1), row.q3 + 1.5 * (row.q3 - row.q1))
+        reach = 1.5 * (row.q3 - row.q1)
+        assert (row.lower_fence, row.upper_fence) == (row.q1 - reach, row.q3 + reach)
         assert row.outliers == (~values.between(row.lower_fence, row.upper_fence)).sum()
 
 

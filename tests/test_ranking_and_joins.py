@@ -23,8 +23,9 @@ def many_ranges(spark):
 
 
 def test_running_totals_carry_across_ranges(skewed, many_ranges):
-    totals = fetched(ranking.running_totals(skewed, ["key"], [F.desc("id")], {"total": F.col("id")}), "id")[::-1]
-    assert (totals.total == totals.groupby("key", dropna=False).id.cumsum()).all()
+    summed = fetched(ranking.running_totals(skewed, ["key"], [F.desc("id")], {"ids": F.col("id")}), "id")[::-1]
+    by_key = summed.groupby("key", dropna=False).id
+    assert (summed.ids == by_key.cumsum()).all() and (summed.ids_total == by_key.transform("sum")).all()
 
 
 def test_a_whole_table_is_numbered_without_gaps(skewed, many_ranges):
@@ -39,7 +40,8 @@ def test_a_rank_outside_its_bracket_is_an_error_and_not_a_wrong_value(spark):
 
 
 def test_only_hot_keys_are_split_and_copied(skewed):
-    left, right = joins.split_hot_keys(skewed, skewed.select("key").distinct(), "key", rows_per_piece=50)
+    hot = joins.HotKeys(skewed, "key", rows_per_piece=50)
+    left, right = hot.deal(skewed), hot.copy(skewed.select("key").distinct())
     assert left.groupBy("key", joins.PIECE).count().agg(F.max("count")).first()[0] <= 70
     assert rows(right.groupBy("key").count().where("count > 1")) == [("hot", 4)]
 

@@ -43,7 +43,8 @@ def test_importances_find_the_features_that_matter(spark, learnable_dir):
 def test_a_run_from_csv_saves_its_reports_and_a_bundle_that_scores_as_tested(spark, small_dir, tmp_path):
     export = read_table(spark, small_dir, "clinical_records").drop("record_id").toArrow()
     export = export.to_pandas(integer_object_nulls=True)
-    export.rename(columns={"followup_days": "time", "death_event": "DEATH_EVENT"}).to_csv(tmp_path / "in.csv", index=False)
+    export = export.rename(columns={"followup_days": "time", "death_event": "DEATH_EVENT"})
+    export.to_csv(tmp_path / "in.csv", index=False)
     summary = training.run_training(spark, str(tmp_path / "in.csv"), str(tmp_path), FEW_CANDIDATES).first()
 
     assert summary.rejected_rows + summary.train_rows + summary.test_rows == len(export)

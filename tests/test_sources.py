@@ -1,5 +1,7 @@
+import io
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from tabwright.errors import MissingColumnsError, ModelNotFoundError
@@ -9,7 +11,7 @@ from tabwright.plans.risk import reporting
 from tabwright.runtime import storage
 from tabwright.runtime.bounds import local_table
 from tabwright.sources import csv_files, exports, sinks, tables
-from tests.helpers import rows
+from tests.helpers import fetched, rows, stored
 
 
 def written(path, text):
@@ -19,7 +21,8 @@ def written(path, text):
 
 
 def test_types_come_from_all_lines_and_rows_are_numbered_in_file_order(spark, tmp_path):
-    lines = ["n,late fraction,ok,note,blank", *(f"{n},7,TRUE,{n}," for n in range(400)), "", "1,2,3,4,5,6", "400,.5,false,x"]
+    ordinary = [f"{n},7,TRUE,{n}," for n in range(400)]
+    lines = ["n,late fraction,ok,note,blank", *ordinary, "", "1,2,3,4,5,6", "400,.5,false,x"]
     path = written(tmp_path / "a [1].csv", "\r\n".join(lines))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
     try:
@@ -31,6 +34,14 @@ def test_types_come_from_all_lines_and_rows_are_numbered_in_file_order(spark, tm
     assert rows(spark.read.parquet(str(tmp_path / "overfull")).select("line_text")) == [("1,2,3,4,5,6",)]
 
 
+def test_an_undeclared_file_reads_as_it_does_in_pandas(spark, learnable_dir):
+    (file,) = stored(learnable_dir, "csv_files").query("file_name == 'samples.csv'").itertuples()
+    lines = stored(learnable_dir, "csv_lines").query(f"file_id == {file.file_id}").sort_values("line_id").line_text
+    expected = pd.read_csv(io.StringIO("\n".join([file.header_text, *lines])), on_bad_lines="skip")
+    actual = fetched(raw_files.csv_scan(spark, learnable_dir), "row_no").drop(columns="row_no")
+    pd.testing.assert_frame_equal(actual.convert_dtypes(), expected.convert_dtypes())
+
+
 def test_unusable_files_are_refused(spark, tmp_path):
     quarantine = str(tmp_path / "overfull")
     for absent in ("absent.csv", "absent.parquet"):
@@ -55,7 +66,8 @@ def test_the_preferred_file_wins_over_the_first_by_name(spark, tmp_path):
 
 
 def test_an_archived_name_cannot_leave_the_target_folder(spark, tmp_path):
-    files = local_table(spark, [(1, "..", "a.csv", "a")], "file_id bigint, folder string, file_name string, header_text string")
+    schema = "file_id bigint, folder string, file_name string, header_text string"
+    files = local_table(spark, [(1, "..", "a.csv", "a")], schema)
     lines = local_table(spark, [], "line_id bigint, file_id bigint, line_text string")
     with pytest.raises(ValueError, match="plain file or folder name"):
         exports.restore_files(files, lines, str(tmp_path / "root"))

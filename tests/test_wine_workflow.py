@@ -35,7 +35,7 @@ def test_each_ensemble_grades_held_out_samples(spark, learnable_dir, query, leas
 
 
 def test_the_test_rows_influence_nothing_fitted(spark):
-    table = spark.range(80, numPartitions=2).selectExpr("id", "id % 9 AS x", "string(id % 4) AS kind", "id % 9 > 3 AS y")
+    table = spark.range(80).selectExpr("id", "id % 9 AS x", "string(id % 4) AS kind", "id % 9 > 3 AS y")
     first = Experiment(table, "y", "id")
     spoiled = first.train.unionByName(first.test.selectExpr("id", "x + 1000 AS x", "'other' AS kind", "y"))
     fitted = [each.fit(GradientBoosting(numRounds=1, maxDepth=1)) for each in (first, Experiment(spoiled, "y", "id"))]
@@ -57,7 +57,7 @@ def test_a_comparison_from_csv_ranks_the_families_and_deploys_the_winner(spark,
     assert json.loads(board.set_index("family").best_params["tree"]) == {"maxDepth": 3}
     assert board.train_rows[0] + board.test_rows[0] + len(pd.read_parquet(tmp_path / "rejected")) == len(wine)
     assert list(pd.read_csv(tmp_path / "metrics.csv").family) == ["stump", "tree", "no_splits"]
-    matrix = pd.read_csv(tmp_path / "reports" / f"{board.family[0]}_confusion_matrix.csv", index_col=0)
+    matrix = pd.read_csv(tmp_path / "reports" / "confusion_matrix.csv", index_col=[0, 1]).loc[board.family[0]]
     assert np.trace(matrix) / board.test_rows[0] == pytest.approx(board.accuracy[0])
 
     samples = f"{small_dir}/wine_samples.parquet"
