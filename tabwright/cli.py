@@ -27,10 +27,11 @@ _OPTIONS = {
     "output": {"required": True, "help": "the folder for everything the job writes"},
     "fallback-folder": {"help": "where to take the first CSV file from if the input is absent"},
     "files-per-batch": {"type": int, "default": 1_000, "help": "the most files in one batch"},
+    "state-partitions": {"type": int, "help": "partitions for the ids seen; fixed by the first start"},
     "keep-running": {"action": "store_true", "help": "wait for more files instead of stopping when caught up"},
 }
 _SCORING = ("input", "model", "output")
-_STREAMING = ("inbox", "output", "files-per-batch", "keep-running")
+_STREAMING = ("inbox", "output", "files-per-batch", "state-partitions", "keep-running")
 
 
 def train_risk(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -77,31 +78,31 @@ def replay_exemplar(spark: SparkSession, given: Arguments) -> DataFrame:
 def stream_risk_reports(spark: SparkSession, given: Arguments) -> None:
     """Append a risk report for each arriving patient request."""
     requests = _arrivals(spark, given, risk_streams.REQUEST_SCHEMA)
-    risk_streams.start_reports(requests, given.model, given.output, given.keep_running).awaitTermination()
+    risk_streams.start_reports(requests, given.model, _run(given)).awaitTermination()
 
 
 def stream_latest_risk(spark: SparkSession, given: Arguments) -> None:
     """Keep each patient's current risk up to date."""
     requests = _arrivals(spark, given, risk_streams.REQUEST_SCHEMA)
-    risk_streams.start_latest_risk(requests, given.model, given.output, given.keep_running).awaitTermination()
+    risk_streams.start_latest_risk(requests, given.model, _run(given)).awaitTermination()
 
 
 def stream_daily_bands(spark: SparkSession, given: Arguments) -> None:
     """Keep daily counts of patient requests by risk band."""
     requests = _arrivals(spark, given, risk_streams.REQUEST_SCHEMA)
-    risk_streams.start_daily_bands(requests, given.model, given.output, given.keep_running).awaitTermination()
+    risk_streams.start_daily_bands(requests, given.model, _run(given)).awaitTermination()
 
 
 def stream_daily_metrics(spark: SparkSession, given: Arguments) -> None:
     """Keep each risk model's daily metrics current as scored outcomes arrive."""
     log = _arrivals(spark, given, risk_streams.SCORE_SCHEMA)
-    risk_streams.start_daily_metrics(log, given.output, given.keep_running).awaitTermination()
+    risk_streams.start_daily_metrics(log, _run(given)).awaitTermination()
 
 
 def stream_sale_replies(spark: SparkSession, given: Arguments) -> None:
     """Append the replies to each arriving sale request."""
     requests = _arrivals(spark, given, sales.REQUEST_SCHEMA)
-    sales.start_replies(requests, given.model, given.output, given.keep_running).awaitTermination()
+    sales.start_replies(requests, given.model, _run(given)).awaitTermination()
 
 
 _JOBS: dict[Callable, Sequence[str]] = {
@@ -138,5 +139,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
+def _run(given: Arguments) -> runs.Run:
+    return runs.Run(given.output, given.keep_running, given.state_partitions)
+
+
 def _arrivals(spark: SparkSession, given: Arguments, schema: str) -> DataFrame:
     return runs.file_stream(spark, given.inbox, schema, given.files_per_batch)

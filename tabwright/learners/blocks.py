@@ -6,6 +6,7 @@ merges those in a tree, so no task merges more than a few, however large the clu
 are checkpointed before they are cached: a lost executor costs a reread, not a restart.
 """
 
+import math
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -37,7 +38,7 @@ class Blocks:
         """``task_rows`` is the least number of rows whose work outweighs starting a task."""
         ship_package(rows.sparkSession)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.partitions = max(2, min(cores, row_count // task_rows), -(-row_count // MOST_ROWS_PER_TASK))
+        self.partitions = max(2, min(cores, row_count // task_rows), math.ceil(row_count / MOST_ROWS_PER_TASK))
         block_rows = BLOCK_ROWS
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +116,7 @@ class Blocks:
 
         partials, parts = self.frame.mapInArrow(per_partition, _PARTIAL), self.partitions
         while parts > FAN_IN:
-            parts = -(-parts // FAN_IN)
+            parts = math.ceil(parts / FAN_IN)
             regrouped = partials.withColumn("part", F.col("part") % parts)
             partials = regrouped.groupBy("shard", "part").applyInArrow(per_group, _PARTIAL)
         return partials

@@ -35,7 +35,7 @@ from tabwright.runtime.threads import in_parallel
 
 CRITERIA = ("gini", "entropy")
 
-_TASK_ROWS = 500
+_TASK_ROWS = 1_000
 
 
 class _ForestClassifier(Classifier):

@@ -1,13 +1,17 @@
 """Score rows with a forest: in place if the forest can be broadcast, else by joining them to it."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tabwright.functions.values import pick
 from tabwright.learners.nodes import (
@@ -27,6 +31,8 @@ from tabwright.runtime import bounds
 from tabwright.runtime.arrays import concat, from_bytes, to_bytes, to_columns, to_lists
 
 _WALKS_PER_TASK = 4_000_000
+_SENT = "batch bigint, row_id bigint, features binary"
+_VOTES = "row_id bigint, view int, votes array<double>"
 
 # Shares on this grid add up exactly, so equal rows get equal votes in any order of addition.
 _SHARE_GRID = 2.0**40
@@ -57,6 +63,7 @@ class WholeForest(NamedTuple):
 
     @staticmethod
     def of(pieces: Sequence[Piece], class_weights: np.ndarray) -> "WholeForest":
+        """Lay the pieces end to end, and give each continued crown leaf its subtree's first split."""
         pieces = sorted(pieces, key=lambda piece: (piece.grove, piece.batch))
         starts = np.cumsum([0] + [len(piece.nodes.tree) for piece in pieces])
         nodes = concat([piece.nodes._replace(left=piece.nodes.left + start) for piece, start in zip(pieces, starts)])
@@ -87,76 +94,77 @@ def joined_votes(
     ``rows`` has ``row_id`` and a ``features`` array and is read several times. Only crowns are
     broadcast. A row that runs off a crown is shuffled to the batches that hold its subtrees.
     """
-    row_count = rows.count()
-    crowns = pieces.where(F.col("batch") == CROWN)
-    partial_votes = [
-        _grove_votes(rows, row_count, crown, pieces, views, class_weights, width)
-        for grove in range(groves)
-        for crown in read_pieces(crowns.where(F.col("grove") == grove).toArrow())
-    ]
+    spark, row_count, partial_votes = rows.sparkSession, rows.count(), []
+    for number in range(groves):
+        stored = pieces.where(F.col("grove") == number)
+        (crown,) = read_pieces(stored.where(F.col("batch") == CROWN).toArrow())
+        grove = _Grove(spark.sparkContext.broadcast(crown), views, class_weights, width)
+        tasks = bounds.task_count(spark, row_count * len(crown.roots), _WALKS_PER_TASK)
+        by_batch = cogroup_in_pieces(rows, row_count, grove.send, stored.where(F.col("batch") != CROWN), "batch", tasks)
+        partial_votes += [grove.crown_votes(rows), grove.subtree_votes(by_batch)]
     trees = pick([view.trees for view in views], "view")
-    shares = F.array(*[F.sum(F.col("votes")[k]) / trees for k in range(len(class_weights))])
+    shares = F.array(*[F.expr(f"sum(votes[{k}])") / trees for k in range(len(class_weights))])
     return reduce(DataFrame.union, partial_votes).groupBy("row_id", "view").agg(shares.alias("shares"))
 
 
-def _grove_votes(
-    rows: DataFrame,
-    row_count: int,
-    top: Piece,
-    pieces: DataFrame,
-    views: Sequence[View],
-    class_weights: np.ndarray,
-    width: int,
-) -> DataFrame:
-    schema, shared = "row_id bigint, view int, votes array<double>", rows.sparkSession.sparkContext.broadcast(top)
+@dataclass(frozen=True)
+class _Grove:
+    """One grove's broadcast crown, and the steps that score rows with that grove."""
+
+    crown: Broadcast
+    views: Sequence[View]
+    class_weights: np.ndarray
+    width: int
+
+    def crown_votes(self, rows: DataFrame) -> DataFrame:
+        """The votes of the trees in which a row's path ends within the crown."""
+        return rows.mapInArrow(lambda batches: chain.from_iterable(map(self._in_crown, batches)), _VOTES)
+
+    def send(self, rows: DataFrame) -> DataFrame:
+        """A copy of each row for every batch that holds a subtree it reaches."""
+        return rows.mapInArrow(lambda batches: chain.from_iterable(map(self._addressed, batches)), _SENT)
 
-    def in_crown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        crown, roots = shared.value.nodes, shared.value.roots
-        shares = _gridded(crown.shares(class_weights))
+    def subtree_votes(self, by_batch: PandasCogroupedOps) -> DataFrame:
+        """The votes of each batch's subtrees for the rows that were sent to it."""
+        return by_batch.applyInArrow(lambda sent, held: self._in_subtrees(sent, held), _VOTES)
+
+    def _in_crown(self, rows: pa.RecordBatch) -> list[pa.RecordBatch]:
+        crown, roots = self.crown.value.nodes, self.crown.value.roots
+        shares = _gridded(crown.shares(self.class_weights))
         shares[(crown.feature == LEAF) & (crown.left != NO_BATCH)] = 0
-        for batch in batches:
-            ballot = _Ballot(batch["row_id"].to_numpy(), to_columns(batch["features"], width), len(class_weights))
-            for number, view in enumerate(views):
-                router = view.pruned(crown)
-                for row, root in row_tree_pairs(len(batch), roots[view.includes(crown.tree[roots])]):
-                    ballot.cast(number, router, shares, row, root)
-            yield from ballot.result().to_batches()
-
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        router = shared.value.nodes.router
-        for batch in batches:
-            ids, columns = batch["row_id"].to_numpy(), to_columns(batch["features"], width)
-            pairs = row_tree_pairs(len(batch), shared.value.roots)
-            reached = ((router.left[router.descend(columns, row, root)], row) for row, root in pairs)
-            for target, row in batch_members(len(batch), reached):
-                target, row = target[target != NO_BATCH], row[target != NO_BATCH]
-                features = to_bytes(columns.take(row, axis=1).T)
-                yield pa.record_batch({"batch": target, "row_id": ids[row], "features": features})
-
-    def in_subtrees(sent: pa.Table, held: pa.Table) -> pa.Table:
-        crown, roots = shared.value.nodes, shared.value.roots
-        columns = from_bytes(sent["features"], width, np.float64).T.copy()
-        ballot = _Ballot(sent["row_id"].to_numpy(), columns, len(class_weights))
-        reachable = [_reachable(crown, view) for view in views]
+        ballot = _Ballot(rows["row_id"].to_numpy(), to_columns(rows["features"], self.width), len(self.class_weights))
+        for number, view in enumerate(self.views):
+            router = view.pruned(crown)
+            for row, root in row_tree_pairs(len(rows), roots[view.includes(crown.tree[roots])]):
+                ballot.cast(number, router, shares, row, root)
+        return ballot.result().to_batches()
+
+    def _addressed(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        router, roots = self.crown.value.nodes.router, self.crown.value.roots
+        ids, columns = rows["row_id"].to_numpy(), to_columns(rows["features"], self.width)
+        pairs = row_tree_pairs(len(rows), roots)
+        reached = ((router.left[router.descend(columns, row, root)], row) for row, root in pairs)
+        for batch, row in batch_members(len(rows), reached):
+            batch, row = batch[batch != NO_BATCH], row[batch != NO_BATCH]
+            features = to_bytes(columns.take(row, axis=1).T)
+            yield pa.record_batch({"batch": batch, "row_id": ids[row], "features": features})
+
+    def _in_subtrees(self, sent: pa.Table, held: pa.Table) -> pa.Table:
+        crown, roots = self.crown.value.nodes, self.crown.value.roots
+        columns = from_bytes(sent["features"], self.width, np.float64).T.copy()
+        ballot = _Ballot(sent["row_id"].to_numpy(), columns, len(self.class_weights))
+        reachable = [_reachable(crown, view) for view in self.views]
         for piece in read_pieces(held):
-            shares = _gridded(piece.nodes.shares(class_weights))
+            shares = _gridded(piece.nodes.shares(self.class_weights))
             own_roots = roots[np.isin(crown.tree[roots], crown.tree[piece.roots])]
             for row, root in row_tree_pairs(len(sent), own_roots):
                 found, start = positions_among(piece.roots, crown.router.descend(columns, row, root))
-                for number, view in enumerate(views):
-                    mine = np.flatnonzero(reachable[number][piece.roots][start])
-                    if len(mine):
-                        ballot.cast(number, view.pruned(piece.nodes), shares, row[found[mine]], start[mine])
+                for number, view in enumerate(self.views):
+                    in_view = np.flatnonzero(reachable[number][piece.roots][start])
+                    if len(in_view):
+                        ballot.cast(number, view.pruned(piece.nodes), shares, row[found[in_view]], start[in_view])
         return ballot.result()
 
-    def send(some_rows: DataFrame) -> DataFrame:
-        return some_rows.mapInArrow(scatter, "batch bigint, row_id bigint, features binary")
-
-    subtrees = pieces.where((F.col("grove") == top.grove) & (F.col("batch") != CROWN))
-    tasks = bounds.task_count(rows.sparkSession, row_count * len(top.roots), _WALKS_PER_TASK)
-    joined = cogroup_in_pieces(rows, row_count, send, subtrees, "batch", tasks).applyInArrow(in_subtrees, schema)
-    return rows.mapInArrow(in_crown, schema).union(joined)
-
 
 class _Ballot:
     """Sums the votes that one task casts for its rows, so that each leaves as a single row."""

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from tabwright.runtime import bounds
 
 PIECE = "_piece"
-GROUP_ROWS = 500_000
+GROUP_ROWS = 100_000
 
 # Any key beyond the most frequent ten thousand has less than 0.01% of the rows.
 _MOST_HOT_KEYS = 10_000

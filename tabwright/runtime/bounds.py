@@ -1,5 +1,6 @@
 """Size checks for everything that is collected or broadcast."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -55,4 +56,4 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """Partitions for work that is heavy for its size, which adaptive execution would merge."""
-    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))

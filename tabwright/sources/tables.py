@@ -43,11 +43,11 @@ def read_input(
 ) -> DataFrame:
     """A training table with its ``required`` columns and a unique ``key``, made if it has none.
 
-    A path that ends in ``.csv`` is read as by ``read_csv``, and any other as Parquet.
+    A path that ends in ``.csv`` is parsed once, as by ``read_csv``. Any other is read as Parquet.
     """
     if not isinstance(source, DataFrame):
         if source.endswith(CSV_SUFFIX):
-            return read_csv(spark, source, quarantine, types, required, key, aliases)
+            return storage.materialise(read_csv(spark, source, quarantine, types, required, key, aliases))
         source = read_parquet(spark, source)
     table = source.withColumnsRenamed(dict(aliases or {}))
     require_columns(table.columns, required)

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tabwright.functions.dates import utc_day
 from tabwright.operators import metrics
 from tabwright.plans.risk import monitoring, reporting
-from tabwright.runtime.storage import new_folder
 from tabwright.sources.tables import table_path
 from tabwright.streaming import runs
+from tabwright.streaming.runs import Run
 from tabwright.streaming.tables import AppendTable, KeyedTable
 
 REQUEST_SCHEMA = "request_id bigint, patient_id bigint, sent_at timestamp, payload string"
@@ -32,15 +32,15 @@ def reports_table(spark: SparkSession, output: str) -> AppendTable:
     return AppendTable(spark, f"{output}/reports", schema)
 
 
-def start_reports(requests: DataFrame, model_location: str, output: str, keep_running: bool = False) -> StreamingQuery:
+def start_reports(requests: DataFrame, model_location: str, run: Run) -> StreamingQuery:
     """Append one report, or the reason for none, per request id to ``reports_table``."""
     spark = requests.sparkSession
-    bundle, table = reporting.load_model(spark, model_location), reports_table(spark, output)
+    bundle, table = reporting.load_model(spark, model_location), reports_table(spark, run.output)
 
     def report(batch: DataFrame, batch_no: int) -> None:
         table.append(reporting.risk_reports(batch, bundle).drop("score"), batch_no)
 
-    return runs.start(spark, _first_deliveries(requests).writeStream.foreachBatch(report), output, keep_running)
+    return run.start(spark, _first_deliveries(requests).writeStream.foreachBatch(report))
 
 
 def latest_risk_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -54,19 +54,17 @@ def latest_risk_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/patients", schema, latest, snapshot_every=16)
 
 
-def start_latest_risk(
-    requests: DataFrame, model_location: str, output: str, keep_running: bool = False
-) -> StreamingQuery:
+def start_latest_risk(requests: DataFrame, model_location: str, run: Run) -> StreamingQuery:
     """Keep each patient's latest valid report in ``latest_risk_table``. Copies change no maximum."""
     spark = requests.sparkSession
-    bundle, table = reporting.load_model(spark, model_location), latest_risk_table(spark, output)
+    bundle, table = reporting.load_model(spark, model_location), latest_risk_table(spark, run.output)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         valid = reporting.risk_reports(batch, bundle).where("risk_band IS NOT NULL")
         table.upsert(valid.select("patient_id", "request_id", "sent_at", "risk_score", "risk_band"), batch_no)
 
     known = requests.where("patient_id IS NOT NULL")
-    return runs.start(spark, known.writeStream.foreachBatch(upsert), output, keep_running)
+    return run.start(spark, known.writeStream.foreachBatch(upsert))
 
 
 def daily_bands_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -77,12 +75,10 @@ def daily_bands_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/daily_bands", schema, totals, snapshot_every=1)
 
 
-def start_daily_bands(
-    requests: DataFrame, model_location: str, output: str, keep_running: bool = False
-) -> StreamingQuery:
+def start_daily_bands(requests: DataFrame, model_location: str, run: Run) -> StreamingQuery:
     """Keep the number of requests per UTC day and risk band in ``daily_bands_table``."""
     spark = requests.sparkSession
-    bundle, table = reporting.load_model(spark, model_location), daily_bands_table(spark, output)
+    bundle, table = reporting.load_model(spark, model_location), daily_bands_table(spark, run.output)
 
     def count(batch: DataFrame, batch_no: int) -> None:
         banded = reporting.risk_reports(batch, bundle).select(
@@ -92,7 +88,7 @@ def start_daily_bands(
         )
         table.upsert(banded, batch_no)
 
-    return runs.start(spark, _first_deliveries(requests).writeStream.foreachBatch(count), output, keep_running)
+    return run.start(spark, _first_deliveries(requests).writeStream.foreachBatch(count))
 
 
 def daily_metrics_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -107,51 +103,50 @@ def daily_metrics_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/daily_metrics", schema, totals, snapshot_every=1)
 
 
-def start_daily_metrics(log: DataFrame, output: str, keep_running: bool = False) -> StreamingQuery:
+def start_daily_metrics(log: DataFrame, run: Run) -> StreamingQuery:
     """Keep each model's confusion counts and rates per UTC day in ``daily_metrics_table``."""
-    table = daily_metrics_table(log.sparkSession, output)
+    table = daily_metrics_table(log.sparkSession, run.output)
 
     def count(batch: DataFrame, batch_no: int) -> None:
         dated = batch.withColumn("logged_day", utc_day("logged_at"))
         table.upsert(monitoring.outcome_counts(dated, _MODEL_DAY), batch_no)
 
     counted = runs.first_deliveries(monitoring.valid_scores(log), "score_id")
-    return runs.start(log.sparkSession, counted.writeStream.foreachBatch(count), output, keep_running)
+    return run.start(log.sparkSession, counted.writeStream.foreachBatch(count))
 
 
 def risk_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports after all patient requests have been replayed as a stream."""
-    output = new_folder(spark, "risk-report-stream")
-    start_reports(_replayed_requests(spark, data_dir, output), data_dir, output).awaitTermination()
-    reports = reports_table(spark, output).read()
+    requests, run = _replayed_requests(spark, data_dir)
+    start_reports(requests, data_dir, run).awaitTermination()
+    reports = reports_table(spark, run.output).read()
     return reports.withColumn("error", F.isnull("error")).withColumnRenamed("error", "valid")
 
 
 def patient_latest_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's current risk after all requests have been replayed as a stream."""
-    output = new_folder(spark, "latest-risk-stream")
-    start_latest_risk(_replayed_requests(spark, data_dir, output), data_dir, output).awaitTermination()
-    return latest_risk_table(spark, output).read()
+    requests, run = _replayed_requests(spark, data_dir)
+    start_latest_risk(requests, data_dir, run).awaitTermination()
+    return latest_risk_table(spark, run.output).read()
 
 
 def daily_risk_bands_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily band counts after all requests have been replayed as a stream."""
-    output = new_folder(spark, "daily-bands-stream")
-    start_daily_bands(_replayed_requests(spark, data_dir, output), data_dir, output).awaitTermination()
-    return daily_bands_table(spark, output).read()
+    requests, run = _replayed_requests(spark, data_dir)
+    start_daily_bands(requests, data_dir, run).awaitTermination()
+    return daily_bands_table(spark, run.output).read()
 
 
 def binary_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily model metrics after the whole score log has been replayed as a stream."""
-    output = new_folder(spark, "daily-metrics-stream")
-    log = runs.replay(spark, table_path(data_dir, monitoring.SCORE_LOG), SCORE_SCHEMA, f"{output}/inbox")
-    start_daily_metrics(log, output).awaitTermination()
-    return daily_metrics_table(spark, output).read()
+    log, run = runs.replay(spark, table_path(data_dir, monitoring.SCORE_LOG), SCORE_SCHEMA)
+    start_daily_metrics(log, run).awaitTermination()
+    return daily_metrics_table(spark, run.output).read()
 
 
 def _first_deliveries(requests: DataFrame) -> DataFrame:
     return runs.first_deliveries(requests.select("request_id", "sent_at", "payload"), "request_id")
 
 
-def _replayed_requests(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    return runs.replay(spark, table_path(data_dir, reporting.REQUESTS), REQUEST_SCHEMA, f"{output}/inbox")
+def _replayed_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Run]:
+    return runs.replay(spark, table_path(data_dir, reporting.REQUESTS), REQUEST_SCHEMA)

@@ -2,17 +2,51 @@
 
 import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tabwright.runtime import storage
+
 REPLAY_BATCHES = 3
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_starting = threading.Lock()
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LEAST_PARTITION_BYTES, _MOST_PARTITION_BYTES = 1 << 19, 1 << 30
+_changing_settings = threading.Lock()
+
+
+@dataclass(frozen=True)
+class Run:
+    """Where a stream writes and how it runs.
+
+    It stops when it has caught up, unless told to ``keep_running``. ``state_partitions`` defaults to
+    the session's shuffle partitions, and is fixed for good by the first start.
+    """
+
+    output: str
+    keep_running: bool = False
+    state_partitions: int | None = None
+
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start, or resume from ``<output>/checkpoint``.
+
+        Redeliveries may come weeks late, so the ids seen are never forgotten. Unless the session
+        names a state store, they are kept in RocksDB, where they need not fit the executors' heap.
+        """
+        writer = writer.option("checkpointLocation", f"{self.output}/checkpoint")
+        if not self.keep_running:
+            writer = writer.trigger(availableNow=True)
+        settings = {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _temporarily(spark, settings):
+            return writer.start()
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -20,16 +54,20 @@ def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(spark: SparkSession, table: str, schema: str, inbox: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, as for a backfill.
+def replay(spark: SparkSession, table: str, schema: str, batches: int = REPLAY_BATCHES) -> tuple[DataFrame, Run]:
+    """A stored table as a stream of about ``batches`` batches, and a new run that is sized for it.
 
-    A table of enough files is streamed where it lies. Any other is first cut into files in ``inbox``.
+    A table of enough files is streamed where it lies. Any other is first cut into files.
     """
+    output, size = storage.new_folder(spark, "replay"), storage.stored_bytes(spark, table)
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // _LEAST_PARTITION_BYTES)
+    run = Run(output, state_partitions=max(2, busy_cores, size // _MOST_PARTITION_BYTES))
     stored = spark.read.schema(schema).parquet(table)
     if len(stored.inputFiles()) < batches:
-        stored.write.option("maxRecordsPerFile", -(-stored.count() // batches)).parquet(inbox)
-        table, stored = inbox, spark.read.schema(schema).parquet(inbox)
-    return file_stream(spark, table, schema, max(1, -(-len(stored.inputFiles()) // batches)))
+        table = f"{output}/inbox"
+        stored.write.option("maxRecordsPerFile", ceil(stored.count() / batches)).parquet(table)
+        stored = spark.read.schema(schema).parquet(table)
+    return file_stream(spark, table, schema, max(1, ceil(len(stored.inputFiles()) / batches))), run
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -46,21 +84,18 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, output: str, keep_running: bool) -> StreamingQuery:
-    """Start, or resume from ``<output>/checkpoint``, and stop when caught up unless told to keep running.
-
-    Redeliveries may come weeks late, so the ids seen are kept for good. Unless the session names a
-    state store, they are kept in RocksDB, where they need not fit the executors' heap.
-    """
-    writer = writer.option("checkpointLocation", f"{output}/checkpoint")
-    if not keep_running:
-        writer = writer.trigger(availableNow=True)
-    with _starting:
-        if spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        # A query copies the session's settings when it starts.
-        spark.conf.set(_STATE_STORE, _ON_DISK)
+@contextmanager
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they are put back straight after."""
+    with _changing_settings:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
         try:
-            return writer.start()
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
         finally:
-            spark.conf.unset(_STATE_STORE)
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

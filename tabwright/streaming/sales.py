@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabwright.plans.retail import inference
-from tabwright.runtime.storage import new_folder
 from tabwright.sources.tables import table_path
-from tabwright.streaming import runs
+from tabwright.streaming.runs import Run, replay
 
 REQUEST_SCHEMA = "request_id bigint, payload string"
 REPLY_SCHEMA = (
@@ -16,18 +15,17 @@ REPLY_SCHEMA = (
 )
 
 
-def start_replies(requests: DataFrame, model_location: str, output: str, keep_running: bool = False) -> StreamingQuery:
+def start_replies(requests: DataFrame, model_location: str, run: Run) -> StreamingQuery:
     """Append a reply per request and target to ``replies``, exactly once through Spark's file sink."""
     spark = requests.sparkSession
     replies = inference.sale_replies(requests, inference.load_models(spark, model_location))
-    writer = replies.writeStream.format("parquet").option("path", f"{output}/replies")
-    return runs.start(spark, writer, output, keep_running)
+    writer = replies.writeStream.format("parquet").option("path", f"{run.output}/replies")
+    return run.start(spark, writer)
 
 
 def sale_inference_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replies after all sale requests have been replayed as a stream."""
-    output = new_folder(spark, "sale-reply-stream")
-    requests = runs.replay(spark, table_path(data_dir, inference.REQUESTS), REQUEST_SCHEMA, f"{output}/inbox")
-    start_replies(requests, data_dir, output).awaitTermination()
-    replies = spark.read.schema(REPLY_SCHEMA).parquet(f"{output}/replies")
+    requests, run = replay(spark, table_path(data_dir, inference.REQUESTS), REQUEST_SCHEMA)
+    start_replies(requests, data_dir, run).awaitTermination()
+    replies = spark.read.schema(REPLY_SCHEMA).parquet(f"{run.output}/replies")
     return replies.withColumn("error", F.isnull("error")).withColumnRenamed("error", "valid")

@@ -28,7 +28,9 @@ def test_a_stream_that_crashed_and_resumed_equals_one_that_saw_a_single_batch(sp
     inbox.mkdir()
 
     def run(output):
-        start(runs.file_stream(spark, str(inbox), schema, files_per_batch=9), *model, str(output)).awaitTermination()
+        stream = runs.file_stream(spark, str(inbox), schema, files_per_batch=9)
+        start(stream, *model, runs.Run(str(output), state_partitions=2)).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
         return rows(table(spark, str(output)).read() if table else spark.read.parquet(str(output / "replies")))
 
     pq.write_table(newest_first.slice(0, len(arrivals) // 2), inbox / "first.parquet")
