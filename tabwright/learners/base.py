@@ -85,7 +85,7 @@ class Classifier(Stage, Estimator):
             "labelType": rows.schema["label"].dataType.simpleString(),
             "width": width,
         }
-        with Blocks(rows, sum(class_rows), pack, task_rows) as blocks:
+        with Blocks.packed(rows, sum(class_rows), pack, task_rows) as blocks:
             yield TrainingSet(blocks, np.array(class_rows), width, shared)
 
     def _variants(self, param_maps: Sequence[dict], free: Sequence[str]) -> list[tuple["Classifier", dict]]:

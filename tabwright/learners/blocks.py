@@ -6,16 +6,20 @@ merges those in a tree, so no task merges more than a few, however large the clu
 are checkpointed before they are cached: a lost executor costs a reread, not a restart.
 """
 
+import gc
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, reduce
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabwright.runtime.session import ship_package
 from tabwright.runtime.storage import materialise
@@ -26,27 +30,43 @@ FAN_IN = 16
 
 _BUFFERED_PARTIALS = 4
 _BLOCK = "block_id bigint, data binary"
-_PARTIAL = "shard bigint, part bigint, data binary"
+_PARTIAL = StructType().add("shard", "long").add("part", "long").add("data", "binary")
 
 Merge = Callable[[list], Any]
 
+# Gives a block's partial aggregates, each with the number of the shard that it belongs to.
+ByShard = Callable[[Any], Iterable[tuple[int, Any]]]
+
 
 class Blocks:
     """Use as a context manager, which releases the cache."""
 
-    def __init__(self, rows: DataFrame, row_count: int, pack: Callable[[pa.Table], Any], task_rows: int):
+    def __init__(self, frame: DataFrame, partitions: int):
+        self.frame, self.partitions = materialise(frame).persist(), partitions
+
+    @staticmethod
+    def packed(rows: DataFrame, row_count: int, pack: Callable[[pa.Table], Any], task_rows: int) -> "Blocks":
         """``task_rows`` is the least number of rows whose work outweighs starting a task."""
         ship_package(rows.sparkSession)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.partitions = max(2, min(cores, row_count // task_rows), math.ceil(row_count / MOST_ROWS_PER_TASK))
-        block_rows = BLOCK_ROWS
+        busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, row_count // task_rows)
+        partitions, block_rows = max(2, busy_cores, math.ceil(row_count / MOST_ROWS_PER_TASK)), BLOCK_ROWS
 
-        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_id = TaskContext.get().partitionId() << 32
             for block_id, table in enumerate(_rebatched(batches, block_rows), first_id):
                 yield pa.record_batch({"block_id": [block_id], "data": [pickle.dumps(pack(table))]})
 
-        self.frame = materialise(rows.repartition(self.partitions).mapInArrow(packed, _BLOCK)).persist()
+        return Blocks(rows.repartition(partitions).mapInArrow(as_blocks, _BLOCK), partitions)
+
+    @staticmethod
+    def numbered(sets: Sequence["Blocks"], functions: Sequence[Callable[[Any], Any]]) -> "Blocks":
+        """Several sets as one. Each block becomes its set's position and that set's function of it."""
+
+        def tagged(number: int) -> DataFrame:
+            function = functions[number]
+            return _mapped(sets[number].frame, lambda block: (number, function(block)))
+
+        return Blocks(reduce(DataFrame.union, map(tagged, range(len(sets)))), sum(each.partitions for each in sets))
 
     def __enter__(self) -> "Blocks":
         return self
@@ -56,13 +76,7 @@ class Blocks:
 
     def rewrite(self, function: Callable[[Any], Any]) -> None:
         """Replace every block by ``function`` of it, cutting the lineage."""
-
-        def rewritten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block_id, block in zip(batch["block_id"], unpacked([batch])):
-                    yield pa.record_batch({"block_id": [block_id], "data": [pickle.dumps(function(block))]})
-
-        earlier, self.frame = self.frame, materialise(self.frame.mapInArrow(rewritten, _BLOCK)).persist()
+        earlier, self.frame = self.frame, materialise(_mapped(self.frame, function)).persist()
         earlier.unpersist()
 
     def partition_by_id(self) -> None:
@@ -78,15 +92,15 @@ class Blocks:
 
     def reduce(self, function: Callable[[Any], Any], merge: Merge = sum) -> Any:
         """``function`` of every block, merged into one value."""
-        partials = self._partials(lambda block: [(0, function(block))], merge).collect()
-        return merge([pickle.loads(row.data) for row in sorted(partials, key=lambda row: row.part)])
-
-    def reduce_by_shard(
-        self,
-        function: Callable[[Any], Iterable[tuple[int, Any]]],
-        merge: Merge,
-        finish: Callable[[int, Any], Any],
-    ) -> list:
+        return self.reduce_each(lambda block: [(0, function(block))], merge)[0]
+
+    def reduce_each(self, function: ByShard, merge: Merge) -> dict[int, Any]:
+        """The merged value of each of a few shards."""
+        partials = self._partials(function, merge).toArrow()
+        shards = partials["shard"].unique().to_pylist()
+        return {shard: _merged(partials.filter(pc.equal(partials["shard"], shard)), merge) for shard in shards}
+
+    def reduce_by_shard(self, function: ByShard, merge: Merge, finish: Callable[[int, Any], Any]) -> list:
         """For aggregates too large to collect: ``finish`` of each shard's merged value, in order."""
 
         def finished(shard: tuple, partials: pa.Table) -> pa.Table:
@@ -94,13 +108,14 @@ class Blocks:
             return _partial(number, 0, finish(number, _merged(partials, merge)))
 
         partials = self._partials(function, merge).repartition(self.partitions, "shard")
-        results = partials.groupBy("shard").applyInArrow(finished, _PARTIAL).collect()
-        return [pickle.loads(row.data) for row in sorted(results, key=lambda row: row.shard)]
+        results = partials.groupBy("shard").applyInArrow(finished, _PARTIAL).toArrow()
+        return list(unpacked([results.sort_by("shard")]))
 
-    def _partials(self, function: Callable[[Any], Iterable[tuple[int, Any]]], merge: Merge) -> DataFrame:
+    def _partials(self, function: ByShard, merge: Merge) -> DataFrame:
         """At most ``FAN_IN`` partial aggregates per shard."""
 
         def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _settle_worker()
             waiting = defaultdict(list)
             for block in unpacked(batches):
                 for shard, value in function(block):
@@ -134,6 +149,24 @@ def merge_each(merge: Merge) -> Merge:
     return lambda parts: [merge(list(values)) for values in zip(*parts, strict=True)]
 
 
+@cache
+def _settle_worker() -> None:
+    """Exempt the libraries that this worker has loaded from garbage collection.
+
+    A PySpark worker runs a full collection after every task, which otherwise takes longer than a short pass.
+    """
+    gc.freeze()
+
+
+def _mapped(frame: DataFrame, function: Callable[[Any], Any]) -> DataFrame:
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block_id, block in zip(batch["block_id"], unpacked([batch])):
+                yield pa.record_batch({"block_id": [block_id], "data": [pickle.dumps(function(block))]})
+
+    return frame.mapInArrow(mapped, _BLOCK)
+
+
 def _merged(partials: pa.Table, merge: Merge) -> Any:
     return merge(list(unpacked([partials.sort_by("part")])))
 

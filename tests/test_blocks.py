@@ -11,7 +11,7 @@ def packed(spark, monkeypatch):
     """The numbers below 40,000 in five partitions, whose partial results merge in three levels."""
     for name, value in {"BLOCK_ROWS": 1_000, "MOST_ROWS_PER_TASK": 8_000, "FAN_IN": 2}.items():
         monkeypatch.setattr(blocks, name, value)
-    with blocks.Blocks(spark.range(40_000), 40_000, lambda table: table["id"].to_numpy(), task_rows=10**6) as made:
+    with blocks.Blocks.packed(spark.range(40_000), 40_000, lambda table: table["id"].to_numpy(), 10**6) as made:
         yield made
 
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tabwright.learners import gradient_boosting
+from tabwright.learners import boosting
 from tabwright.learners.adaboost import AdaBoost, AdaBoostModel
 from tabwright.learners.gradient_boosting import GradientBoosting, GradientBoostingModel
 from tabwright.plans.wine import models
@@ -36,16 +36,24 @@ def boosted_by_hand(rounds, rate, depth):
 
 
 def test_gradient_boosting_equals_brute_force_for_settings_that_share_passes(table, monkeypatch, tmp_path):
-    monkeypatch.setattr(gradient_boosting, "PASSES_PER_CHECKPOINT", 3)
-    boosting, settings = GradientBoosting(), [(4, 0.3, 2), (2, 0.3, 2), (5, 0.1, 1), (1, 0.1, 3)]
-    names = (boosting.numRounds, boosting.learningRate, boosting.maxDepth)
-    fitted = boosting.fit(table, [dict(zip(names, values)) for values in settings])
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
+    learner, settings = GradientBoosting(), [(4, 0.3, 2), (2, 0.3, 2), (5, 0.1, 1), (1, 0.1, 3)]
+    names = (learner.numRounds, learner.learningRate, learner.maxDepth)
+    fitted = learner.fit(table, [dict(zip(names, values)) for values in settings])
     fitted[0].save(str(tmp_path / "model"))
     fitted[0] = GradientBoostingModel.load(str(tmp_path / "model"))
     for model, values in zip(fitted, settings):
         np.testing.assert_allclose(probabilities(model, table), boosted_by_hand(*values), atol=1e-9)
 
 
+@pytest.mark.parametrize("kind", [GradientBoosting, AdaBoost])
+def test_tables_that_share_passes_get_the_models_they_would_get_alone(spark, table, kind):
+    separable = examples(spark, MATRIX[:50, :2], (MATRIX[:50, 0] > 0) * 5)
+    learner = kind(numRounds=2)
+    for dataset, (model,) in zip([table, separable], learner.fit_each([table, separable], [{}])):
+        np.testing.assert_allclose(probabilities(model, dataset), probabilities(learner.fit(dataset), dataset))
+
+
 def test_coarse_bins_still_learn(spark, table):
     matrix, labels = three_classes(400, seed=1)
     model = GradientBoosting(numRounds=6, learningRate=0.4, maxDepth=2, maxBins=8).fit(table)
@@ -53,8 +61,8 @@ def test_coarse_bins_still_learn(spark, table):
 
 
 def test_vote_shares_are_the_stumps_weights(table, tmp_path):
-    boosting = AdaBoost(numRounds=6)
-    model, shorter, slower = boosting.fit(table, [{}, {boosting.numRounds: 2}, {boosting.learningRate: 0.5}])
+    learner = AdaBoost(numRounds=6)
+    model, shorter, slower = learner.fit(table, [{}, {learner.numRounds: 2}, {learner.learningRate: 0.5}])
     stumps = model.settings.stumps
     assert shorter.settings.stumps == stumps[:2]
     assert slower.settings.stumps[0].alpha == pytest.approx(stumps[0].alpha / 2)
