@@ -44,6 +44,12 @@ def report_risk(spark: SparkSession, given: Arguments) -> DataFrame:
     return reporting.run_reports(read_parquet(spark, given.input), given.model, given.output)
 
 
+def score_records(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Score a whole table of clinical records with a saved risk forest."""
+    scored = reporting.score_records(read_parquet(spark, given.input), reporting.load_model(spark, given.model))
+    return write_table(scored, f"{given.output}/scores")
+
+
 def compare_wine(spark: SparkSession, given: Arguments) -> DataFrame:
     """Tune and rank four tree ensembles on wine quality, and save the winner."""
     return comparison.run_comparison(spark, given.input, given.output)
@@ -108,6 +114,7 @@ def stream_sale_replies(spark: SparkSession, given: Arguments) -> None:
 _JOBS: dict[Callable, Sequence[str]] = {
     train_risk: ("input", "output"),
     report_risk: _SCORING,
+    score_records: _SCORING,
     compare_wine: ("input", "output"),
     grade_wine: _SCORING,
     train_retail: ("input", "fallback-folder", "output"),

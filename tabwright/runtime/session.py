@@ -39,7 +39,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in sorted(_PACKAGE.rglob("*.py")):
                 archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        path = f"{storage.new_folder(spark, 'code')}/tabwright-source.zip"
+        path = f"{storage.new_folder(spark, 'source')}.zip"
         storage.write_file(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _shipped_to.add(spark.sparkContext)

@@ -43,11 +43,12 @@ def materialise(df: DataFrame) -> DataFrame:
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a path to write to, and put the result at ``path`` once the write has succeeded."""
     target = _locate(spark, path)[1]
-    parent, version = target.getParent().toString(), f"{target.getName()}-{_stamp()}"
-    staged = f"{parent}/_staged-{version}"
+    parent, stamp = target.getParent().toString(), _stamp()
+    # Spark skips names that begin with an underscore, unless they look like a partition's.
+    staged = f"{parent}/_staged-{stamp}"
     yield staged
     if exists(spark, path):
-        _move(spark, path, f"{parent}/_replaced/{version}")
+        _move(spark, path, f"{parent}/_replaced/{target.getName()}-{stamp}")
     _move(spark, staged, path)
 
 

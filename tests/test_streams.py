@@ -5,9 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tabwright.runtime import storage
 from tabwright.runtime.bounds import local_table
 from tabwright.streaming import risk, runs, sales
-from tabwright.streaming.tables import KeyedTable
+from tabwright.streaming.tables import AppendTable, KeyedTable
 from tests.helpers import rows
 
 STREAMS = {
@@ -42,6 +43,17 @@ def test_a_stream_that_crashed_and_resumed_equals_one_that_saw_a_single_batch(sp
     assert partial != run(tmp_path / "crashed") == run(tmp_path / "at_once")
 
 
+def test_a_half_written_batch_is_never_read(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(2), 0)
+    with pytest.raises(InterruptedError), storage.replacing(spark, f"{tmp_path}/batch_no=1") as staged:
+        spark.range(2, 4).write.parquet(staged)
+        raise InterruptedError
+    assert rows(table.read()) == [(0,), (1,)]
+    table.append(spark.range(2, 4), 1)
+    assert rows(table.read()) == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_keyed_table_is_current_across_snapshots_and_ignores_replays(spark, tmp_path):
     def totals(df):
         return df.groupBy("key").agg(F.sum("n").alias("n"))
