@@ -28,7 +28,7 @@ BLOCK_ROWS = 8_192
 MOST_ROWS_PER_TASK = 4_000_000
 FAN_IN = 16
 
-_BUFFERED_PARTIALS = 4
+_PARTIALS_PER_TIER = 4
 _BLOCK = "block_id bigint, data binary"
 _PARTIAL = StructType().add("shard", "long").add("part", "long").add("data", "binary")
 
@@ -116,13 +116,12 @@ class Blocks:
 
         def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _settle_worker()
-            waiting = defaultdict(list)
+            tiers = defaultdict(list)
             for block in unpacked(batches):
                 for shard, value in function(block):
-                    waiting[shard].append(value)
-                    if len(waiting[shard]) > _BUFFERED_PARTIALS:
-                        waiting[shard] = [merge(waiting[shard])]
-            for shard, values in waiting.items():
+                    _pile_up(tiers[shard], value, merge)
+            for shard, waiting in tiers.items():
+                values = [value for tier in waiting for value in tier]
                 value = merge(values) if len(values) > 1 else values[0]
                 yield from _partial(shard, TaskContext.get().partitionId(), value).to_batches()
 
@@ -158,6 +157,17 @@ def _settle_worker() -> None:
     gc.freeze()
 
 
+def _pile_up(tiers: list[list], value: Any, merge: Merge) -> None:
+    """Add a partial, merging only those of like size, so that a large one is not copied for every block."""
+    for tier in tiers:
+        tier.append(value)
+        if len(tier) < _PARTIALS_PER_TIER:
+            return
+        value = merge(tier)
+        tier.clear()
+    tiers.append([value])
+
+
 def _mapped(frame: DataFrame, function: Callable[[Any], Any]) -> DataFrame:
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

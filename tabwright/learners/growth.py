@@ -38,13 +38,14 @@ from tabwright.runtime.storage import materialise
 BATCH_ROWS = 1_000_000
 _BATCH_BYTES = 256 << 20
 
-# The tally cells of one pass. Open nodes beyond them wait for the next.
-PASS_CELLS = 1 << 25
+# The tally cells of one pass, beyond which open nodes wait for the next, and of one merging task.
+PASS_CELLS = 1 << 24
+SHARD_CELLS = 1 << 20
 
 # Even a single tree's crown must fit one process. That allows for about a trillion rows.
 MAX_CROWN_NODES = 20_000_000
 
-_TREES_PER_SHARD = 24
+_TREES_AT_ONCE = 24
 
 # How often a bootstrap sample draws a row, by 16 random bits: Poisson with mean 1.
 _POISSON_DRAWS = np.searchsorted(
@@ -77,7 +78,7 @@ def _grow_crown(blocks: Blocks, rules: Rules, trees: np.ndarray, subtree_rows: i
     """Split nodes by passes over all blocks until only small ones are open, and give those too."""
     crown = Nodes.leaves(trees, np.zeros_like(trees), np.zeros((len(trees), len(rules.class_weights) + 1)))
     frontier = Frontier(np.arange(len(trees)), rules.trees.seed[trees], np.zeros_like(trees))
-    per_pass = max(1, PASS_CELLS // (rules.features_per_split << rules.bin_bits + rules.label_bits))
+    per_pass = max(1, PASS_CELLS // _cells_per_node(rules))
     small = []
     while len(frontier.node):
         frontier = _in_tree_order(crown, frontier)
@@ -94,24 +95,29 @@ def _grow_crown(blocks: Blocks, rules: Rules, trees: np.ndarray, subtree_rows: i
 def _find_cuts(blocks: Blocks, rules: Rules, crown: Nodes, frontier: Frontier) -> Cuts:
     """One pass for the tallies, after one for the extents if thresholds are drawn from them."""
     router, trees, first_tree = crown.router, crown.tree[frontier.node], crown.tree[0]
-    shards = slices_by_weight(np.diff(trees, append=-1) != 0, _TREES_PER_SHARD)
+    # The nodes of a few trees are tallied together, and their tallies are then cut into shards.
+    tree_runs = slices_by_weight(np.diff(trees, append=-1) != 0, _TREES_AT_ONCE)
+    size = max(1, SHARD_CELLS // _cells_per_node(rules))
 
-    def entries(block: Examples, shard: slice) -> Entries:
-        return concat(list(_entries(rules, router, first_tree, trees[shard], frontier.node[shard], block)))
+    def entries(block: Examples, run: slice) -> Entries:
+        return concat(list(_entries(rules, router, first_tree, trees[run], frontier.node[run], block)))
 
     def extents(block: Examples) -> np.ndarray:
-        found = [splits.extents(block, entries(block, shard), shard.stop - shard.start) for shard in shards]
+        found = [splits.extents(block, entries(block, run), run.stop - run.start) for run in tree_runs]
         return np.concatenate(found, axis=1)
 
     extent = blocks.reduce(extents, np.maximum.reduce) if rules.edges is None else None
     proposals = splits.propose(rules, crown, frontier, extent)
 
     def tallies(block: Examples) -> Iterator[tuple[int, list[KeyedSums]]]:
-        for number, shard in enumerate(shards):
-            yield number, splits.tally(rules, take(proposals, shard), block, entries(block, shard))
+        for run in tree_runs:
+            counted = splits.tally(rules, take(proposals, run), block, entries(block, run))
+            for first in range(run.start, run.stop, size):
+                yield first, [splits.of_nodes(rules, each, first - run.start, size) for each in counted]
 
-    def cuts(number: int, merged: list[KeyedSums]) -> Cuts:
-        return splits.choose(rules, take(proposals, shards[number]), merged)
+    def cuts(first: int, merged: list[KeyedSums]) -> Cuts:
+        stop = min(first + size, next(run.stop for run in tree_runs if first < run.stop))
+        return splits.choose(rules, take(proposals, slice(first, stop)), merged)
 
     return concat(blocks.reduce_by_shard(tallies, merge_each(KeyedSums.merged), cuts))
 
@@ -191,6 +197,11 @@ def _entries(
         yield Entries(row.take(found), at, draws.take(found))
 
 
+def _cells_per_node(rules: Rules) -> int:
+    """The size of a node's full tally or, if that is more, what its per-feature arrays amount to."""
+    return max(rules.features_per_split << (rules.bin_bits + rules.label_bits), 16 * rules.width)
+
+
 def _in_tree_order(nodes: Nodes, frontier: Frontier) -> Frontier:
     return take(frontier, np.argsort(nodes.tree[frontier.node], kind="stable"))
 

@@ -116,26 +116,34 @@ def propose(rules: Rules, nodes: Nodes, frontier: Frontier, extent: np.ndarray |
         features = np.take_along_axis(luck.argsort(axis=1), places % rules.width, axis=1)
         return Proposals(features, np.zeros((len(features), 0)), min_leaf)
     constant = (extent[0] + extent[1] <= 0).astype(np.uint64) << 63
-    features = (luck >> 1 | constant).argsort(axis=1)[:, : rules.features_per_split]
+    features = ((luck >> 1) | constant).argsort(axis=1)[:, : rules.features_per_split]
     low, high, luck = (np.take_along_axis(a, features, axis=1) for a in (-extent[0], extent[1], luck))
     thresholds = low + (mix(luck) >> 11) / 2.0**53 * (high - low)
     return Proposals(features, np.where(thresholds < high, thresholds, low), min_leaf)
 
 
 def tally(rules: Rules, proposals: Proposals, examples: Examples, entries: Entries) -> list[KeyedSums]:
-    """For each proposed feature, the draws and the rows of every node, bin and class."""
+    """For each proposed feature, the draws and the rows under keys whose bits are node, bin and class."""
     node_bits = rules.bin_bits + rules.label_bits
     cells = len(proposals.features) << node_bits
-    node_and_label = entries.at << node_bits | examples.labels.take(entries.row)
+    node_and_label = (entries.at << node_bits) | examples.labels.take(entries.row)
     tallies = []
     for slot, features in enumerate(proposals.features.T):
         bins = _values_of(features, examples, entries)
         if rules.edges is None:
             bins = bins > proposals.thresholds[:, slot].take(entries.at)
-        tallies.append(_count(node_and_label | bins.astype(np.intp) << rules.label_bits, entries.draws, cells))
+        keys = node_and_label | (bins.astype(np.intp) << rules.label_bits)
+        tallies.append(_count(keys, entries.draws, cells))
     return tallies
 
 
+def of_nodes(rules: Rules, counted: KeyedSums, first: int, count: int) -> KeyedSums:
+    """The part of a tally for ``count`` nodes from ``first`` on, which are renumbered from 0."""
+    limits = np.array([first, first + count]) << (rules.bin_bits + rules.label_bits)
+    start, stop = np.searchsorted(counted.keys, limits)
+    return KeyedSums(counted.keys[start:stop] - limits[0], counted.sums[:, start:stop].copy())
+
+
 def choose(rules: Rules, proposals: Proposals, tallies: list[KeyedSums]) -> Cuts:
     """Each node's purest valid cut, with the feature ``LEAF`` if it has none."""
     nodes, columns = len(proposals.features), len(rules.class_weights) + 1
@@ -210,26 +218,28 @@ def _count(keys: np.ndarray, draws: np.ndarray, cells: int) -> KeyedSums:
         rows = np.bincount(keys, minlength=cells)
         found = np.flatnonzero(rows > 0)
         return KeyedSums(found, np.stack([np.bincount(keys, draws, cells).take(found), rows.take(found)]))
-    packed = (keys << _DRAW_BITS | draws).astype(np.int32 if cells << _DRAW_BITS < 1 << 31 else np.int64)
+    packed = ((keys << _DRAW_BITS) | draws).astype(np.int32 if (cells << _DRAW_BITS) < 2**31 else np.int64)
     packed.sort()
     keys = packed >> _DRAW_BITS
     starts = run_starts(keys)
     rows = run_lengths(starts, len(keys))
-    drawn = np.diff(np.cumsum(packed & (1 << _DRAW_BITS) - 1)[starts + rows - 1], prepend=0)
+    drawn = np.diff(np.cumsum(_low_bits(packed, _DRAW_BITS))[starts + rows - 1], prepend=0)
     return KeyedSums(keys.take(starts), np.stack([drawn, rows]))
 
 
 def _best_cut(rules: Rules, counted: KeyedSums, min_leaf: np.ndarray) -> tuple[np.ndarray, ...]:
     """The nodes in one feature's tally, with the score, bin, left side and total of their best cut."""
+    # One column per occupied node and bin, holding its class counts and then its rows.
     places = counted.keys >> rules.label_bits
     starts = run_starts(places)
     place_no = np.arange(len(starts)).repeat(run_lengths(starts, len(places)))
     table = np.zeros((len(rules.class_weights) + 1, len(starts)))
-    table[counted.keys & (1 << rules.label_bits) - 1, place_no] = counted.sums[0]
+    table[_low_bits(counted.keys, rules.label_bits), place_no] = counted.sums[0]
     table[-1] = np.bincount(place_no, counted.sums[1])
     places = places.take(starts)
-    node, bins = places >> rules.bin_bits, places & (1 << rules.bin_bits) - 1
+    node, bins = places >> rules.bin_bits, _low_bits(places, rules.bin_bits)
 
+    # Running sums that restart at each node give both sides of a cut after every column.
     first = run_starts(node)
     lengths = run_lengths(first, len(node))
     left = np.cumsum(table, axis=1, out=table)
@@ -247,3 +257,7 @@ def _best_cut(rules: Rules, counted: KeyedSums, min_leaf: np.ndarray) -> tuple[n
     best = winners[run_starts(node[winners])]
     middle_bin = (bins[best] + bins[np.minimum(best + 1, len(bins) - 1)] - 1) // 2
     return node[first], top, middle_bin, left.take(best, axis=1).T, total.T
+
+
+def _low_bits(values: np.ndarray, bits: int) -> np.ndarray:
+    return values & ((1 << bits) - 1)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.sql import quoted
@@ -19,51 +19,49 @@ def running_totals(
     amounts: Mapping[str, Column],
     largest_group: int | None = None,
 ) -> DataFrame:
-    """Add each amount's sum over the group up to and including this row, and as ``<name>_total`` over all of it.
+    """Add each amount's sum over the group up to and including this row, and its ``<name>_total``.
 
     A plain window would sort a whole group in one task, so it is used only when the caller
     knows that the ``largest_group`` is small. Otherwise the rows are cut into ranges of the sort
     order, each range sums its own rows, and the sums of the other ranges are added on.
     """
-
-    def sums(so_far: WindowSpec, whole: WindowSpec, values: Mapping[str, Column | str]) -> dict[str, Column]:
-        windows = {"": so_far, "_total": whole}
-        return {name + suffix: F.sum(values[name]).over(windows[suffix]) for name in values for suffix in windows}
-
-    def sums_within(*partition: Column | str) -> dict[str, Column]:
-        whole = Window.partitionBy(*partition)
-        return sums(whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow), whole, amounts)
-
     groups = [column(name) for name in by]
     if largest_group is not None and largest_group <= bounds.ROWS_PER_TASK:
-        return df.withColumns(sums_within(*groups))
+        return df.withColumns(_window_sums(amounts, groups, order))
 
     # Range boundaries come from a sample, so they are frozen before the rows are read twice.
     ranged = materialise(df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
-    ranged, group = ranged.withColumn("_group", F.struct(*groups)), Window.partitionBy("_group")
-    elsewhere = sums(group.orderBy("_range"), group, {name: name for name in amounts})
-    # Only a range's first and last group can reach into another, which leaves two rows per partition.
-    carried = (
-        ranged.groupBy("_range", "_group")
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(
-            "_range",
-            "_group",
-            F.count("*").over(group).alias("_ranges"),
-            F.struct(
-                *[(total - F.col(name.removesuffix("_total"))).alias(name) for name, total in elsewhere.items()]
-            ).alias("_carried"),
-        )
-        .where("_ranges > 1")
-    )
-    own = sums_within("_range", *groups)
+    ranged = ranged.withColumn("_group", F.struct(*groups))
+    own = _window_sums(amounts, ["_range", *groups], order)
     return (
-        ranged.join(F.broadcast(carried), ["_range", "_group"], "left")
-        .withColumns({name: own[name] + F.expr(f"coalesce(_carried.{quoted(name)}, 0)") for name in own})
-        .drop("_range", "_group", "_ranges", "_carried")
+        ranged.join(F.broadcast(_sums_elsewhere(ranged, amounts)), ["_range", "_group"], "left")
+        .withColumns({name: own[name] + F.expr(f"coalesce(_elsewhere.{quoted(name)}, 0)") for name in own})
+        .drop("_range", "_group", "_elsewhere")
     )
 
 
+def _window_sums(
+    amounts: Mapping[str, Column], partition: Sequence[Column | str], order: Sequence[Column | str]
+) -> dict[str, Column]:
+    whole = Window.partitionBy(*partition)
+    so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    return running | {f"{name}_total": F.sum(amount).over(whole) for name, amount in amounts.items()}
+
+
+def _sums_elsewhere(ranged: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """For each range of a group that has several, the sums of the earlier ones and of all others.
+
+    Only a range's first and last group can reach into another, so there are at most two rows per range.
+    """
+    per_range = ranged.groupBy("_range", "_group").agg(*[F.sum(amounts[name]).alias(name) for name in amounts])
+    sums = _window_sums({name: F.col(name) for name in amounts}, ["_group"], ["_range"])
+    elsewhere = [(sums[name] - F.col(name.removesuffix("_total"))).alias(name) for name in sums]
+    ranges = F.count("*").over(Window.partitionBy("_group"))
+    marked = per_range.select("_range", "_group", F.struct(*elsewhere).alias("_elsewhere"), ranges.alias("ranges"))
+    return marked.where("ranges > 1").drop("ranges")
+
+
 def numbered(
     df: DataFrame,
     by: Sequence[str],

@@ -1,8 +1,15 @@
-"""One-hot slots in DuckDB's SQL, shared by the wine and the retail statements."""
+"""Scaling and one-hot slots in DuckDB's SQL, shared by the statements of all three workflows."""
 
 from collections.abc import Sequence
 
 
+def standardised(name: str, is_training: str) -> str:
+    """The column scaled by its finite values in the rows for which ``is_training`` holds."""
+    value = f"CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE END"
+    learned = f"(CASE WHEN {is_training} THEN {value} END) OVER ()"
+    return f"({value} - avg{learned}) / CASE WHEN min{learned} = max{learned} THEN 1 ELSE stddev_pop{learned} END"
+
+
 def with_slots(rows: str, shown: str, categorical: Sequence[str], is_training: str, first_slot: int) -> str:
     """The ``shown`` columns of ``rows``, then the slot of each categorical column and the width."""
     seen = " UNION ".join(

@@ -67,7 +67,7 @@ def wine_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same file as any undeclared file is read: types inferred, rows numbered in order."""
+    """The cellar's ``samples.csv`` read without a schema: types inferred, rows numbered in order."""
     path = _restored(spark, data_dir, "cellar", "samples.csv")
     return read_csv(spark, path, new_folder(spark, "overfull-lines"), key="row_no")
 

@@ -38,7 +38,7 @@ def run_evaluation(table: DataFrame, model_location: str, output: str) -> DataFr
 
 
 def saved_retail_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``run_evaluation`` on the transactions with the saved models."""
+    """Accuracy, macro rates and F1 of each saved model on all labelled transactions; also writes them."""
     table = read_table(spark, data_dir, transactions.TABLE, spread=True)
     return run_evaluation(table, data_dir, new_folder(spark, "retail-evaluation"))
 

@@ -1,8 +1,7 @@
 """What the retail preparation queries return, stated independently in DuckDB's SQL."""
 
+from tabwright.plans.features_sql import standardised, with_slots
 from tabwright.plans.retail.transactions import CATEGORICAL, ROLES, STORED_NUMERIC
-from tabwright.plans.risk.records_sql import standardised
-from tabwright.plans.slots_sql import with_slots
 
 
 def _median_filled(name: str, table: str, target: str) -> str:

@@ -1,15 +1,8 @@
 """What the queries over the clinical records return, stated independently in DuckDB's SQL."""
 
+from tabwright.plans.features_sql import standardised
 from tabwright.plans.risk.records import FEATURES, FLAGS, ROLES
 
-
-def standardised(name: str, is_training: str) -> str:
-    """The column scaled by its finite values in the rows for which ``is_training`` holds."""
-    value = f"CASE WHEN isfinite({name}::DOUBLE) THEN {name}::DOUBLE END"
-    learned = f"(CASE WHEN {is_training} THEN {value} END) OVER ()"
-    return f"({value} - avg{learned}) / CASE WHEN min{learned} = max{learned} THEN 1 ELSE stddev_pop{learned} END"
-
-
 _SCALED_FEATURES = ", ".join(
     name if name in FLAGS else f"{standardised(name, 'death_event IN (0, 1)')} AS {name}" for name in FEATURES
 )

@@ -84,6 +84,22 @@ def run_training(
     return summary
 
 
+def search_without_leakage(table: DataFrame, bundle_path: str, candidates: Sequence[dict] = CANDIDATES) -> DataFrame:
+    """Score each candidate on folds of all usable records, and save the best one refitted on all of them.
+
+    Scaling and oversampling happen inside each fold, so no validation row shapes a training row.
+    """
+
+    def prepare(train: DataFrame, validation: DataFrame) -> tuple[DataFrame, DataFrame]:
+        prepared, examples = _prepare(train)
+        return examples.drop(*FEATURES), prepared.transform(validation).drop(*FEATURES)
+
+    folds = search.prepared_folds(records.usable(table), LABEL, KEY, FOLDS, prepare)
+    trials = search.cross_validate(_forests(candidates), folds, search.positive_f1)
+    train_fixed(table, search.best_trial(trials).settings, bundle_path)
+    return _trial_table(table.sparkSession, trials, folds)
+
+
 def train_fixed(table: DataFrame, settings: dict, bundle_path: str) -> Bundle:
     """Fit and save a forest with the given settings on all usable records, rebalanced."""
     bundle = _fitted_bundle(*_prepare(records.usable(table)), settings)
@@ -103,7 +119,7 @@ def rebalanced(scaled: DataFrame) -> DataFrame:
 
 
 def risk_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``run_training`` on the clinical records."""
+    """Profile the records, then tune, test and save a rebalanced forest; one row of sizes and results."""
     return run_training(spark, table_path(data_dir, records.TABLE), new_folder(spark, "risk-training"))
 
 
@@ -136,20 +152,8 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty random forests cross-validated without leakage; the best is refitted and saved.
-
-    Scaling and oversampling happen inside each fold, so no validation row shapes a training row.
-    """
-    usable = records.usable_records(spark, data_dir)
-
-    def prepare(train: DataFrame, validation: DataFrame) -> tuple[DataFrame, DataFrame]:
-        prepared, examples = _prepare(train)
-        return examples, prepared.transform(validation).select("features", LABEL)
-
-    folds = search.prepared_folds(usable, LABEL, KEY, FOLDS, prepare)
-    trials = search.cross_validate(_forests(CANDIDATES), folds, search.positive_f1)
-    train_fixed(usable, search.best_trial(trials).settings, new_folder(spark, "risk-search-winner"))
-    return _trial_table(spark, trials, folds)
+    """Twenty random forests cross-validated without leakage; the best is refitted and saved."""
+    return search_without_leakage(records.usable_records(spark, data_dir), new_folder(spark, "risk-bundle"))
 
 
 def risk_train_then_report(spark: SparkSession, data_dir: str) -> DataFrame:

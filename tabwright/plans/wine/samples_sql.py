@@ -1,8 +1,7 @@
 """The wine feature matrix, stated independently in DuckDB's SQL."""
 
+from tabwright.plans.features_sql import standardised, with_slots
 from tabwright.plans.raw_files import WINE_COLUMN_TYPES
-from tabwright.plans.risk.records_sql import standardised
-from tabwright.plans.slots_sql import with_slots
 
 _MEASURES = [name for name, kind in WINE_COLUMN_TYPES.items() if kind == "double"]
 _IS_RATED = "quality IS NOT NULL"

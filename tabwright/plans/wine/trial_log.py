@@ -41,6 +41,16 @@ def family_ranking(log: DataFrame, counts: DataFrame) -> DataFrame:
     return selection.ranked(tested, selection.RANKING_METRICS, "first_trial")
 
 
+def run_leaderboard(log: DataFrame, output: str) -> DataFrame:
+    """Rank the families, and write ``metrics.csv`` with the families in training order."""
+    counts = materialise(run_counts(log))
+    best_scores = candidate_scores(counts).groupBy("family").agg(F.max("mean_f1_weighted").alias("f1_weighted_cv"))
+    board = materialise(family_ranking(log, counts).join(best_scores, "family", "left"))
+    shown = ["f1_weighted_cv", "accuracy", "f1_weighted", "f1_macro"]
+    write_csv(board.orderBy("first_trial").select("family", *shown), f"{output}/metrics.csv")
+    return board.select("family", "rank", *shown)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's zero-filled confusion matrix over all grades; the wide form is stored too."""
     counts, grades = _counts_and_grades(spark, data_dir)
@@ -77,13 +87,7 @@ def cv_candidate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked families with their best cross-validation score; also writes the metrics file."""
-    log = read_table(spark, data_dir, TRIAL_LOG)
-    counts = materialise(run_counts(log))
-    best_scores = candidate_scores(counts).groupBy("family").agg(F.max("mean_f1_weighted").alias("f1_weighted_cv"))
-    board = materialise(family_ranking(log, counts).join(best_scores, "family", "left"))
-    shown = ["f1_weighted_cv", "accuracy", "f1_weighted", "f1_macro"]
-    write_csv(board.orderBy("first_trial").select("family", *shown), f"{new_folder(spark, 'leaderboard')}/metrics.csv")
-    return board.select("family", "rank", *shown)
+    return run_leaderboard(read_table(spark, data_dir, TRIAL_LOG), new_folder(spark, "leaderboard"))
 
 
 def best_model_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def test_a_forest_is_the_same_however_its_work_is_divided(table, learner, monkey
 
     for module, limits in {
         blocks: {"BLOCK_ROWS": 9, "FAN_IN": 2, "MOST_ROWS_PER_TASK": 80},
-        growth: {"BATCH_ROWS": 200, "PASS_CELLS": 1_024},
+        growth: {"BATCH_ROWS": 200, "PASS_CELLS": 1_024, "SHARD_CELLS": 100},
         joins: {"GROUP_ROWS": 30},
         bounds: {"BROADCAST_BYTES": 0},
     }.items():
