@@ -11,7 +11,8 @@ from tabwright.learners.adaboost import AdaBoost
 from tabwright.learners.forest import RandomForest
 from tabwright.learners.gradient_boosting import GradientBoosting
 from tabwright.plans.wine import comparison, models
-from tabwright.tuning.comparison import Experiment
+from tabwright.sources.bundles import load_bundle
+from tabwright.tuning.comparison import Experiment, compare_families
 from tabwright.tuning.search import Family, grid
 from tests.helpers import assert_stratified, fetched, rows, stored, weighted_f1
 
@@ -67,6 +68,19 @@ def test_a_comparison_from_csv_ranks_the_families_and_deploys_the_winner(spark,
     assert (graded.scorable == graded.confidence.between(0, 1, "right")).all() and not graded.scorable.all()
 
 
+def test_any_table_can_be_compared_with_text_keys_and_labels_and_unusual_names(spark, tmp_path):
+    loans = spark.range(90, numPartitions=2).selectExpr(
+        "concat('L', id) AS `loan.id`",
+        "cast(id % 9 AS decimal(9, 2)) AS `amount due`",
+        "string(id % 2) AS `home.kind`",
+        "if(id % 9 > 5, 'yes', 'no') AS `paid.late`",
+    )
+    families = [Family("forest", RandomForest(numTrees=2, featuresPerSplit=3))]
+    assert compare_families(Experiment(loans, "paid.late", "loan.id"), families, str(tmp_path)).first().accuracy == 1
+    scored = load_bundle(spark, f"{tmp_path}/bundle").model.transform(loans)
+    assert rows(scored.select("`paid.late`", "predicted").distinct()) == [("no", "no"), ("yes", "yes")]
+
+
 def test_a_comparison_needs_the_quality_column(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="quality"):
         comparison.run_comparison(spark, spark.range(9), str(tmp_path))
