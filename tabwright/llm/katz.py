@@ -234,8 +234,9 @@ def _count(
         large = (counts > piece_tokens) & (grams[-1] != BOUNDARY)
         yield pa.record_batch({"heavy": large[large], "key": fingerprint(grams[:, large]), "n": counts[large]})
 
-    messages = _to_every_shard(source.mapInArrow(send, MESSAGES), spark.range(layout.shards))
-    reports = exchange.receive(messages, write, "heavy boolean, key long, n long")
+    # Every shard gets a file, so that a missing one is known to be lost.
+    messages = source.mapInArrow(send, MESSAGES)
+    reports = exchange.receive(messages, write, "heavy boolean, key long, n long", always=range(layout.shards))
     most = bounds.BROADCAST_BYTES // 32
     report = reports.groupBy("heavy", "key").agg(F.sum("n").alias("n")).limit(most + 1).toArrow()
     if len(report) > most:
@@ -288,18 +289,12 @@ def _normalise(spark: SparkSession, layout: Layout) -> Layout:
 
     denominators, weights = np.ones(len(newest.heavy), np.int64), np.ones(len(newest.heavy))
     for wave in range(layout.waves):
-        shards = spark.range(wave, layout.shards, layout.waves, layout.shards // layout.waves)
-        messages = shards.mapInArrow(read_counts, MESSAGES)
+        shards = range(wave, layout.shards, layout.waves)
+        messages = spark.range(shards.start, shards.stop, shards.step, len(shards)).mapInArrow(read_counts, MESSAGES)
         if order > 1:
             messages = exchange.receive(messages, fetch_suffixes, divisible=True)
-        messages = _to_every_shard(messages, shards)
-        heavy = exchange.receive(messages, write, "place long, denominator long, weight double").toArrow()
-        place, denominator, weight = (values.to_numpy() for values in heavy.columns)
+        heavy = exchange.receive(messages, write, "place long, denominator long, weight double", always=shards)
+        place, denominator, weight = (values.to_numpy() for values in heavy.toArrow().columns)
         denominators[place], weights[place] = denominator, weight
     shared.destroy()
     return replace(layout, orders=(*layout.orders[:-1], replace(newest, denominators=denominators, weights=weights)))
-
-
-def _to_every_shard(messages: DataFrame, shards: DataFrame) -> DataFrame:
-    """Add an empty message for each shard. All get a file then, and a missing file is known to be lost."""
-    return messages.union(shards.coalesce(1).select("id", F.lit(None).cast("binary")))

@@ -7,6 +7,7 @@ one compressed message of integer columns, and Spark shuffles, spills and recove
 import itertools
 import math
 import struct
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabwright.llm.support.keys import mix
 
@@ -51,15 +53,24 @@ class Exchange:
         return _messages(shard, records, self._strides()[0])
 
     def receive(
-        self, messages: DataFrame, handle: Handler, schema: str = MESSAGES, divisible: bool = False
+        self,
+        messages: DataFrame,
+        handle: Handler,
+        schema: str = MESSAGES,
+        divisible: bool = False,
+        always: range = range(0),
     ) -> DataFrame:
         """Call ``handle(shard, chunks)`` on each shard's records, which come in chunks of bounded size.
 
         If ``handle`` need not see all of a shard's records, pass ``divisible``: Spark then splits
-        a shard that gets too many between several tasks.
+        a shard that gets too many between several tasks. The shards in ``always`` are handled
+        even if they get no records.
         """
         for stride in self._strides()[1:]:
             messages = _handled(messages.hint("rebalance", "address"), partial(_relay, stride), MESSAGES)
+        if always:
+            shards = messages.sparkSession.range(always.start, always.stop, always.step, 1)
+            messages = messages.union(shards.select("id", F.lit(None).cast("binary")))
         dealt = messages.hint("rebalance", "address") if divisible else messages.repartition(self.shards, "address")
         return _handled(dealt, handle, schema)
 
@@ -116,16 +127,16 @@ def _unpack(messages: list[bytes]) -> np.ndarray:
 
 
 def _chunks(messages: Iterable[bytes | None]) -> Iterator[np.ndarray]:
-    """A null message holds no records; it only makes sure that its shard is handled."""
-    waiting, size = [], 0
+    """A null message holds no records. On their way to a range of shards, records may differ in width."""
+    by_width, size = defaultdict(list), 0
     for message in filter(None, messages):
-        waiting.append(message)
-        size += 8 * math.prod(_SHAPE.unpack_from(message))
+        columns, count = _SHAPE.unpack_from(message)
+        by_width[columns].append(message)
+        size += 8 * columns * count
         if size >= _CHUNK_BYTES:
-            yield _unpack(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield _unpack(waiting)
+            yield from map(_unpack, by_width.values())
+            by_width, size = defaultdict(list), 0
+    yield from map(_unpack, by_width.values())
 
 
 def _relay(stride: int, _: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
