@@ -3,6 +3,7 @@
 A later model must learn how far to trust an earlier one on texts that one has not seen. So it is
 trained on out-of-fold probabilities, for which even the features are chosen without the fold.
 Features are words and their beginnings, which carry a stem through the endings of any language.
+Each has several levels, since a stem that is harmless once need not be when a text is full of it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,7 +24,7 @@ from tabwright.llm.support.frames import WorkingTables, prepare, text_or_empty
 from tabwright.llm.support.keys import Positions, groups, offsets_of, ranges, sum_by, sum_chunks
 from tabwright.llm.support.words import NON_ALPHANUMERIC, Words
 from tabwright.runtime import bounds
-from tabwright.runtime.arrays import run_starts, to_lists
+from tabwright.runtime.arrays import run_lengths, run_starts, to_lists
 
 SAMPLE_ROWS = 20_000
 
@@ -34,14 +35,17 @@ INSULTS = tuple(
 )
 
 _PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
+# A feature reaches a level with this many occurrences and this share of a text's words.
+_LEVELS = ((1, 0.0), (2, 0.005), (2, 0.01))
 # A likelihood-ratio statistic that chance reaches for one feature in ten thousand.
 _LEAST_EVIDENCE = 15.1
+_TRIAL_WEIGHTS = (1.0, 4.0, 8.0)
 _MOST_STEPS = 200
 
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    """Row c of ``weights`` has those of the ``features``, the bias, the text's length and the categories before c."""
+    """Row c of ``weights``: the levels of the ``features``, the bias, the text's length, the categories before c."""
 
     categories: tuple[str, ...]
     features: np.ndarray
@@ -101,7 +105,7 @@ def train_chain(
     categories: Sequence[str],
     folds: int = 3,
     features_per_model: int = 300,
-    penalty: float = 0.1,
+    penalty: float = 0.02,
     most_rows: int = SAMPLE_ROWS,
 ) -> ToxicityChain:
     """Fit a chain, in the order of ``categories``, on a ``labelled_sample`` of at most ``most_rows`` distinct texts.
@@ -129,7 +133,7 @@ def train_chain(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             present, n_words = _present(batch["text"], features)
-            yield pa.record_batch([batch["draw"], batch["cell"], n_words, present], ["draw", "cell", "words", "present"])
+            yield pa.record_batch({"draw": batch["draw"], "cell": batch["cell"], "words": n_words, "present": present})
 
     schema = "draw long, cell long, words long, present array<int>"
     sample = rows.withColumn("draw", F.xxhash64("text")).mapInArrow(describe, schema).toArrow().sort_by("draw")
@@ -141,11 +145,14 @@ def train_chain(
         inputs, labels = design.with_columns(out_of_fold), patterns >> category & 1
         # No row is in the last fold, so the model that leaves it out has seen them all.
         for left_out in range(0 if category < len(categories) - 1 else folds, folds + 1):
-            own = picked["feature"][picked["model"] == category * (folds + 1) + left_out]
-            model = _fit(inputs.only(np.isin(features, own)), labels, fold != left_out, penalty)
+            own = np.isin(features, picked["feature"][picked["model"] == category * (folds + 1) + left_out])
+            model = _fit_sparse(inputs.only(own.repeat(len(_LEVELS))), labels, fold != left_out, penalty)
             out_of_fold[fold == left_out, category] = _sigmoid(inputs.margins(model))[fold == left_out]
         weights.append(model)
-    return ToxicityChain(tuple(categories), features, np.array(weights))
+    sparse, dense = np.split(np.array(weights), [design.width], axis=1)
+    admitted = sparse.reshape(len(categories), -1, len(_LEVELS)).any(axis=(0, 2))
+    weights = np.hstack([sparse[:, admitted.repeat(len(_LEVELS))], dense])
+    return ToxicityChain(tuple(categories), features[admitted], weights)
 
 
 class _Design(NamedTuple):
@@ -157,8 +164,8 @@ class _Design(NamedTuple):
     dense: np.ndarray
 
     @staticmethod
-    def of(present: pa.ListArray, n_words: np.ndarray, width: int) -> "_Design":
-        dense = np.column_stack([np.ones(len(n_words)), np.log1p(n_words) / 10])
+    def of(present: pa.ListArray, n_words: np.ndarray, features: int) -> "_Design":
+        width, dense = features * len(_LEVELS), np.column_stack([np.ones(len(n_words)), np.log1p(n_words) / 10])
         return _Design(present.value_parent_indices().to_numpy(), present.flatten().to_numpy(), width, dense)
 
     def with_columns(self, more: np.ndarray) -> "_Design":
@@ -191,7 +198,7 @@ class _LogLoss:
         gradient = self.design.column_sums(self.used * (chances - self.labels)) + self.penalty * pull
         curvature = self.design.column_sums(self.used * chances * (1 - chances), power=2) + self.penalty
         self.trial = point[None], gradient[None], curvature[None]
-        loss = self.used @ (np.logaddexp(0, margins) - self.labels * margins) + self.penalty * (pull @ pull) / 2
+        loss = self.used @ _losses(margins, self.labels) + self.penalty * (pull @ pull) / 2
         return np.array([loss]), np.zeros(1, np.int64)
 
     def accept(self, _: np.ndarray, accepted: np.ndarray) -> np.ndarray:
@@ -200,6 +207,29 @@ class _LogLoss:
         return descent.products(self.state)
 
 
+def _fit_sparse(design: _Design, labels: np.ndarray, used: np.ndarray, penalty: float) -> np.ndarray:
+    """Admit features one by one, while a weight on one would clearly raise the likelihood; then fit them together.
+
+    A word and its beginnings say the same. If all were fitted they would share its weight, and a
+    text with only one of them would pass.
+    """
+    admitted, counted = np.zeros(design.width, bool), used[design.row]
+    row, feature = design.row[counted], design.feature[counted]
+    while True:
+        weights = _fit(design.only(admitted), labels, used, penalty)
+        margins, before = design.margins(weights), admitted.sum()
+        while design.width:
+            gains = [_losses(margins, labels) - _losses(margins + weight, labels) for weight in _TRIAL_WEIGHTS]
+            evidence = 2 * np.array([np.bincount(feature, gain[row], design.width) for gain in gains]) * ~admitted
+            trial, best = np.unravel_index(evidence.argmax(), evidence.shape)
+            if evidence[trial, best] < _LEAST_EVIDENCE:
+                break
+            admitted[best] = True
+            margins[row[feature == best]] += _TRIAL_WEIGHTS[trial]
+        if admitted.sum() == before:
+            return weights
+
+
 def _fit(design: _Design, labels: np.ndarray, used: np.ndarray, penalty: float) -> np.ndarray:
     loss = _LogLoss(design, labels, used, penalty)
     progress = descent.Descent(loss, 1)
@@ -221,9 +251,10 @@ def _pick_features(rows: DataFrame, cells: np.ndarray, categories: int, folds: i
         for batch in batches:
             cell = np.searchsorted(cells[:, 0], batch["cell"].to_numpy())
             text, word, word_features, _ = _word_features(batch["text"])
+            text, word, _ = _distinct_pairs(text, word)
             for keys in word_features.T:
                 numbers, one = groups(keys)
-                holder, number = _distinct_pairs(text, numbers[word])
+                holder, number, _ = _distinct_pairs(text, numbers[word])
                 counts = sum_by(np.stack([keys[one][number], cell[holder], np.ones_like(holder)]), keys=2)
                 counts = counts[:, counts[0] != 0]
                 yield exchange.send(spread(counts[0], exchange.shards), counts)
@@ -255,29 +286,37 @@ def _evidence(hits: np.ndarray, having: np.ndarray, positives: float, texts: flo
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (text, word) pairs, each distinct word's feature keys (0 for none), and the texts' word counts."""
+    """Each word's text and number, the feature keys (0 for none) of each number, and the texts' word counts."""
     words = Words.split(pc.utf8_lower(texts), NON_ALPHANUMERIC)
     hashes = words.hashes()
     numbers, one = groups(hashes)
     starts, lengths = words.starts[one], words.lengths[one]
     prefixes = [words.leading_bytes(starts, np.array(size)) * (lengths >= size) for size in _PREFIX_BYTES]
-    return *_distinct_pairs(words.text_numbers(), numbers), np.column_stack([hashes[one], *prefixes]), words.counts()
+    return words.text_numbers(), numbers, np.column_stack([hashes[one], *prefixes]), words.counts()
 
 
 def _present(texts: pa.Array, features: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
-    """The positions in ``features`` of those that each text has, and the texts' word counts."""
+    """The levels of ``features`` that each text reaches, as column numbers, and the texts' word counts."""
     text, word, word_features, n_words = _word_features(texts)
     found = Positions(features).of(word_features.ravel()).reshape(word_features.shape)
     counts = (found >= 0).sum(axis=1)
     places = found[found >= 0][ranges(offsets_of(counts)[word], counts[word])]
-    text, places = _distinct_pairs(np.repeat(text, counts[word]), places)
-    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), places.astype(np.int32)), n_words
+    text, places, times = _distinct_pairs(np.repeat(text, counts[word]), places)
+    reached = [(times >= least) & (times >= share * n_words[text]) for least, share in _LEVELS]
+    pair, level = np.nonzero(np.column_stack(reached))
+    columns = (places[pair] * len(_LEVELS) + level).astype(np.int32)
+    return pa.ListArray.from_arrays(np.searchsorted(text[pair], np.arange(len(texts) + 1)), columns), n_words
 
 
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs in order, and how often each occurs."""
     pairs = np.sort(first << 32 | second)
-    pairs = pairs[run_starts(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    starts = run_starts(pairs)
+    return pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF, run_lengths(starts, len(pairs))
+
+
+def _losses(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return np.logaddexp(0, margins) - labels * margins
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
