@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tabwright.errors import SizeLimitError
 from tabwright.features.stage import Setting, Stage
 from tabwright.functions.values import column, pick
 from tabwright.learners.blocks import Blocks
@@ -24,9 +23,6 @@ from tabwright.runtime.arrays import to_columns, to_lists
 from tabwright.runtime.session import ship_package
 from tabwright.runtime.storage import materialise
 
-# Trees work on dense rows. A wider vector calls for a linear model.
-MAX_WIDTH = 4_096
-
 
 class Examples(NamedTuple):
     """One block of training rows: values (feature, row), and each row's class position and random seed."""
@@ -34,6 +30,8 @@ class Examples(NamedTuple):
     columns: np.ndarray
     labels: np.ndarray
     seeds: np.ndarray
+    # The bins of the values, for the learners that use them.
+    codes: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -69,8 +67,6 @@ class Classifier(Stage, Estimator):
             raise ValueError("There are no labelled rows to train on.")
         classes, class_rows, widths = map(list, zip(*found))
         width = max(widths)
-        if width > MAX_WIDTH:
-            raise SizeLimitError(f"Trees take at most {MAX_WIDTH} features, not {width}.")
 
         def pack(table: pa.Table) -> Examples:
             columns = to_columns(table["features"], width)
@@ -85,7 +81,7 @@ class Classifier(Stage, Estimator):
             "labelType": rows.schema["label"].dataType.simpleString(),
             "width": width,
         }
-        with Blocks.packed(rows, sum(class_rows), pack, task_rows) as blocks:
+        with Blocks.packed(rows, sum(class_rows), pack, task_rows, width) as blocks:
             yield TrainingSet(blocks, np.array(class_rows), width, shared)
 
     def _variants(self, param_maps: Sequence[dict], free: Sequence[str]) -> list[tuple["Classifier", dict]]:

@@ -1,69 +1,68 @@
-"""Reduce each feature to a few ordered bins, so that split statistics have a fixed size."""
+"""Reduce each feature to ordered bins, so that the first look for a cut has a fixed size.
+
+Bins lose no cut: ``cuts`` looks inside every bin that could hide a better one.
+"""
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
 from tabwright.learners.blocks import Blocks, merge_each
-from tabwright.runtime.arrays import KeyedSums
-
-_SUMMARY_POINTS = 16_384
-
-
-def find_edges(blocks: Blocks, max_bins: int) -> list[np.ndarray]:
-    """Each feature's ascending bin edges, from one pass over all rows.
-
-    A feature with at most ``max_bins`` distinct values gets an edge halfway between each two, so
-    its splits are exact. Any other gets bins with about equally many rows.
-    """
-    points = max(_SUMMARY_POINTS, max_bins)
-
-    def summarise(values: np.ndarray) -> KeyedSums:
-        distinct, counts = np.unique(values, return_counts=True)
-        return KeyedSums(distinct, counts[None])
-
-    summaries = blocks.reduce(
-        lambda block: [summarise(values) for values in block.columns],
-        merge_each(partial(_merged, points=points)),
-    )
-    edges = []
-    for values, (counts,) in summaries:
-        last = _bin_ends(counts, max_bins)[:-1]
-        halfway = values[last] / 2 + values[last + 1] / 2
-        edges.append(np.where(halfway < values[last + 1], halfway, values[last]))
-    return edges
+from tabwright.runtime.arrays import mix
 
 
-def bin_codes(columns: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
-    """The bins, one row per feature. A code is at most ``c`` if the value is at most edge ``c``."""
-    code_type = np.min_scalar_type(max(map(len, edges)))
-    return np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, columns)], dtype=code_type)
+class Bins(NamedTuple):
+    """The bins of all features end to end: each one's lowest and highest value, and where each feature's begin."""
 
+    low: np.ndarray
+    high: np.ndarray
+    starts: np.ndarray
 
-def bin_starts(edges: list[np.ndarray]) -> np.ndarray:
-    """Where each feature's bins begin when all are laid end to end, and lastly their number."""
-    return np.cumsum([0] + [len(cuts) + 1 for cuts in edges])
+    @staticmethod
+    def of_values(distinct: list[np.ndarray]) -> "Bins":
+        """One bin for each of the ascending values of each feature."""
+        values = np.concatenate(distinct)
+        return Bins(values, values, np.cumsum([0, *map(len, distinct)]))
 
+    @property
+    def is_exact(self) -> bool:
+        return self.low is self.high or bool((self.low == self.high).all())
 
-def sides(histogram: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For a cut after each bin (first axis), the sums to its left and to its right."""
-    left, right = np.empty_like(histogram), np.zeros_like(histogram)
-    for start, stop in zip(starts[:-1], starts[1:]):
-        np.cumsum(histogram[start:stop], axis=0, out=left[start:stop])
-        right[start : stop - 1] = np.cumsum(histogram[stop - 1 : start : -1], axis=0)[::-1]
-    return left, right
+    def codes(self, columns: np.ndarray) -> np.ndarray:
+        """Each value's bin within its feature, one row per feature."""
+        highs = np.split(self.high, self.starts[1:-1])
+        code_type = np.min_scalar_type(np.diff(self.starts).max())
+        return np.array([np.searchsorted(high[:-1], values) for high, values in zip(highs, columns)], dtype=code_type)
 
 
-def _merged(parts: list[KeyedSums], points: int) -> KeyedSums:
-    """Merge value counts, folding neighbouring values together once there are too many."""
-    values, (counts,) = KeyedSums.merged(parts)
-    last = _bin_ends(counts, points)
-    return KeyedSums(values[last], np.diff(np.cumsum(counts)[last], prepend=0)[None])
+def find_bins(blocks: Blocks, max_bins: int) -> Bins:
+    """At most ``max_bins`` bins per feature, which are the same however the rows are divided.
 
-
-def _bin_ends(counts: np.ndarray, bins: int) -> np.ndarray:
-    """The position of the last value in each of at most ``bins`` about equally full bins."""
-    if len(counts) <= bins:
-        return np.arange(len(counts))
-    reached = np.cumsum(counts)
-    return np.unique(np.searchsorted(reached, np.linspace(0, reached[-1], bins + 1)[1:]))
+    A feature with no more distinct values gets a bin for each. The bins of any other end at the
+    values that hash lowest, a uniform draw on which all blocks agree, and a second pass measures them.
+    """
+    if max_bins < 2:
+        raise ValueError("A feature needs at least two bins.")
+    draw = partial(_drawn_values, count=max_bins + 1)
+    drawn = blocks.reduce(lambda block: [draw([values]) for values in block.columns], merge_each(draw))
+    bins = Bins.of_values([values[:max_bins] for values in drawn])
+    if all(len(values) <= max_bins for values in drawn):
+        return bins
+
+    def extents(block) -> np.ndarray:
+        cells, found = (bins.codes(block.columns) + bins.starts[:-1, None]).ravel(), np.full((2, len(bins.low)), -np.inf)
+        np.maximum.at(found[0], cells, -block.columns.ravel())
+        np.maximum.at(found[1], cells, block.columns.ravel())
+        return found
+
+    negated_low, high = blocks.reduce(extents, np.maximum.reduce)
+    return Bins(-negated_low, high, bins.starts)
+
+
+def _drawn_values(parts: list[np.ndarray], count: int) -> np.ndarray:
+    # Adding 0 turns -0 into 0, so that equal values hash alike.
+    values = np.unique(np.concatenate(parts)) + 0.0
+    if len(values) <= count:
+        return values
+    return np.sort(values[np.argpartition(mix(values.view(np.uint64)), count)[:count]])

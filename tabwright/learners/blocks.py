@@ -28,6 +28,7 @@ BLOCK_ROWS = 8_192
 MOST_ROWS_PER_TASK = 4_000_000
 FAN_IN = 16
 
+_USUAL_WIDTH = 64
 _PARTIALS_PER_TIER = 4
 _BLOCK = "block_id bigint, data binary"
 _PARTIAL = StructType().add("shard", "long").add("part", "long").add("data", "binary")
@@ -45,11 +46,18 @@ class Blocks:
         self.frame, self.partitions = materialise(frame).persist(), partitions
 
     @staticmethod
-    def packed(rows: DataFrame, row_count: int, pack: Callable[[pa.Table], Any], task_rows: int) -> "Blocks":
-        """``task_rows`` is the least number of rows whose work outweighs starting a task."""
+    def packed(
+        rows: DataFrame, row_count: int, pack: Callable[[pa.Table], Any], task_rows: int, width: int = 1
+    ) -> "Blocks":
+        """``task_rows`` is the least number of rows whose work outweighs starting a task.
+
+        A row of great ``width`` counts as several, so that blocks and tasks keep their size in bytes.
+        """
         ship_package(rows.sparkSession)
-        busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, row_count // task_rows)
-        partitions, block_rows = max(2, busy_cores, math.ceil(row_count / MOST_ROWS_PER_TASK)), BLOCK_ROWS
+        weight = math.ceil(width / _USUAL_WIDTH)
+        busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, weight * row_count // task_rows)
+        partitions = max(2, busy_cores, math.ceil(weight * row_count / MOST_ROWS_PER_TASK))
+        block_rows = math.ceil(BLOCK_ROWS / weight)
 
         def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_id = TaskContext.get().partitionId() << 32

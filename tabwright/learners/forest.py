@@ -13,7 +13,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.features.stage import Setting
@@ -21,14 +21,14 @@ from tabwright.functions.draws import DEFAULT_SEED
 from tabwright.functions.values import column, pick
 from tabwright.learners import splits
 from tabwright.learners.base import Classifier, ClassifierModel, TrainingSet, feature_array
-from tabwright.learners.binning import bin_codes, find_edges
+from tabwright.learners.binning import Bins, find_bins
 from tabwright.learners.growth import grow_forest, node_bytes
 from tabwright.learners.nodes import UNLIMITED_DEPTH, read_pieces
-from tabwright.learners.voting import View, WholeForest, joined_votes
+from tabwright.learners.voting import WALKS_PER_TASK, View, WholeForest, joined_votes
 from tabwright.operators.routing import LEAF
 from tabwright.operators.selection import feature_importances
 from tabwright.runtime import bounds
-from tabwright.runtime.arrays import concat
+from tabwright.runtime.arrays import concat, mix, to_columns, to_lists
 from tabwright.runtime.session import ship_package
 from tabwright.runtime.storage import materialise
 from tabwright.runtime.threads import in_parallel
@@ -36,6 +36,7 @@ from tabwright.runtime.threads import in_parallel
 CRITERIA = ("gini", "entropy")
 
 _TASK_ROWS = 1_000
+_VIEW_SETTINGS = ("numTrees", "maxDepth", "minSplit")
 
 
 class _ForestClassifier(Classifier):
@@ -57,26 +58,23 @@ class _ForestClassifier(Classifier):
         The predictions are those of separately fitted models, at the cost of the largest.
         """
         settings = self.settings
-        rows = materialise(
-            validation.select(
-                F.monotonically_increasing_id().alias("row_id"),
-                feature_array(validation, settings.featuresCol).alias("features"),
-                column(settings.labelCol).alias("actual"),
-            )
+        rows = validation.select(
+            feature_array(validation, settings.featuresCol).alias("features"), column(settings.labelCol).alias("actual")
         )
 
         def predict(group: tuple[_ForestClassifier, dict]) -> DataFrame:
             estimator, members = group
             model, views = estimator._grow(train, list(members.values()))
-            return model.view_shares(rows.drop("actual"), views).select(
-                "row_id",
-                pick(members, "view").alias("candidate"),
-                model.likeliest(F.col("shares")).alias("predicted"),
+            return model.view_shares(rows, views).select(
+                pick(members, "view").alias("candidate"), "actual", model.likeliest(F.col("shares")).alias("predicted")
             )
 
-        groups = self._variants(param_maps, free=("numTrees", "maxDepth", "minSplit", "minLeaf"))
-        predicted = reduce(DataFrame.union, in_parallel(train.sparkSession, predict, groups))
-        return predicted.join(rows, "row_id").select("candidate", "actual", "predicted")
+        groups = self._variants(param_maps, free=(*_VIEW_SETTINGS, "minLeaf"))
+        return reduce(DataFrame.union, in_parallel(train.sparkSession, predict, groups))
+
+    def sharing_trees(self, param_maps: Sequence[dict]) -> list[list[int]]:
+        """The positions of the candidates, grouped by the trees that they are read off."""
+        return [list(members) for _, members in self._variants(param_maps, free=_VIEW_SETTINGS)]
 
     def _grow(self, dataset: DataFrame, wanted: list[SimpleNamespace]) -> tuple["ForestModel", list[View]]:
         """One forest that contains each ``wanted`` forest as a view."""
@@ -93,7 +91,7 @@ class _ForestClassifier(Classifier):
                 class_weights=sizes.mean() / sizes if settings.balanced else np.ones(len(sizes)),
                 criterion=settings.criterion,
                 bootstrap=settings.bootstrap,
-                edges=self._bin_features(training),
+                bins=self._bin_features(training),
             )
             pieces = grow_forest(training.blocks, rules, int(sizes.sum()))
         nodes, last_grove = pieces.agg(F.sum("size"), F.max("grove")).first()
@@ -108,8 +106,8 @@ class _ForestClassifier(Classifier):
         )
         return model, views
 
-    def _bin_features(self, training: TrainingSet) -> np.ndarray | None:
-        """Turn the blocks into bin codes and give the edges, or leave them as they are."""
+    def _bin_features(self, training: TrainingSet) -> Bins | None:
+        """Add bin codes to the blocks and give the bins, or leave them as they are."""
         return None
 
 
@@ -117,13 +115,12 @@ class RandomForest(_ForestClassifier):
     """Trees on bootstrap samples, each node taking the best cut of a few random features."""
 
     bootstrap = Setting("whether each tree draws its own sample of the rows", True)
-    maxBins = Setting("the most bins per feature; cuts lie between bins", 256)
+    maxBins = Setting("the most bins per feature in the first look for a cut", 4_096)
 
-    def _bin_features(self, training: TrainingSet) -> np.ndarray:
-        edges = find_edges(training.blocks, self.settings.maxBins)
-        training.blocks.rewrite(lambda block: block._replace(columns=bin_codes(block.columns, edges)))
-        most = max(1, *map(len, edges))
-        return np.array([np.pad(cuts, (0, most - len(cuts))) for cuts in edges])
+    def _bin_features(self, training: TrainingSet) -> Bins:
+        bins = find_bins(training.blocks, self.settings.maxBins)
+        training.blocks.rewrite(lambda block: block._replace(codes=bins.codes(block.columns)))
+        return bins
 
 
 class ExtraTrees(_ForestClassifier):
@@ -166,20 +163,40 @@ class ForestModel(ClassifierModel):
         )
 
     def view_shares(self, rows: DataFrame, views: Sequence[View]) -> DataFrame:
-        """The class ``shares`` of each row (``row_id``, ``features``) under each ``view``."""
-        settings, weights = self.settings, np.array(self.settings.classWeights)
-        return joined_votes(rows, self.pieces, settings.numGroves, views, weights, settings.width)
+        """The ``actual`` label and the class ``shares`` of each row's ``features`` under each ``view``."""
+        if not self._fits_broadcast():
+            return self._joined(rows, F.col("features"), views).select("actual", "_votes.*")
+        spark, width = rows.sparkSession, self.settings.width
+        forest = spark.sparkContext.broadcast(self._scorer())
+
+        def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                columns = to_columns(batch["features"], width)
+                for number, view in enumerate(views):
+                    shares = to_lists(forest.value.as_seen_by(view)(columns))
+                    yield pa.record_batch({"actual": batch["actual"], "view": [number] * len(batch), "shares": shares})
+
+        walks = rows.count() * sum(view.trees for view in views)
+        rows = rows.repartition(math.ceil((walks + 1) / WALKS_PER_TASK))
+        schema = f"actual {self.settings.labelType}, view bigint, shares array<double>"
+        return rows.mapInArrow(vote, schema).withColumn("view", F.col("view").cast("int"))
 
     def _with_shares(self, dataset: DataFrame) -> DataFrame:
-        settings = self.settings
-        if bounds.fits_broadcast(settings.numNodes * node_bytes(len(settings.classes))):
+        if self._fits_broadcast():
             return super()._with_shares(dataset)
+        features, everything = feature_array(dataset, self.settings.featuresCol), View(0, self.settings.numTrees)
+        return self._joined(dataset, features, [everything]).withColumn("_shares", F.col("_votes.shares")).drop("_votes")
+
+    def _fits_broadcast(self) -> bool:
+        return bounds.fits_broadcast(self.settings.numNodes * node_bytes(len(self.settings.classes)))
+
+    def _joined(self, dataset: DataFrame, features: Column, views: Sequence[View]) -> DataFrame:
+        """Each row once per view, with that ``view`` and its ``shares`` as ``_votes``."""
+        settings, weights = self.settings, np.array(self.settings.classWeights)
         identified = materialise(dataset.withColumn("_row_id", F.monotonically_increasing_id()))
-        rows = identified.select(
-            F.col("_row_id").alias("row_id"), feature_array(dataset, settings.featuresCol).alias("features")
-        )
-        shares = self.view_shares(rows, [View(0, settings.numTrees)])
-        return identified.join(shares.selectExpr("row_id AS _row_id", "shares AS _shares"), "_row_id").drop("_row_id")
+        rows = identified.select(F.col("_row_id").alias("row_id"), features.alias("features"))
+        votes = joined_votes(rows, self.pieces, settings.numGroves, views, weights, settings.width)
+        return identified.join(votes.selectExpr("row_id AS _row_id", "(view, shares) AS _votes"), "_row_id").drop("_row_id")
 
     def _scorer(self) -> WholeForest:
         return WholeForest.of(list(read_pieces(self.pieces.toArrow())), np.array(self.settings.classWeights))
@@ -200,7 +217,7 @@ def _covering_trees(wanted: list[SimpleNamespace], seed: int) -> tuple[splits.Tr
     for min_leaf, positions in by_leaf.items():
         size = max(wanted[position].numTrees for position in positions)
         run = splits.TreeLimits(
-            seed=splits.streams(splits.mix(np.array([seed]).astype(np.uint64)), 0, size)[0],
+            seed=splits.streams(mix(np.array([seed]).astype(np.uint64)), 0, size)[0],
             max_depth=np.zeros(size, dtype=int),
             min_split=np.full(size, np.iinfo(int).max),
             min_leaf=np.full(size, min_leaf),

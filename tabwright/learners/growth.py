@@ -1,14 +1,18 @@
 """Grow many trees on distributed rows, in the manner of PLANET (Panda et al., 2009).
 
-Large nodes are split a level at a time. Each pass tallies every block, shuffles the tallies by
-node and collects only the chosen cuts, so the rows stay where they are. Once a node is small,
-tallies would outweigh its rows: these are shuffled once instead, and one task finishes the
-subtree. A node of identical rows never gets small and simply ends as a leaf.
+Nodes are split a level at a time. Each pass tallies every block, shuffles the tallies by node and
+collects only the chosen cuts, so the rows stay where they are. A tree of limited depth is grown
+entirely in this way.
+
+A tree that may be deeper than ``TALLIED_DEPTH`` grows with the data and cannot be held in one
+process. Once one of its nodes is small, that node's rows are shuffled to a task that finishes the
+subtree and stores it. A node of identical rows never gets small and simply ends as a leaf.
 """
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,35 +21,31 @@ from pyspark.sql import DataFrame
 from tabwright.errors import SizeLimitError
 from tabwright.learners import splits
 from tabwright.learners.base import Examples
+from tabwright.learners.binning import Bins
 from tabwright.learners.blocks import Blocks, merge_each
-from tabwright.learners.nodes import (
-    CROWN,
-    ENTRIES_AT_ONCE,
-    PIECES,
-    Nodes,
-    Piece,
-    batch_members,
-    positions_among,
-    row_tree_pairs,
-)
-from tabwright.learners.splits import Cuts, Entries, Frontier, Rules
-from tabwright.operators.routing import LEAF, Router
+from tabwright.learners.cuts import Cuts, CutSearch, Slices
+from tabwright.learners.nodes import CROWN, ENTRIES_AT_ONCE, PIECES, Nodes, Piece, batch_members, row_tree_pairs
+from tabwright.learners.splits import Entries, Frontier, Rules
+from tabwright.operators.routing import Router
 from tabwright.runtime import bounds
-from tabwright.runtime.arrays import KeyedSums, concat, from_bytes, slices_by_weight, take, to_bytes
+from tabwright.runtime.arrays import KeyedSums, concat, mix, run_starts, slices_by_weight, take
 from tabwright.runtime.storage import materialise
 
-# What one task takes on when it finishes subtrees. A single subtree gets at most a quarter of it.
+TALLIED_DEPTH = 16
+
+# The most rows that a task holds when it finishes subtrees. A single subtree gets at most a quarter of them.
 BATCH_ROWS = 1_000_000
 _BATCH_BYTES = 256 << 20
+# The most bytes of rows that are on their way to such tasks at a time, per core.
+WAVE_BYTES = 4 << 30
 
-# The tally cells of one pass, beyond which open nodes wait for the next, and of one merging task.
+# The tally cells that a task holds in one pass, beyond which further trees wait, and those of one merging task.
 PASS_CELLS = 1 << 24
-SHARD_CELLS = 1 << 20
+SHARD_CELLS = 1 << 19
 
 # Even a single tree's crown must fit one process. That allows for about a trillion rows.
 MAX_CROWN_NODES = 20_000_000
-
-_TREES_AT_ONCE = 24
+_ROUTER_BYTES = 8 * len(Router._fields)
 
 # How often a bootstrap sample draws a row, by 16 random bits: Poisson with mean 1.
 _POISSON_DRAWS = np.searchsorted(
@@ -56,16 +56,17 @@ _POISSON_DRAWS = np.searchsorted(
 
 def grow_forest(blocks: Blocks, rules: Rules, row_count: int) -> DataFrame:
     """The table of pieces for all trees in ``rules``."""
-    batch_rows = min(BATCH_ROWS, _BATCH_BYTES // (8 * rules.width))
-    subtree_rows = max(1, min(batch_rows // 4, row_count // 2))
+    # A batch may overshoot by its last subtree, and even then it has at most half of the rows.
+    batch_rows = max(1, min(BATCH_ROWS, _BATCH_BYTES // (8 * rules.width), row_count // 4))
+    subtree_rows = max(1, min(BATCH_ROWS // 4, batch_rows))
     # A grove has as many trees as keeps its crown within the broadcast limit.
-    crown_nodes = min(2 << min(int(rules.trees.max_depth.max()), 62), 8 * row_count // subtree_rows)
-    grove_trees = max(1, bounds.BROADCAST_BYTES // (crown_nodes * node_bytes(len(rules.class_weights))))
-    trees = np.arange(len(rules.trees.seed))
-    groves = []
-    for grove, start in enumerate(range(0, len(trees), grove_trees)):
-        crown, small = _grow_crown(blocks, rules, trees[start : start + grove_trees], subtree_rows)
-        groves.append(_grow_subtrees(blocks, rules, grove, crown, small, batch_rows))
+    depth = rules.trees.max_depth
+    tallied_nodes = np.minimum(2 << np.minimum(depth, TALLIED_DEPTH), 2 * row_count // rules.trees.min_leaf)
+    crown_nodes = np.where(depth <= TALLIED_DEPTH, tallied_nodes, 8 * row_count // subtree_rows)
+    groves, trees = [], np.arange(len(depth))
+    for grove, own in enumerate(slices_by_weight(crown_nodes * _ROUTER_BYTES, max(1, bounds.BROADCAST_BYTES))):
+        crown, small = _grow_crown(blocks, rules, trees[own], row_count, subtree_rows)
+        groves += _grow_subtrees(blocks, rules, grove, crown, small, batch_rows)
     return reduce(DataFrame.union, groves)
 
 
@@ -74,141 +75,189 @@ def node_bytes(classes: int) -> int:
     return 8 * (len(Nodes._fields) - 1 + classes)
 
 
-def _grow_crown(blocks: Blocks, rules: Rules, trees: np.ndarray, subtree_rows: int) -> tuple[Nodes, Frontier]:
-    """Split nodes by passes over all blocks until only small ones are open, and give those too."""
-    crown = Nodes.leaves(trees, np.zeros_like(trees), np.zeros((len(trees), len(rules.class_weights) + 1)))
+def _grow_crown(
+    blocks: Blocks, rules: Rules, trees: np.ndarray, row_count: int, subtree_rows: int
+) -> tuple[Nodes, Frontier]:
+    """Split nodes by passes over all blocks until only small ones of deep trees are open, and give those too."""
+    # Until the first pass has counted them, the roots are taken to have all rows.
+    crown = Nodes.leaves(trees, np.zeros_like(trees), np.full((len(trees), len(rules.class_weights) + 1), row_count))
     frontier = Frontier(np.arange(len(trees)), rules.trees.seed[trees], np.zeros_like(trees))
-    per_pass = max(1, PASS_CELLS // _cells_per_node(rules))
     small = []
     while len(frontier.node):
         frontier = _in_tree_order(crown, frontier)
-        now, later = take(frontier, slice(per_pass)), take(frontier, slice(per_pass, None))
+        count = _nodes_in_pass(rules, take(crown, frontier.node))
+        now, later = take(frontier, slice(count)), take(frontier, slice(count, None))
         crown, opened, _ = splits.advance(rules, crown, now, _find_cuts(blocks, rules, crown, now))
         if len(crown.tree) > MAX_CROWN_NODES:
             raise SizeLimitError(f"The top of the trees has over {MAX_CROWN_NODES} nodes: limit their depth.")
-        is_small = crown.rows[opened.node] <= subtree_rows
+        is_deep = rules.trees.max_depth[crown.tree[opened.node]] > TALLIED_DEPTH
+        is_small = is_deep & (crown.rows[opened.node] <= subtree_rows)
         small.append(take(opened, np.flatnonzero(is_small)))
         frontier = concat([later, take(opened, np.flatnonzero(~is_small))])
     return crown, _in_tree_order(crown, concat(small))
 
 
+def _nodes_in_pass(rules: Rules, open_nodes: Nodes) -> int:
+    """A pass takes all open nodes of a tree or none, so the number of passes does not grow with the table."""
+    firsts = run_starts(open_nodes.tree)
+    cells = np.add.reduceat(_cells(rules, open_nodes.rows), firsts)
+    return int(np.append(firsts, len(open_nodes.tree))[slices_by_weight(cells, PASS_CELLS)[0].stop])
+
+
 def _find_cuts(blocks: Blocks, rules: Rules, crown: Nodes, frontier: Frontier) -> Cuts:
-    """One pass for the tallies, after one for the extents if thresholds are drawn from them."""
-    router, trees, first_tree = crown.router, crown.tree[frontier.node], crown.tree[0]
+    """One pass for the tallies. Before it comes one for the extents of random thresholds, after it any for doubts."""
+    trees, first_tree = crown.tree[frontier.node], crown.tree[0]
+    context = blocks.frame.sparkSession.sparkContext
+    shared = context.broadcast((rules, crown.router, _places(len(crown.tree), frontier.node)))
     # The nodes of a few trees are tallied together, and their tallies are then cut into shards.
-    tree_runs = slices_by_weight(np.diff(trees, append=-1) != 0, _TREES_AT_ONCE)
-    size = max(1, SHARD_CELLS // _cells_per_node(rules))
+    cells, firsts = _cells(rules, crown.rows[frontier.node]), np.append(run_starts(trees), len(trees))
+    shard_cells = min(SHARD_CELLS, cells.sum() // blocks.partitions + 1)
+    by_tree = slices_by_weight(np.add.reduceat(cells, firsts[:-1]), shard_cells)
+    runs = [(slice(firsts[own.start], firsts[own.stop]), trees[firsts[own]]) for own in by_tree]
+    shards = [(run, own) for run, _ in runs for own in slices_by_weight(cells[run], 2 * shard_cells)]
 
-    def entries(block: Examples, run: slice) -> Entries:
-        return concat(list(_entries(rules, router, first_tree, trees[run], frontier.node[run], block)))
+    def entries(block: Examples) -> Iterator[tuple[slice, Entries]]:
+        for run, own_trees in runs:
+            found = concat(list(_entries(*shared.value, first_tree, own_trees, block)))
+            yield run, found._replace(at=found.at - run.start)
 
-    def extents(block: Examples) -> np.ndarray:
-        found = [splits.extents(block, entries(block, run), run.stop - run.start) for run in tree_runs]
-        return np.concatenate(found, axis=1)
+    def extents(block: Examples) -> Iterator[tuple[int, np.ndarray]]:
+        for run, found in entries(block):
+            extent = splits.extents(block, found, run.stop - run.start)
+            yield from ((number, extent[:, own]) for number, (of, own) in enumerate(shards) if of == run)
 
-    extent = blocks.reduce(extents, np.maximum.reduce) if rules.edges is None else None
-    proposals = splits.propose(rules, crown, frontier, extent)
+    min_leaf = rules.trees.min_leaf[trees]
+    if rules.bins is None:
 
-    def tallies(block: Examples) -> Iterator[tuple[int, list[KeyedSums]]]:
-        for run in tree_runs:
-            counted = splits.tally(rules, take(proposals, run), block, entries(block, run))
-            for first in range(run.start, run.stop, size):
-                yield first, [splits.of_nodes(rules, each, first - run.start, size) for each in counted]
+        def propose(number: int, extent: np.ndarray) -> splits.Proposals:
+            run, own = shards[number]
+            return splits.propose(shared.value[0], min_leaf[run][own], take(take(frontier, run), own), extent)
 
-    def cuts(first: int, merged: list[KeyedSums]) -> Cuts:
-        stop = min(first + size, next(run.stop for run in tree_runs if first < run.stop))
-        return splits.choose(rules, take(proposals, slice(first, stop)), merged)
+        proposals = concat(blocks.reduce_by_shard(extents, np.maximum.reduce, propose))
+    else:
+        proposals = splits.propose(rules, min_leaf, frontier, None)
 
-    return concat(blocks.reduce_by_shard(tallies, merge_each(KeyedSums.merged), cuts))
+    def tallies(block: Examples) -> Iterator[tuple[int, list[KeyedSums]]]:
+        rules = shared.value[0]
+        for run, found in entries(block):
+            counted = splits.tally(rules, take(proposals, run), block, found)
+            for number, (of, own) in enumerate(shards):
+                if of == run:
+                    yield number, [splits.of_nodes(rules, each, own) for each in counted]
+
+    def search_shard(number: int, merged: list[KeyedSums]) -> CutSearch:
+        run, own = shards[number]
+        return splits.search(shared.value[0], take(take(proposals, run), own), merged)
+
+    def slices(slicer: partial, block: Examples) -> Slices:
+        statistics = partial(splits.statistics_of, shared.value[0], block)
+        return Slices.merged(
+            [slicer(block.columns, own.row, own.at + run.start, partial(statistics, own)) for run, own in entries(block)]
+        )
+
+    search = CutSearch.joined(blocks.reduce_by_shard(tallies, merge_each(KeyedSums.merged), search_shard))
+    while not search.is_settled:
+        search.absorb(blocks.reduce(partial(slices, search.slicer()), Slices.merged))
+    shared.destroy()
+    return search.cuts
 
 
 def _grow_subtrees(
     blocks: Blocks, rules: Rules, grove: int, crown: Nodes, small: Frontier, batch_rows: int
-) -> DataFrame:
-    """Shuffle the rows of the small nodes into bounded batches, and finish each batch's subtrees."""
+) -> list[DataFrame]:
+    """Shuffle the rows of the small nodes into bounded batches, a wave at a time, and finish their subtrees."""
     spark, tops = blocks.frame.sparkSession, take(crown, small.node)
-    total = int(tops.rows.sum())
-    batches = slices_by_weight(tops.rows, total // bounds.task_count(spark, total, batch_rows) + 1)
+    batches = slices_by_weight(tops.rows, batch_rows)
     for batch, members in enumerate(batches):
         crown.left[small.node[members]] = batch
-    top_piece = Piece(grove, CROWN, np.flatnonzero(crown.depth == 0), _with_value_thresholds(rules, crown))
-    pieces = bounds.local_table(spark, [list(top_piece.as_row().values())], PIECES)
+    top_piece = Piece(grove, CROWN, np.flatnonzero(crown.depth == 0), crown)
+    pieces = [materialise(bounds.local_table(spark, [list(top_piece.as_row().values())], PIECES))]
     if not batches:
-        return materialise(pieces)
+        return pieces
 
     plan, first_tree = spark.sparkContext.broadcast((crown.router, tops, small, batches)), crown.tree[0]
-    value_type = np.float64 if rules.edges is None else np.min_scalar_type(rules.edges.shape[1])
+    record = np.dtype([("values", np.float64, (rules.width,)), ("label", np.int16), ("seed", np.uint64)])
 
-    def scatter(block: Examples) -> Iterator[pa.RecordBatch]:
+    def scatter(wave: slice, block: Examples) -> Iterator[pa.RecordBatch]:
         router, tops, small, _ = plan.value
-        found = _entries(rules, router, first_tree, tops.tree, small.node, block)
-        reached = ((router.left[small.node[entries.at]], entries.row) for entries in found)
+        records = np.rec.fromarrays([block.columns.T, block.labels, block.seeds], record).view(f"V{record.itemsize}")
+        places = _places(len(router.left), small.node[wave])
+        found = _entries(rules, router, places, first_tree, tops.tree[wave], block)
+        reached = ((router.left[small.node[wave][entries.at]], entries.row) for entries in found)
         for batch, row in batch_members(len(block.labels), reached):
-            features, seeds = to_bytes(block.columns.take(row, axis=1).T), block.seeds[row].view(np.int64)
-            yield pa.record_batch(
-                {"batch": batch.astype(np.int32), "features": features, "label": block.labels[row], "seed": seeds}
-            )
+            starts = run_starts(batch)
+            packed = [records.take(own).tobytes() for own in np.split(row, starts[1:])]
+            yield pa.record_batch({"batch": batch[starts].astype(np.int32), "records": packed})
 
-    def finish(key: tuple, rows: pa.Table) -> pa.Table:
+    def finish(key: tuple, sent: pa.Table) -> pa.Table:
         router, tops, small, batches = plan.value
         batch = key[0].as_py()
         tops, small = take(tops, batches[batch]), take(small, batches[batch])
-        columns = from_bytes(rows["features"], rules.width, value_type).T.copy()
-        examples = Examples(columns, rows["label"].to_numpy(), rows["seed"].to_numpy().view(np.uint64))
+        records = np.frombuffer(b"".join(sent["records"].to_pylist()), record)
+        examples, own_rules = Examples(*(records[name].T.copy() for name in record.names)), rules
+        if rules.bins is not None:
+            # With all rows at hand, every value can have a bin of its own.
+            bins = rules.bins if rules.bins.is_exact else Bins.of_values(list(map(np.unique, examples.columns)))
+            examples, own_rules = examples._replace(codes=bins.codes(examples.columns)), replace(rules, bins=bins)
         grown = []
         for some in slices_by_weight(tops.rows, ENTRIES_AT_ONCE):
-            entries = concat(list(_entries(rules, router, first_tree, tops.tree[some], small.node[some], examples)))
-            nodes = _finish_subtrees(rules, take(tops, some), take(small, some), examples, entries)
-            grown.append(Piece(grove, batch, small.node[some], _with_value_thresholds(rules, nodes)).as_row())
+            places = _places(len(router.left), small.node[some])
+            entries = concat(list(_entries(rules, router, places, first_tree, tops.tree[some], examples)))
+            nodes = _finish_subtrees(own_rules, take(tops, some), take(small, some), examples, entries)
+            grown.append(Piece(grove, batch, small.node[some], nodes).as_row())
         return pa.Table.from_pylist(grown)
 
-    scattered = blocks.flat_map(scatter, "batch int, features binary, label smallint, seed bigint")
-    by_batch = scattered.repartitionById(len(batches), "batch").groupBy("batch")
-    return materialise(pieces.union(by_batch.applyInArrow(finish, PIECES)))
+    per_wave = math.ceil(WAVE_BYTES * spark.sparkContext.defaultParallelism / (batch_rows * record.itemsize))
+    for first in range(0, len(batches), per_wave):
+        wave = slice(batches[first].start, batches[first : first + per_wave][-1].stop)
+        tasks = bounds.task_count(spark, int(tops.rows[wave].sum()), BATCH_ROWS)
+        scattered = blocks.flat_map(partial(scatter, wave), "batch int, records binary")
+        by_batch = scattered.repartitionById(tasks, "batch").groupBy("batch")
+        pieces.append(materialise(by_batch.applyInArrow(finish, PIECES)))
+    return pieces
 
 
 def _finish_subtrees(rules: Rules, tops: Nodes, frontier: Frontier, examples: Examples, entries: Entries) -> Nodes:
     """The same steps as in the crown, on rows that are all at hand."""
     nodes, frontier = concat([tops]), frontier._replace(node=np.arange(len(frontier.node)))
     while len(frontier.node):
-        extent = splits.extents(examples, entries, len(frontier.node)) if rules.edges is None else None
-        proposals = splits.propose(rules, nodes, frontier, extent)
-        cuts = splits.choose(rules, proposals, splits.tally(rules, proposals, examples, entries))
+        extent = splits.extents(examples, entries, len(frontier.node)) if rules.bins is None else None
+        proposals = splits.propose(rules, rules.trees.min_leaf[nodes.tree[frontier.node]], frontier, extent)
+        cuts = splits.search(rules, proposals, splits.tally(rules, proposals, examples, entries)).cuts
         nodes, frontier, moves = splits.advance(rules, nodes, frontier, cuts)
         entries = splits.follow(examples, entries, cuts, moves)
     return nodes
 
 
 def _entries(
-    rules: Rules, router: Router, first_tree: int, trees: np.ndarray, nodes: np.ndarray, examples: Examples
+    rules: Rules, router: Router, places: np.ndarray, first_tree: int, trees: np.ndarray, examples: Examples
 ) -> Iterator[Entries]:
-    """The rows that reach the crown ``nodes`` of ``trees``.
+    """The rows that reach those crown nodes of ``trees`` that have ``places``.
 
     A row's draws and path are worked out afresh each time, so nothing is stored per row and tree.
     """
     for row, tree in row_tree_pairs(len(examples.labels), np.unique(trees)):
         draws = np.ones(len(row), dtype=np.uint8)
         if rules.bootstrap:
-            luck = splits.mix(examples.seeds.take(row) ^ rules.trees.seed.take(tree))
+            luck = mix(examples.seeds.take(row) ^ rules.trees.seed.take(tree))
             draws = _POISSON_DRAWS.take((luck >> 48).view(np.int64))
             drawn = np.flatnonzero(draws > 0)
             row, tree, draws = row.take(drawn), tree.take(drawn), draws.take(drawn)
-        found, at = positions_among(nodes, router.descend(examples.columns, row, tree - first_tree))
-        yield Entries(row.take(found), at, draws.take(found))
+        at = places.take(router.descend(examples.columns, row, tree - first_tree))
+        yield take(Entries(row, at, draws), np.flatnonzero(at >= 0))
 
 
-def _cells_per_node(rules: Rules) -> int:
-    """The size of a node's full tally or, if that is more, what its per-feature arrays amount to."""
-    return max(rules.features_per_split << (rules.bin_bits + rules.label_bits), 16 * rules.width)
+def _places(size: int, nodes: np.ndarray) -> np.ndarray:
+    """Each of ``size`` nodes' position among ``nodes``, or -1."""
+    places = np.full(size, -1)
+    places[nodes] = np.arange(len(nodes))
+    return places
 
 
-def _in_tree_order(nodes: Nodes, frontier: Frontier) -> Frontier:
-    return take(frontier, np.argsort(nodes.tree[frontier.node], kind="stable"))
+def _cells(rules: Rules, rows: np.ndarray) -> np.ndarray:
+    """The most cells in the tallies of nodes with so many rows, and what their per-feature arrays amount to."""
+    return rules.features_per_split * np.minimum(rows, 1 << (rules.bin_bits + rules.label_bits)) + rules.width
 
 
-def _with_value_thresholds(rules: Rules, nodes: Nodes) -> Nodes:
-    """Turn cuts between bins into thresholds on the features themselves."""
-    if rules.edges is None:
-        return nodes
-    edge = rules.edges[nodes.feature, nodes.threshold.astype(np.intp)]
-    return nodes._replace(threshold=np.where(nodes.feature == LEAF, 0, edge))
+def _in_tree_order(nodes: Nodes, frontier: Frontier) -> Frontier:
+    return take(frontier, np.argsort(nodes.tree[frontier.node], kind="stable"))

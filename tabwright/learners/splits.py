@@ -1,23 +1,28 @@
 """The arithmetic of one level of tree growth, for all open nodes of many trees at once.
 
 A level is: ``propose`` features for each open node, ``tally`` the rows by bin and class,
-``choose`` each node's best cut from the tallies, and ``advance`` to the children. Tallies are
+``search`` them for each node's best cut, and ``advance`` to the children. Tallies are
 whole numbers that add up across blocks, and each draw is a hash of the node's path. A tree is
 therefore the same wherever its rows lie, and a shallower tree is the top of a deeper one.
 """
 
 from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 
 from tabwright.learners.base import Examples
+from tabwright.learners.binning import Bins
+from tabwright.learners.cuts import Cuts, CutSearch, Spans
 from tabwright.learners.nodes import Nodes
 from tabwright.operators.routing import LEAF
-from tabwright.runtime.arrays import KeyedSums, concat, run_lengths, run_starts, take
+from tabwright.runtime.arrays import KeyedSums, concat, mix, run_lengths, run_starts, take
 
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
 _DRAW_BITS = 4
+# The two sides of a random threshold, as bins.
+_SIDES = Bins.of_values([np.arange(2.0)])
 
 
 class TreeLimits(NamedTuple):
@@ -31,7 +36,7 @@ class TreeLimits(NamedTuple):
 
 @dataclass(frozen=True)
 class Rules:
-    """With ``edges`` the features are bin codes and all cuts are tried, else one random cut each."""
+    """With ``bins`` all cuts of a feature are tried, else one random cut."""
 
     trees: TreeLimits
     width: int
@@ -39,11 +44,11 @@ class Rules:
     class_weights: np.ndarray
     criterion: str
     bootstrap: bool
-    edges: np.ndarray | None
+    bins: Bins | None
 
-    @property
+    @cached_property
     def bin_bits(self) -> int:
-        return 1 if self.edges is None else self.edges.shape[1].bit_length()
+        return 1 if self.bins is None else int(np.diff(self.bins.starts).max() - 1).bit_length()
 
     @property
     def label_bits(self) -> int:
@@ -74,22 +79,6 @@ class Proposals(NamedTuple):
     min_leaf: np.ndarray
 
 
-class Cuts(NamedTuple):
-    """Per open node: its best cut, and class counts followed by rows for its left side and for all."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    total: np.ndarray
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser, which turns distinct 64-bit numbers into unrelated ones."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def streams(seeds: np.ndarray, first: int, count: int) -> np.ndarray:
     """Draws number ``first`` onwards from each seed, one row per seed."""
     return mix(seeds[:, None] + np.arange(first + 1, first + count + 1, dtype=np.uint64) * _STRIDE)
@@ -108,9 +97,9 @@ def extents(examples: Examples, entries: Entries, nodes: int) -> np.ndarray:
     return found.swapaxes(1, 2)
 
 
-def propose(rules: Rules, nodes: Nodes, frontier: Frontier, extent: np.ndarray | None) -> Proposals:
+def propose(rules: Rules, min_leaf: np.ndarray, frontier: Frontier, extent: np.ndarray | None) -> Proposals:
     """Draw features; given their ``extent``, draw among those that vary, with a threshold each."""
-    luck, min_leaf = streams(frontier.seed, 2, rules.width), rules.trees.min_leaf[nodes.tree[frontier.node]]
+    luck = streams(frontier.seed, 2, rules.width)
     if extent is None:
         places = frontier.attempt[:, None] * rules.features_per_split + np.arange(rules.features_per_split)
         features = np.take_along_axis(luck.argsort(axis=1), places % rules.width, axis=1)
@@ -129,53 +118,67 @@ def tally(rules: Rules, proposals: Proposals, examples: Examples, entries: Entri
     node_and_label = (entries.at << node_bits) | examples.labels.take(entries.row)
     tallies = []
     for slot, features in enumerate(proposals.features.T):
-        bins = _values_of(features, examples, entries)
-        if rules.edges is None:
+        bins = _values_of(features, examples.columns if rules.bins is None else examples.codes, entries)
+        if rules.bins is None:
             bins = bins > proposals.thresholds[:, slot].take(entries.at)
         keys = node_and_label | (bins.astype(np.intp) << rules.label_bits)
         tallies.append(_count(keys, entries.draws, cells))
     return tallies
 
 
-def of_nodes(rules: Rules, counted: KeyedSums, first: int, count: int) -> KeyedSums:
-    """The part of a tally for ``count`` nodes from ``first`` on, which are renumbered from 0."""
-    limits = np.array([first, first + count]) << (rules.bin_bits + rules.label_bits)
+def of_nodes(rules: Rules, counted: KeyedSums, nodes: slice) -> KeyedSums:
+    """The part of a tally for some of its nodes, which are renumbered from 0."""
+    limits = np.array([nodes.start, nodes.stop]) << (rules.bin_bits + rules.label_bits)
     start, stop = np.searchsorted(counted.keys, limits)
     return KeyedSums(counted.keys[start:stop] - limits[0], counted.sums[:, start:stop].copy())
 
 
-def choose(rules: Rules, proposals: Proposals, tallies: list[KeyedSums]) -> Cuts:
-    """Each node's purest valid cut, with the feature ``LEAF`` if it has none."""
-    nodes, columns = len(proposals.features), len(rules.class_weights) + 1
-    best = Cuts(np.full(nodes, LEAF), np.zeros(nodes), np.zeros((nodes, columns)), np.zeros((nodes, columns)))
-    best_score = np.full(nodes, -np.inf)
-    for slot, counted in enumerate(tallies):
-        if not len(counted.keys):
-            continue
-        node, score, cut, left, total = _best_cut(rules, counted, proposals.min_leaf)
-        best.total[node] = total
-        wins = np.flatnonzero(score > best_score[node])
-        node = node[wins]
-        best_score[node], best.feature[node], best.left[node] = score[wins], proposals.features[node, slot], left[wins]
-        best.threshold[node] = proposals.thresholds[node, slot] if rules.edges is None else cut[wins]
-    return best
+def search(rules: Rules, proposals: Proposals, tallies: list[KeyedSums]) -> CutSearch:
+    """Each node's purest valid cut between bins, and the bins that could hold a purer one."""
+    impurity = partial(_impurity_of_sums, class_weights=rules.class_weights, criterion=rules.criterion)
+    statistics, nodes = len(rules.class_weights) + 1, np.arange(len(proposals.features))
+    found = CutSearch(impurity, proposals.min_leaf, statistics)
+    for features, counted in zip(proposals.features.T, tallies):
+        # One column per occupied node and bin, holding its class counts and then its rows.
+        places = counted.keys >> rules.label_bits
+        starts = run_starts(places)
+        place_no = np.arange(len(starts)).repeat(run_lengths(starts, len(places)))
+        table = np.zeros((statistics, len(starts)))
+        table[_low_bits(counted.keys, rules.label_bits), place_no] = counted.sums[0]
+        table[-1] = np.bincount(place_no, counted.sums[1])
+        places = places.take(starts)
+        node, place = places >> rules.bin_bits, _low_bits(places, rules.bin_bits)
+        if rules.bins is not None:
+            place = place + rules.bins.starts[features].take(node)
+        found.consider(Spans.whole(nodes, features, statistics), node, place, rules.bins or _SIDES, table)
+    if rules.bins is None:
+        slot = (proposals.features == found.cuts.feature[:, None]).argmax(axis=1)
+        found.cuts.threshold[:] = proposals.thresholds[nodes, slot]
+    return found
+
+
+def statistics_of(rules: Rules, examples: Examples, entries: Entries, chosen: np.ndarray) -> np.ndarray:
+    """The class counts and then the rows of each chosen entry."""
+    is_own = examples.labels[entries.row[chosen]] == np.arange(len(rules.class_weights))[:, None]
+    return np.vstack([is_own * entries.draws[chosen], np.ones(len(chosen))])
 
 
 def advance(rules: Rules, nodes: Nodes, frontier: Frontier, cuts: Cuts) -> tuple[Nodes, Frontier, np.ndarray]:
     """Apply the cuts. Also gives the new frontier, and its position (or -1) for each node and side."""
-    nodes.counts[frontier.node], nodes.rows[frontier.node] = cuts.total[:, :-1], cuts.total[:, -1]
+    total = cuts.left + cuts.right
+    nodes.counts[frontier.node], nodes.rows[frontier.node] = total[:, :-1], total[:, -1]
     allowed = _may_split(rules, take(nodes, frontier.node))
     cut = np.flatnonzero(allowed & (cuts.feature != LEAF))
     parents, first = frontier.node[cut], len(nodes.tree)
     nodes.feature[parents], nodes.threshold[parents] = cuts.feature[cut], cuts.threshold[cut]
     nodes.left[parents] = first + 2 * np.arange(len(cut))
 
-    halves = np.hstack([cuts.left[cut], cuts.total[cut] - cuts.left[cut]]).reshape(-1, cuts.left.shape[1])
+    halves = np.hstack([cuts.left[cut], cuts.right[cut]]).reshape(-1, cuts.left.shape[1])
     children = Nodes.leaves(nodes.tree[parents].repeat(2), nodes.depth[parents].repeat(2) + 1, halves)
     born = np.flatnonzero(_may_split(rules, children))
     opened = Frontier(first + born, streams(frontier.seed[cut], 0, 2).ravel()[born], np.zeros_like(born))
     # Features drawn blindly may all be constant, so such a node goes on to its untried ones.
-    untried = (rules.edges is not None) & ((frontier.attempt + 1) * rules.features_per_split < rules.width)
+    untried = (rules.bins is not None) & ((frontier.attempt + 1) * rules.features_per_split < rules.width)
     again = np.flatnonzero(allowed & (cuts.feature == LEAF) & untried)
     retried = take(frontier._replace(attempt=frontier.attempt + 1), again)
 
@@ -187,7 +190,7 @@ def advance(rules: Rules, nodes: Nodes, frontier: Frontier, cuts: Cuts) -> tuple
 
 def follow(examples: Examples, entries: Entries, cuts: Cuts, moves: np.ndarray) -> Entries:
     """Move the entries to the new frontier, dropping those that have reached a leaf."""
-    goes_right = _values_of(cuts.feature, examples, entries) > cuts.threshold.take(entries.at)
+    goes_right = _values_of(cuts.feature, examples.columns, entries) > cuts.threshold.take(entries.at)
     at = moves.take(2 * entries.at + goes_right)
     return take(entries._replace(at=at), np.flatnonzero(at >= 0))
 
@@ -201,9 +204,13 @@ def weighted_impurity(counts: np.ndarray, class_weights: np.ndarray, criterion:
     return weight * np.log(weight) - (weighted * np.log(np.maximum(weighted, 1e-300))).sum(axis=0)
 
 
-def _values_of(features: np.ndarray, examples: Examples, entries: Entries) -> np.ndarray:
+def _impurity_of_sums(sums: np.ndarray, class_weights: np.ndarray, criterion: str) -> np.ndarray:
+    return weighted_impurity(sums[:-1], class_weights, criterion)
+
+
+def _values_of(features: np.ndarray, columns: np.ndarray, entries: Entries) -> np.ndarray:
     """Each entry's value of the feature that is given for its node."""
-    return examples.columns.take((features * len(examples.labels)).take(entries.at) + entries.row)
+    return columns.take((features * columns.shape[1]).take(entries.at) + entries.row)
 
 
 def _may_split(rules: Rules, nodes: Nodes) -> np.ndarray:
@@ -227,37 +234,5 @@ def _count(keys: np.ndarray, draws: np.ndarray, cells: int) -> KeyedSums:
     return KeyedSums(keys.take(starts), np.stack([drawn, rows]))
 
 
-def _best_cut(rules: Rules, counted: KeyedSums, min_leaf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The nodes in one feature's tally, with the score, bin, left side and total of their best cut."""
-    # One column per occupied node and bin, holding its class counts and then its rows.
-    places = counted.keys >> rules.label_bits
-    starts = run_starts(places)
-    place_no = np.arange(len(starts)).repeat(run_lengths(starts, len(places)))
-    table = np.zeros((len(rules.class_weights) + 1, len(starts)))
-    table[_low_bits(counted.keys, rules.label_bits), place_no] = counted.sums[0]
-    table[-1] = np.bincount(place_no, counted.sums[1])
-    places = places.take(starts)
-    node, bins = places >> rules.bin_bits, _low_bits(places, rules.bin_bits)
-
-    # Running sums that restart at each node give both sides of a cut after every column.
-    first = run_starts(node)
-    lengths = run_lengths(first, len(node))
-    left = np.cumsum(table, axis=1, out=table)
-    ends = left.take(first + lengths - 1, axis=1)
-    total = np.diff(ends, axis=1, prepend=0)
-    right = ends.repeat(lengths, axis=1) - left
-    left -= (ends - total).repeat(lengths, axis=1)
-
-    impurity = sum(weighted_impurity(side[:-1], rules.class_weights, rules.criterion) for side in (left, right))
-    valid = np.minimum(left[-1], right[-1]) >= min_leaf.take(node)
-    # Single precision makes cuts that differ only by rounding tie, so the first of them wins.
-    score = np.where(valid, -1 - impurity, -np.inf).astype(np.float32)
-    top = np.maximum.reduceat(score, first)
-    winners = np.flatnonzero(score == top.repeat(lengths))
-    best = winners[run_starts(node[winners])]
-    middle_bin = (bins[best] + bins[np.minimum(best + 1, len(bins) - 1)] - 1) // 2
-    return node[first], top, middle_bin, left.take(best, axis=1).T, total.T
-
-
 def _low_bits(values: np.ndarray, bits: int) -> np.ndarray:
     return values & ((1 << bits) - 1)

@@ -30,7 +30,8 @@ from tabwright.operators.routing import LEAF, Router
 from tabwright.runtime import bounds
 from tabwright.runtime.arrays import concat, from_bytes, to_bytes, to_columns, to_lists
 
-_WALKS_PER_TASK = 4_000_000
+WALKS_PER_TASK = 1_000_000
+
 _SENT = "batch bigint, row_id bigint, features binary"
 _VOTES = "row_id bigint, view int, votes array<double>"
 
@@ -49,9 +50,9 @@ class View(NamedTuple):
     def includes(self, tree: np.ndarray) -> np.ndarray:
         return (tree >= self.first_tree) & (tree < self.first_tree + self.trees)
 
-    def pruned(self, nodes: Nodes) -> Router:
+    def pruned(self, nodes: "Nodes | WholeForest") -> Router:
         stops = (nodes.depth >= self.max_depth) | (nodes.rows < self.min_split)
-        return nodes.router._replace(feature=np.where(stops, LEAF, nodes.feature))
+        return nodes.router._replace(feature=np.where(stops, LEAF, nodes.router.feature))
 
 
 class WholeForest(NamedTuple):
@@ -60,6 +61,8 @@ class WholeForest(NamedTuple):
     router: Router
     roots: np.ndarray
     shares: np.ndarray
+    depth: np.ndarray
+    rows: np.ndarray
 
     @staticmethod
     def of(pieces: Sequence[Piece], class_weights: np.ndarray) -> "WholeForest":
@@ -75,7 +78,10 @@ class WholeForest(NamedTuple):
                 continue
             for values in nodes.router:
                 values[piece.roots + crown_start] = values[start : start + len(piece.roots)]
-        return WholeForest(nodes.router, np.concatenate(roots), nodes.shares(class_weights))
+        return WholeForest(nodes.router, np.concatenate(roots), nodes.shares(class_weights), nodes.depth, nodes.rows)
+
+    def as_seen_by(self, view: View) -> "WholeForest":
+        return self._replace(router=view.pruned(self), roots=self.roots[view.first_tree : view.first_tree + view.trees])
 
     def __call__(self, columns: np.ndarray) -> np.ndarray:
         rows = columns.shape[1]
@@ -99,7 +105,7 @@ def joined_votes(
         stored = pieces.where(F.col("grove") == number)
         (crown,) = read_pieces(stored.where(F.col("batch") == CROWN).toArrow())
         grove = _Grove(spark.sparkContext.broadcast(crown), views, class_weights, width)
-        tasks = bounds.task_count(spark, row_count * len(crown.roots), _WALKS_PER_TASK)
+        tasks = bounds.task_count(spark, row_count * len(crown.roots), WALKS_PER_TASK)
         by_batch = cogroup_in_pieces(rows, row_count, grove.send, stored.where(F.col("batch") != CROWN), "batch", tasks)
         partial_votes += [grove.crown_votes(rows), grove.subtree_votes(by_batch)]
     trees = pick([view.trees for view in views], "view")

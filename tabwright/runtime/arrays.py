@@ -67,6 +67,13 @@ def from_bytes(rows: ArrowColumn, width: int, dtype: np.dtype) -> np.ndarray:
     return np.frombuffer(fixed.buffers()[1], dtype, len(rows) * width, start).reshape(-1, width)
 
 
+def mix(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser, which turns distinct unsigned 64-bit numbers into unrelated ones."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal values begins."""
     changes = np.ones(len(values), dtype=bool)

@@ -3,7 +3,7 @@ import pytest
 
 from tabwright.learners import blocks
 from tabwright.learners.base import Examples
-from tabwright.learners.binning import bin_codes, find_edges
+from tabwright.learners.binning import find_bins
 
 
 @pytest.fixture
@@ -24,8 +24,12 @@ def test_passes_see_every_row_once_even_after_the_cache_is_lost(spark, packed):
     assert by_remainder == [13_334, 13_333, 13_333]
 
 
-def test_bins_are_exact_for_few_values_and_even_for_many(packed):
-    packed.rewrite(lambda ids: Examples(np.array([ids % 3, np.exp(ids / 999), ids * 0]), ids, ids))
-    few, many, constant = find_edges(packed, max_bins=10)
-    assert (list(few), list(constant)) == ([0.5, 1.5], [])
-    np.testing.assert_allclose(np.bincount(bin_codes([np.exp(np.arange(40_000) / 999)], [many])[0]), 4_000, rtol=0.01)
+def test_bins_are_single_values_if_there_are_few_and_tight_ranges_if_many(packed):
+    def columns(ids):
+        return np.array([ids % 3, np.exp(ids / 999), ids * 0])
+
+    packed.rewrite(lambda ids: Examples(columns(ids), ids, ids))
+    bins, values = find_bins(packed, max_bins=10), columns(np.arange(40_000))
+    assert list(bins.starts) == [0, 3, 13, 14] and list(bins.low[:3]) == list(bins.high[:3]) == [0, 1, 2]
+    members = [values[1, bins.codes(values)[1] == code] for code in range(10)]
+    assert [(own.min(), own.max()) for own in members] == list(zip(bins.low[3:13], bins.high[3:13]))

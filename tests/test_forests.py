@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabwright.learners import blocks, growth
 from tabwright.learners.forest import ExtraTrees, ForestModel, RandomForest
@@ -28,7 +29,7 @@ def impurity(members, criterion):
 def walk(model):
     """Every node's tree, depth, feature, threshold and shares, with the training rows that reach it."""
     pieces = list(read_pieces(model.pieces.toArrow()))
-    router, roots, shares = WholeForest.of(pieces, np.array(model.settings.classWeights))
+    router, roots, shares, *_ = WholeForest.of(pieces, np.array(model.settings.classWeights))
     waiting = [(tree, root, 0, np.arange(len(LABELS))) for tree, root in enumerate(roots)]
     for tree, node, depth, members in waiting:
         feature, threshold = router.feature[node], router.threshold[node]
@@ -38,10 +39,10 @@ def walk(model):
             waiting += [(tree, router.left[node] + side, depth + 1, members[right == side]) for side in (0, 1)]
 
 
-@pytest.mark.parametrize("criterion", ["gini", "entropy"])
-def test_every_split_is_the_best_one_by_brute_force(table, criterion):
+@pytest.mark.parametrize("criterion, bins", [("gini", 4_096), ("entropy", 4_096), ("gini", 3)])
+def test_every_split_is_the_best_one_by_brute_force(table, criterion, bins):
     settings = {"maxDepth": 5, "minSplit": 9, "minLeaf": 3, "criterion": criterion, "balanced": True}
-    model = RandomForest(numTrees=1, bootstrap=False, featuresPerSplit=5, **settings).fit(table)
+    model = RandomForest(numTrees=1, bootstrap=False, featuresPerSplit=5, maxBins=bins, **settings).fit(table)
     gains = np.zeros(5)
     for _, depth, feature, threshold, shares, members in walk(model):
         sides = [values <= cut for values in MATRIX[members].T for cut in np.unique(values)]
@@ -86,7 +87,7 @@ def test_a_forest_is_the_same_however_its_work_is_divided(table, learner, monkey
 
     for module, limits in {
         blocks: {"BLOCK_ROWS": 9, "FAN_IN": 2, "MOST_ROWS_PER_TASK": 80},
-        growth: {"BATCH_ROWS": 200, "PASS_CELLS": 1_024, "SHARD_CELLS": 100},
+        growth: {"TALLIED_DEPTH": 1, "BATCH_ROWS": 200, "WAVE_BYTES": 500, "PASS_CELLS": 100, "SHARD_CELLS": 30},
         joins: {"GROUP_ROWS": 30},
         bounds: {"BROADCAST_BYTES": 0},
     }.items():
@@ -98,7 +99,26 @@ def test_a_forest_is_the_same_however_its_work_is_divided(table, learner, monkey
     np.testing.assert_allclose(probabilities(reloaded, table), expected, atol=1e-11)
 
 
-def test_candidates_that_share_trees_predict_like_separate_forests(spark, table):
+def test_rows_stay_in_place_for_limited_depth_and_no_task_gets_all_of_them_otherwise(table, monkeypatch):
+    sent, flat_map = [], blocks.Blocks.flat_map
+
+    def recording(self, function, schema):
+        scattered = flat_map(self, function, schema)
+        sent.extend(scattered.groupBy("batch").agg(F.sum(F.length("records")).alias("size")).collect())
+        return scattered
+
+    monkeypatch.setattr(blocks.Blocks, "flat_map", recording)
+    RandomForest(numTrees=5, maxDepth=6).fit(table)
+    assert sent == []
+    unlimited = RandomForest(numTrees=5, bootstrap=False, maxBins=16).fit(table)
+    row_bytes = 8 * MATRIX.shape[1] + 10
+    assert 0 < max(batch.size for batch in sent) <= row_bytes * len(LABELS) / 2
+    assert (probabilities(unlimited, table).argmax(axis=1) == LABELS).all()
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_candidates_that_share_trees_predict_like_separate_forests(spark, table, monkeypatch, broadcast):
+    monkeypatch.setattr(ForestModel, "_fits_broadcast", lambda model: broadcast or model.settings.numTrees < 8)
     held_out, forest = examples(spark, *three_classes(300, seed=1)), RandomForest(keyCol="key")
     candidates = [
         {forest.numTrees: 7, forest.maxDepth: 1},
