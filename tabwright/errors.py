@@ -22,5 +22,9 @@ class FlagIntegrityError(ValueError):
     """A flag column does not hold exactly the values 0 and 1."""
 
 
+class SharedFolderError(RuntimeError):
+    """The session names no folder for checkpoints and working files."""
+
+
 class SizeLimitError(ValueError):
     """Something that has to fit in one process is larger than its stated bound."""

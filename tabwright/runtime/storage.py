@@ -4,7 +4,7 @@ Nothing here deletes. A rerun replaces an output by moving the earlier one to ``
 beside it, so a mistyped path or a failed write never destroys data.
 """
 
-import tempfile
+import itertools
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,20 +12,24 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.errors import SharedFolderError
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach; only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tabwright-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    """The folder that all executors can reach, which is the same on every call.
+
+    It is ``spark.checkpoint.dir``, or else what was given to ``setCheckpointDir``.
+    """
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    in_use = context.getCheckpointDir()
+    if not configured and not in_use:
+        raise SharedFolderError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    if not in_use:
+        context.setCheckpointDir(configured)
+    # Spark keeps its checkpoints in a folder of its own below the one it was given.
+    return configured.rstrip("/") if configured else in_use.rpartition("/")[0]
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,6 +37,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tabwright/{purpose}-{_stamp()}"
 
 
+@contextmanager
+def resumable_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """The folder of the run of this ``name`` that was stopped, or a new one if all such runs have finished."""
+    folders = (f"{shared_folder(spark)}/tabwright/{name}/run-{number}" for number in itertools.count(1))
+    folder = next(folder for folder in folders if not exists(spark, f"{folder}/_finished"))
+    yield folder
+    write_file(spark, f"{folder}/_finished", "")
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, which outlives lost executors."""
     shared_folder(df.sparkSession)
