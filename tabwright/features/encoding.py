@@ -39,14 +39,15 @@ class FeatureEncoder(Stage, Estimator):
     numericCols = Setting("the columns that take the first slots as they are", ())
     categoricalCols = Setting("the columns to one-hot encode", ())
     outputCol = Setting("the vector column to add; null for only the slot columns", "features")
+    nullSlot = Setting("whether null is a category too", True)
 
     def _fit(self, dataset: DataFrame) -> "FeatureEncoderModel":
         numeric, categorical = self.settings.numericCols, self.settings.categoricalCols
+        columns = {"numericCols": numeric, "categoricalCols": categorical, "outputCol": self.settings.outputCol}
         if not categorical:
-            return FeatureEncoderModel(**vars(self.settings), width=len(numeric))
-        seen = materialise(
-            value_counts(dataset, categorical).selectExpr("column_name AS feature", "value AS category")
-        )
+            return FeatureEncoderModel(**columns, width=len(numeric))
+        seen = value_counts(dataset, categorical).selectExpr("column_name AS feature", "value AS category")
+        seen = materialise(seen if self.settings.nullSlot else seen.dropna())
         sizes, weights = dict.fromkeys(categorical, 0), dict.fromkeys(categorical, 0)
         measured = seen.groupBy("feature").agg(F.count("*"), F.sum(bounds.row_bytes(seen.schema)))
         for feature, size, size_in_bytes in measured.collect():
@@ -56,7 +57,7 @@ class FeatureEncoder(Stage, Estimator):
         ordered = numbered(seen, ["feature"], [F.asc_nulls_last("category")], "slot", 0, max(sizes.values()))
         slot = F.col("slot") + mapped(F.col("feature"), dict(zip(categorical, starts)), "bigint")
         return FeatureEncoderModel(
-            **vars(self.settings),
+            **columns,
             width=width,
             vocabularyBytes=weights,
             vocabulary=materialise(ordered.withColumn("slot", slot.cast("int"))),

@@ -54,9 +54,9 @@ class Preparation(Stage, Estimator):
         settings = self.settings
         roles = FeatureRoles(settings.numericCols, settings.categoricalCols, settings.flagCols)
         numbers = [Standardiser(inputCols=roles.continuous)]
-        categories = [
-            FeatureEncoder(numericCols=roles.numeric, categoricalCols=roles.categorical, outputCol=settings.outputCol)
-        ]
+        # After filling, null is left only in a column that had no values at all, and gets no slot.
+        columns = {"numericCols": roles.numeric, "categoricalCols": roles.categorical, "outputCol": settings.outputCol}
+        categories = [FeatureEncoder(**columns, nullSlot=not settings.fill)]
         if settings.fill:
             numbers.insert(0, MedianImputer(inputCols=roles.numeric))
             categories.insert(0, ModeImputer(inputCols=roles.categorical))

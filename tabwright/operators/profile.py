@@ -2,13 +2,13 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tabwright.functions import sql
 from tabwright.functions.values import column
-from tabwright.operators.ranking import numbered
+from tabwright.operators.ranking import numbered, running_totals
 from tabwright.runtime import bounds
 
 TOTAL = "(total)"
@@ -42,10 +42,11 @@ def missing_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def class_sizes(df: DataFrame, label: str) -> dict:
-    """The rows of each label, in the label's own sort order. Unlabelled rows are left out."""
+def class_sizes(df: DataFrame, label: str, least_rows: int = 1) -> dict:
+    """The rows of each label that has ``least_rows``, in the label's own sort order. Null is no label."""
     counts = df.groupBy(F.expr(sql.nan_as_null(df.schema[label])).alias("label")).count().dropna()
-    found = bounds.collect_bounded(counts, bounds.MAX_CLASSES, f"classes in {label}")
+    large_enough = counts.where(F.col("count") >= least_rows)
+    found = bounds.collect_bounded(large_enough, bounds.MAX_CLASSES, f"classes in {label}")
     return dict(sorted(found))
 
 
@@ -61,34 +62,30 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def class_distribution(df: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Each target's labels in order, with their share of all rows, labelled or not."""
-    target = Window.partitionBy("column_name")
-    position = F.row_number().over(target.orderBy(_as_number(df, targets), "value"))
+    order = [F.isnull("value"), _as_number(df, targets), "value"]
+    amounts = {"position": F.lit(1), "reached": F.col("n_rows")}
     return (
-        value_counts(df, targets)
-        .withColumn("percent", F.col("n_rows") * 100.0 / F.sum("n_rows").over(target))
+        running_totals(value_counts(df, targets), ["column_name"], order, amounts)
         .where("value IS NOT NULL")
         .select(
             F.col("column_name").alias("target"),
             F.col("value").alias("label"),
-            (position - 1).alias("label_index"),
+            (F.col("position") - 1).cast("int").alias("label_index"),
             "n_rows",
-            "percent",
+            (F.col("n_rows") * 100.0 / F.col("reached_total")).alias("percent"),
         )
     )
 
 
 def balanced_weights(df: DataFrame, targets: Sequence[str]) -> DataFrame:
     """The weight per row that gives every class of a target the same total weight."""
-    mean_class_rows = F.avg("n_rows").over(Window.partitionBy("column_name"))
-    return (
-        value_counts(df, targets)
-        .where("value IS NOT NULL")
-        .select(
-            F.col("column_name").alias("target"),
-            F.col("value").alias("label"),
-            F.col("n_rows").alias("class_rows"),
-            (mean_class_rows / F.col("n_rows")).alias("weight"),
-        )
+    classes = value_counts(df, targets).where("value IS NOT NULL")
+    per_target = classes.groupBy("column_name").agg(F.avg("n_rows").alias("mean_class_rows"))
+    return classes.join(F.broadcast(per_target), "column_name").select(
+        F.col("column_name").alias("target"),
+        F.col("value").alias("label"),
+        F.col("n_rows").alias("class_rows"),
+        (F.col("mean_class_rows") / F.col("n_rows")).alias("weight"),
     )
 
 

@@ -55,7 +55,7 @@ def stratified_split(
 
     Rows without a label, and classes with fewer than ``min_class_rows``, are ``excluded``.
     """
-    sizes = {name: size for name, size in class_sizes(df, label).items() if size >= min_class_rows}
+    sizes = class_sizes(df, label, min_class_rows)
     not_test = _keep_after_holdout(sizes, test_share)
     train = _keep_after_holdout(not_test, validation_share)
     quotas = {

@@ -31,7 +31,7 @@ def usable(samples: DataFrame) -> DataFrame:
 
 def without_lone_grades(samples: DataFrame) -> tuple[DataFrame, dict]:
     """The samples whose grade has at least two, and the size of each such grade."""
-    sizes = {grade: size for grade, size in class_sizes(samples, LABEL).items() if size > 1}
+    sizes = class_sizes(samples, LABEL, least_rows=2)
     return samples.where(F.col(LABEL).isin(list(sizes))), sizes
 
 

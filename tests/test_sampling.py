@@ -87,3 +87,9 @@ def test_folds_are_even_overall_and_in_every_class(spark, small_dir):
         assert (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
         assert sizes.sum().max() - sizes.sum().min() <= 1
         assert (table.groupby("label").fold_no.diff() == 0).mean() == pytest.approx(1 / folds, abs=0.1)
+
+
+def test_thousands_of_one_row_classes_are_excluded(spark):
+    table = spark.range(5_100).selectExpr("id", "if(id < 100, string(id % 2), concat('misspelt ', id)) AS label")
+    sides = table.groupBy(sampling.stratified_split(table, "label", "id").side).count()
+    assert dict(sides.collect()) == {"excluded": 5_000, "train": 75, "test": 25}
