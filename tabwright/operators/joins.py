@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+from pyspark.sql.types import AtomicType, IntegralType
 
+from tabwright.functions.sql import quoted
 from tabwright.runtime import bounds
 
 PIECE = "_piece"
@@ -34,8 +36,16 @@ class HotKeys:
         self.key, self.schema, self.found = key, crowded.schema, crowded.collect()
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Give each row one piece. A retried task reads the same partition, so it deals the same."""
-        return self._with_piece(rows, "pmod(spark_partition_id(), coalesce(_pieces, 1))")
+        """Give each row one piece, by a hash of its integers, such as its id, and of its partition.
+
+        The first spreads a key that lies in one partition, and the second one whose rows are all
+        copies. A retried task reads the same rows, so it deals the same.
+        """
+        hashable = [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        integers = [field for field in hashable if isinstance(field.dataType, IntegralType) and field.name != self.key]
+        salt = ", ".join(["spark_partition_id()", *(quoted(field.name) for field in integers or hashable)])
+        salted = rows.withColumn("_salt", F.expr(f"xxhash64({salt})")) if self.found else rows
+        return self._with_piece(salted, "pmod(_salt, coalesce(_pieces, 1))").drop("_salt")
 
     def copy(self, lookup: DataFrame) -> DataFrame:
         """Give each row all pieces of its key."""
@@ -55,13 +65,13 @@ def lookup_join(
     """Left join a lookup table that has one row per ``key``; null is a key like any other.
 
     A lookup whose measured ``lookup_bytes`` fit is broadcast. Any other is shuffled, with hot keys
-    split, except against a stream, where the trigger already bounds the rows of a batch. ``keys``
+    split; a stream cannot be counted, so it has to do that inside ``foreachBatch``. ``keys``
     may give the key column of ``rows`` from a source that is cheaper to count.
     """
     matches = F.col(key).eqNullSafe(F.col("_lookup_key"))
     if bounds.fits_broadcast(lookup_bytes):
         lookup = F.broadcast(lookup)
-    elif not rows.isStreaming:
+    else:
         hot = HotKeys(rows if keys is None else keys, key, bounds.ROWS_PER_TASK)
         rows, lookup = hot.deal(rows), hot.copy(lookup)
         matches &= F.col(PIECE) == F.col("_lookup_piece")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabwright.plans.retail import inference
 from tabwright.sources.tables import table_path
 from tabwright.streaming.runs import Run, replay
+from tabwright.streaming.tables import AppendTable
 
 REQUEST_SCHEMA = "request_id bigint, payload string"
 REPLY_SCHEMA = (
@@ -15,17 +16,27 @@ REPLY_SCHEMA = (
 )
 
 
+def replies_table(spark: SparkSession, output: str) -> AppendTable:
+    return AppendTable(spark, f"{output}/replies", REPLY_SCHEMA)
+
+
 def start_replies(requests: DataFrame, model_location: str, run: Run) -> StreamingQuery:
-    """Append a reply per request and target to ``replies``, exactly once through Spark's file sink."""
+    """Append a reply per request and target to ``replies_table``.
+
+    Each batch is scored as a table, so that a hot category is split if the weights cannot be broadcast.
+    """
     spark = requests.sparkSession
-    replies = inference.sale_replies(requests, inference.load_models(spark, model_location))
-    writer = replies.writeStream.format("parquet").option("path", f"{run.output}/replies")
-    return run.start(spark, writer)
+    bundle, table = inference.load_models(spark, model_location), replies_table(spark, run.output)
+
+    def reply(batch: DataFrame, batch_no: int) -> None:
+        table.append(inference.sale_replies(batch, bundle), batch_no)
+
+    return run.start(spark, requests.writeStream.foreachBatch(reply))
 
 
 def sale_inference_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replies after all sale requests have been replayed as a stream."""
     requests, run = replay(spark, table_path(data_dir, inference.REQUESTS), REQUEST_SCHEMA)
     start_replies(requests, data_dir, run).awaitTermination()
-    replies = spark.read.schema(REPLY_SCHEMA).parquet(f"{run.output}/replies")
+    replies = replies_table(spark, run.output).read()
     return replies.withColumn("error", F.isnull("error")).withColumnRenamed("error", "valid")

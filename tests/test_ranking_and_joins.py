@@ -46,6 +46,13 @@ def test_only_hot_keys_are_split_and_copied(skewed):
     assert rows(right.groupBy("key").count().where("count > 1")) == [("hot", 4)]
 
 
+def test_a_hot_key_that_lies_in_one_partition_fills_all_its_pieces(spark):
+    clustered = spark.range(5_000, numPartitions=1).withColumn("key", F.lit("hot"))
+    dealt = joins.HotKeys(clustered, "key", rows_per_piece=1_000).deal(clustered)
+    sizes = fetched(dealt.groupBy(joins.PIECE).count())["count"]
+    assert len(sizes) == 5 and sizes.between(900, 1_100).all()
+
+
 def test_a_lookup_gives_the_same_rows_whether_shuffled_or_broadcast(spark, skewed, tiny_limits):
     lookup = bounds.local_table(spark, [("hot", 1), (None, 2), ("7", 3), ("unused", 4)], "key string, found int")
     found = dict(lookup.collect())

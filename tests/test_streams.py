@@ -16,7 +16,7 @@ STREAMS = {
     "latest_risk": ("patient_requests", risk.REQUEST_SCHEMA, risk.start_latest_risk, risk.latest_risk_table),
     "daily_bands": ("patient_requests", risk.REQUEST_SCHEMA, risk.start_daily_bands, risk.daily_bands_table),
     "daily_metrics": ("risk_score_log", risk.SCORE_SCHEMA, risk.start_daily_metrics, risk.daily_metrics_table),
-    "sale_replies": ("sale_requests", sales.REQUEST_SCHEMA, sales.start_replies, None),
+    "sale_replies": ("sale_requests", sales.REQUEST_SCHEMA, sales.start_replies, sales.replies_table),
 }
 
 
@@ -32,7 +32,7 @@ def test_a_stream_that_crashed_and_resumed_equals_one_that_saw_a_single_batch(sp
         stream = runs.file_stream(spark, str(inbox), schema, files_per_batch=9)
         start(stream, *model, runs.Run(str(output), state_partitions=2)).awaitTermination()
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-        return rows(table(spark, str(output)).read() if table else spark.read.parquet(str(output / "replies")))
+        return rows(table(spark, str(output)).read())
 
     pq.write_table(newest_first.slice(0, len(arrivals) // 2), inbox / "first.parquet")
     partial = run(tmp_path / "crashed")
@@ -43,6 +43,12 @@ def test_a_stream_that_crashed_and_resumed_equals_one_that_saw_a_single_batch(sp
     assert partial != run(tmp_path / "crashed") == run(tmp_path / "at_once")
 
 
+def test_the_sale_stream_answers_alike_when_its_weights_are_not_broadcast(spark, small_dir, request):
+    expected = rows(sales.sale_inference_stream(spark, small_dir))
+    request.getfixturevalue("tiny_limits")
+    assert rows(sales.sale_inference_stream(spark, small_dir)) == expected
+
+
 def test_a_half_written_batch_is_never_read(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(2), 0)
