@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabwright.operators import joins
+from tabwright.operators import cells, joins
 from tabwright.operators.neighbours import class_neighbours
 from tabwright.operators.smote import synthetic_rows
 from tabwright.plans.risk import records
@@ -18,8 +18,9 @@ def table_of(spark, points, labels):
     return bounds.local_table(spark, given, "id bigint, label string, a double, b double, c double")
 
 
-def test_neighbours_equal_brute_force_with_ties_copies_and_tiny_classes(spark, monkeypatch):
-    monkeypatch.setattr(joins, "GROUP_ROWS", 50)
+@pytest.mark.parametrize("limit", [(joins, "GROUP_ROWS", 50), (bounds, "BROADCAST_BYTES", 0)], ids=["hot", "layered"])
+def test_neighbours_equal_brute_force_with_ties_copies_and_tiny_classes(spark, monkeypatch, limit):
+    monkeypatch.setattr(*limit)
     random = np.random.default_rng(2)
     points = np.vstack([random.integers(0, 6, (250, 3)), np.full((200, 3), 2.0), random.normal(0, 50, (153, 3))]) + 1e4
     labels = np.array(["x", "y", "y"] * 200 + ["pair", "pair", "alone"])
@@ -37,6 +38,23 @@ def test_neighbours_equal_brute_force_with_ties_copies_and_tiny_classes(spark, m
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_cells_stay_small_when_the_index_outgrows_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(bounds, "BROADCAST_BYTES", 2_000)
+    points = spark.range(4_000).selectExpr("id AS key", "0 AS class_no", "array(sin(id), cos(7 * id)) AS vector")
+    top, layers, located = cells.build_index(points, classes=1, width=2, rows=4_000, cell_rows=16)
+    assert len(top.router.feature) < 64 and layers
+    assert fetched(located.groupBy("cell").count())["count"].max() <= 32
+
+
+def test_distances_computed_grow_about_in_proportion_to_the_rows(spark):
+    computed = []
+    for size in (2_000, 8_000):
+        meter, points = spark.sparkContext.accumulator(0), np.random.default_rng(4).random((size, 3))
+        class_neighbours(table_of(spark, points, ["x"] * size), "label", "id", FEATURES, meter=meter).count()
+        computed.append(meter.value)
+    assert computed[1] < 6 * computed[0] and computed[1] < 0.05 * 8_000**2
+
+
 def test_approximate_neighbours_keep_their_recall(spark, learnable_dir):
     usable = fetched(records.usable_records(spark, learnable_dir)).set_index("record_id").astype(float)
     continuous = usable[records.ROLES.continuous]
