@@ -9,7 +9,7 @@ from tabwright.plans.wine import samples
 from tabwright.runtime.storage import materialise, new_folder
 from tabwright.runtime.threads import together
 from tabwright.sources import exports
-from tabwright.sources.csv_files import CSV_SUFFIX, choose_csv, read_csv
+from tabwright.sources.csv_files import CSV_SUFFIX, read_csv
 from tabwright.sources.sinks import write_table
 from tabwright.sources.tables import read_table
 
@@ -74,12 +74,14 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_csv_fallback_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's ``transactions.csv`` or, failing that, the first CSV file among the downloads."""
-    files, lines = _archive(spark, data_dir)
-    root = new_folder(spark, "retail-files")
-    exports.restore_files(_csv_only(files).where("folder IN ('shop', 'download')"), lines, root)
-    chosen = choose_csv(spark, f"{root}/shop/transactions.csv", f"{root}/download")
-    rows = read_csv(spark, chosen, f"{root}/overfull_lines", transactions.COLUMN_TYPES)
-    return rows.select(F.lit(chosen.removeprefix(f"{root}/")).alias("source_file"), "*")
+    preferred = F.expr("folder = 'shop' AND file_name = 'transactions.csv'")
+    offered = _csv_only(_archive(spark, data_dir)[0]).where(preferred | (F.col("folder") == "download"))
+    chosen = offered.orderBy(preferred.desc(), "file_name").first()
+    if chosen is None:
+        raise FileNotFoundError("The archive has neither shop/transactions.csv nor a CSV file in download.")
+    path = _restored(spark, data_dir, chosen.folder, chosen.file_name)
+    rows = read_csv(spark, path, new_folder(spark, "overfull-lines"), transactions.COLUMN_TYPES)
+    return rows.select(F.lit(f"{chosen.folder}/{chosen.file_name}").alias("source_file"), "*")
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

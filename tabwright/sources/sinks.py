@@ -22,9 +22,14 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_csv(report: DataFrame, path: str) -> None:
-    """Write a small report as a single CSV file with a header, in the report's own order."""
+    """Write a report with a header, in its own order: as one CSV file, or as a folder of parts if it is long."""
+    rows = report.limit(bounds.MAX_REPORT_ROWS + 1).collect()
+    if len(rows) > bounds.MAX_REPORT_ROWS:
+        with storage.replacing(report.sparkSession, path) as staged:
+            as_written = report.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            as_written.csv(staged, header=True, escape='"')
+        return
     text = io.StringIO()
-    rows = bounds.collect_bounded(report, bounds.MAX_REPORT_ROWS, f"rows for {path}")
     csv.writer(text, lineterminator="\n").writerows([report.columns, *rows])
     storage.write_file(report.sparkSession, path, text.getvalue())
 

@@ -1,4 +1,6 @@
+import csv
 import io
+import random
 from types import SimpleNamespace
 
 import pandas as pd
@@ -8,7 +10,7 @@ from tabwright.errors import MissingColumnsError, ModelNotFoundError
 from tabwright.plans import raw_files
 from tabwright.plans.retail import inference
 from tabwright.plans.risk import reporting
-from tabwright.runtime import storage
+from tabwright.runtime import bounds, storage
 from tabwright.runtime.bounds import local_table
 from tabwright.sources import csv_files, exports, sinks, tables
 from tests.helpers import fetched, rows, stored
@@ -34,6 +36,33 @@ def test_types_come_from_all_lines_and_rows_are_numbered_in_file_order(spark, tm
     assert rows(spark.read.parquet(str(tmp_path / "overfull")).select("line_text")) == [("1,2,3,4,5,6",)]
 
 
+def test_quoted_line_breaks_stay_in_their_field_wherever_the_file_is_split(spark, tmp_path):
+    draw, text = random.Random(0), io.StringIO()
+    records = [["x" + "".join(draw.choices('a,"\n\n', k=draw.choice([1, 6, 150]))) for _ in range(2)] for _ in range(60)]
+    csv.writer(text).writerows([["first\nname", "note"], *records, ["over", "full\n", "record"]])
+    path = tmp_path / "in" / "a b+.csv"
+    path.parent.mkdir()
+    path.write_bytes(f'{text.getvalue()}12",5" disk\n\n"\r\n"'.encode())
+    expected = [*records, ['12"', '5" disk'], ["\r\n", None]]
+    written(tmp_path / "in" / "other.csv", "only\nNA\nonly")
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 150)
+    try:
+        table = csv_files.read_csv(spark, str(path), str(tmp_path / "overfull"), key="row")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert table.columns == ["first\nname", "note", "row"]
+    assert [list(row[:2]) for row in table.orderBy("row").collect()] == expected
+    assert rows(spark.read.parquet(str(tmp_path / "overfull")).select("line_text")) == [('over,"full\n",record',)]
+
+    together = csv_files.read_csv_folder(spark, str(path.parent), str(tmp_path / "overfull"))
+    assert sorted(map(tuple, together.collect())) == [
+        *(("a b+.csv", number, fields) for number, fields in enumerate(expected, 1)),
+        ("other.csv", 1, [None]),
+        ("other.csv", 2, ["only"]),
+    ]
+
+
 def test_an_undeclared_file_reads_as_it_does_in_pandas(spark, learnable_dir):
     (file,) = stored(learnable_dir, "csv_files").query("file_name == 'samples.csv'").itertuples()
     lines = stored(learnable_dir, "csv_lines").query(f"file_id == {file.file_id}").sort_values("line_id").line_text
@@ -49,6 +78,8 @@ def test_unusable_files_are_refused(spark, tmp_path):
             tables.read_input(spark, str(tmp_path / absent), "id", [], quarantine)
     with pytest.raises(MissingColumnsError, match="quality"):
         csv_files.read_csv(spark, written(tmp_path / "a.csv", "Quality\n5"), quarantine, required=["quality"])
+    with pytest.raises(ValueError, match="ends inside a quoted field"):
+        csv_files.read_csv(spark, written(tmp_path / "cut.csv", 'a\n"1\n2'), quarantine)
     written(tmp_path / "parts.csv" / "1", "a,b\n1,2")
     written(tmp_path / "parts.csv" / "2", "b,a\n2,1")
     with pytest.raises(ValueError, match="same header"):
@@ -92,16 +123,24 @@ def test_a_rerun_replaces_a_file_but_a_failed_one_does_not(spark, tmp_path):
     assert [earlier.read_text() for earlier in (tmp_path / "_replaced").glob("metrics*")] == ["id\n0\n"]
 
 
+def test_a_long_report_is_written_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bounds, "MAX_REPORT_ROWS", 3)
+    sinks.write_csv(spark.range(9), str(tmp_path / "long.csv"))
+    assert rows(csv_files.read_csv(spark, str(tmp_path / "long.csv"), str(tmp_path / "aside"))) == rows(spark.range(9))
+
+
 @pytest.mark.parametrize("load", [reporting.load_model, inference.load_models, inference.replay_exemplar])
 def test_scoring_without_a_model_says_to_train_first(spark, tmp_path, load):
     with pytest.raises(ModelNotFoundError, match="train first"):
         load(spark, str(tmp_path))
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_session_must_name_its_shared_folder():
     chosen = []
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert [storage.shared_folder(session)] == chosen == ["hdfs:///shared"]
+    context.getCheckpointDir = lambda: "hdfs:///given/spark-chosen"
+    assert storage.shared_folder(SimpleNamespace(sparkContext=context, conf={})) == "hdfs:///given"
