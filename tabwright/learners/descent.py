@@ -31,7 +31,7 @@ class Coefficients(Protocol):
 
 
 class Descent:
-    """The progress of each model. After the first step, which measures the start, each is an epoch."""
+    """The progress of each model. After the first step, which measures the start, each that it takes is an epoch."""
 
     def __init__(self, coefficients: Coefficients, models: int):
         self.coefficients = coefficients
@@ -39,8 +39,8 @@ class Descent:
         self.squared_gradient = np.full(models, np.inf)
         self._move, self._expected_change = np.zeros((models, _SLOPES.stop)), np.zeros(models)
 
-    def step(self, active: np.ndarray) -> None:
-        """Try each active model's next point. One that does not improve stays, to try a shorter move."""
+    def step(self, active: np.ndarray) -> np.ndarray:
+        """Try each active model's next point, and tell which took it. The others will try a shorter move."""
         objective, hits = self.coefficients.measure(self._move, active)
         accepted = active & (objective <= self.objective + _SUFFICIENT_DECREASE * self._expected_change)
         all_products = self.coefficients.accept(self._move, accepted)
@@ -50,6 +50,7 @@ class Descent:
             self._move[model] = _direction(all_products[model, :-1])
             self._expected_change[model] = self._move[model] @ all_products[model, :-1, -1]
             self.squared_gradient[model] = all_products[model, -1, -1]
+        return accepted
 
 
 def trial_point(state: np.ndarray, move: np.ndarray) -> np.ndarray:
