@@ -4,12 +4,13 @@ The rows are read once, into ``confusion_counts``. Everything else works on thos
 which each group in ``by`` has at most one per pair of labels. A zero denominator gives 0.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
+from tabwright.functions.values import mapped
 from tabwright.operators.profile import aggregate_rows
 from tabwright.runtime import bounds
 
@@ -89,6 +90,17 @@ def class_metrics(counts: DataFrame, labels: Labels = (), by: Sequence[str] = ()
     )
 
 
+def confusion_cells(counts: DataFrame, labels: Labels, by: Sequence[str] = ()) -> DataFrame:
+    """The ``confusion_matrix`` with its total as ``test_rows``, each cell beside its actual class's figures."""
+    classes = class_metrics(counts, labels, by).select(
+        *by,
+        F.col("label").alias("actual"),
+        F.sum("support").over(Window.partitionBy(*by)).alias("test_rows"),
+        *("support", "hits", "sensitivity", "specificity", "precision", "f1"),
+    )
+    return confusion_matrix(counts, labels, by).join(classes, [*by, "actual"])
+
+
 def summary(counts: DataFrame, labels: Labels = (), by: Sequence[str] = ()) -> DataFrame:
     """One row per group: size, accuracy, macro rates and both F1 averages.
 
@@ -107,8 +119,10 @@ def summary(counts: DataFrame, labels: Labels = (), by: Sequence[str] = ()) -> D
     return classes.groupBy(*by).agg(*[F.expr(f"{average} AS {name}") for name, average in averages.items()])
 
 
-def classification_report(counts: DataFrame, labels: Labels = (), by: Sequence[str] = ()) -> DataFrame:
-    """Precision, recall, F1 and support per class, then accuracy, macro and weighted rows."""
+def classification_report(
+    counts: DataFrame, labels: Labels = (), by: Sequence[str] = (), captions: Mapping | None = None
+) -> DataFrame:
+    """Precision, recall, F1 and support per class, named by its caption if it has one, then three summary rows."""
     classes = class_metrics(counts, labels, by).withColumnRenamed("sensitivity", "recall")
     measures = ("precision", "recall", "f1")
     averages = [
@@ -120,22 +134,27 @@ def classification_report(counts: DataFrame, labels: Labels = (), by: Sequence[s
         {"entry": sql.literal(entry), **dict(zip(measures, values)), "support": "sum(support)"}
         for entry, values in zip(_AVERAGES, averages)
     ]
-    by_class = classes.selectExpr(*by, "string(label) AS entry", *measures, "support")
+    by_class = classes.select(*by, _caption(F.col("label"), captions).alias("entry"), *measures, "support")
     return by_class.unionByName(aggregate_rows(classes, rows, by))
 
 
-def class_reports(counts: DataFrame, labels: Sequence, by: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The results class by class, as the three tables that people read, each in order."""
-    entry_no = F.array_position(
-        F.concat(_domain(counts, labels).cast("array<string>"), F.expr(sql.array(_AVERAGES))), F.col("entry")
-    )
+def class_reports(
+    counts: DataFrame, labels: Sequence, by: Sequence[str] = (), captions: Mapping | None = None, unmet: bool = True
+) -> dict[str, DataFrame]:
+    """The results class by class, as the three tables that people read, each in order.
+
+    Without ``unmet``, the classification report leaves out labels that are never actual or predicted.
+    """
+    entries = F.transform(_domain(counts, labels), lambda label: _caption(label, captions))
+    entry_no = F.array_position(F.concat(entries, F.expr(sql.array(_AVERAGES))), F.col("entry"))
+    report = classification_report(counts, labels if unmet else (), by, captions)
     rates = class_metrics(counts, labels, by).selectExpr(
         *by, "label", "support", "hits", "sensitivity AS class_accuracy", "sensitivity", "specificity"
     )
     return {
         "confusion_matrix": wide_confusion_matrix(counts, labels, by),
         "class_rates": rates.orderBy(*by, "label"),
-        "classification_report": classification_report(counts, labels, by).orderBy(*by, entry_no),
+        "classification_report": report.orderBy(*by, entry_no),
     }
 
 
@@ -157,6 +176,10 @@ def with_binary_rates(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _caption(label: Column, captions: Mapping | None) -> Column:
+    return F.coalesce(mapped(label, captions, "string"), label.cast("string")) if captions else label.cast("string")
+
+
 def _weighted_mean(measure: str) -> str:
     return sql.ratio(f"sum({measure} * support)", "sum(support)")
 

@@ -1,6 +1,6 @@
 """Train the risk forest: split, standardise, rebalance, tune, evaluate and save."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabwright.features.preparation import preparation
 from tabwright.features.scaling import Standardiser
 from tabwright.functions.scores import predicted_class
-from tabwright.functions.values import repaired_flag
+from tabwright.functions.values import mapped, repaired_flag
 from tabwright.learners.forest import RandomForest
 from tabwright.operators import metrics, profile, quantiles, roc
 from tabwright.operators.requests import CONTINUOUS, FLAG, distinct_requests
@@ -38,18 +38,26 @@ SEARCH_SPACE = search.grid(
 )
 CANDIDATES = tuple(search.random_draw(SEARCH_SPACE, 20))
 
+# What the reports call each outcome.
+CAPTIONS = {0: "Survival (0)", 1: "Death (1)"}
+
 _SETTING_COLUMNS = ("trees", "max_depth", "min_split", "min_leaf", "criterion")
 _EXAMPLE_KEY = "example_id"
 
 
 def run_training(
-    spark: SparkSession, source: DataFrame | str, output: str, candidates: Sequence[dict] = CANDIDATES
+    spark: SparkSession,
+    source: DataFrame | str,
+    output: str,
+    candidates: Sequence[dict] = CANDIDATES,
+    captions: Mapping[int, str] = CAPTIONS,
 ) -> DataFrame:
     """The whole training run on a table or a CSV file; gives one row of sizes, settings and results.
 
-    Writes the model to ``bundle``, unusable records to ``rejected``, and the profile, learned
-    means, search, test results and importances to ``reports``. The folds are cut from the rows after
-    rebalancing, so ``cv_f1`` is optimistic; the test rows influence nothing that is fitted.
+    Writes the model to ``bundle``, unusable records to ``rejected``, the ``outcome_report`` to
+    ``test_report``, and the profile, learned means, search, test results and importances to
+    ``reports``. The folds are cut from the rows after rebalancing, so ``cv_f1`` is optimistic; the
+    test rows influence nothing that is fitted.
     """
     types = records.COLUMN_TYPES
     table = read_input(spark, source, KEY, list(types), f"{output}/overfull_lines", types, records.ALIASES)
@@ -78,12 +86,25 @@ def run_training(
         "search": _trial_table(spark, trials, folds),
         "summary": summary,
         "feature_importances": bundle.model.stages[-1].importances(FEATURES).orderBy("rank"),
-        **metrics.class_reports(counts, split.labels),
+        **metrics.class_reports(counts, split.labels, captions=captions),
     }
-    write_reports(reports, f"{output}/reports")
+    together(
+        spark,
+        lambda: write_reports(reports, f"{output}/reports"),
+        lambda: write_table(outcome_report(counts, captions), f"{output}/test_report"),
+    )
     return summary
 
 
+def outcome_report(counts: DataFrame, captions: Mapping[int, str] = CAPTIONS) -> DataFrame:
+    """The captioned classification report, with each outcome's ``label`` and its rows predicted as 0 and as 1."""
+    predicted = [F.expr(f"sum(if(predicted = {label}, n, 0)) AS pred_{label}") for label in (0, 1)]
+    cells = metrics.confusion_matrix(counts, [0, 1]).groupBy(F.col("actual").cast("int").alias("label")).agg(*predicted)
+    report = metrics.classification_report(counts, [0, 1], captions=captions)
+    joined = report.join(cells.withColumn("entry", mapped(F.col("label"), captions, "string")), "entry", "left")
+    return joined.select("entry", "label", "support", "pred_0", "pred_1", "precision", "recall", "f1")
+
+
 def search_without_leakage(table: DataFrame, bundle_path: str, candidates: Sequence[dict] = CANDIDATES) -> DataFrame:
     """Score each candidate on folds of all usable records, and save the best one refitted on all of them.
 
@@ -120,7 +141,14 @@ def rebalanced(scaled: DataFrame) -> DataFrame:
 
 def risk_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the records, then tune, test and save a rebalanced forest; one row of sizes and results."""
-    return run_training(spark, table_path(data_dir, records.TABLE), new_folder(spark, "risk-training"))
+    return run_training(spark, table_path(data_dir, records.TABLE), new_folder(spark, "risk-training"), CANDIDATES)
+
+
+def risk_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The freshly tuned forest's test counts, precision, recall and F1 for each outcome, with their averages."""
+    output = new_folder(spark, "risk-training")
+    run_training(spark, table_path(data_dir, records.TABLE), output, CANDIDATES, CAPTIONS)
+    return spark.read.parquet(f"{output}/test_report")
 
 
 def risk_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +181,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty random forests cross-validated without leakage; the best is refitted and saved."""
-    return search_without_leakage(records.usable_records(spark, data_dir), new_folder(spark, "risk-bundle"))
+    return search_without_leakage(records.usable_records(spark, data_dir), new_folder(spark, "risk-bundle"), CANDIDATES)
 
 
 def risk_train_then_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ import pytest
 from tabwright import cli
 from tabwright.errors import FlagIntegrityError
 from tabwright.plans.risk import records, reporting, training
+from tabwright.runtime.bounds import local_table
 from tabwright.sources.tables import read_table
+from tabwright.tuning import search
 from tabwright.tuning.search import grid
 from tests.helpers import area_under_curve, assert_interpolated, assert_stratified, fetched, rows, stored
 
@@ -85,6 +87,44 @@ def test_a_fresh_forest_sees_more_risk_in_short_follow_ups(spark, learnable_dir)
     assert early - late >= 0.25
 
 
+def test_the_outcome_report_by_hand(spark):
+    counts = local_table(spark, [(0, 0, 6), (0, 1, 2), (1, 1, 2)], "actual int, predicted int, n bigint")
+    report = {row.entry: row[1:] for row in training.outcome_report(counts, {0: "lived", 1: "died"}).collect()}
+    assert report == {
+        "lived": (0, 8, 6, 2, 1, 0.75, pytest.approx(6 / 7)),
+        "died": (1, 2, 0, 2, 0.5, 1, pytest.approx(2 / 3)),
+        "accuracy": (None, 10, None, None, None, None, 0.8),
+        "macro avg": (None, 10, None, None, 0.75, 0.875, pytest.approx(16 / 21)),
+        "weighted avg": (None, 10, None, None, 0.9, 0.8, pytest.approx(86 / 105)),
+    }
+
+
+def test_the_model_report_has_the_counts_of_the_training_job(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(training, "CANDIDATES", FEW_CANDIDATES[1:])
+    summary = training.risk_training_job(spark, small_dir).first()
+    report = {row.entry: row for row in training.risk_model_report(spark, small_dir).collect()}
+    assert (*report["Survival (0)"][3:5], *report["Death (1)"][3:5]) == (summary.tn, summary.fp, summary.fn, summary.tp)
+    assert (report["accuracy"].support, report["accuracy"].f1) == (summary.test_rows, summary.accuracy)
+
+
+def test_no_validation_row_of_the_search_is_synthetic_or_a_parent_of_one(spark, small_dir, monkeypatch):
+    seen, cross_validate = [], search.cross_validate
+
+    def recording(family, folds, metric):
+        seen.extend(folds)
+        return cross_validate(family, folds, metric)
+
+    monkeypatch.setattr(training, "CANDIDATES", FEW_CANDIDATES[1:])
+    monkeypatch.setattr(search, "cross_validate", recording)
+    trial = training.risk_random_search(spark, small_dir).first()
+    validated = [list(fetched(fold.validation.select("record_id")).record_id) for fold in seen]
+    usable = fetched(records.usable_records(spark, small_dir), "record_id").record_id
+    assert sorted(sum(validated, [])) == list(usable) and trial.validated_rows == len(usable)
+    for fold, own in zip(seen, validated):
+        parents = fetched(fold.train.where("synthetic").select("base_id", "neighbour_id"))
+        assert len(parents) and not parents.isin(own).any(axis=None)
+
+
 @pytest.mark.slow
 def test_the_full_training_run(spark, learnable_dir):
     summary = training.risk_training_job(spark, learnable_dir).first()
