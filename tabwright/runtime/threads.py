@@ -14,12 +14,15 @@ CONCURRENT_JOBS = 8
 
 
 def in_parallel(
-    spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
 ) -> list[Result]:
     """``function`` of each item, in item order, run under the caller's job group and tags."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    pool = ThreadPoolExecutor(at_once)
+    try:
         running = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
         return [task.result() for task in running]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -8,14 +8,17 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from tabwright import cli
 from tabwright.errors import MissingColumnsError
 from tabwright.learners.adaboost import AdaBoost
-from tabwright.learners.forest import RandomForest
+from tabwright.learners.forest import ExtraTrees, RandomForest
 from tabwright.learners.gradient_boosting import GradientBoosting
+from tabwright.learners.logistic import LogisticOneVsRest
 from tabwright.plans.wine import comparison, models
 from tabwright.sources.bundles import load_bundle
 from tabwright.tuning.comparison import Experiment, compare_families
-from tabwright.tuning.search import Family, grid
+from tabwright.tuning.search import Family, Ledger, grid
 from tests.helpers import assert_stratified, fetched, rows, stored, weighted_f1
 
+CLASHING_NAMES = ["prediction", "predicted", "probability", "confidence", "features", "Side"]
+
 
 @pytest.mark.parametrize(
     "query, least_f1",
@@ -81,6 +84,90 @@ def test_any_table_can_be_compared_with_text_keys_and_labels_and_unusual_names(s
     assert rows(scored.select("`paid.late`", "predicted").distinct()) == [("no", "no"), ("yes", "yes")]
 
 
+@pytest.mark.parametrize("label", CLASHING_NAMES)
+def test_columns_named_like_a_models_own_are_neither_overwritten_nor_lost(spark, label):
+    features = [name for name in CLASHING_NAMES if name != label]
+    table = spark.range(200, numPartitions=1).selectExpr(
+        "id", f"pmod(hash(id), 2) AS {label}", *[f"id % {3 + at} AS {name}" for at, name in enumerate(features)]
+    )
+    experiment = Experiment(table, label, "id")
+    scored = fetched(experiment.fit(DecisionTreeClassifier(maxDepth=1)).transform(table).drop("features"), "id")
+    assert (scored[experiment.label] == fetched(table, "id")[label]).all()
+    assert (scored.predicted == scored[experiment.label]).mean() < 0.7
+    assert experiment.prepared.stages[-1].settings.width == len(features)
+
+
+def test_the_logistic_learner_is_a_family_and_clashing_names_score_honestly(spark, tmp_path):
+    table = spark.range(240, numPartitions=2).selectExpr(
+        "id", "id % 2 AS side", "string(id % 3) AS features", "if(id % 2 = 0, 0, pmod(hash(id), 2) + 1) AS prediction"
+    )
+    families = [Family("logistic", LogisticOneVsRest(regParam=0.1, tol=0.05))]
+    board = compare_families(Experiment(table, "prediction", "id"), families, str(tmp_path)).first()
+    assert 0.6 < board.accuracy < 0.9 and 0.6 < board.f1_weighted_cv < 0.9
+    scored = load_bundle(spark, f"{tmp_path}/bundle").model.transform(table.drop("prediction"))
+    assert scored.where("(predicted = 0) != (id % 2 = 0) OR confidence IS NULL").count() == 0
+
+
+def test_five_thousand_spellings_of_a_category_still_train(spark):
+    table = spark.range(7_000, numPartitions=4).selectExpr("id", "id % 9 AS x", "string(id) AS kind", "id % 9 > 3 AS y")
+    experiment = Experiment(table, "y", "id")
+    assert experiment.prepared.stages[-1].settings.width > 5_000
+    assert experiment.fit(AdaBoost(numRounds=1)).transform(table.limit(50)).where("predicted != y").count() == 0
+
+
+@pytest.fixture
+def small_grids(monkeypatch):
+    forests = grid(maxDepth=(None, 2), minLeaf=(1, 2), numTrees=(2, 3))
+    families = [
+        Family("random_forest", RandomForest(balanced=True), forests),
+        Family("extra_trees", ExtraTrees(balanced=True), forests[4:5]),
+        Family("gradient_boosting", GradientBoosting(maxDepth=1), grid(numRounds=(1, 2))),
+        Family("adaboost", AdaBoost(), grid(numRounds=(1, 2))),
+    ]
+    monkeypatch.setattr(comparison, "standard_families", lambda: families)
+
+
+def test_the_model_reports_reproduce_the_comparison_whose_winner_is_deployed(spark, small_dir, small_grids):
+    graded = fetched(comparison.wine_winner_scoring(spark, small_dir))
+    board = fetched(comparison.wine_comparison_job(spark, small_dir), "rank").set_index("family")
+    assert set(graded.family) == {board.index[0]}
+
+    reports = fetched(comparison.wine_model_reports(spark, small_dir))
+    assert len(reports) == 4 * reports.actual.nunique() ** 2
+    for family, cells in reports.groupby("family"):
+        diagonal, tested = cells[cells.actual == cells.predicted].sort_values("actual"), board.test_rows[family]
+        assert set(cells.test_rows) == {cells.n.sum()} == {tested}
+        assert list(diagonal.support) == list(cells.groupby("actual").n.sum()) and (diagonal.hits == diagonal.n).all()
+        assert diagonal.class_accuracy @ diagonal.support / tested == pytest.approx(board.accuracy[family])
+        assert diagonal.f1 @ diagonal.support / tested == pytest.approx(board.f1_weighted[family])
+
+
+def test_a_stopped_grid_search_fits_only_what_is_unfinished(spark, small_dir, small_grids, monkeypatch):
+    fitted, recorded, predict, record = [], [], RandomForest.predict_candidates, Ledger.record
+
+    def stopping_after(groups):
+        def predict_or_stop(forest, train, validation, param_maps):
+            if len(fitted) >= groups:
+                raise InterruptedError
+            fitted.append(len(param_maps))
+            return predict(forest, train, validation, param_maps)
+
+        fitted.clear()
+        monkeypatch.setattr(RandomForest, "predict_candidates", predict_or_stop)
+
+    monkeypatch.setattr(Ledger, "record", lambda *arguments: recorded.append(record(*arguments)))
+    stopping_after(2)
+    with pytest.raises(InterruptedError):
+        comparison.wine_grid_search(spark, small_dir)
+    kept = len(recorded)
+    assert 0 < kept == sum(fitted) < 24
+
+    stopping_after(99)
+    resumed = rows(comparison.wine_grid_search(spark, small_dir))
+    assert sum(fitted) == 24 - kept
+    assert rows(comparison.wine_grid_search(spark, small_dir)) == resumed and sum(fitted) == 48 - kept
+
+
 def test_a_comparison_needs_the_quality_column(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="quality"):
         comparison.run_comparison(spark, spark.range(9), str(tmp_path))
@@ -107,7 +194,6 @@ def test_the_full_forest_search(spark, learnable_dir):
     assert list(trials.test_score > 0.5) == list(trials["rank"] == 1)
 
 
-@pytest.mark.slow
 def test_the_comparison_with_sparks_own_classifiers(spark, learnable_dir):
     board = fetched(comparison.custom_model_comparison(spark, learnable_dir), "rank")
     assert list(board["rank"]) == [1, 2, 3] and board.f1_weighted.min() > 0.5
