@@ -5,13 +5,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.errors import FlagIntegrityError, MissingColumnsError
+from tabwright.errors import FlagIntegrityError, MissingColumnsError, SharedFolderError
 from tabwright.plans.retail import evaluation, inference
 from tabwright.plans.retail import training as retail_training
+from tabwright.plans.retail.transactions import STRICT_LAYOUTS
 from tabwright.plans.risk import reporting
 from tabwright.plans.risk import training as risk_training
 from tabwright.plans.wine import comparison
 from tabwright.runtime.session import session_builder
+from tabwright.runtime.storage import CHECKPOINT_SETTING
 from tabwright.sources.bundles import load_bundle
 from tabwright.sources.sinks import write_table
 from tabwright.sources.tables import read_parquet
@@ -26,6 +28,8 @@ _OPTIONS = {
     "model": {"required": True, "help": "a saved bundle, or a folder of exported model tables"},
     "output": {"required": True, "help": "the folder for everything the job writes"},
     "fallback-folder": {"help": "where to take the first CSV file from if the input is absent"},
+    "date-layouts": {"nargs": "+", "default": STRICT_LAYOUTS, "help": "how dates are written, such as dd/MM/yyyy"},
+    "shared-folder": {"help": f"a folder for working files that all executors reach; default: {CHECKPOINT_SETTING}"},
     "files-per-batch": {"type": int, "default": 1_000, "help": "the most files in one batch"},
     "state-partitions": {"type": int, "help": "partitions for the ids seen; fixed by the first start"},
     "keep-running": {"action": "store_true", "help": "wait for more files instead of stopping when caught up"},
@@ -63,7 +67,7 @@ def grade_wine(spark: SparkSession, given: Arguments) -> DataFrame:
 
 def train_retail(spark: SparkSession, given: Arguments) -> DataFrame:
     """Train, test and save one classifier per retail target."""
-    return retail_training.run_training(spark, given.input, given.output, given.fallback_folder)
+    return retail_training.run_training(spark, given.input, given.output, given.fallback_folder, given.date_layouts)
 
 
 def infer_sales(spark: SparkSession, given: Arguments) -> DataFrame:
@@ -117,7 +121,7 @@ _JOBS: dict[Callable, Sequence[str]] = {
     score_records: _SCORING,
     compare_wine: ("input", "output"),
     grade_wine: _SCORING,
-    train_retail: ("input", "fallback-folder", "output"),
+    train_retail: ("input", "fallback-folder", "date-layouts", "output"),
     infer_sales: _SCORING,
     evaluate_retail: _SCORING,
     replay_exemplar: ("model",),
@@ -135,12 +139,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     for job, options in _JOBS.items():
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for option in options:
+        for option in (*options, "shared-folder"):
             command.add_argument(f"--{option}", **_OPTIONS[option])
     given = parser.parse_args(argv)
+    builder = session_builder().config(map={CHECKPOINT_SETTING: given.shared_folder} if given.shared_folder else {})
     try:
-        result = given.job(session_builder().getOrCreate(), given)
-    except (FileNotFoundError, MissingColumnsError, FlagIntegrityError) as problem:
+        result = given.job(builder.getOrCreate(), given)
+    except (FileNotFoundError, MissingColumnsError, FlagIntegrityError, SharedFolderError) as problem:
         parser.exit(1, f"{problem}\n")
     if result is not None:
         result.show(truncate=False)

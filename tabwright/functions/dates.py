@@ -1,21 +1,54 @@
 """Dates and their calendar parts, the same in every session time zone."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
+
+ISO_DATE = "yyyy-MM-dd"
 
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# The fields of a layout, and the digits that each accepts.
+_FIELDS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MM": "[0-9]{2}",
+    "dd": "[0-9]{2}",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
 _SECONDS_PER_DAY = 86_400
 
 
-def parse_date(text: Column, layout: str | None = None) -> Column:
-    """Text as a date, and null where it is none.
+def parse_date(text: Column, layout: str = ISO_DATE) -> Column:
+    """The real date that the whole text writes in ``layout``, or null.
 
-    Without a ``layout`` (a Spark datetime pattern) only a real date written exactly as
-    ``yyyy-MM-dd`` counts, since guessing between day-first and month-first corrupts silently.
+    A layout has the fields ``yyyy``, ``MM`` and ``dd`` and may have ``HH``, ``mm`` and ``ss``. Each
+    of their letters stands for one digit, and any other character for itself. Nothing is trimmed or
+    guessed, since guessing between day-first and month-first corrupts silently.
     """
-    if layout is not None:
-        return F.try_to_date(text, layout)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    parts, date_fields = re.split(f"({'|'.join(_FIELDS)})", layout), ISO_DATE.split("-")
+    if any(parts.count(field) != 1 for field in date_fields):
+        raise ValueError(f"A date layout needs yyyy, MM and dd once each, unlike {layout!r}.")
+    pattern = "".join(_FIELDS.get(part, re.escape(part)) for part in parts)
+    digits = [F.substring(text, layout.index(field) + 1, len(field)) for field in date_fields]
+    iso = text if layout == ISO_DATE else F.concat_ws("-", *digits)
+    return F.when(text.rlike(rf"\A{pattern}\z"), iso.try_cast("date"))
+
+
+def fitting_layout(text: Column, layouts: Sequence[str]) -> Column:
+    """The first of the layouts in which the text is a date, or null."""
+    return F.coalesce(*[F.when(parse_date(text, layout).isNotNull(), layout) for layout in layouts])
+
+
+def as_date(value: Column, data_type: DataType, layouts: Sequence[str] = (ISO_DATE,)) -> Column:
+    """A date or timestamp as its date, in UTC for an instant. Anything else is text in the first layout that fits."""
+    if isinstance(data_type, TimestampType):
+        return utc_day(value)
+    if isinstance(data_type, (DateType, TimestampNTZType)):
+        return value.cast("date")
+    return F.coalesce(*[parse_date(value.cast("string"), layout) for layout in layouts])
 
 
 def calendar_parts(date: Column, prefix: str) -> dict[str, Column]:

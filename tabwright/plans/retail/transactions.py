@@ -1,13 +1,16 @@
 """The retail transactions: their columns, and each step from raw rows to feature vectors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType
 
 from tabwright.features.encoding import FeatureEncoder, slot_column
 from tabwright.features.imputers import MedianImputer, ModeImputer
 from tabwright.features.preparation import FeatureRoles, preparation
 from tabwright.functions import sql
-from tabwright.functions.dates import calendar_parts, parse_date
+from tabwright.functions.dates import ISO_DATE, as_date, calendar_parts, fitting_layout
 from tabwright.operators import sampling
 from tabwright.operators.profile import aggregate_rows
 from tabwright.operators.quantiles import sketched_quantiles
@@ -48,17 +51,21 @@ COLUMN_TYPES = {name: STORED_NUMERIC_TYPES.get(name, "string") for name in (*IDE
 
 VALIDATION_SHARE = 0.1
 
+# Only the first layout is read unless a caller asks for more. The shops are known to write all four.
+STRICT_LAYOUTS = (ISO_DATE,)
+SHOP_LAYOUTS = (ISO_DATE, "yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy", "yyyyMMdd")
+
 
-def with_calendar(transactions: DataFrame) -> DataFrame:
-    """Add the three calendar features, which are null unless the date is valid."""
-    parsed = transactions.withColumn("_date", parse_date(F.col(DATE).cast("string")))
+def with_calendar(transactions: DataFrame, layouts: Sequence[str] = STRICT_LAYOUTS) -> DataFrame:
+    """Add the three calendar features of a date, a timestamp or text in one of the ``layouts``; else null."""
+    parsed = transactions.withColumn("_date", as_date(F.col(DATE), transactions.schema[DATE].dataType, layouts))
     return parsed.withColumns(calendar_parts(F.col("_date"), "purchase")).drop("_date")
 
 
-def training_table(transactions: DataFrame) -> DataFrame:
+def training_table(transactions: DataFrame, layouts: Sequence[str] = STRICT_LAYOUTS) -> DataFrame:
     """The key if there is one, the 15 features and the targets, with NaN turned into null."""
     require_columns(transactions.columns, REQUIRED)
-    dated = with_calendar(transactions)
+    dated = with_calendar(transactions, layouts)
     kept = [name for name in (KEY, *FEATURES, *TARGETS) if name in dated.columns]
     return dated.selectExpr(*[f"{sql.nan_as_null(dated.schema[name])} AS {name}" for name in kept])
 
@@ -68,6 +75,14 @@ def retail_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_table(read_table(spark, data_dir, TABLE))
 
 
+def retail_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's calendar features from a date in any of the shops' layouts, and which ``layout`` it had."""
+    transactions = read_table(spark, data_dir, TABLE)
+    is_text = not isinstance(transactions.schema[DATE].dataType, DatetimeType)
+    layout = F.when(F.lit(is_text), fitting_layout(F.col(DATE).cast("string"), SHOP_LAYOUTS))
+    return with_calendar(transactions, SHOP_LAYOUTS).select(KEY, layout.alias("layout"), *CALENDAR)
+
+
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored numbers with gaps filled by exact training medians, which are saved for other rows."""
     transactions = read_table(spark, data_dir, TABLE)

@@ -27,6 +27,23 @@ FROM (
                    THEN try_cast(purchase_date AS DATE) END AS bought
     FROM retail_transactions)"""
 
+RETAIL_DATE_LAYOUTS = """
+WITH shaped AS (
+    SELECT row_id, purchase_date AS d,
+           CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'yyyy-MM-dd'
+                WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}(:[0-5][0-9]){2}') AND d[12:13] < '24'
+                    THEN 'yyyy-MM-dd HH:mm:ss'
+                WHEN regexp_full_match(d, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN 'dd/MM/yyyy'
+                WHEN regexp_full_match(d, '[0-9]{8}') THEN 'yyyyMMdd' END AS shape,
+           CASE WHEN shape = 'dd/MM/yyyy' THEN concat_ws('-', d[7:10], d[4:5], d[1:2])
+                WHEN shape = 'yyyyMMdd' THEN concat_ws('-', d[1:4], d[5:6], d[7:8])
+                WHEN shape IS NOT NULL THEN d[1:10] END AS iso,
+           CASE WHEN iso >= '0001' THEN try_cast(iso AS DATE) END AS bought
+    FROM retail_transactions)
+SELECT row_id, CASE WHEN bought IS NOT NULL THEN shape END AS layout, month(bought)::INTEGER AS purchase_month,
+       day(bought)::INTEGER AS purchase_day, (isodow(bought) - 1)::INTEGER AS purchase_dayofweek
+FROM shaped"""
+
 IMPUTE_MEDIAN = f"""
 SELECT row_id, {", ".join(_median_filled(name, "retail_transactions", "product_category") for name in STORED_NUMERIC)}
 FROM retail_transactions"""

@@ -5,6 +5,7 @@ import pytest
 from tabwright import cli
 from tabwright.errors import MissingColumnsError
 from tabwright.plans.retail import inference, training, transactions
+from tabwright.runtime.bounds import local_table
 from tabwright.sources.bundles import save_bundle
 from tabwright.sources.tables import read_table
 from tests.helpers import assert_stratified, fetched, rows, stored
@@ -62,13 +63,33 @@ def test_the_command_line_reports_a_missing_model_plainly(spark, tmp_path, capsy
     assert "train first" in capsys.readouterr().err
 
 
-@pytest.mark.slow
-def test_the_full_training_run(spark, learnable_dir):
-    summary = fetched(training.retail_training_job(spark, learnable_dir))
-    assert tuple(summary.target) == transactions.TARGETS and (summary.sensitivity_macro > [0.7, 0.3, 0.3]).all()
+def test_the_model_reports_reproduce_the_training_run(spark, learnable_dir):
+    summary = fetched(training.retail_training_job(spark, learnable_dir)).set_index("target")
+    assert tuple(summary.index) == transactions.TARGETS and (summary.sensitivity_macro > [0.7, 0.3, 0.3]).all()
+    reports = fetched(training.retail_model_reports(spark, learnable_dir))
+    for target, job in summary.iterrows():
+        cells = reports[reports.target == target]
+        diagonal = cells[cells.actual == cells.predicted]
+        assert len(cells) == job.classes**2 and set(cells.test_rows) == {cells.n.sum()} == {job.test_rows}
+        found = diagonal.n.sum() / job.test_rows, *diagonal[["sensitivity", "specificity", "f1"]].mean()
+        assert found == pytest.approx((job.accuracy, job.sensitivity_macro, job.specificity_macro, job.f1_macro))
+
+
+def test_dates_are_read_in_the_named_layouts_only_and_typed_ones_need_none(spark):
+    texts = ["2024-02-29", "2024-02-29 23:59:59", "29/02/2024", "20240229"]
+    wrong = ["2024-02-29 24:00:00", "29/02/2023", "00000229", "9/02/2024", " 20240229", "20240229\n", "٢٠٢٤0229", "", None]
+    dates = local_table(spark, zip(texts + wrong), "purchase_date string")
+    leap_day, nothing = (2, 29, 3), (None, None, None)
+
+    def calendar(table, *layouts):
+        return [tuple(row[1:]) for row in transactions.with_calendar(table, *layouts).collect()]
+
+    assert calendar(dates, transactions.SHOP_LAYOUTS) == [leap_day] * 4 + [nothing] * len(wrong)
+    assert calendar(dates) == [leap_day] + [nothing] * (3 + len(wrong))
+    for typed in ("DATE'2024-02-29'", "TIMESTAMP'2024-02-29 23:00:00Z'", "TIMESTAMP_NTZ'2024-02-29 23:00:00'"):
+        assert calendar(spark.sql(f"SELECT {typed} AS purchase_date")) == [leap_day]
 
 
-@pytest.mark.slow
 def test_fresh_models_give_known_products_their_usual_category(spark, learnable_dir):
     replies = fetched(training.retail_train_then_infer(spark, learnable_dir))
     scores = replies.loc[replies.valid, ["confidence", "score_2", "score_3"]]
