@@ -51,7 +51,8 @@ def find_bins(blocks: Blocks, max_bins: int) -> Bins:
         return bins
 
     def extents(block) -> np.ndarray:
-        cells, found = (bins.codes(block.columns) + bins.starts[:-1, None]).ravel(), np.full((2, len(bins.low)), -np.inf)
+        cells = (bins.codes(block.columns) + bins.starts[:-1, None]).ravel()
+        found = np.full((2, len(bins.low)), -np.inf)
         np.maximum.at(found[0], cells, -block.columns.ravel())
         np.maximum.at(found[1], cells, block.columns.ravel())
         return found

@@ -185,7 +185,8 @@ class ForestModel(ClassifierModel):
         if self._fits_broadcast():
             return super()._with_shares(dataset)
         features, everything = feature_array(dataset, self.settings.featuresCol), View(0, self.settings.numTrees)
-        return self._joined(dataset, features, [everything]).withColumn("_shares", F.col("_votes.shares")).drop("_votes")
+        voted = self._joined(dataset, features, [everything])
+        return voted.withColumn("_shares", F.col("_votes.shares")).drop("_votes")
 
     def _fits_broadcast(self) -> bool:
         return bounds.fits_broadcast(self.settings.numNodes * node_bytes(len(self.settings.classes)))
@@ -196,7 +197,8 @@ class ForestModel(ClassifierModel):
         identified = materialise(dataset.withColumn("_row_id", F.monotonically_increasing_id()))
         rows = identified.select(F.col("_row_id").alias("row_id"), features.alias("features"))
         votes = joined_votes(rows, self.pieces, settings.numGroves, views, weights, settings.width)
-        return identified.join(votes.selectExpr("row_id AS _row_id", "(view, shares) AS _votes"), "_row_id").drop("_row_id")
+        votes = votes.selectExpr("row_id AS _row_id", "(view, shares) AS _votes")
+        return identified.join(votes, "_row_id").drop("_row_id")
 
     def _scorer(self) -> WholeForest:
         return WholeForest.of(list(read_pieces(self.pieces.toArrow())), np.array(self.settings.classWeights))

@@ -151,9 +151,11 @@ def _find_cuts(blocks: Blocks, rules: Rules, crown: Nodes, frontier: Frontier) -
 
     def slices(slicer: partial, block: Examples) -> Slices:
         statistics = partial(splits.statistics_of, shared.value[0], block)
-        return Slices.merged(
-            [slicer(block.columns, own.row, own.at + run.start, partial(statistics, own)) for run, own in entries(block)]
-        )
+        parts = [
+            slicer(block.columns, found.row, found.at + run.start, partial(statistics, found))
+            for run, found in entries(block)
+        ]
+        return Slices.merged(parts)
 
     search = CutSearch.joined(blocks.reduce_by_shard(tallies, merge_each(KeyedSums.merged), search_shard))
     while not search.is_settled:

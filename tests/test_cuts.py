@@ -50,7 +50,9 @@ def test_stumps_are_within_the_tolerance_of_brute_force(spark, monkeypatch):
         weights[missed] *= np.exp(stump.alpha)
 
 
-@pytest.mark.parametrize("learner", [RandomForest(numTrees=5, bootstrap=False), GradientBoosting(numRounds=2, maxDepth=1)])
+@pytest.mark.parametrize(
+    "learner", [RandomForest(numTrees=5, bootstrap=False), GradientBoosting(numRounds=2, maxDepth=1)]
+)
 def test_a_class_of_the_top_thirty_values_is_learned(spark, learner):
     values = np.arange(20_000.0)
     table = table_of(spark, values[:, None], values >= 19_970)

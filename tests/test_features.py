@@ -76,4 +76,4 @@ def test_a_category_without_training_values_gets_no_slot_after_filling(spark):
     table = spark.range(4).selectExpr("double(id) AS x", "string(NULL) AS empty", "string(id % 2) AS kind")
     fitted = preparation(FeatureRoles(["x"], ["empty", "kind"]), fill=True).fit(table)
     assert fitted.stages[-1].settings.width == 3
-    assert set(map(tuple, fitted.transform(table).select("empty_slot", "kind_slot").collect())) == {(None, 1), (None, 2)}
+    assert set(rows(fitted.transform(table).select("empty_slot", "kind_slot"))) == {(None, 1), (None, 2)}

@@ -77,7 +77,8 @@ def test_the_model_reports_reproduce_the_training_run(spark, learnable_dir):
 
 def test_dates_are_read_in_the_named_layouts_only_and_typed_ones_need_none(spark):
     texts = ["2024-02-29", "2024-02-29 23:59:59", "29/02/2024", "20240229"]
-    wrong = ["2024-02-29 24:00:00", "29/02/2023", "00000229", "9/02/2024", " 20240229", "20240229\n", "٢٠٢٤0229", "", None]
+    wrong = ["2024-02-29 24:00:00", "29/02/2023", "00000229", "9/02/2024", " 20240229", "20240229\n"]
+    wrong += ["\u0662\u0660240229", "", None]
     dates = local_table(spark, zip(texts + wrong), "purchase_date string")
     leap_day, nothing = (2, 29, 3), (None, None, None)
 

@@ -38,7 +38,8 @@ def test_types_come_from_all_lines_and_rows_are_numbered_in_file_order(spark, tm
 
 def test_quoted_line_breaks_stay_in_their_field_wherever_the_file_is_split(spark, tmp_path):
     draw, text = random.Random(0), io.StringIO()
-    records = [["x" + "".join(draw.choices('a,"\n\n', k=draw.choice([1, 6, 150]))) for _ in range(2)] for _ in range(60)]
+    sizes = [draw.choices([1, 6, 150], k=2) for _ in range(60)]
+    records = [["x" + "".join(draw.choices('a,"\n\n', k=size)) for size in pair] for pair in sizes]
     csv.writer(text).writerows([["first\nname", "note"], *records, ["over", "full\n", "record"]])
     path = tmp_path / "in" / "a b+.csv"
     path.parent.mkdir()
