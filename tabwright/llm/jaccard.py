@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.values import column
 from tabwright.llm.shingles import Similarity, ordered_sets
 from tabwright.llm.support.components import connected_components, rename
-from tabwright.llm.support.frames import WorkingTables, prepare, with_group_minimum
+from tabwright.llm.support.frames import WorkingTables, broadcast_if_it_fits, prepare, with_group_minimum
 
 # The most postings of one n-gram that one piece of the candidate join holds.
 PIECE_POSTINGS = 1_000
@@ -87,10 +87,16 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row, with all its columns, of each of the ``jaccard_groups``: that with the least key."""
-    first = jaccard_groups(docs, similarity, key, text).where("doc_id = component_id")
-    rows = docs.select(column(key).cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    greatest = F.max_by("row", F.coalesce(F.col("row")[text], F.lit("")))
-    return rows.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
+    later = jaccard_groups(docs, similarity, key, text).where("doc_id != component_id").selectExpr("doc_id AS doc")
+    return _one_per_key(docs, key, text).join(broadcast_if_it_fits(later), "doc", "left_anti").select("row.*")
+
+
+def _one_per_key(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Each ``doc`` with its ``row``. Texts are shuffled only if some key does repeat."""
+    rows = docs.select(column(key).cast("long").alias("doc"), F.struct("*").alias("row")).where("doc IS NOT NULL")
+    if rows.groupBy("doc").count().where("count > 1").isEmpty():
+        return rows
+    return rows.groupBy("doc").agg(F.max_by("row", F.coalesce(F.col("row")[text], F.lit(""))).alias("row"))
 
 
 class _Join:
@@ -99,8 +105,8 @@ class _Join:
     def __init__(self, docs: DataFrame, similarity: Similarity, key: str, text: str):
         prepare(docs.sparkSession)
         self.similarity, self.tables = similarity, WorkingTables(docs.sparkSession, "jaccard")
-        texts = docs.select(column(key).cast("long").alias("doc"), column(text).cast("string").alias("text"))
-        self.members, self._sets = ordered_sets(texts.where("doc IS NOT NULL"), similarity, self.tables)
+        texts = _one_per_key(docs, key, text).select("doc", F.col("row")[text].cast("string").alias("text"))
+        self.members, self._sets = ordered_sets(texts, similarity, self.tables)
 
         # If an n-gram is the first that two sets share, their overlap is at most the ``rest`` from it on.
         needed = F.expr(f"(size * {similarity.percent} + 99) div 100")
@@ -115,19 +121,24 @@ class _Join:
     def open_lists(self, postings: DataFrame, attempt: int) -> DataFrame:
         """For each n-gram whose postings lie in several groups: its ``main`` group, the ``outsiders`` and a ``hub``.
 
-        The first hub is the set with the least of its own, which in a group of near copies is the
-        original. Later attempts draw one.
+        The smaller of two similar sets has their first common n-gram ``early``, so a list without
+        such a posting is closed. The first hub is the set with the least of its own, which in a
+        group of near copies is the original. Later attempts draw one.
         """
         priority = F.struct(F.col("oddness") if attempt == 0 else F.lit(0.0), F.xxhash64("doc", F.lit(attempt)))
         hub = F.struct(priority.alias("priority"), "doc", "size", "rest", "group")
-        per_group = postings.groupBy("rank", "group").agg(F.count("*").alias("n"), F.min(hub).alias("hub"))
+        early = self.similarity.reached(F.col("rest"), F.col("size"), F.col("size"))
+        per_group = postings.groupBy("rank", "group").agg(
+            F.count("*").alias("n"), F.min(hub).alias("hub"), F.max(early).alias("early")
+        )
         lists = per_group.groupBy("rank").agg(
             F.sum("n").alias("postings"),
             (F.sum("n") - F.max("n")).alias("outsiders"),
             F.max(F.struct("n", "group"))["group"].alias("main"),
             F.min("hub").alias("hub"),
+            F.max("early").alias("early"),
         )
-        return self.tables.store(lists.where("outsiders > 0"), "lists")
+        return self.tables.store(lists.where("outsiders > 0 AND early"), "lists")
 
     def hub_pairs(self, postings: DataFrame, lists: DataFrame) -> DataFrame:
         """Each set with the foremost hub that lies in another group and could be similar to it."""
@@ -149,17 +160,19 @@ class _Join:
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap in every fragment, sum the counts, and keep the similar pairs."""
+        pairs = self.tables.store(pairs, "pairs")
         partial = (
-            pairs.join(self._segments("a"), "a")
-            .join(self._segments("b"), ["b", "fragment"])
+            pairs.join(self._segments(pairs, "a"), "a")
+            .join(self._segments(pairs, "b"), ["b", "fragment"])
             .withColumn("overlap", F.size(F.array_intersect("a_ranks", "b_ranks")))
         )
         summed = partial.groupBy("a", "b", "a_size", "b_size").agg(F.sum("overlap").alias("overlap"))
         similar = self.similarity.reached(*map(F.col, ("overlap", "a_size", "b_size")))
         return self.tables.store(summed.where(similar), "links")
 
-    def _segments(self, side: str) -> DataFrame:
-        segments = self._sets.select("doc", "size", F.inline("segments"))
+    def _segments(self, pairs: DataFrame, side: str) -> DataFrame:
+        involved = broadcast_if_it_fits(pairs.select(F.col(side).alias("doc")).distinct())
+        segments = self._sets.join(involved, "doc", "left_semi").select("doc", "size", F.inline("segments"))
         return segments.toDF(side, f"{side}_size", "fragment", f"{side}_ranks")
 
     def _possible(self, one: str, other: str) -> Column:

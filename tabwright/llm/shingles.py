@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.support.exchange import MESSAGES, Exchange, spread
-from tabwright.llm.support.frames import WorkingTables, with_group_minimum
-from tabwright.llm.support.keys import fingerprint, groups, offsets_of, ranges, sum_by, sum_chunks
-from tabwright.llm.support.words import WHITE_SPACE, Words, cut, utf8
+from tabwright.llm.support.frames import WorkingTables, broadcast_if_it_fits, with_group_minimum
+from tabwright.llm.support.keys import Positions, fingerprint, groups, offsets_of, ranges, sum_by, sum_chunks
+from tabwright.llm.support.words import WHITE_SPACE, Words
 from tabwright.runtime import bounds
-from tabwright.runtime.arrays import run_starts
+from tabwright.runtime.arrays import run_starts, to_bytes
 
 # A rank is an n-gram's place in the global order: log2 of its frequency, then this many bits of its hash.
 _HASH_BITS = 57
@@ -60,29 +60,16 @@ class OrderedSets(NamedTuple):
 
 
 def ordered_sets(texts: DataFrame, similarity: Similarity, tables: WorkingTables) -> OrderedSets:
-    """Shingle and order ``texts`` (``doc``, ``text``). Of rows that share a doc, the greatest text counts."""
+    """Shingle and order ``texts``, which has a unique ``doc`` and its ``text``."""
     screened = tables.store(_screen(texts, similarity), "screened")
-
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, sizes = shingle(batch["text"], similarity.words)
-            sets = cut(keys, 8 * offsets_of(sizes)).cast(pa.binary())
-            digests = pa.array(map(xxhash.xxh3_128_digest, sets.to_pylist()), pa.binary())
-            yield pa.record_batch({"doc": batch["doc"], "size": sizes, "digest": digests, "keys": sets})
-
-    suspects = texts.join(screened.where("suspect"), "doc", "left_semi").groupBy("doc").agg(F.max("text").alias("text"))
-    sets = tables.store(suspects.mapInArrow(whole_sets, "doc long, size long, digest binary, keys binary"), "sets")
-    copies = with_group_minimum(sets.where("size > 0").drop("keys"), "digest", F.col("doc"), "representative", "doc")
-    copies = tables.store(copies.drop("digest"), "copies")
-    alone = screened.where("NOT suspect").drop("suspect").union(sets.where("size = 0").select("doc", "size"))
+    copies = with_group_minimum(screened.where("suspect"), "digest", F.col("doc"), "representative", spread_by="doc")
+    copies = tables.store(copies.select("doc", "size", "representative"), "copies")
+    members = copies.union(screened.where("NOT suspect").select("doc", "size", "doc"))
 
     representatives = copies.where("doc = representative")
     n_grams = representatives.agg(F.sum("size")).first()[0] or 0
-    distinct = sets.join(representatives, "doc", "left_semi").select("doc", "keys")
-    return OrderedSets(
-        copies.unionByName(alone.withColumn("representative", F.col("doc"))),
-        tables.store(_order(distinct, n_grams, similarity), "ordered"),
-    )
+    distinct = texts.join(broadcast_if_it_fits(representatives.select("doc")), "doc", "left_semi")
+    return OrderedSets(members, tables.store(_order(distinct, n_grams, similarity), "ordered"))
 
 
 def shingle(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +91,7 @@ def shingle(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``doc``, its ``size``, and whether it is a ``suspect``: one that shares enough n-grams with the corpus.
+    """Each ``doc``, its set's ``size`` and ``digest``, and whether it shares enough n-grams to be a ``suspect``.
 
     N-grams travel as short tags. Two that collide look shared, which can only add suspects. A batch
     sends each n-gram once, so a frequent one burdens no shard.
@@ -115,9 +102,8 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     doc_shards = max(bounds.task_count(spark, rows, bounds.ROWS_PER_TASK), gram_shards // 8)
     exchange = Exchange.between(gram_shards + doc_shards)
 
-    def tally(doc: np.ndarray, copies, size, own) -> pa.RecordBatch:
-        records = np.stack(np.broadcast_arrays(doc, copies, size, own))
-        return exchange.send(gram_shards + spread(doc, doc_shards), records)
+    def to_documents(records: np.ndarray) -> pa.RecordBatch:
+        return exchange.send(gram_shards + spread(records[0], doc_shards), records)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,40 +111,47 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
             numbers, one = groups(keys)
             records = np.stack([keys[one] & 0x7FFFFFFF, np.repeat(docs, sizes)[one], np.bincount(numbers)])
             yield exchange.send(spread(keys[one], gram_shards), records)
-            yield tally(docs, 1, sizes, 0)
+            digests = b"".join(map(xxhash.xxh3_128_digest, np.split(keys, np.cumsum(sizes)[:-1])))
+            yield to_documents(np.vstack([docs, sizes, np.frombuffer(digests, np.int64).reshape(-1, 2).T]))
 
     def count_own(shard: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         if shard >= gram_shards:
-            yield from (tally(*chunk) for chunk in chunks)
+            yield from map(to_documents, chunks)
             return
         seen = np.empty((3, 0), np.int64)
         for chunk in chunks:
             tag, doc, count = np.concatenate([seen, chunk], axis=1)
             numbers, one = groups(tag)
             seen = np.stack([tag[one], doc[one], np.bincount(numbers, count).astype(np.int64)])
-        docs, own = np.unique(seen[1, seen[2] == 1], return_counts=True)
-        yield tally(docs, 0, 0, own)
+        yield to_documents(np.stack(np.unique(seen[1, seen[2] == 1], return_counts=True)))
 
     def judge(_: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        doc, copies, size, own = sum_chunks(chunks, columns=4, keys=1)
-        suspect = (size > 0) & ((copies > 1) | similarity.reachable(size - own, size))
-        yield pa.record_batch({"doc": doc, "size": size, "suspect": suspect})
+        counted, described = np.empty((2, 0), np.int64), []
+        for chunk in chunks:
+            if len(chunk) == len(counted):
+                counted = sum_by(np.hstack([counted, chunk]), keys=1)
+            else:
+                described.append(chunk)
+        doc, size, *digest = np.hstack(described)
+        own = np.append(counted[1], 0)[Positions(counted[0]).of(doc)]
+        digests = to_bytes(np.column_stack(digest))
+        suspect = (size > 0) & similarity.reachable(size - own, size)
+        yield pa.record_batch({"doc": doc, "size": size, "digest": digests, "suspect": suspect})
 
     tallies = exchange.receive(texts.mapInArrow(post, MESSAGES), count_own)
-    return exchange.receive(tallies, judge, "doc long, size long, suspect boolean")
+    return exchange.receive(tallies, judge, "doc long, size long, digest binary, suspect boolean")
 
 
-def _order(sets: DataFrame, n_grams: int, similarity: Similarity) -> DataFrame:
+def _order(texts: DataFrame, n_grams: int, similarity: Similarity) -> DataFrame:
     """Each block of sets asks once for the frequency of each of its n-grams, and sorts its sets by the answers."""
-    blocks = bounds.task_count(sets.sparkSession, n_grams, bounds.ROWS_PER_TASK // 2)
+    blocks = bounds.task_count(texts.sparkSession, n_grams, bounds.ROWS_PER_TASK // 2)
     exchange = Exchange.between(blocks)
-    sets = sets.withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(blocks)))
+    sets = texts.withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(blocks)))
     sets = sets.repartition(blocks, "block").sortWithinPartitions("block")
 
     def postings(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        data, offsets = utf8(batch["keys"])
-        sizes = np.diff(offsets) // 8
-        return data.view(np.int64), *(np.repeat(batch[name].to_numpy(), sizes) for name in ("doc", "block"))
+        keys, sizes = shingle(batch["text"], similarity.words)
+        return keys, *(np.repeat(batch[name].to_numpy(), sizes) for name in ("doc", "block"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, _, block in map(postings, batches):

@@ -127,7 +127,7 @@ def _unpack(messages: list[bytes]) -> np.ndarray:
 
 
 def _chunks(messages: Iterable[bytes | None]) -> Iterator[np.ndarray]:
-    """A null message holds no records. On their way to a range of shards, records may differ in width."""
+    """A null message holds no records. Records of different widths come in different chunks."""
     by_width, size = defaultdict(list), 0
     for message in filter(None, messages):
         columns, count = _SHAPE.unpack_from(message)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.values import column
-from tabwright.runtime import storage
+from tabwright.runtime import bounds, storage
 from tabwright.runtime.session import ship_package
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -60,6 +60,11 @@ class WorkingTables:
         return stored(df, f"{self._folder}/{next(self._numbers):03d}-{name}")
 
 
+def broadcast_if_it_fits(ids: DataFrame) -> DataFrame:
+    """A list of ids, marked for broadcast if its measured size allows, which spares the other side its shuffle."""
+    return F.broadcast(ids) if bounds.fits_broadcast(bounds.measured_bytes(ids)) else ids
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
