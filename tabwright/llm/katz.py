@@ -31,10 +31,12 @@ from tabwright.llm.support.frames import WorkingTables, prepare, releasing_shuff
 from tabwright.llm.support.keys import fingerprint, groups, sum_by, sum_chunks
 from tabwright.llm.support.words import WHITE_SPACE, Words
 from tabwright.runtime import bounds
+from tabwright.runtime.arrays import run_starts
 
 _PIECES_PER_SHARD = 8
 _NULL_ID = np.iinfo(np.int64).min
-_TOTALS = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+# What is summed per document. A record carries as many of these as it needs, as doubles.
+_TOTALS = {"score": "double", "base_score": "double", "n_known": "long", "n_tokens": "long"}
 
 
 @dataclass(frozen=True)
@@ -123,9 +125,9 @@ class _Scorer:
         messages = rows.mapInArrow(self._start, MESSAGES)
         for _ in range(self._order):
             messages = self._exchange.receive(messages, self._step, divisible=True)
-        schema = ", ".join(f"{name} {kind}" for name, kind in _TOTALS.items())
+        schema = "doc_id long, " + ", ".join(f"{name} double" for name in _TOTALS)
         parts = self._exchange.receive(messages, self._finish, schema, divisible=True)
-        return parts.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
+        return parts.groupBy("doc_id").agg(*[F.sum(name).cast(_TOTALS[name]).alias(name) for name in reversed(_TOTALS)])
 
     def _start(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layout = self._layout.value
@@ -137,41 +139,47 @@ class _Scorer:
             frequent = (word >= 0) & (word < len(frequent_base))
             yield self._ask(self._order + 1, docs[row[~frequent]], grams[-1:, ~frequent])
             row, word = row[frequent], word[frequent]
-            known = np.bincount(row, layout.frequent_counts[word] > 0, len(docs))
-            yield self._add(docs, n_tokens, known, np.bincount(row, frequent_base[word], len(docs)))
+            base, known = (np.bincount(row, of[word], len(docs)) for of in (frequent_base, layout.frequent_counts > 0))
+            yield self._add(docs, np.zeros(len(docs)), base, known, n_tokens)
 
     def _step(self, address: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         level, shard = divmod(address, self._shards)
         if level == 0:
-            totals = sum_chunks(chunks, columns=5, keys=1, floats=2)
-            yield self._exchange.send(np.full(totals.shape[1], address), totals)
+            yield from (self._exchange.send(np.full(sums.shape[1], address), sums) for sums in self._summed(chunks))
             return
         table = Shard(self._layout.value, level if level <= self._order else 1, shard)
         for chunk in chunks:
             doc, grams = chunk[0], chunk[1:]
             if level > self._order:
                 counts = table.counts(grams)
-                yield self._add(doc, known=counts > 0, base=self._base(counts))
+                yield self._add(doc, np.zeros(len(doc)), self._base(counts), counts > 0)
                 continue
             seen, factors = table.factors(grams)
-            yield self._add(doc, score=np.log10(factors))
+            yield self._add(doc, np.log10(factors))
             if level > 1:
                 yield self._ask(level - 1, doc[~seen], grams[1:, ~seen])
 
     def _finish(self, _: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        totals = sum_chunks(chunks, columns=5, keys=1, floats=2)
-        yield pa.record_batch([*totals[:3], *totals[3:].view(np.float64)], list(_TOTALS))
+        for sums in self._summed(chunks):
+            doc, *totals = np.pad(sums, [(0, 1 + len(_TOTALS) - len(sums)), (0, 0)])
+            yield pa.record_batch([doc, *(total.view(np.float64) for total in totals)], ["doc_id", *_TOTALS])
+
+    @staticmethod
+    def _summed(chunks: Iterator[np.ndarray]) -> list[np.ndarray]:
+        by_width = {}
+        for chunk in chunks:
+            both = np.hstack([by_width.get(len(chunk), chunk[:, :0]), chunk])
+            by_width[len(chunk)] = sum_by(both, keys=1, floats=len(chunk) - 1)
+        return list(by_width.values())
 
     def _ask(self, level: int, doc: np.ndarray, grams: np.ndarray) -> pa.RecordBatch:
         return self._exchange.send(level * self._shards + self._layout.value.shard_of(grams), np.vstack([doc, grams]))
 
-    def _add(self, doc: np.ndarray, tokens=None, known=None, base=None, score=None) -> pa.RecordBatch:
-        numbers, one = groups(doc)
-        totals = np.zeros((5, len(one)), np.int64)
-        totals[0] = doc[one]
-        for line, amounts in zip([*totals[1:3], *totals[3:].view(np.float64)], (tokens, known, base, score)):
-            if amounts is not None:
-                line[:] = np.bincount(numbers, amounts)
+    def _add(self, doc: np.ndarray, *amounts: np.ndarray) -> pa.RecordBatch:
+        """A document's tokens travel side by side, so their amounts are summed before they leave."""
+        starts = run_starts(doc)
+        sums = [np.add.reduceat(values, starts, dtype=np.float64).view(np.int64) for values in amounts]
+        totals = np.stack([doc[starts], *sums])
         return self._exchange.send(spread(totals[0], math.ceil(self._shards / _PIECES_PER_SHARD)), totals)
 
     def _base(self, counts: np.ndarray) -> np.ndarray:

@@ -7,6 +7,9 @@
 An n-gram lies in the shard of its context, so one visit yields its probability or else the backoff
 weight. A heavy context, one too frequent for a shard, is split by its following word; its
 denominator and weight are in the summary.
+
+The columns are stored split into byte streams. To query them with Spark, set
+``spark.sql.parquet.enableVectorizedReader`` to false, since that reader lacks this encoding.
 """
 
 import io

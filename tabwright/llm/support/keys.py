@@ -11,26 +11,29 @@ import pandas as pd
 # The increment and the multipliers of the SplitMix64 generator.
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# Few enough to stay in the processor's cache between steps.
+_CACHED_ROWS = 1 << 14
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A well-spread hash of each ``int64``. Different values never collide."""
-    mixed = values.view(np.uint64) + _INCREMENT
-    mixed ^= mixed >> np.uint64(30)
-    mixed *= _MULTIPLIERS[0]
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= _MULTIPLIERS[1]
-    mixed ^= mixed >> np.uint64(31)
-    return mixed.view(np.int64)
+    return fingerprint(values[None])
 
 
 def fingerprint(rows: np.ndarray) -> np.ndarray:
     """One 64-bit hash of all columns of each row."""
-    hashes = np.zeros(rows.shape[1], np.int64)
-    for values in rows:
-        hashes ^= values
-        hashes = mix(hashes)
-    return hashes
+    hashes = np.zeros(rows.shape[1], np.uint64)
+    for start in range(0, len(hashes), _CACHED_ROWS):
+        mixed = hashes[start : start + _CACHED_ROWS]
+        for values in rows[:, start : start + _CACHED_ROWS]:
+            mixed ^= values.view(np.uint64)
+            mixed += _INCREMENT
+            mixed ^= mixed >> 30
+            mixed *= _MULTIPLIERS[0]
+            mixed ^= mixed >> 27
+            mixed *= _MULTIPLIERS[1]
+            mixed ^= mixed >> 31
+    return hashes.view(np.int64)
 
 
 class Positions:
