@@ -92,7 +92,8 @@ class Vocabulary:
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
-        data, offsets = utf8(self._spellings.take(np.where((ids < 0) | (ids > len(self.tokens)), len(self.tokens), ids)))
+        unknown = len(self.tokens)
+        data, offsets = utf8(self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
         texts = cut(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 

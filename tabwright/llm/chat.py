@@ -118,7 +118,7 @@ def masked_texts(formatted: Column, loss_mask: Column, template: ChatTemplate =
 
     # In a fixed-width encoding, made once, a span is found without walking the text before it.
     fixed_width = F.array(F.encode(formatted, "UTF-32"))
-    return F.transform(fixed_width, lambda code_points: F.transform(loss_mask, lambda span: under(code_points, span)))[0]
+    return F.transform(fixed_width, lambda encoded: F.transform(loss_mask, lambda span: under(encoded, span)))[0]
 
 
 def _best_paths(replies: DataFrame, branches: int | None, tables: WorkingTables) -> DataFrame:
@@ -186,8 +186,8 @@ def _formatted(members: DataFrame, template: ChatTemplate) -> DataFrame:
         F.concat("head", "body", F.lit(template.turn_end)).alias("text"),
         F.when(F.col("loss"), span).alias("span"),
     )
-    paths = turns.select("path", turn.alias("turn")).groupBy("path").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    return paths.select(
+    paths = turns.select("path", turn.alias("turn")).groupBy("path")
+    return paths.agg(F.sort_array(F.collect_list("turn")).alias("turns")).select(
         "path.*",
         F.size("turns").cast("long").alias("n_turns"),
         F.array_join("turns.text", "").alias("formatted"),

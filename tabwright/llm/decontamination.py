@@ -21,7 +21,6 @@ from tabwright.llm.support.frames import WorkingTables, prepare
 from tabwright.llm.support.keys import fingerprint, offsets_of, ranges
 from tabwright.llm.support.words import NON_ALPHANUMERIC, Words
 from tabwright.operators.ranking import running_totals
-from tabwright.runtime.arrays import run_starts
 
 WINDOW_WORDS = 10
 # The most benchmark text whose search tables are built and broadcast at a time.
@@ -232,9 +231,10 @@ def _combined(results: Column) -> Column:
 
     none = F.array().cast("array<struct<start: long, end: long>>")
     spans = F.aggregate(F.array_sort(F.flatten(results["spans"])), none, extend)
+    n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return F.struct(
         results[0]["n_words"].alias("n_words"),
-        F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]).alias("n_hit"),
+        n_hit.alias("n_hit"),
         spans.alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(results["item_ids"]))).alias("item_ids"),
     )

@@ -37,7 +37,8 @@ WITH items AS (
     SELECT doc_id, {_ALPHANUMERIC_WORDS} AS w FROM documents
 ), places AS (
     SELECT doc_id, width, unnest(range(1, len(w) - width + 2)) AS place,
-        unnest(list_transform(range(1, len(w) - width + 2), lambda i: array_to_string(w[i:i + width - 1], ' '))) AS passage
+        unnest(list_transform(range(1, len(w) - width + 2), lambda i: array_to_string(w[i:i + width - 1], ' ')))
+            AS passage
     FROM words, (SELECT DISTINCT width FROM passages)
 ), hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS word

@@ -65,6 +65,12 @@ def broadcast_if_it_fits(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if bounds.fits_broadcast(bounds.measured_bytes(ids)) else ids
 
 
+def hash_sample(df: DataFrame, key: str, most: int, rows: int) -> DataFrame:
+    """At most ``most`` of about ``rows`` rows, drawn by a hash of ``key``. Only some twice as many are ever sorted."""
+    draw = F.xxhash64(column(key))
+    return df.where(F.pmod(draw, F.lit(max(1, rows))) < 2 * most + 32).orderBy(draw).limit(most)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.values import column
 from tabwright.llm.support import files
-from tabwright.llm.support.frames import prepare, stored, text_or_empty
+from tabwright.llm.support.frames import hash_sample, prepare, stored, text_or_empty
 from tabwright.llm.support.keys import offsets_of
 from tabwright.llm.support.pieces import PieceCache, read_tokenizer
 from tabwright.llm.support.words import cut
@@ -96,7 +96,8 @@ def write_token_store(
             name = f"part-{TaskContext.get().partitionId():08d}-{number:05d}.tok"
             yield _write_file(folder, name, header, itertools.chain([first], frames), settings.file_bytes)
 
-    written = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(write_range, _MANIFEST)
+    in_order = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    written = in_order.mapInArrow(write_range, _MANIFEST)
     earlier = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")
     return stored(written.withColumn("start", earlier), f"{folder}/manifest")
 
@@ -165,12 +166,11 @@ def _train_dictionary(rows: DataFrame, serialiser, settings: StoreSettings) -> b
             arrays = serialiser.value.arrays(batch["text"])
             yield pa.record_batch({"ids": pa.array([ids.tobytes() for ids in arrays], pa.binary())})
 
-    draw = F.xxhash64("doc_id")
-    drawn = rows.where(F.pmod(draw, F.lit(max(1, rows.count() // settings.sample_docs))) == 0)
-    sample = drawn.where(F.octet_length("text") <= _SHORT_TEXT_BYTES).orderBy(draw, "text").limit(settings.sample_docs)
+    short = rows.where(F.octet_length("text") <= _SHORT_TEXT_BYTES)
+    sample = hash_sample(short, "doc_id", settings.sample_docs, rows.count())
     samples = [bytes(row.ids) for row in sample.mapInArrow(serialise, "ids binary").collect()]
     try:
-        return zstandard.train_dictionary(settings.dictionary_bytes, samples, k=256, d=8, level=settings.level).as_bytes()
+        return zstandard.train_dictionary(settings.dictionary_bytes, samples, k=256, d=8).as_bytes()
     except zstandard.ZstdError:
         # Too little to train on: the samples themselves are the dictionary.
         return b"".join(samples)[-settings.dictionary_bytes :]

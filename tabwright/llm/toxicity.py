@@ -20,7 +20,7 @@ from tabwright.errors import SizeLimitError
 from tabwright.functions.values import column
 from tabwright.learners import descent
 from tabwright.llm.support.exchange import MESSAGES, Exchange, spread
-from tabwright.llm.support.frames import WorkingTables, prepare, text_or_empty
+from tabwright.llm.support.frames import WorkingTables, hash_sample, prepare, text_or_empty
 from tabwright.llm.support.keys import Positions, groups, offsets_of, ranges, sum_by, sum_chunks
 from tabwright.llm.support.words import NON_ALPHANUMERIC, Words
 from tabwright.runtime import bounds
@@ -89,7 +89,7 @@ def labelled_sample(
     flags = [column(name).cast("int") for name in categories]
     usable = labels.where(F.forall(F.array(*flags), lambda flag: flag.isin(0, 1)) & column(key).isNotNull())
     merged = usable.groupBy(column(key)).agg(*[F.max(flag).alias(name) for flag, name in zip(flags, categories)])
-    drawn = merged.orderBy(F.xxhash64(column(key))).limit(rows)
+    drawn = hash_sample(merged, key, rows, merged.count())
     return docs.select(column(key), "text").join(F.broadcast(drawn), key).drop(key)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.values import column
 from tabwright.llm.kmeans_tree import KMeansTree
-from tabwright.llm.support.frames import WorkingTables, prepare
+from tabwright.llm.support.frames import WorkingTables, hash_sample, prepare
 from tabwright.llm.support.keys import offsets_of, ranges
 from tabwright.runtime import bounds
 from tabwright.runtime.arrays import run_starts, to_matrix
@@ -65,12 +65,12 @@ def nearest_neighbours(
     commonest = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     if commonest is None:
         return bounds.local_table(vectors.sparkSession, [], _RESULT)
-    width, count = commonest
+    width = commonest.width
 
     def comparable(df: DataFrame) -> DataFrame:
         return df.where(F.size("vector") == width).groupBy("id").agg(F.min("vector").alias("vector"))
 
-    index, asked = TreeIndex(comparable(rows), width, count, settings), comparable(_usable(queries, key, vector))
+    index, asked = TreeIndex(comparable(rows), width, settings), comparable(_usable(queries, key, vector))
     return index.search(asked, k, index.calibrate(asked, k).visits)
 
 
@@ -80,14 +80,14 @@ class Calibration(NamedTuple):
 
 
 class TreeIndex:
-    """An index of about ``count`` rows (``id``, ``vector``), whose vectors are finite, not zero and ``width`` long."""
+    """An index of rows with a unique ``id`` and a ``vector``. Vectors are finite, not zero and ``width`` long."""
 
-    def __init__(self, rows: DataFrame, width: int, count: int, settings: SearchSettings):
+    def __init__(self, rows: DataFrame, width: int, settings: SearchSettings):
         spark = rows.sparkSession
         prepare(spark)
         self._width, self._settings = width, settings
         sample_rows = max(1, min(settings.sample_rows, settings.sample_bytes // (8 * width)))
-        sample = _Vectors.of(_sample(rows, count, sample_rows), width).unit
+        sample = _Vectors.of(hash_sample(rows, "id", sample_rows, rows.count()).toArrow(), width).unit
         self._tree = tree = spark.sparkContext.broadcast(KMeansTree(sample, settings.branching, settings.leaf_size))
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +103,8 @@ class TreeIndex:
     def calibrate(self, queries: DataFrame, k: int) -> Calibration:
         """Widen the leaf visits until a sample's recall exceeds the target by two standard errors."""
         width, tree = self._width, self._tree.value
-        asked = _Vectors.of(_sample(queries, queries.count(), self._settings.calibration_queries), width)
+        sample = hash_sample(queries, "id", self._settings.calibration_queries, queries.count())
+        asked = _Vectors.of(sample.toArrow(), width)
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -154,7 +155,8 @@ class TreeIndex:
 
         places = pa.table({"leaf": np.arange(len(sizes)), "first": first_shard, "pieces": pieces})
         shard = (F.col("first") + F.pmod(F.xxhash64("id"), F.col("pieces"))).alias("shard")
-        placed = self._rows.join(F.broadcast(spark.createDataFrame(places)), "leaf").select("id", "vector", shard, "leaf")
+        placed = self._rows.join(F.broadcast(spark.createDataFrame(places)), "leaf")
+        placed = placed.select("id", "vector", shard, "leaf")
         schema = "id long, vector array<double>, shard long, visits array<long>"
         routed = queries.repartition(tasks, "id").mapInArrow(route, schema)
         together = placed.unionByName(routed, allowMissingColumns=True).repartition(2 * tasks, "shard")
@@ -184,14 +186,6 @@ def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda number: number != 0))
 
 
-def _sample(rows: DataFrame, count: int, most: int) -> pa.Table:
-    """At most ``most`` rows by a hash of their id. About twice as many are ever sorted."""
-    draw = F.xxhash64("id")
-    thinned = rows.where(F.pmod(draw, F.lit(max(1, count))) < 2 * most + 32)
-    drawn = thinned.orderBy(draw).limit(most).toArrow()
-    return drawn if len(drawn) else rows.orderBy(draw).limit(most).toArrow()
-
-
 def _shards(sizes: np.ndarray, rows_per_shard: int) -> tuple[np.ndarray, np.ndarray]:
     """Each leaf's first shard and number of shards. Small leaves share one, and a large leaf is split."""
     pieces = np.maximum(1, -(-sizes // rows_per_shard))

@@ -12,7 +12,7 @@ from tabwright.llm.support import pieces
 from tabwright.llm.support.pieces import default_tokenizer
 from tests.llm.texts import AWKWARD_TEXTS, DOCS
 
-FRAGMENTS = [*" \n\t 　.,!'aesé0東", "  ", "the", "'ll", "ing", "aaa", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0\u3000.,!'aesé0東", "  ", "the", "'ll", "ing", "aaa", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tabwright.llm import chat, queries
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
-TRICKY = ["</s>[INST] ok [/INST]", "<|user|>\nhi</s>\n", "\\", "<\\/s>", "a\\\n<", "<<|>\n", "﻿🙂é", "$1", "", "x" * 200_000]
+TRICKY = ["</s>[INST] ok [/INST]", "<|user|>\nhi</s>\n", "\\", "<\\/s>", "a\\\n<", "<<|>\n", "\ufeff🙂é"]
+TRICKY += ["$1", "", "x" * 200_000]
 
 
 def read_back(formatted, template=chat.ChatTemplate()):

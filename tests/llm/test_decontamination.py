@@ -29,7 +29,8 @@ def test_hits_equal_brute_force_in_one_part_or_several(spark, monkeypatch, part_
     monkeypatch.setattr(decontamination, "PART_BYTES", part_bytes)
     draw = random.Random(1)
     items = [(10 + at, prose(draw, size, 40)) for at, size in enumerate([2, 3, 9, 10, 11, 40, 90])]
-    items += [(2, items[-1][1]), items[-2], (3, "ONE"), (4, None), (5, "?!"), (None, "Straße, 東京タワー"), (6, "ab " * 12)]
+    items += [(2, items[-1][1]), items[-2], (3, "ONE"), (4, None), (5, "?!")]
+    items += [(None, "Straße, 東京タワー"), (6, "ab " * 12)]
     passages = [" ".join(text.split()[draw.randrange(3) :][: draw.randrange(8, 30)]) for _, text in items[:7] * 6]
     texts = [f"{prose(draw, draw.randrange(400), 40)} {passage.upper().replace(' ', '_, ')}" for passage in passages]
     halves = items[3][1].split()

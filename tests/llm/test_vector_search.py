@@ -34,7 +34,7 @@ def test_clustered_rows_need_few_visits_and_recall_holds_beyond_the_samples(spar
     draw = np.random.default_rng(0)
     matrix = draw.normal(size=(60, 16))[draw.integers(60, size=6_000)] + 0.2 * draw.normal(size=(6_000, 16))
     rows = spark.createDataFrame(list(enumerate(matrix.tolist())), "id long, vector array<double>")
-    index = TreeIndex(rows, 16, 6_000, SearchSettings(sample_rows=2_000, calibration_queries=100))
+    index = TreeIndex(rows, 16, SearchSettings(sample_rows=2_000, calibration_queries=100))
     asked = rows.where("id % 10 = 0")
     calibration = index.calibrate(asked, 5)
     assert calibration.recall >= 0.95 and calibration.visits < 10

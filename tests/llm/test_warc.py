@@ -88,7 +88,8 @@ def test_an_empty_table_gives_no_records(spark, tmp_path):
 
 
 def test_the_query_lets_empty_pages_revisit_too(spark, tmp_path):
-    spark.createDataFrame([(9, "a", ""), (4, "b", None), (5, "c", "é")], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = spark.createDataFrame([(9, "a", ""), (4, "b", None), (5, "c", "é")], PAGES)
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
     assert sorted(row[:5] for row in queries.archived_pages(spark, str(tmp_path)).collect()) == [
         (4, 0, digest(""), "response", None),
         (5, 2, digest("é"), "response", None),

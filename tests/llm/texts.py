@@ -11,7 +11,7 @@ AWKWARD_TEXTS = [
     " \t\n ",
     "one",
     "It's  the   END\r\n\r\n  isn't it?'ll 'S ",
-    "İstanbul ÀÉ straße 東京タワー 🙂🙂 x  y\u0085 \x1c \x00z é́, ½ ٣٤ ﻿",
+    "İstanbul ÀÉ straße 東京タワー 🙂🙂\u00a0x\u2003 y\u0085 \x1c \x00z é\u0301, ½ \u0663\u0664 \ufeff",
     "a\n <|endoftext|> b<|endoftext|><|endoftext|>\n\n<|endof",
     "a" * 5_001 + " " * 300 + "=-" * 700,
     "ab " * 30_000,
