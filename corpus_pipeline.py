@@ -6,12 +6,16 @@ A null or empty text passes every stage and ends with no ids, repeated rows end
 table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm import bpe, decontamination, jaccard, queries
 from tabwright.llm.support.frames import WorkingTables
 from tabwright.llm.support.pieces import default_tokenizer
+from tabwright.runtime.session import session_builder
+from tabwright.sources.sinks import write_table
 from tabwright.sources.tables import read_table
 
 
@@ -61,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = tables.store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where to write the table of token ids")
+    given = parser.parse_args()
+    write_table(run(session_builder("corpus-pipeline").getOrCreate(), given.tables), given.output)
+
+
+if __name__ == "__main__":
+    main()
