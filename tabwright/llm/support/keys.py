@@ -26,7 +26,7 @@ def fingerprint(rows: np.ndarray) -> np.ndarray:
     for start in range(0, len(hashes), _CACHED_ROWS):
         mixed = hashes[start : start + _CACHED_ROWS]
         for values in rows[:, start : start + _CACHED_ROWS]:
-            mixed ^= values.view(np.uint64)
+            mixed ^= values.astype(np.int64, copy=False).view(np.uint64)
             mixed += _INCREMENT
             mixed ^= mixed >> 30
             mixed *= _MULTIPLIERS[0]
