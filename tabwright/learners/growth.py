@@ -1,12 +1,13 @@
 """Grow many trees on distributed rows, in the manner of PLANET (Panda et al., 2009).
 
 Nodes are split a level at a time. Each pass tallies every block, shuffles the tallies by node and
-collects only the chosen cuts, so the rows stay where they are. A tree of limited depth is grown
-entirely in this way.
+collects only the chosen cuts, so the rows stay where they are. Trees of limited depth are grown in
+this way until all their open nodes together hold less than one copy of the table.
 
 A tree that may be deeper than ``TALLIED_DEPTH`` grows with the data and cannot be held in one
 process. Once one of its nodes is small, that node's rows are shuffled to a task that finishes the
-subtree and stores it. A node of identical rows never gets small and simply ends as a leaf.
+subtree and stores it, as are those last nodes of the other trees. A node of identical rows never
+gets small and simply ends as a leaf.
 """
 
 import math
@@ -78,7 +79,7 @@ def node_bytes(classes: int) -> int:
 def _grow_crown(
     blocks: Blocks, rules: Rules, trees: np.ndarray, row_count: int, subtree_rows: int
 ) -> tuple[Nodes, Frontier]:
-    """Split nodes by passes over all blocks until only small ones of deep trees are open, and give those too."""
+    """Split nodes by passes over all blocks until only those for the subtree tasks are open, and give those too."""
     # Until the first pass has counted them, the roots are taken to have all rows.
     crown = Nodes.leaves(trees, np.zeros_like(trees), np.full((len(trees), len(rules.class_weights) + 1), row_count))
     frontier = Frontier(np.arange(len(trees)), rules.trees.seed[trees], np.zeros_like(trees))
@@ -90,10 +91,11 @@ def _grow_crown(
         crown, opened, _ = splits.advance(rules, crown, now, _find_cuts(blocks, rules, crown, now))
         if len(crown.tree) > MAX_CROWN_NODES:
             raise SizeLimitError(f"The top of the trees has over {MAX_CROWN_NODES} nodes: limit their depth.")
-        is_deep = rules.trees.max_depth[crown.tree[opened.node]] > TALLIED_DEPTH
-        is_small = is_deep & (crown.rows[opened.node] <= subtree_rows)
-        small.append(take(opened, np.flatnonzero(is_small)))
-        frontier = concat([later, take(opened, np.flatnonzero(~is_small))])
+        frontier = concat([later, opened])
+        rows, is_deep = crown.rows[frontier.node], rules.trees.max_depth[crown.tree[frontier.node]] > TALLIED_DEPTH
+        leaves_crown = (rows <= subtree_rows) & (is_deep | (rows[~is_deep].sum() < row_count))
+        small.append(take(frontier, np.flatnonzero(leaves_crown)))
+        frontier = take(frontier, np.flatnonzero(~leaves_crown))
     return crown, _in_tree_order(crown, concat(small))
 
 

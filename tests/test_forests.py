@@ -99,7 +99,7 @@ def test_a_forest_is_the_same_however_its_work_is_divided(table, learner, monkey
     np.testing.assert_allclose(probabilities(reloaded, table), expected, atol=1e-11)
 
 
-def test_rows_stay_in_place_for_limited_depth_and_no_task_gets_all_of_them_otherwise(table, monkeypatch):
+def test_limited_depth_shuffles_less_than_one_copy_and_no_task_ever_gets_all_rows(table, monkeypatch):
     sent, flat_map = [], blocks.Blocks.flat_map
 
     def recording(self, function, schema):
@@ -108,10 +108,10 @@ def test_rows_stay_in_place_for_limited_depth_and_no_task_gets_all_of_them_other
         return scattered
 
     monkeypatch.setattr(blocks.Blocks, "flat_map", recording)
-    RandomForest(numTrees=5, maxDepth=6).fit(table)
-    assert sent == []
-    unlimited = RandomForest(numTrees=5, bootstrap=False, maxBins=16).fit(table)
     row_bytes = 8 * MATRIX.shape[1] + 10
+    RandomForest(numTrees=20, maxDepth=6).fit(table)
+    assert sum(batch.size for batch in sent) < row_bytes * len(LABELS)
+    unlimited = RandomForest(numTrees=5, bootstrap=False, maxBins=16).fit(table)
     assert 0 < max(batch.size for batch in sent) <= row_bytes * len(LABELS) / 2
     assert (probabilities(unlimited, table).argmax(axis=1) == LABELS).all()
 
