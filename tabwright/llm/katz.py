@@ -26,7 +26,7 @@ from tabwright.errors import SizeLimitError
 from tabwright.functions.values import column
 from tabwright.llm.ngram_tables import BOUNDARY, Layout, Order, Shard
 from tabwright.llm.support import files
-from tabwright.llm.support.exchange import MESSAGES, Exchange, spread
+from tabwright.llm.support.exchange import MESSAGES, Exchange, spread, tasks_for
 from tabwright.llm.support.frames import WorkingTables, prepare, releasing_shuffles
 from tabwright.llm.support.keys import fingerprint, groups, sum_by, sum_chunks
 from tabwright.llm.support.words import WHITE_SPACE, Words
@@ -34,6 +34,7 @@ from tabwright.runtime import bounds
 from tabwright.runtime.arrays import run_starts
 
 _PIECES_PER_SHARD = 8
+_TOKEN_SHARDS_PER_TOTAL_SHARD = 4
 _NULL_ID = np.iinfo(np.int64).min
 # What is summed per document. A record carries as many of these as it needs, as doubles.
 _TOTALS = {"score": "double", "base_score": "double", "n_known": "long", "n_tokens": "long"}
@@ -119,6 +120,7 @@ class _Scorer:
     def __init__(self, spark: SparkSession, layout: Layout):
         self._layout = spark.sparkContext.broadcast(layout)
         self._order, self._shards = len(layout.orders), layout.shards
+        self._total_shards = math.ceil(layout.shards / _TOKEN_SHARDS_PER_TOTAL_SHARD)
         self._exchange = Exchange.between((self._order + 2) * layout.shards)
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -126,8 +128,8 @@ class _Scorer:
         for _ in range(self._order):
             messages = self._exchange.receive(messages, self._step, divisible=True)
         schema = "doc_id long, " + ", ".join(f"{name} double" for name in _TOTALS)
-        parts = self._exchange.receive(messages, self._finish, schema, divisible=True)
-        return parts.groupBy("doc_id").agg(*[F.sum(name).cast(_TOTALS[name]).alias(name) for name in reversed(_TOTALS)])
+        totals = self._exchange.receive(messages, self._finish, schema, always=range(self._total_shards))
+        return totals.select("doc_id", *[F.col(name).cast(_TOTALS[name]) for name in reversed(_TOTALS)])
 
     def _start(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layout = self._layout.value
@@ -145,7 +147,8 @@ class _Scorer:
     def _step(self, address: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         level, shard = divmod(address, self._shards)
         if level == 0:
-            yield from (self._exchange.send(np.full(sums.shape[1], address), sums) for sums in self._summed(chunks))
+            totals = self._summed(chunks)
+            yield self._exchange.send(np.full(totals.shape[1], address), totals)
             return
         table = Shard(self._layout.value, level if level <= self._order else 1, shard)
         for chunk in chunks:
@@ -160,17 +163,14 @@ class _Scorer:
                 yield self._ask(level - 1, doc[~seen], grams[1:, ~seen])
 
     def _finish(self, _: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for sums in self._summed(chunks):
-            doc, *totals = np.pad(sums, [(0, 1 + len(_TOTALS) - len(sums)), (0, 0)])
-            yield pa.record_batch([doc, *(total.view(np.float64) for total in totals)], ["doc_id", *_TOTALS])
+        doc, *totals = self._summed(chunks)
+        yield pa.record_batch([doc, *(total.view(np.float64) for total in totals)], ["doc_id", *_TOTALS])
 
     @staticmethod
-    def _summed(chunks: Iterator[np.ndarray]) -> list[np.ndarray]:
-        by_width = {}
-        for chunk in chunks:
-            both = np.hstack([by_width.get(len(chunk), chunk[:, :0]), chunk])
-            by_width[len(chunk)] = sum_by(both, keys=1, floats=len(chunk) - 1)
-        return list(by_width.values())
+    def _summed(chunks: Iterator[np.ndarray]) -> np.ndarray:
+        columns = 1 + len(_TOTALS)
+        padded = (np.pad(chunk, [(0, columns - len(chunk)), (0, 0)]) for chunk in chunks)
+        return sum_chunks(padded, columns, keys=1, floats=len(_TOTALS))
 
     def _ask(self, level: int, doc: np.ndarray, grams: np.ndarray) -> pa.RecordBatch:
         return self._exchange.send(level * self._shards + self._layout.value.shard_of(grams), np.vstack([doc, grams]))
@@ -180,7 +180,7 @@ class _Scorer:
         starts = run_starts(doc)
         sums = [np.add.reduceat(values, starts, dtype=np.float64).view(np.int64) for values in amounts]
         totals = np.stack([doc[starts], *sums])
-        return self._exchange.send(spread(totals[0], math.ceil(self._shards / _PIECES_PER_SHARD)), totals)
+        return self._exchange.send(spread(totals[0], self._total_shards), totals)
 
     def _base(self, counts: np.ndarray) -> np.ndarray:
         layout = self._layout.value
@@ -296,9 +296,12 @@ def _normalise(spark: SparkSession, layout: Layout) -> Layout:
         yield pa.record_batch({"place": place[~own], "denominator": denominator[~own], "weight": weight[~own]})
 
     denominators, weights = np.ones(len(newest.heavy), np.int64), np.ones(len(newest.heavy))
-    for wave in range(layout.waves):
-        shards = range(wave, layout.shards, layout.waves)
-        messages = spark.range(shards.start, shards.stop, shards.step, len(shards)).mapInArrow(read_counts, MESSAGES)
+    # Contexts of one word or none are few, so their masses need no waves.
+    waves = layout.waves if order > 2 else 1
+    for wave in range(waves):
+        shards = range(wave, layout.shards, waves)
+        numbers = spark.range(wave, layout.shards, waves, tasks_for(spark, len(shards)))
+        messages = numbers.mapInArrow(read_counts, MESSAGES)
         if order > 1:
             messages = exchange.receive(messages, fetch_suffixes, divisible=True)
         heavy = exchange.receive(messages, write, "place long, denominator long, weight double", always=shards)

@@ -16,16 +16,18 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.support.keys import mix
+from tabwright.runtime.bounds import task_count
 
 MESSAGES = "address long, records binary"
 FAN_OUT = 1024
 
 Handler = Callable[[int, Iterator[np.ndarray]], Iterable[pa.RecordBatch]]
 
+_SHARDS_PER_TASK = 5
 _CHUNK_BYTES = 40 << 20
 _SHAPE = struct.Struct("<II")
 _WIDE = 0xFFFFFFFF
@@ -71,8 +73,10 @@ class Exchange:
         if always:
             shards = messages.sparkSession.range(always.start, always.stop, always.step, 1)
             messages = messages.union(shards.select("id", F.lit(None).cast("binary")))
-        dealt = messages.hint("rebalance", "address") if divisible else messages.repartition(self.shards, "address")
-        return _handled(dealt, handle, schema)
+        if divisible:
+            return _handled(messages.hint("rebalance", "address"), handle, schema)
+        tasks = tasks_for(messages.sparkSession, len(always) or self.shards)
+        return _handled(messages.repartition(tasks, "address"), handle, schema)
 
     def _strides(self) -> list[int]:
         """How many shards share an address on each hop."""
@@ -82,6 +86,11 @@ class Exchange:
         return strides
 
 
+def tasks_for(spark: SparkSession, shards: int) -> int:
+    """A task takes several shards one after the other, since starting it costs a good part of what one shard does."""
+    return task_count(spark, shards, _SHARDS_PER_TASK)
+
+
 def spread(keys: np.ndarray, shards: int | np.ndarray) -> np.ndarray:
     """A shard from 0 to ``shards - 1`` for each key."""
     return ((mix(keys) & 0x7FFFFFFF) * shards) >> 31
