@@ -26,9 +26,9 @@ from tabwright.errors import SizeLimitError
 from tabwright.functions.values import column
 from tabwright.llm.ngram_tables import BOUNDARY, Layout, Order, Shard
 from tabwright.llm.support import files
-from tabwright.llm.support.exchange import MESSAGES, Exchange, spread, tasks_for
+from tabwright.llm.support.exchange import MESSAGES, Exchange, tasks_for
 from tabwright.llm.support.frames import WorkingTables, prepare, releasing_shuffles
-from tabwright.llm.support.keys import fingerprint, groups, sum_by, sum_chunks
+from tabwright.llm.support.keys import fingerprint, groups, spread, sum_by, sum_chunks
 from tabwright.llm.support.words import WHITE_SPACE, Words
 from tabwright.runtime import bounds
 from tabwright.runtime.arrays import run_starts

@@ -21,13 +21,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tabwright.llm.support import files
-from tabwright.llm.support.exchange import spread
-from tabwright.llm.support.keys import Positions, fingerprint, offsets_of, ranges
+from tabwright.llm.support.keys import Positions, fingerprint, offsets_of, ranges, spread
 from tabwright.llm.support.words import WHITE_SPACE, Words
 
 # Ends a text, and fills the context before its first word.
 BOUNDARY = 0
 
+_PARQUET_OPTIONS = dict(compression="zstd", use_dictionary=False, use_byte_stream_split=True, write_statistics=False)
+
 
 @dataclass(frozen=True)
 class Order:
@@ -92,11 +93,11 @@ class Layout:
 
     def write(self, table: str, order: int, shard: int, words: np.ndarray, **values: np.ndarray) -> None:
         """Rows are sorted by their leading words, which compresses them."""
-        rows = np.argsort(sum(ids << shift for shift, ids in zip((32, 0), words))) if len(words) else slice(None)
+        rows = _roughly_sorted(words)
         columns = {f"w{place}": ids for place, ids in enumerate(words, 1)} | values
-        content = pa.table({name: column[rows] for name, column in columns.items()})
+        content = pa.table({name: column.take(rows) for name, column in columns.items()})
         with files.publishing(self._path(table, order, shard)) as stream:
-            pq.write_table(content, stream, compression="zstd", use_dictionary=False, use_byte_stream_split=True)
+            pq.write_table(content, stream, **_PARQUET_OPTIONS)
 
     def read(self, table: str, order: int, shard: int) -> np.ndarray:
         """A shard's columns as lines of a matrix; doubles keep their bits."""
@@ -147,10 +148,20 @@ class Shard:
         self._weights = np.concatenate([contexts[-1].view(np.float64), self._order.weights, [1]])
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
-        return self._counts[self._grams.of(fingerprint(grams))]
+        return self._counts.take(self._grams.of(fingerprint(grams)))
 
     def factors(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each n-gram was seen; and its discounted probability if so, else its context's backoff weight."""
         counts, context = self.counts(grams), self._contexts.of(fingerprint(grams[:-1]))
-        probabilities = self._order.discounted(counts) / self._denominators[context]
-        return counts > 0, np.where(counts > 0, probabilities, self._weights[context])
+        factors, unseen = self._order.discounted(counts) / self._denominators.take(context), np.flatnonzero(counts == 0)
+        factors[unseen] = self._weights.take(context.take(unseen))
+        return counts > 0, factors
+
+
+def _roughly_sorted(words: np.ndarray) -> np.ndarray:
+    """Row numbers by the low bits of the first two ids. Sorting packed numbers is much faster than an argsort."""
+    row_bits = words.shape[1].bit_length()
+    id_bits, packed = (63 - row_bits) // 2, np.arange(words.shape[1])
+    for shift, ids in zip((row_bits + id_bits, row_bits), words):
+        packed |= (ids & ((1 << id_bits) - 1)) << shift
+    return np.sort(packed) & ((1 << row_bits) - 1)

@@ -14,9 +14,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.support.exchange import MESSAGES, Exchange, spread
+from tabwright.llm.support.exchange import MESSAGES, Exchange
 from tabwright.llm.support.frames import WorkingTables, broadcast_if_it_fits, with_group_minimum
-from tabwright.llm.support.keys import Positions, fingerprint, groups, offsets_of, ranges, sum_by, sum_chunks
+from tabwright.llm.support.keys import Positions, fingerprint, groups, offsets_of, ranges, spread, sum_by, sum_chunks
 from tabwright.llm.support.words import WHITE_SPACE, Words
 from tabwright.runtime import bounds
 from tabwright.runtime.arrays import run_starts, to_bytes

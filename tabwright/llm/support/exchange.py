@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.support.keys import mix
+from tabwright.llm.support.frames import shuffle_partitions
 from tabwright.runtime.bounds import task_count
 
 MESSAGES = "address long, records binary"
@@ -74,7 +74,9 @@ class Exchange:
             shards = messages.sparkSession.range(always.start, always.stop, always.step, 1)
             messages = messages.union(shards.select("id", F.lit(None).cast("binary")))
         if divisible:
-            return _handled(messages.hint("rebalance", "address"), handle, schema)
+            # Shards seldom share one of so many partitions, so only those that are large themselves get split.
+            partitions = max(shuffle_partitions(messages.sparkSession), 2 * self.shards)
+            return _handled(messages.hint("rebalance", partitions, "address"), handle, schema)
         tasks = tasks_for(messages.sparkSession, len(always) or self.shards)
         return _handled(messages.repartition(tasks, "address"), handle, schema)
 
@@ -91,11 +93,6 @@ def tasks_for(spark: SparkSession, shards: int) -> int:
     return task_count(spark, shards, _SHARDS_PER_TASK)
 
 
-def spread(keys: np.ndarray, shards: int | np.ndarray) -> np.ndarray:
-    """A shard from 0 to ``shards - 1`` for each key."""
-    return ((mix(keys) & 0x7FFFFFFF) * shards) >> 31
-
-
 def _messages(shard: np.ndarray, records: np.ndarray, stride: int) -> pa.RecordBatch:
     if stride > 1:
         shard, records = shard // stride, np.vstack([records, shard])

@@ -8,8 +8,8 @@ from collections.abc import Iterable
 import numpy as np
 import pandas as pd
 
-# The increment and the multipliers of the SplitMix64 generator.
-_INCREMENT = np.uint64(0x9E3779B97F4A7C15)
+# 2^64 over the golden ratio, and the multipliers of the SplitMix64 generator.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # Few enough to stay in the processor's cache between steps.
 _CACHED_ROWS = 1 << 14
@@ -22,29 +22,51 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def fingerprint(rows: np.ndarray) -> np.ndarray:
     """One 64-bit hash of all columns of each row."""
-    hashes = np.zeros(rows.shape[1], np.uint64)
+    hashes = np.full(rows.shape[1], _GOLDEN)
     for start in range(0, len(hashes), _CACHED_ROWS):
         mixed = hashes[start : start + _CACHED_ROWS]
         for values in rows[:, start : start + _CACHED_ROWS]:
             mixed ^= values.astype(np.int64, copy=False).view(np.uint64)
-            mixed += _INCREMENT
-            mixed ^= mixed >> 30
             mixed *= _MULTIPLIERS[0]
-            mixed ^= mixed >> 27
+            mixed ^= mixed >> 32
             mixed *= _MULTIPLIERS[1]
-            mixed ^= mixed >> 31
+        mixed ^= mixed >> 32
     return hashes.view(np.int64)
 
 
+def spread(keys: np.ndarray, places: int | np.ndarray, multiplier: np.uint64 = _GOLDEN) -> np.ndarray:
+    """A place from 0 to ``places - 1`` for each key, by multiplicative hashing."""
+    scattered = keys.view(np.uint64) * multiplier
+    scattered >>= 33
+    place = scattered.view(np.int64)
+    place *= places
+    place >>= 31
+    return place
+
+
 class Positions:
-    """A hash table from distinct keys to their positions."""
+    """A hash table from distinct keys to their positions.
+
+    Most keys are found by indexing one array. The few that lost their slot to an earlier key are kept apart.
+    """
 
     def __init__(self, keys: np.ndarray):
-        self._index = pd.Index(keys, dtype=np.int64, copy=False)
+        self._keys, self._slots = np.append(keys, 0), np.full(4 * len(keys) + _CACHED_ROWS, -1, np.int32)
+        slot, positions = self._slot_of(keys), np.arange(len(keys), dtype=np.int32)
+        self._slots[slot[::-1]] = positions[::-1]
+        lost = np.flatnonzero(self._slots.take(slot) != positions)
+        self._lost, self._lost_positions = pd.Index(keys[lost]), np.append(lost, -1)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """Each key's position, or -1 for an unknown one."""
-        return self._index.get_indexer(keys)
+        found = self._slots.take(self._slot_of(keys)).astype(np.int64)
+        others = np.flatnonzero((self._keys.take(found) != keys) & (found >= 0))
+        found[others] = self._lost_positions.take(self._lost.get_indexer(keys.take(others)))
+        return found
+
+    def _slot_of(self, keys: np.ndarray) -> np.ndarray:
+        # The keys of one shard agree under the default multiplier.
+        return spread(keys, len(self._slots), _MULTIPLIERS[0])
 
 
 def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

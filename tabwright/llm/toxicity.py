@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tabwright.errors import SizeLimitError
 from tabwright.functions.values import column
 from tabwright.learners import descent
-from tabwright.llm.support.exchange import MESSAGES, Exchange, spread
+from tabwright.llm.support.exchange import MESSAGES, Exchange
 from tabwright.llm.support.frames import WorkingTables, hash_sample, prepare, text_or_empty
-from tabwright.llm.support.keys import Positions, groups, offsets_of, ranges, sum_by, sum_chunks
+from tabwright.llm.support.keys import Positions, groups, offsets_of, ranges, spread, sum_by, sum_chunks
 from tabwright.llm.support.words import NON_ALPHANUMERIC, Words
 from tabwright.runtime import bounds
 from tabwright.runtime.arrays import run_lengths, run_starts, to_lists
