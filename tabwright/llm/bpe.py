@@ -58,6 +58,21 @@ def decode(docs: DataFrame, tokenizer_path: str, ids: str = "ids", output: str =
     return docs.withColumn(output, decode_ids(column(ids)))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text", output: str = "coded") -> DataFrame:
+    """``encode`` and then ``decode`` in one pass, adding a struct of ``ids`` and the ``decoded`` text.
+
+    Given the two as separate columns, Spark would encode each text once for either.
+    """
+    vocabulary = _broadcast_vocabulary(docs, tokenizer_path)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.value.pieces.encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.value.decode(ids)], ["ids", "decoded"])
+
+    return docs.withColumn(output, encode_and_decode(text_or_empty(text)))
+
+
 def _broadcast_vocabulary(docs: DataFrame, tokenizer_path: str):
     spark = docs.sparkSession
     prepare(spark)

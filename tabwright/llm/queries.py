@@ -83,8 +83,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and digest its ids and the decoded text."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = bpe.decode(bpe.encode(docs, default_tokenizer()), default_tokenizer())
+    coded = bpe.round_trip(read_table(spark, data_dir, "documents"), default_tokenizer()).select("doc_id", "coded.*")
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
