@@ -41,6 +41,8 @@ _LEVELS = ((1, 0.0), (2, 0.005), (2, 0.01))
 _LEAST_EVIDENCE = 15.1
 _TRIAL_WEIGHTS = (1.0, 4.0, 8.0)
 _MOST_STEPS = 200
+# A sure sign is in this many positive texts and this share of them, and this share of its texts are positive.
+_SURE_TEXTS, _SURE_SHARE, _SURE_PRECISION = 10, 0.1, 0.98
 
 
 @dataclass(frozen=True)
@@ -183,13 +185,14 @@ class _Design(NamedTuple):
 
 
 class _LogLoss:
-    """The L2-penalised log loss of one model, in the form that ``descent.Descent`` minimises."""
+    """The log loss of one model plus its squared distance from ``prior``, in the form that ``Descent`` minimises."""
 
-    def __init__(self, design: _Design, labels: np.ndarray, used: np.ndarray, penalty: float):
+    def __init__(self, design: _Design, labels: np.ndarray, used: np.ndarray, penalty: float, prior: np.ndarray):
         self.design, self.labels, self.used, self.penalty = design, labels, used, penalty
         self.state = np.zeros((1, descent.VECTORS, design.width + design.dense.shape[1]))
         # The bias is drawn towards "not toxic", which decides when there are no examples.
-        self.prior = np.where(np.arange(self.state.shape[2]) == design.width, -3.0, 0.0)
+        self.prior = np.concatenate([prior, [-3.0], np.zeros(design.dense.shape[1] - 1)])
+        self.state[0, descent.POINT] = self.prior
 
     def measure(self, move: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         point = descent.trial_point(self.state, move)[0]
@@ -213,10 +216,11 @@ def _fit_sparse(design: _Design, labels: np.ndarray, used: np.ndarray, penalty:
     A word and its beginnings say the same. If all were fitted they would share its weight, and a
     text with only one of them would pass.
     """
-    admitted, counted = np.zeros(design.width, bool), used[design.row]
-    row, feature = design.row[counted], design.feature[counted]
+    row, feature = design.row[used[design.row]], design.feature[used[design.row]]
+    prior = _sure_signs(design._replace(row=row, feature=feature), labels * used)
+    admitted = prior > 0
     while True:
-        weights = _fit(design.only(admitted), labels, used, penalty)
+        weights = _fit(_LogLoss(design.only(admitted), labels, used, penalty, prior))
         margins, before = design.margins(weights), admitted.sum()
         while design.width:
             gains = [_losses(margins, labels) - _losses(margins + weight, labels) for weight in _TRIAL_WEIGHTS]
@@ -230,8 +234,24 @@ def _fit_sparse(design: _Design, labels: np.ndarray, used: np.ndarray, penalty:
             return weights
 
 
-def _fit(design: _Design, labels: np.ndarray, used: np.ndarray, penalty: float) -> np.ndarray:
-    loss = _LogLoss(design, labels, used, penalty)
+def _sure_signs(design: _Design, labels: np.ndarray) -> np.ndarray:
+    """Prior weights that make each common and nearly infallible feature enough by itself.
+
+    Abusive words come in company, so the likelihood alone would not miss one of them. A feature
+    that mostly accompanies a single other one is only a form of it, and gets none.
+    """
+    having, hits = (np.bincount(design.feature, weights, design.width) for weights in (None, labels[design.row]))
+    sure = (hits >= max(_SURE_TEXTS, _SURE_SHARE * labels.sum())) & (hits >= _SURE_PRECISION * having)
+    prior = np.zeros(design.width)
+    while sure.any():
+        best = (hits * sure).argmax()
+        prior[best] = np.log(len(labels) * hits[best] / (having[best] - hits[best] + 0.5))
+        beside_it = np.isin(design.row, design.row[design.feature == best])
+        sure &= np.bincount(design.feature, beside_it, design.width) < _SURE_PRECISION * having
+    return prior
+
+
+def _fit(loss: _LogLoss) -> np.ndarray:
     progress = descent.Descent(loss, 1)
     for _ in range(_MOST_STEPS):
         progress.step(np.ones(1, bool))

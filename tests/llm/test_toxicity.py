@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,13 @@ def test_a_later_model_does_not_trust_what_an_earlier_one_memorised(spark, monke
     assert noise.weights[1, -2] < 1
 
 
+def test_a_word_that_was_only_seen_beside_other_abuse_is_enough_alone(spark):
+    draw, abuse = random.Random(9), ["zapyou", "grolk", "vunter", "mizzap", "quorb"]
+    rows = [(" ".join([prose(draw, 50), *draw.sample(abuse, 3 * toxic)]), toxic) for toxic in [1, 0, 0, 0] * 100]
+    trained = toxicity.train_chain(spark.createDataFrame(rows, "text string, toxic int"), ["toxic"])
+    assert (trained.probabilities(pa.array([f"{prose(draw, 50)} {word}" for word in abuse])) > 0.5).all()
+
+
 def test_awkward_rows_are_scored_and_kept(spark, chain):
     rows = [(None, text, "clash") for text in AWKWARD_TEXTS * 2] + [(1, "w1 " * 50_000 + "zapyou", "clash")]
     docs = spark.createDataFrame(rows, f"{DOCS}, toxicity string")
