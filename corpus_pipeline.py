@@ -45,7 +45,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, and whether decoding them gives its text back."""
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), default_tokenizer()), default_tokenizer())
+    coded = bpe.round_trip(docs, default_tokenizer()).select("doc_id", "text", "coded.*")
     round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trip.alias("round_trip"))
 
