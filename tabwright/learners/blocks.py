@@ -29,6 +29,7 @@ MOST_ROWS_PER_TASK = 4_000_000
 FAN_IN = 16
 
 _USUAL_WIDTH = 64
+_TOLERATED_SKEW = 1.25
 _PARTIALS_PER_TIER = 4
 _BLOCK = "block_id bigint, data binary"
 _PARTIAL = StructType().add("shard", "long").add("part", "long").add("data", "binary")
@@ -40,10 +41,10 @@ ByShard = Callable[[Any], Iterable[tuple[int, Any]]]
 
 
 class Blocks:
-    """Use as a context manager, which releases the cache."""
+    """Caches a ``frame`` that starts from a checkpoint. Use as a context manager, which releases the cache."""
 
     def __init__(self, frame: DataFrame, partitions: int):
-        self.frame, self.partitions = materialise(frame).persist(), partitions
+        self.frame, self.partitions = frame.persist(), partitions
 
     @staticmethod
     def packed(
@@ -52,19 +53,24 @@ class Blocks:
         """``task_rows`` is the least number of rows whose work outweighs starting a task.
 
         A row of great ``width`` counts as several, so that blocks and tasks keep their size in bytes.
+        Rows are packed where they lie. Whole blocks are moved only if some task would have too many.
         """
         ship_package(rows.sparkSession)
         weight = math.ceil(width / _USUAL_WIDTH)
         busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, weight * row_count // task_rows)
         partitions = max(2, busy_cores, math.ceil(weight * row_count / MOST_ROWS_PER_TASK))
-        block_rows = math.ceil(BLOCK_ROWS / weight)
+        block_rows = max(1, math.ceil(min(BLOCK_ROWS / weight, row_count / partitions)))
 
         def as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_id = TaskContext.get().partitionId() << 32
             for block_id, table in enumerate(_rebatched(batches, block_rows), first_id):
                 yield pa.record_batch({"block_id": [block_id], "data": [pickle.dumps(pack(table))]})
 
-        return Blocks(rows.repartition(partitions).mapInArrow(as_blocks, _BLOCK), partitions)
+        frame = materialise(rows.mapInArrow(as_blocks, _BLOCK))
+        sizes = frame.groupBy(F.spark_partition_id()).agg(F.sum(F.length("data")).alias("size"))
+        largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
+        is_even = not total or largest <= _TOLERATED_SKEW * total / partitions
+        return Blocks(frame.coalesce(partitions) if is_even else frame.repartition(partitions), partitions)
 
     @staticmethod
     def numbered(sets: Sequence["Blocks"], functions: Sequence[Callable[[Any], Any]]) -> "Blocks":
@@ -74,7 +80,8 @@ class Blocks:
             function = functions[number]
             return _mapped(sets[number].frame, lambda block: (number, function(block)))
 
-        return Blocks(reduce(DataFrame.union, map(tagged, range(len(sets)))), sum(each.partitions for each in sets))
+        frame = materialise(reduce(DataFrame.union, map(tagged, range(len(sets)))))
+        return Blocks(frame, sum(each.partitions for each in sets))
 
     def __enter__(self) -> "Blocks":
         return self
