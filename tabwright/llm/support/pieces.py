@@ -63,8 +63,6 @@ class PieceCache:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. None may be null."""
-        # Arrow would otherwise keep the largest batch's memory for as long as the worker lives.
-        pa.default_memory_pool().release_unused()
         data, text_offsets = utf8(texts)
         offsets = self._piece_offsets(data, text_offsets)
         known = len(self._pieces)

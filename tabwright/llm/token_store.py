@@ -32,7 +32,7 @@ from tabwright.llm.support import files
 from tabwright.llm.support.frames import hash_sample, prepare, stored, text_or_empty
 from tabwright.llm.support.keys import offsets_of
 from tabwright.llm.support.pieces import PieceCache, read_tokenizer
-from tabwright.llm.support.words import cut
+from tabwright.llm.support.words import cut, utf8
 from tabwright.runtime.arrays import slices_by_weight
 
 _MAGIC = b"TOKZSTD1"
@@ -146,14 +146,21 @@ class _Serialiser:
     @cached_property
     def _pieces(self) -> PieceCache:
         tokenizer = tokenizers.Tokenizer.from_str(self._spec)
+        # A token is spelled with one character per byte, and an added one as it is.
+        token_bytes = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int32)
+        for token, number in tokenizer.get_vocab().items():
+            token_bytes[number] = len(token.encode() if token in self._added else token)
+
+        def encode_group(pieces: tuple[str, ...]) -> np.ndarray:
+            (encoding,) = tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
+            return np.array(encoding.ids, np.int32)
 
         def encode_pieces(pieces: list[str]) -> pa.ListArray:
-            ids, counts = [], []
-            for group in itertools.batched(pieces, _PIECES_PER_CALL):
-                encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-                ids.append(np.array(encoding.ids, np.int32))
-                counts.append(np.bincount(encoding.word_ids, minlength=len(group)))
-            return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(ids))
+            ids = np.concatenate(list(map(encode_group, itertools.batched(pieces, _PIECES_PER_CALL))))
+            token_ends, piece_ends = offsets_of(token_bytes[ids]), utf8(pa.array(pieces))[1]
+            if token_ends[-1] != piece_ends[-1]:
+                raise ValueError("The vocabulary lacks a token for some byte.")
+            return pa.ListArray.from_arrays(np.searchsorted(token_ends, piece_ends), ids)
 
         return PieceCache(encode_pieces, self._added)
 
