@@ -1,4 +1,5 @@
 import json
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -125,6 +126,9 @@ def small_grids(monkeypatch):
         Family("adaboost", AdaBoost(), grid(numRounds=(1, 2))),
     ]
     monkeypatch.setattr(comparison, "standard_families", lambda: families)
+    # Under a name of their own, these runs are never taken for real ones of the same rows.
+    name = uuid.uuid4().hex
+    monkeypatch.setattr(comparison, "_digest", lambda table: name)
 
 
 def test_the_model_reports_reproduce_the_comparison_whose_winner_is_deployed(spark, small_dir, small_grids):
