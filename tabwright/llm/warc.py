@@ -2,7 +2,7 @@
 
 A large record is stored as a first segment and continuation records, which may lie in any file.
 Reading groups them by the id of the record they continue, orders them by segment number, checks the
-total length and then removes the HTTP chunk framing. Only segments are shuffled.
+total length and then removes the HTTP chunk framing. Only the segments of sound records are gathered.
 """
 
 import base64
@@ -23,13 +23,16 @@ from pyspark.sql import functions as F
 
 from tabwright.llm import warc_format
 from tabwright.llm.support import files
-from tabwright.llm.support.frames import prepare, stored, with_group_minimum
+from tabwright.llm.support.frames import WorkingTables, broadcast_if_it_fits, prepare, stored, with_group_minimum
 from tabwright.runtime.storage import new_folder
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _BATCH_BYTES = 4 << 20
 
+# A Spark row holds less than 2 GiB, the record's fields included.
+LARGEST_RECORD_BYTES = (2 << 30) - (1 << 20)
+
 # The record fields that reading returns, by column name.
 _FIELDS = {
     "record_id": "warc-record-id",
@@ -111,8 +114,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
     payload, but the size and digest of the one it stands for.
 
     Damage never stops the job. ``error`` is then ``unreadable`` (one row for the rest of a file,
-    whose path is its ``url``), ``missing_segment``, ``wrong_length``, ``bad_chunks`` or
-    ``wrong_digest``, and the payload is null. Exact repeats of a segment count once.
+    whose path is its ``url``), ``missing_segment``, ``conflicting_segments`` (two different ones
+    with one number), ``wrong_length``, ``too_large`` (for a row), ``bad_chunks`` or ``wrong_digest``,
+    and the payload is null. Exact repeats of a segment count once. Segments that name no record
+    give one ``missing_segment`` row together.
     """
     prepare(archives.sparkSession)
     paths = archives.select("path").distinct()
@@ -200,24 +205,49 @@ def _scan_file(path: str) -> Iterator[dict]:
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
-    """A group holds the segments of one record, so it is no larger than the row it becomes."""
-    number = F.col("number").try_cast("int")
+    """Records are checked before they are gathered, so a group is never larger than the row it becomes."""
+    tables = WorkingTables(segments.sparkSession, "warc-segments")
+    number = F.coalesce(F.col("number").try_cast("int"), F.lit(0))
+    described = segments.select(
+        F.coalesce("origin", "record_id").alias("origin"),
+        number.alias("number"),
+        F.when(number == 1, F.struct(*_FIELDS)).alias("fields"),
+        F.col("total").try_cast("long").alias("total"),
+        F.octet_length("block").alias("length"),
+        F.xxhash64("block").alias("digest"),
+        "block",
+    )
+    segments = tables.store(described, "segments")
+    damaged = tables.store(_checked(segments).where("error IS NOT NULL"), "damaged")
+
+    damaged_ids = broadcast_if_it_fits(damaged.select("origin"))
+    sound = segments.where("origin IS NOT NULL").join(damaged_ids, "origin", "left_anti")
     # A binary cast to a string keeps its bytes, and strings can be joined.
-    part = F.struct(number.alias("number"), F.col("block").cast("string").alias("block"))
-    grouped = segments.groupBy(F.coalesce("origin", "record_id").alias("origin_id")).agg(
-        F.max(F.when(number == 1, F.struct(*_FIELDS))).alias("first"),
-        F.max(F.col("total").try_cast("long")).alias("total"),
-        F.sort_array(F.collect_set(part)).alias("parts"),
+    part = F.struct("number", F.col("block").cast("string").alias("block"))
+    gathered = sound.groupBy("origin").agg(F.max("fields").alias("fields"), F.collect_set(part).alias("parts"))
+    block = F.array_join(F.sort_array("parts")["block"], "").cast("binary")
+    whole = gathered.select("origin", "fields", F.size("parts").alias("segments"), block.alias("block"))
+
+    fields = {name: F.col("fields")[name] for name in _FIELDS} | {"record_id": F.col("origin")}
+    records = whole.unionByName(damaged, allowMissingColumns=True)
+    return records.select(*[value.alias(name) for name, value in fields.items()], "segments", "error", "block")
+
+
+def _checked(segments: DataFrame) -> DataFrame:
+    """Each ``origin`` with its ``fields``, number of ``segments`` and ``error``, from sums that read no block."""
+    per_number = segments.groupBy("origin", "number").agg(
+        *[F.max(name).alias(name) for name in ("fields", "total", "length")],
+        (F.min("digest") != F.max("digest")).alias("conflict"),
+    )
+    numbered = (F.min("number") == 1) & (F.max("number") == F.count("*"))
+    error = (
+        F.when(F.isnull("origin") | ~numbered | F.isnull(F.max("total")), "missing_segment")
+        .when(F.max("conflict"), "conflicting_segments")
+        .when(F.sum("length") != F.max("total"), "wrong_length")
+        .when(F.sum("length") > LARGEST_RECORD_BYTES, "too_large")
     )
-    block = F.array_join("parts.block", "").cast("binary")
-    complete = F.col("parts.number").eqNullSafe(F.sequence(F.lit(1), F.size("parts"))) & F.col("total").isNotNull()
-    error = F.when(~complete, "missing_segment").when(F.octet_length(block) != F.col("total"), "wrong_length")
-    fields = {name: F.col("first")[name] for name in _FIELDS} | {"record_id": F.col("origin_id")}
-    return grouped.select(
-        *[value.alias(name) for name, value in fields.items()],
-        F.size("parts").alias("segments"),
-        error.alias("error"),
-        block.alias("block"),
+    return per_number.groupBy("origin").agg(
+        F.max("fields").alias("fields"), F.count("*").cast("int").alias("segments"), error.alias("error")
     )
 
 

@@ -83,6 +83,30 @@ def test_damage_is_reported_record_by_record(spark, tmp_path):
     }
 
 
+def test_crowded_origins_are_judged_without_being_gathered(spark, tmp_path, monkeypatch):
+    # These archives are deliberately corrupted for the test.
+    block, later = warc_format.http_response(b"x" * 100, 50), {"WARC-Type": "continuation", "WARC-Segment-Number": 2}
+    monkeypatch.setattr(warc, "LARGEST_RECORD_BYTES", len(block))
+    strays = [
+        warc_format.record_bytes(later | {"WARC-Segment-Origin-ID": origin}, b"%d" % at)
+        for origin in ("crowded", None)
+        for at in range(500)
+    ]
+    unnumbered = later | {"WARC-Segment-Origin-ID": "unnumbered", "WARC-Segment-Number": "two"}
+    records = [*strays, *segments("crowded", block), *segments("repeated", block) * 500]
+    records += [*segments("large", block + b"\r\n"), *segments("unnumbered", block)]
+    (tmp_path / "a.warc").write_bytes(b"".join(records) + warc_format.record_bytes(unnumbered, b""))
+
+    found = warc.read_archives(warc.list_archives(spark, str(tmp_path))).collect()
+    assert sorted((row.record_id or "", row.error, row.payload) for row in found) == [
+        ("", "missing_segment", None),
+        ("crowded", "conflicting_segments", None),
+        ("large", "too_large", None),
+        ("repeated", None, b"x" * 100),
+        ("unnumbered", "missing_segment", None),
+    ]
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(spark.createDataFrame([], PAGES), str(tmp_path))).collect() == []
 
