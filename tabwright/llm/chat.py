@@ -12,7 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.llm.support.frames import WorkingTables
+from tabwright.llm.support.frames import WorkingTables, text_or_empty
+
+# The most turn numbers of one conversation that are put in order together.
+STRETCH_TURNS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -48,22 +51,17 @@ class ChatTemplate:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Flat conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees in which each row answers the last.
+def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format flat conversations (``conv_id``, ``turn``, ``role``, ``text``), in which each turn answers the last.
 
-    Every row is a message, repeated ones too. Rows without a turn number come last, and ties are
-    ordered by role, then text. Rows without a ``conv_id`` form one conversation.
+    They are reply trees with one branch, and the result has the columns of ``format_reply_trees``.
+    Every row is said, repeated ones too. Rows without a turn number come last, and ties are ordered
+    by role, then text. A null role or text is empty. Rows without a ``conv_id`` form one
+    conversation. Other columns are ignored, and an empty table gives no rows.
     """
-    order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    place = F.row_number().over(order)
-    return turns.select(
-        F.col("conv_id").alias("tree_id"),
-        place.alias("message_id"),
-        F.nullif(place - 1, F.lit(0)).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(0.0).alias("score"),
-    )
+    node = F.struct(F.col("conv_id").alias("tree_id"), F.col("turn").alias("id"))
+    said = turns.select(node.alias("node"), "role", "text")
+    return _formatted(_best_paths(_chained(said.select("node").distinct()), branches=1), said, template)
 
 
 def format_reply_trees(
@@ -92,10 +90,8 @@ def format_reply_trees(
     def one_per_message(*names: str) -> DataFrame:
         return rows.groupBy("node").agg(F.min(F.struct(*names)).alias("least")).select("node", "least.*")
 
-    tables = WorkingTables(messages.sparkSession, "reply-trees")
-    members = _best_paths(tables.store(one_per_message("parent", "score"), "replies"), branches, tables)
-    texts = one_per_message("parent", "score", "role", "text").select("node", "role", "text")
-    return _formatted(members.join(texts, "node"), template)
+    said = one_per_message("parent", "score", "role", "text").select("node", "role", "text")
+    return _formatted(_best_paths(one_per_message("parent", "score"), branches), said, template)
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -121,8 +117,20 @@ def masked_texts(formatted: Column, loss_mask: Column, template: ChatTemplate =
     return F.transform(fixed_width, lambda encoded: F.transform(loss_mask, lambda span: under(encoded, span)))[0]
 
 
-def _best_paths(replies: DataFrame, branches: int | None, tables: WorkingTables) -> DataFrame:
-    """One row for each ``node`` of each chosen ``path``, with its ``height`` above the leaf."""
+def _chained(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with the one before it as ``parent``. Only the ends of a conversation's stretches meet."""
+    stretch = F.struct("node.tree_id", F.floor(F.col("node.id") / STRETCH_TURNS).alias("number"))
+    nodes, order = nodes.withColumn("stretch", stretch), Window.orderBy(F.asc_nulls_last("node.id"))
+    inner = nodes.select("node", F.lag("node").over(order.partitionBy("stretch")).alias("parent"))
+    ends = nodes.groupBy("stretch").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    firsts = ends.select("node", F.lag("last").over(order.partitionBy("node.tree_id")).alias("parent"))
+    return firsts.union(inner.where("parent IS NOT NULL")).withColumn("score", F.lit(0.0))
+
+
+def _best_paths(replies: DataFrame, branches: int | None) -> DataFrame:
+    """One row for each ``node`` of each chosen ``path``, with its ``height`` above the leaf. Only ids move."""
+    tables = WorkingTables(replies.sparkSession, "reply-trees")
+    replies = tables.store(replies, "replies")
     levels = _climb(replies, tables)
     rooted = reduce(DataFrame.union, (level.where("ancestor IS NULL") for level in levels))
     leaves = rooted.join(replies.select(F.col("parent").alias("node")).distinct(), "node", "left_anti")
@@ -140,7 +148,7 @@ def _best_paths(replies: DataFrame, branches: int | None, tables: WorkingTables)
         jumps = level.where("ancestor IS NOT NULL").select("node", "ancestor")
         both = f"stack(2, node, height, ancestor, height + {1 << power}) AS (node, height)"
         members = members.join(jumps, "node", "left").selectExpr("path", both).where("node IS NOT NULL")
-    return members
+    return tables.store(members, "paths")
 
 
 def _climb(replies: DataFrame, tables: WorkingTables) -> list[DataFrame]:
@@ -169,22 +177,20 @@ def _climb(replies: DataFrame, tables: WorkingTables) -> list[DataFrame]:
         climbing_before = count
 
 
-def _formatted(members: DataFrame, template: ChatTemplate) -> DataFrame:
-    role, text = (template.escape(F.make_valid_utf8(name)) for name in ("role", "text"))
-    turns = members.select(
-        "path",
-        (-F.col("height")).alias("place"),
-        F.col("role").isin(*template.loss_roles).alias("loss"),
-        F.concat(F.lit(template.turn_start), role, F.lit(template.role_end)).alias("head"),
-        text.alias("body"),
-    )
+def _formatted(members: DataFrame, said: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Join what each node ``said`` to the paths that it is in, and write every path out."""
+    role, text = (template.escape(text_or_empty(name)) for name in ("role", "text"))
+    escaped = {"head": F.concat(F.lit(template.turn_start), role, F.lit(template.role_end)), "body": text}
+    # Texts are escaped after the shuffle, so that they travel in one form only.
+    turns = members.join(said, "node").repartition("path").withColumns(escaped)
+    order = Window.partitionBy("path").orderBy(F.desc("height"), *map(F.asc_nulls_last, ("role", "text")))
     tail = F.length("body") + len(template.turn_end)
-    reached = F.sum(F.length("head") + tail).over(Window.partitionBy("path").orderBy("place"))
+    reached = F.sum(F.length("head") + tail).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     span = F.struct((reached - tail).cast("int").alias("start"), F.length("body").alias("length"))
     turn = F.struct(
-        "place",
+        reached.alias("reached"),
         F.concat("head", "body", F.lit(template.turn_end)).alias("text"),
-        F.when(F.col("loss"), span).alias("span"),
+        F.when(text_or_empty("role").isin(*template.loss_roles), span).alias("span"),
     )
     paths = turns.select("path", turn.alias("turn")).groupBy("path")
     return paths.agg(F.sort_array(F.collect_list("turn")).alias("turns")).select(

@@ -21,7 +21,7 @@ TOXICITY_THRESHOLD = 0.5
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format each conversation, then read its turns and the texts under its loss mask back and digest them."""
     parsed = chat.parse_turns(F.col("formatted"))
-    read_back = chat.format_reply_trees(chat.as_reply_chains(turns)).select(
+    read_back = chat.format_conversations(turns).select(
         "tree_id",
         "formatted",
         F.transform(parsed, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))).alias("lines"),

@@ -71,3 +71,16 @@ def test_flat_conversations_keep_every_row_and_need_no_python(spark):
     assert (row.n_turns, row.loss_chars, row.loss_sha256) == (4, 2, hashlib.sha256(b"bb").hexdigest())
     plan = digests._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian"))
+
+
+def test_a_long_conversation_is_chained_across_stretches(spark, monkeypatch):
+    monkeypatch.setattr(chat, "STRETCH_TURNS", 4)
+    numbers = [-(2**63), -9, -8, -1, 0, 1, 1, 2, 3, 4, 40, 41, 2**63 - 2, 2**63 - 1, None, None]
+    said = [("assistant", f"{at:02d}</s>") for at in range(len(numbers))]
+    rows = [(conv, turn, *each, "clash") for conv in (5, None) for turn, each in zip(numbers, said)]
+    random.Random(1).shuffle(rows)
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, node string")
+    found = read_back(chat.format_conversations(turns))
+    assert {row.tree_id: list(map(tuple, row.turns)) for row in found} == {5: said, None: said}
+    assert [row.learned for row in found] == [[text for _, text in said]] * 2
+    assert chat.format_conversations(turns.limit(0)).collect() == []
