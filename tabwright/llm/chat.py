@@ -128,26 +128,29 @@ def _chained(nodes: DataFrame) -> DataFrame:
 
 
 def _best_paths(replies: DataFrame, branches: int | None) -> DataFrame:
-    """One row for each ``node`` of each chosen ``path``, with its ``height`` above the leaf. Only ids move."""
+    """One row for each ``node`` of each chosen ``path``, with the ``score`` and its ``height`` above the leaf."""
     tables = WorkingTables(replies.sparkSession, "reply-trees")
     replies = tables.store(replies, "replies")
     levels = _climb(replies, tables)
     rooted = reduce(DataFrame.union, (level.where("ancestor IS NULL") for level in levels))
-    leaves = rooted.join(replies.select(F.col("parent").alias("node")).distinct(), "node", "left_anti")
+    answered = replies.selectExpr("parent AS node", "true AS answered").distinct()
+    # An anti join would be pushed through the union and run once for every level.
+    leaves = rooted.join(answered, "node", "left").where("answered IS NULL")
 
     mean = F.col("total") / F.col("depth")
     best_first = Window.partitionBy("node.tree_id").orderBy(mean.desc(), F.desc("depth"), "node.id")
     ranked = leaves.withColumn("rank", F.row_number().over(best_first))
     if branches is not None:
         ranked = ranked.where(F.col("rank") <= branches)
-    path = F.struct("node.tree_id", F.col("node.id").alias("leaf_id"), "rank", mean.alias("score"))
-    members = ranked.select(path.alias("path"), "node", F.lit(0).cast("long").alias("height"))
+    # The score stays out of the key: Spark normalises doubles in grouping keys, and would shuffle again.
+    path = F.struct("node.tree_id", F.col("node.id").alias("leaf_id"), "rank")
+    members = ranked.select(path.alias("path"), mean.alias("score"), "node", F.lit(0).cast("long").alias("height"))
 
     # Every height is a sum of different powers of two, so each message of a path is reached once.
     for power, level in reversed(list(enumerate(levels[:-1]))):
         jumps = level.where("ancestor IS NOT NULL").select("node", "ancestor")
         both = f"stack(2, node, height, ancestor, height + {1 << power}) AS (node, height)"
-        members = members.join(jumps, "node", "left").selectExpr("path", both).where("node IS NOT NULL")
+        members = members.join(jumps, "node", "left").selectExpr("path", "score", both).where("node IS NOT NULL")
     return tables.store(members, "paths")
 
 
@@ -192,9 +195,10 @@ def _formatted(members: DataFrame, said: DataFrame, template: ChatTemplate) -> D
         F.concat("head", "body", F.lit(template.turn_end)).alias("text"),
         F.when(text_or_empty("role").isin(*template.loss_roles), span).alias("span"),
     )
-    paths = turns.select("path", turn.alias("turn")).groupBy("path")
-    return paths.agg(F.sort_array(F.collect_list("turn")).alias("turns")).select(
+    paths = turns.select("path", "score", turn.alias("turn")).groupBy("path")
+    return paths.agg(F.max("score").alias("score"), F.sort_array(F.collect_list("turn")).alias("turns")).select(
         "path.*",
+        "score",
         F.size("turns").cast("long").alias("n_turns"),
         F.array_join("turns.text", "").alias("formatted"),
         F.array_compact("turns.span").alias("loss_mask"),

@@ -84,3 +84,11 @@ def test_a_long_conversation_is_chained_across_stretches(spark, monkeypatch):
     assert {row.tree_id: list(map(tuple, row.turns)) for row in found} == {5: said, None: said}
     assert [row.learned for row in found] == [[text for _, text in said]] * 2
     assert chat.format_conversations(turns.limit(0)).collect() == []
+
+
+def test_texts_are_shuffled_to_their_path_once_and_keep_its_score(spark):
+    rows = [(1, 1, None, "user", "a", 1.0), (1, 2, 1, "assistant", "b", 4.0)]
+    formatted = chat.format_reply_trees(spark.createDataFrame(rows, MESSAGES))
+    plan = formatted._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in line and "path#" in line for line in plan.splitlines()) == 1
+    assert [row[:5] for row in formatted.collect()] == [(1, 2, 1, 2.5, 2)]
