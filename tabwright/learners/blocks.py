@@ -27,6 +27,7 @@ from tabwright.runtime.storage import materialise
 BLOCK_ROWS = 8_192
 MOST_ROWS_PER_TASK = 4_000_000
 FAN_IN = 16
+COLLECTED_BYTES = 64 << 20
 
 _USUAL_WIDTH = 64
 _TOLERATED_SKEW = 1.25
@@ -109,9 +110,12 @@ class Blocks:
         """``function`` of every block, merged into one value."""
         return self.reduce_each(lambda block: [(0, function(block))], merge)[0]
 
-    def reduce_each(self, function: ByShard, merge: Merge) -> dict[int, Any]:
-        """The merged value of each of a few shards."""
-        partials = self._partials(function, merge).toArrow()
+    def reduce_each(self, function: ByShard, merge: Merge, value_bytes: int = 1) -> dict[int, Any]:
+        """The merged value of each of a few shards, which have ``value_bytes`` together.
+
+        The executors merge until the partials fit ``COLLECTED_BYTES``, or only the values themselves are left.
+        """
+        partials = self._partials(function, merge, max(1, min(FAN_IN, COLLECTED_BYTES // value_bytes))).toArrow()
         shards = partials["shard"].unique().to_pylist()
         return {shard: _merged(partials.filter(pc.equal(partials["shard"], shard)), merge) for shard in shards}
 
@@ -122,12 +126,12 @@ class Blocks:
             number = shard[0].as_py()
             return _partial(number, 0, finish(number, _merged(partials, merge)))
 
-        partials = self._partials(function, merge).repartition(self.partitions, "shard")
+        partials = self._partials(function, merge, FAN_IN).repartition(self.partitions, "shard")
         results = partials.groupBy("shard").applyInArrow(finished, _PARTIAL).toArrow()
         return list(unpacked([results.sort_by("shard")]))
 
-    def _partials(self, function: ByShard, merge: Merge) -> DataFrame:
-        """At most ``FAN_IN`` partial aggregates per shard."""
+    def _partials(self, function: ByShard, merge: Merge, most: int) -> DataFrame:
+        """No more than ``most`` partial aggregates per shard."""
 
         def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _settle_worker()
@@ -144,7 +148,7 @@ class Blocks:
             return _partial(key[0].as_py(), key[1].as_py(), _merged(partials, merge))
 
         partials, parts = self.frame.mapInArrow(per_partition, _PARTIAL), self.partitions
-        while parts > FAN_IN:
+        while parts > most:
             parts = math.ceil(parts / FAN_IN)
             regrouped = partials.withColumn("part", F.col("part") % parts)
             partials = regrouped.groupBy("shard", "part").applyInArrow(per_group, _PARTIAL)

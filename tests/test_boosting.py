@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tabwright.learners import boosting
+from tabwright.learners import blocks, boosting
 from tabwright.learners.adaboost import AdaBoost, AdaBoostModel
 from tabwright.learners.gradient_boosting import GradientBoosting, GradientBoostingModel
 from tabwright.plans.wine import models
@@ -54,6 +54,21 @@ def test_tables_that_share_passes_get_the_models_they_would_get_alone(spark, tab
         np.testing.assert_allclose(probabilities(model, dataset), probabilities(learner.fit(dataset), dataset))
 
 
+@pytest.mark.parametrize("kind", [GradientBoosting, AdaBoost])
+def test_large_histograms_are_merged_before_they_are_collected(table, kind, monkeypatch):
+    expected, collected, to_arrow = probabilities(kind(numRounds=2).fit(table), table), [], type(table).toArrow
+
+    def counting(df):
+        collected.append(to_arrow(df))
+        return collected[-1]
+
+    monkeypatch.setattr(blocks, "COLLECTED_BYTES", 1_000)
+    monkeypatch.setattr(type(table), "toArrow", counting)
+    model = kind(numRounds=2).fit(table)
+    assert [len(partials) for partials in collected[-2:]] == [1, 1]
+    np.testing.assert_allclose(probabilities(model, table), expected)
+
+
 def test_coarse_bins_still_learn(spark, table):
     matrix, labels = three_classes(400, seed=1)
     model = GradientBoosting(numRounds=6, learningRate=0.4, maxDepth=2, maxBins=8).fit(table)
