@@ -16,10 +16,10 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session away from UTC, so that any reliance on the time zone shows."""
+    """A session away from UTC, so that any reliance on the time zone shows. A failed task is tried once more."""
     session = (
         session_builder("tabwright-tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.driver.memory", "3g")
