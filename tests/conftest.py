@@ -58,6 +58,21 @@ def learnable_dir(request, data_root) -> str:
     return str(data_root / (request.config.getoption("--tables", None) or "sf0.01"))
 
 
+@pytest.fixture
+def collected_bytes(spark, monkeypatch) -> list[int]:
+    """The size of each Arrow table that is collected from now on."""
+    sizes, frame_type = [], type(spark.range(0))
+    to_arrow = frame_type.toArrow
+
+    def recording(frame):
+        table = to_arrow(frame)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame_type, "toArrow", recording)
+    return sizes
+
+
 @pytest.fixture
 def tiny_limits(monkeypatch):
     """Make a few rows take the routes that are meant for data beyond one task or one broadcast."""

@@ -68,3 +68,8 @@ def test_a_model_is_the_same_on_two_tasks_and_on_four(spark, learner, monkeypatc
         scored = learner.fit(table, {learner.keyCol: "key"}).transform(table)
         scores.append(fetched(scored.select("key", vector_to_array(F.col("probability"))[0].alias("p")), "key").p)
     np.testing.assert_allclose(*scores, rtol=0, atol=1e-12)
+
+
+def test_a_forest_collects_its_cuts_but_not_the_slices_of_its_bins(spark, collected_bytes):
+    model = RandomForest(keyCol="key", numTrees=4, maxDepth=2, maxBins=64).fit(table_of(spark, *continuous(2_000)))
+    assert model.settings.numNodes > 20 and sum(collected_bytes) < 30_000
