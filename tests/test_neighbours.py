@@ -1,8 +1,9 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tabwright.operators import cells, joins
+from tabwright.operators import cells, joins, neighbours
 from tabwright.operators.neighbours import class_neighbours
 from tabwright.operators.smote import synthetic_rows
 from tabwright.plans.risk import records
@@ -55,6 +56,23 @@ def test_distances_computed_grow_about_in_proportion_to_the_rows(spark):
     assert computed[1] < 6 * computed[0] and computed[1] < 0.05 * 8_000**2
 
 
+def test_a_row_is_sent_to_few_cells_even_with_many_features(spark, monkeypatch):
+    sent, cogroup = [], neighbours.cogroup_in_pieces
+
+    def recording(source, source_rows, send, *others):
+        sent.append(send(source))
+        return cogroup(source, source_rows, send, *others)
+
+    monkeypatch.setattr(neighbours, "cogroup_in_pieces", recording)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    table = pd.DataFrame(np.random.default_rng(5).normal(size=(20_000, 11))).add_prefix("x")
+    given = spark.createDataFrame(pa.Table.from_pandas(table.assign(id=table.index, label=0)))
+    found = fetched(class_neighbours(given, "label", "id", list(table)).where("id < 200"), "id", "neighbour_no")
+    expected = np.argsort(distances(table.to_numpy(), np.arange(200)), axis=1)[:, :5]
+    np.testing.assert_array_equal(found.neighbour_id, expected.ravel())
+    assert sent[-1].count() <= 7 * len(table)
+
+
 def test_approximate_neighbours_keep_their_recall(spark, learnable_dir):
     usable = fetched(records.usable_records(spark, learnable_dir)).set_index("record_id").astype(float)
     continuous = usable[records.ROLES.continuous]
