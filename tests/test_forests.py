@@ -147,3 +147,12 @@ def test_unusable_input_is_refused(table):
         RandomForest(criterion="variance").fit(table)
     with pytest.raises(ValueError, match="no labelled rows"):
         RandomForest().fit(table.where("label > 9"))
+
+
+def test_rows_travel_to_their_subtrees_as_codes_if_every_value_has_a_bin(table, monkeypatch):
+    sent, flat_map = [], blocks.Blocks.flat_map
+    monkeypatch.setattr(blocks.Blocks, "flat_map", lambda *given: sent.append(flat_map(*given)) or sent[-1])
+    model = RandomForest(numTrees=1, bootstrap=False).fit(table)
+    subtrees = [piece for piece in read_pieces(model.pieces.toArrow()) if piece.batch >= 0]
+    moved_rows = sum(piece.nodes.rows[: len(piece.roots)].sum() for piece in subtrees)
+    assert sent[0].agg(F.sum(F.length("records"))).first()[0] == moved_rows * (MATRIX.shape[1] + 10)
