@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabwright.learners import blocks
@@ -33,3 +34,15 @@ def test_bins_are_single_values_if_there_are_few_and_tight_ranges_if_many(packed
     assert list(bins.starts) == [0, 3, 13, 14] and list(bins.low[:3]) == list(bins.high[:3]) == [0, 1, 2]
     members = [values[1, bins.codes(values)[1] == code] for code in range(10)]
     assert [(own.min(), own.max()) for own in members] == list(zip(bins.low[3:13], bins.high[3:13]))
+
+
+def test_partials_leave_after_each_stretch_and_every_task_gets_the_sent_values(spark, packed, monkeypatch):
+    monkeypatch.setattr(blocks, "STRETCH_BLOCKS", 3)
+    factors = spark.createDataFrame(pa.concat_tables([blocks.partial_row(shard, 0, shard + 2) for shard in (0, 1)]))
+
+    def scaled_rows(stretch, sent):
+        return [(shard, factor * sum(map(len, stretch))) for shard, factor in sent.items()]
+
+    partials = packed.stream(scaled_rows, sum, factors)
+    assert max(blocks.unpacked([partials.toArrow()])) <= 3 * 3_000
+    assert packed.finish_by_shard(partials, sum, lambda _, total: total) == [80_000, 120_000]
