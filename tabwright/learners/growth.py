@@ -263,14 +263,14 @@ def _entries(
 
     A row's draws and path are worked out afresh each time, so nothing is stored per row and tree.
     """
-    for row, tree in row_tree_pairs(len(examples.labels), np.unique(trees)):
-        draws = np.ones(len(row), dtype=np.uint8)
+    for row, some in row_tree_pairs(len(examples.labels), np.unique(trees)):
+        start, draws = router.head_start(examples.columns, some - first_tree), np.ones(len(row), dtype=np.uint8)
         if rules.bootstrap:
-            luck = mix(examples.seeds.take(row) ^ rules.trees.seed.take(tree))
+            luck = mix(examples.seeds ^ rules.trees.seed[some, None]).ravel()
             draws = _POISSON_DRAWS.take((luck >> 48).view(np.int64))
             drawn = np.flatnonzero(draws > 0)
-            row, tree, draws = row.take(drawn), tree.take(drawn), draws.take(drawn)
-        at = places.take(router.descend(examples.columns, row, tree - first_tree))
+            row, start, draws = row.take(drawn), start.take(drawn), draws.take(drawn)
+        at = places.take(router.descend(examples.columns, row, start))
         yield take(Entries(row, at, draws), np.flatnonzero(at >= 0))
 
 

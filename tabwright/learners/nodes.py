@@ -89,12 +89,19 @@ def positions_among(wanted: np.ndarray, values: np.ndarray) -> tuple[np.ndarray,
     return found, position[found]
 
 
-def row_tree_pairs(rows: int, trees: np.ndarray) -> Pairs:
-    """Every row with every tree, a few trees at a time."""
+def row_tree_pairs(rows: int, trees: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every row with every tree, a few trees at a time: all rows once for each of those trees, and the trees."""
     step = max(1, ENTRIES_AT_ONCE // max(rows, 1))
+    repeated = np.tile(np.arange(rows), min(step, len(trees)))
     for start in range(0, len(trees), step):
         some = trees[start : start + step]
-        yield np.tile(np.arange(rows), len(some)), some.repeat(rows)
+        yield repeated[: rows * len(some)], some
+
+
+def walks(router: Router, columns: np.ndarray, roots: np.ndarray) -> Pairs:
+    """Every row with the leaf that it reaches from each of ``roots``."""
+    for row, some in row_tree_pairs(columns.shape[1], roots):
+        yield row, router.descend(columns, row, router.head_start(columns, some))
 
 
 def batch_members(rows: int, reached: Pairs) -> Pairs:

@@ -22,6 +22,8 @@ from tabwright.runtime.arrays import KeyedSums, concat, mix, run_lengths, run_st
 
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
 _DRAW_BITS = 4
+# One double holds a cell's draws in this many low bits, and its rows above them.
+_DRAW_SUM_BITS = 28
 # The two sides of a random threshold, as bins.
 _SIDES = Bins.of_values([np.arange(2.0)])
 
@@ -139,16 +141,25 @@ def propose(rules: Rules, min_leaf: np.ndarray, frontier: Frontier, extent: np.n
 
 def tally(rules: Rules, proposals: Proposals, examples: Examples, entries: Entries) -> list[KeyedSums]:
     """For each proposed feature, the draws and the rows under keys whose bits are node, bin and class."""
-    node_bits = rules.bin_bits + rules.label_bits
-    cells = len(proposals.features) << node_bits
-    node_and_label = (entries.at << node_bits) | examples.labels.take(entries.row)
+    labels, nodes = examples.labels.take(entries.row).astype(np.intp), np.arange(len(proposals.features))
+    weights = entries.draws + float(1 << _DRAW_SUM_BITS)
     tallies = []
     for slot, features in enumerate(proposals.features.T):
-        bins = _values_of(features, examples.columns if rules.bins is None else examples.codes, entries)
         if rules.bins is None:
-            bins = bins > proposals.thresholds[:, slot].take(entries.at)
-        keys = node_and_label | (bins.astype(np.intp) << rules.label_bits)
-        tallies.append(_count(keys, entries.draws, cells))
+            bins = _values_of(features, examples.columns, entries) > proposals.thresholds[:, slot].take(entries.at)
+            sizes = np.full(len(nodes), 2)
+        else:
+            bins, sizes = _values_of(features, examples.codes, entries), np.diff(rules.bins.starts)[features]
+        # While counting, a node takes only as many bins as its feature has.
+        firsts = np.cumsum(sizes) - sizes
+        keys = firsts.take(entries.at)
+        keys += bins
+        keys <<= rules.label_bits
+        keys |= labels
+        keys, sums = _count(keys, entries.draws, weights, int(sizes.sum()) << rules.label_bits)
+        per_node = run_lengths(np.searchsorted(keys, firsts << rules.label_bits), len(keys))
+        shifts = ((nodes << rules.bin_bits) - firsts) << rules.label_bits
+        tallies.append(KeyedSums(keys + shifts.repeat(per_node), sums))
     return tallies
 
 
@@ -245,12 +256,13 @@ def _may_split(rules: Rules, nodes: Nodes) -> np.ndarray:
     return enough & (nodes.depth < limits.max_depth) & (np.count_nonzero(nodes.counts, axis=1) > 1)
 
 
-def _count(keys: np.ndarray, draws: np.ndarray, cells: int) -> KeyedSums:
+def _count(keys: np.ndarray, draws: np.ndarray, weights: np.ndarray, cells: int) -> KeyedSums:
     """Count into a dense array while that is small, and by sorting once it would be mostly empty."""
-    if cells <= 2 * len(keys):
-        rows = np.bincount(keys, minlength=cells)
-        found = np.flatnonzero(rows > 0)
-        return KeyedSums(found, np.stack([np.bincount(keys, draws, cells).take(found), rows.take(found)]))
+    if cells <= 6 * len(keys):
+        sums = np.bincount(keys, weights)
+        found = np.flatnonzero(sums > 0)
+        sums = sums.take(found).astype(np.intp)
+        return KeyedSums(found, np.stack([_low_bits(sums, _DRAW_SUM_BITS), sums >> _DRAW_SUM_BITS]))
     packed = ((keys << _DRAW_BITS) | draws).astype(np.int32 if (cells << _DRAW_BITS) < 2**31 else np.int64)
     packed.sort()
     keys = packed >> _DRAW_BITS

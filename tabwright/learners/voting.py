@@ -23,7 +23,7 @@ from tabwright.learners.nodes import (
     batch_members,
     positions_among,
     read_pieces,
-    row_tree_pairs,
+    walks,
 )
 from tabwright.operators.joins import cogroup_in_pieces
 from tabwright.operators.routing import LEAF, Router
@@ -86,8 +86,8 @@ class WholeForest(NamedTuple):
     def __call__(self, columns: np.ndarray) -> np.ndarray:
         rows = columns.shape[1]
         votes = np.zeros((rows, self.shares.shape[1]))
-        for row, root in row_tree_pairs(rows, self.roots):
-            for leaves in self.router.descend(columns, row, root).reshape(-1, max(rows, 1)):
+        for _, reached in walks(self.router, columns, self.roots):
+            for leaves in reached.reshape(-1, max(rows, 1)):
                 votes += self.shares.take(leaves, axis=0)
         return votes / len(self.roots)
 
@@ -140,16 +140,14 @@ class _Grove:
         shares[(crown.feature == LEAF) & (crown.left != NO_BATCH)] = 0
         ballot = _Ballot(rows["row_id"].to_numpy(), to_columns(rows["features"], self.width), len(self.class_weights))
         for number, view in enumerate(self.views):
-            router = view.pruned(crown)
-            for row, root in row_tree_pairs(len(rows), roots[view.includes(crown.tree[roots])]):
-                ballot.cast(number, router, shares, row, root)
+            for row, leaf in walks(view.pruned(crown), ballot.columns, roots[view.includes(crown.tree[roots])]):
+                ballot.cast(number, row, shares.take(leaf, axis=0))
         return ballot.result().to_batches()
 
     def _addressed(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         router, roots = self.crown.value.nodes.router, self.crown.value.roots
         ids, columns = rows["row_id"].to_numpy(), to_columns(rows["features"], self.width)
-        pairs = row_tree_pairs(len(rows), roots)
-        reached = ((router.left[router.descend(columns, row, root)], row) for row, root in pairs)
+        reached = ((router.left.take(leaf), row) for row, leaf in walks(router, columns, roots))
         for batch, row in batch_members(len(rows), reached):
             batch, row = batch[batch != NO_BATCH], row[batch != NO_BATCH]
             features = to_bytes(columns.take(row, axis=1).T)
@@ -163,12 +161,14 @@ class _Grove:
         for piece in read_pieces(held):
             shares = _gridded(piece.nodes.shares(self.class_weights))
             own_roots = roots[np.isin(crown.tree[roots], crown.tree[piece.roots])]
-            for row, root in row_tree_pairs(len(sent), own_roots):
-                found, start = positions_among(piece.roots, crown.router.descend(columns, row, root))
+            for row, top in walks(crown.router, columns, own_roots):
+                found, start = positions_among(piece.roots, top)
                 for number, view in enumerate(self.views):
                     in_view = np.flatnonzero(reachable[number][piece.roots][start])
                     if len(in_view):
-                        ballot.cast(number, view.pruned(piece.nodes), shares, row[found[in_view]], start[in_view])
+                        own = row[found[in_view]]
+                        leaf = view.pruned(piece.nodes).descend(columns, own, start[in_view])
+                        ballot.cast(number, own, shares.take(leaf, axis=0))
         return ballot.result()
 
 
@@ -179,10 +179,10 @@ class _Ballot:
         self.ids, self.columns = ids, columns
         self.votes = {0: np.zeros((classes, len(ids)))}
 
-    def cast(self, view: int, router: Router, shares: np.ndarray, row: np.ndarray, start: np.ndarray) -> None:
-        votes = self.votes.setdefault(view, np.zeros_like(self.votes[0]))
-        reached = shares.take(router.descend(self.columns, row, start), axis=0)
-        for class_votes, class_shares in zip(votes, reached.T):
+    def cast(self, view: int, row: np.ndarray, shares: np.ndarray) -> None:
+        if view not in self.votes:
+            self.votes[view] = np.zeros_like(self.votes[0])
+        for class_votes, class_shares in zip(self.votes[view], shares.T):
             class_votes += np.bincount(row, class_shares, len(self.ids))
 
     def result(self) -> pa.Table:

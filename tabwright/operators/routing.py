@@ -6,6 +6,9 @@ import numpy as np
 
 LEAF = -1
 
+# Testing a whole column costs as much as looking up one row in this many, plus a fixed number of rows.
+_ROWS_PER_LOOKUP, _FIXED_LOOKUPS = 12, 600
+
 
 class Router(NamedTuple):
     """Tree nodes as parallel arrays.
@@ -24,10 +27,39 @@ class Router(NamedTuple):
         moving, at = np.arange(len(rows)), reached
         while len(moving):
             feature = self.feature.take(at)
-            if feature.min() == LEAF:
+            arrived = np.flatnonzero(feature == LEAF)
+            # It is cheaper to let a few rows wait in their leaves than to copy all others.
+            if 4 * len(arrived) > len(at):
                 reached[moving] = at
-                inner = np.flatnonzero(feature != LEAF)
+                inner, arrived = np.flatnonzero(feature != LEAF), arrived[:0]
                 moving, at, rows, feature = (values.take(inner) for values in (moving, at, rows, feature))
             values = columns.take(feature * np.intp(columns.shape[1]) + rows)
-            at = self.left.take(at) + (values > self.threshold.take(at))
+            leaves, at = at.take(arrived), self.left.take(at) + (values > self.threshold.take(at))
+            at[arrived] = leaves
         return reached
+
+    def head_start(self, columns: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """For each of ``roots`` in turn, a node on every row's path from which ``descend`` can go on.
+
+        The nodes that hold a good share of the rows are passed by testing whole columns.
+        """
+        size = columns.shape[1]
+        least = size // _ROWS_PER_LOOKUP + _FIXED_LOOKUPS
+        if size < least:
+            return roots.repeat(size)
+        starts = np.empty((len(roots), size), dtype=np.intp)
+        for root, own in zip(roots.tolist(), starts):
+            nodes, places, waiting = [root], np.zeros(size, dtype=np.uint8), [(0, np.ones(size, dtype=bool), size)]
+            while waiting and len(nodes) <= np.iinfo(places.dtype).max:
+                place, inside, count = waiting.pop()
+                node = nodes[place]
+                if count < least or self.feature[node] == LEAF:
+                    continue
+                right = inside & (columns[self.feature[node]] > self.threshold[node])
+                moved = np.count_nonzero(right)
+                places += right.view(np.uint8) * np.uint8(len(nodes) - place)
+                waiting += [(place, inside ^ right, count - moved), (len(nodes), right, moved)]
+                nodes[place] = self.left[node]
+                nodes.append(self.left[node] + 1)
+            np.array(nodes, dtype=np.intp).take(places, out=own, mode="clip")
+        return starts.ravel()
