@@ -20,7 +20,7 @@ from tabwright.features.stage import Setting
 from tabwright.functions.draws import DEFAULT_SEED
 from tabwright.functions.values import column, pick
 from tabwright.learners import splits
-from tabwright.learners.base import Classifier, ClassifierModel, TrainingSet, feature_array
+from tabwright.learners.base import Classifier, ClassifierModel, Examples, TrainingSet, feature_array
 from tabwright.learners.binning import Bins, find_bins
 from tabwright.learners.growth import grow_forest, node_bytes
 from tabwright.learners.nodes import UNLIMITED_DEPTH, read_pieces
@@ -119,7 +119,13 @@ class RandomForest(_ForestClassifier):
 
     def _bin_features(self, training: TrainingSet) -> Bins:
         bins = find_bins(training.blocks, self.settings.maxBins)
-        training.blocks.rewrite(lambda block: block._replace(codes=bins.codes(block.columns)))
+
+        def coded(block: Examples) -> Examples:
+            # Exact bins order the rows as their values do, so the much shorter codes take the place of those.
+            codes = bins.codes(block.columns)
+            return block._replace(columns=codes if bins.is_exact else block.columns, codes=codes)
+
+        training.blocks.rewrite(coded)
         return bins
 
 

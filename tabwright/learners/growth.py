@@ -114,11 +114,22 @@ def _may_doubt(rules: Rules) -> bool:
     return rules.bins is not None and not rules.bins.is_exact
 
 
+def _has_only_codes(rules: Rules) -> bool:
+    return rules.bins is not None and rules.bins.is_exact
+
+
+def _for_blocks(rules: Rules, router: Router) -> Router:
+    """The router with thresholds on the scale of the blocks' ``columns``."""
+    if not _has_only_codes(rules):
+        return router
+    return router._replace(threshold=rules.bins.last_below(router.feature, router.threshold))
+
+
 def _find_cuts(blocks: Blocks, rules: Rules, crown: Nodes, frontier: Frontier, row_count: int) -> Cuts:
     """One pass for the tallies. Before it comes one for the extents of random thresholds, after it any for doubts."""
     trees, first_tree = crown.tree[frontier.node], crown.tree[0]
     context = blocks.frame.sparkSession.sparkContext
-    shared = context.broadcast((rules, crown.router, _places(len(crown.tree), frontier.node)))
+    shared = context.broadcast((rules, _for_blocks(rules, crown.router), _places(len(crown.tree), frontier.node)))
     # The nodes of a few trees are tallied together, and their tallies are then cut into shards.
     cells, firsts = _cells(rules, crown.rows[frontier.node]), np.append(run_starts(trees), len(trees))
     shard_cells = min(SHARD_CELLS, cells.sum() // blocks.partitions + 1)
@@ -196,16 +207,14 @@ def _grow_subtrees(
     if not batches:
         return pieces
 
-    plan, first_tree = spark.sparkContext.broadcast((crown.router, tops, small, batches)), crown.tree[0]
-    # Where every value has a bin of its own, the much shorter codes travel in place of the values.
-    as_codes = rules.bins is not None and rules.bins.is_exact
+    plan = spark.sparkContext.broadcast((_for_blocks(rules, crown.router), tops, small, batches))
+    first_tree, as_codes = crown.tree[0], _has_only_codes(rules)
     value_type = rules.bins.code_type if as_codes else np.float64
     record = np.dtype([("values", value_type, (rules.width,)), ("label", np.int16), ("seed", np.uint64)])
 
     def scatter(wave: slice, block: Examples) -> Iterator[pa.RecordBatch]:
         router, tops, small, _ = plan.value
-        values = block.codes if as_codes else block.columns
-        records = np.rec.fromarrays([values.T, block.labels, block.seeds], record).view(f"V{record.itemsize}")
+        records = np.rec.fromarrays([block.columns.T, block.labels, block.seeds], record).view(f"V{record.itemsize}")
         places = _places(len(router.left), small.node[wave])
         found = _entries(rules, router, places, first_tree, tops.tree[wave], block)
         reached = ((router.left[small.node[wave][entries.at]], entries.row) for entries in found)
@@ -219,7 +228,8 @@ def _grow_subtrees(
         batch = key[0].as_py()
         tops, small = take(tops, batches[batch]), take(small, batches[batch])
         records = np.frombuffer(b"".join(sent["records"].to_pylist()), record)
-        examples, own_rules = Examples(*(records[name].T.copy() for name in record.names)), rules
+        as_stored = Examples(*(records[name].T.copy() for name in record.names))
+        examples, own_rules = as_stored, rules
         if as_codes:
             examples = examples._replace(columns=rules.bins.values(examples.columns), codes=examples.columns)
         elif rules.bins is not None:
@@ -229,7 +239,7 @@ def _grow_subtrees(
         grown = []
         for some in slices_by_weight(tops.rows, ENTRIES_AT_ONCE):
             places = _places(len(router.left), small.node[some])
-            entries = concat(list(_entries(rules, router, places, first_tree, tops.tree[some], examples)))
+            entries = concat(list(_entries(rules, router, places, first_tree, tops.tree[some], as_stored)))
             nodes = _finish_subtrees(own_rules, take(tops, some), take(small, some), examples, entries)
             grown.append(Piece(grove, batch, small.node[some], nodes).as_row())
         return pa.Table.from_pylist(grown)

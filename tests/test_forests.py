@@ -156,3 +156,16 @@ def test_rows_travel_to_their_subtrees_as_codes_if_every_value_has_a_bin(table,
     subtrees = [piece for piece in read_pieces(model.pieces.toArrow()) if piece.batch >= 0]
     moved_rows = sum(piece.nodes.rows[: len(piece.roots)].sum() for piece in subtrees)
     assert sent[0].agg(F.sum(F.length("records"))).first()[0] == moved_rows * (MATRIX.shape[1] + 10)
+
+
+def test_tasks_hold_only_codes_if_every_value_has_a_bin(table, monkeypatch):
+    held, stream = [], blocks.Blocks.stream
+
+    def recording(self, *given):
+        held.extend(blocks.unpacked([self.frame.toArrow()]))
+        return stream(self, *given)
+
+    monkeypatch.setattr(blocks.Blocks, "stream", recording)
+    RandomForest(numTrees=1, maxDepth=1).fit(table)
+    assert all(block.columns is block.codes for block in held)
+    assert sum(block.columns.nbytes for block in held) == MATRIX.size
