@@ -150,8 +150,9 @@ def _find_cuts(blocks: Blocks, rules: Rules, crown: Nodes, frontier: Frontier, r
 
     def extents(stretch: Iterable[Examples], _: dict) -> Iterator[tuple[int, np.ndarray]]:
         block = Examples.joined(stretch)
+        measure = splits.Extents(block.columns)
         for run, found, own_shards in entries(block):
-            extent = splits.extents(block, found, run.stop - run.start)
+            extent = measure.of(found, run.stop - run.start)
             yield from ((number, extent[:, own]) for number, own in own_shards.items())
 
     min_leaf = rules.trees.min_leaf[trees]
@@ -257,8 +258,9 @@ def _grow_subtrees(
 def _finish_subtrees(rules: Rules, tops: Nodes, frontier: Frontier, examples: Examples, entries: Entries) -> Nodes:
     """The same steps as in the crown, on rows that are all at hand."""
     nodes, frontier = concat([tops]), frontier._replace(node=np.arange(len(frontier.node)))
+    extents = splits.Extents(examples.columns) if rules.bins is None else None
     while len(frontier.node):
-        extent = splits.extents(examples, entries, len(frontier.node)) if rules.bins is None else None
+        extent = extents and extents.of(entries, len(frontier.node))
         proposals = splits.propose(rules, rules.trees.min_leaf[nodes.tree[frontier.node]], frontier, extent)
         cuts = splits.search(rules, proposals, splits.tally(rules, proposals, examples, entries)).cuts
         nodes, frontier, moves = splits.advance(rules, nodes, frontier, cuts)

@@ -112,17 +112,34 @@ def streams(seeds: np.ndarray, first: int, count: int) -> np.ndarray:
     return mix(seeds[:, None] + np.arange(first + 1, first + count + 1, dtype=np.uint64) * _STRIDE)
 
 
-def extents(examples: Examples, entries: Entries, nodes: int) -> np.ndarray:
-    """Per open node and feature, minus the lowest and the highest value, so both merge by maximum."""
-    order = np.argsort(entries.at.astype(np.min_scalar_type(nodes)), kind="stable")
-    at, row = entries.at.take(order), entries.row.take(order)
-    starts, found = run_starts(at), np.full((2, len(examples.columns), nodes), -np.inf)
-    present = slice(None) if len(starts) == nodes else at[starts]
-    for feature, values in enumerate(examples.columns):
-        values = values.take(row)
-        found[0, feature, present] = -np.minimum.reduceat(values, starts)
-        found[1, feature, present] = np.maximum.reduceat(values, starts)
-    return found.swapaxes(1, 2)
+class Extents:
+    """Measures the ranges of the features in nodes. Those with two values, such as one-hot ones, go eight at a time."""
+
+    def __init__(self, columns: np.ndarray):
+        low, high = columns.min(axis=1, keepdims=True), columns.max(axis=1, keepdims=True)
+        is_high = columns == high
+        self.columns, self.is_flag = columns, (is_high | (columns == low)).all(axis=1)
+        self.low, self.high = low[self.is_flag], high[self.is_flag]
+        self.bits = np.ascontiguousarray(np.packbits(is_high[self.is_flag], axis=0))
+
+    def of(self, entries: Entries, nodes: int) -> np.ndarray:
+        """Per open node and feature, minus the lowest and the highest value, so both merge by maximum."""
+        order = np.argsort(entries.at.astype(np.min_scalar_type(nodes)), kind="stable")
+        at, row = entries.at.take(order), entries.row.take(order)
+        starts = run_starts(at)
+        found = np.empty((2, len(self.columns), len(starts)))
+        for feature in np.flatnonzero(~self.is_flag):
+            values = self.columns[feature].take(row)
+            found[0, feature] = -np.minimum.reduceat(values, starts)
+            found[1, feature] = np.maximum.reduceat(values, starts)
+        bits = self.bits.take(row, axis=1)
+        for side, sign, extreme in zip(found, (-1, 1), (np.bitwise_and, np.bitwise_or)):
+            is_high = np.unpackbits(extreme.reduceat(bits, starts, axis=1), axis=0, count=len(self.low))
+            side[self.is_flag] = np.where(is_high, sign * self.high, sign * self.low)
+        if len(starts) < nodes:
+            present, found = found, np.full((2, len(self.columns), nodes), -np.inf)
+            found[..., at[starts]] = present
+        return found.swapaxes(1, 2)
 
 
 def propose(rules: Rules, min_leaf: np.ndarray, frontier: Frontier, extent: np.ndarray | None) -> Proposals:

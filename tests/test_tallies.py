@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tabwright.learners.splits import PackedTally
+from tabwright.learners.splits import Entries, Extents, PackedTally
 from tabwright.runtime.arrays import KeyedSums
 
 
@@ -14,3 +14,15 @@ def test_packed_tallies_take_three_bytes_a_cell_and_merge_without_overflow(spaci
     np.testing.assert_array_equal(keys, counted.keys)
     np.testing.assert_array_equal(sums, 2 * counted.sums)
     assert not len(PackedTally.merged([empty, empty]).unpacked().keys)
+
+
+@pytest.mark.parametrize("flags, entries", [(0, 200), (19, 200), (19, 0)])
+def test_features_with_two_values_are_measured_as_bits(flags, entries):
+    random = np.random.default_rng(0)
+    columns = np.vstack([random.normal(size=(2, 200)), np.where(random.random((flags, 200)) < 0.2, 2.5, -1)])
+    row, at, extents = np.arange(entries), random.integers(1, 90, entries), Extents(columns)
+    expected = np.full((2, 90, len(columns)), -np.inf)
+    for side, sign in zip(expected, (-1, 1)):
+        np.maximum.at(side, at, sign * columns.T[row])
+    np.testing.assert_array_equal(extents.of(Entries(row, at, np.ones(entries)), 90), expected)
+    assert len(extents.bits) == -(-flags // 8)
