@@ -89,7 +89,7 @@ def _grow_crown(
     small = []
     while len(frontier.node):
         frontier = _in_tree_order(crown, frontier)
-        count = _nodes_in_pass(rules, take(crown, frontier.node), blocks.partitions)
+        count = _nodes_in_pass(rules, take(crown, frontier.node), frontier, blocks.partitions)
         now, later = take(frontier, slice(count)), take(frontier, slice(count, None))
         crown, opened, _ = splits.advance(rules, crown, now, _find_cuts(blocks, rules, crown, now, row_count))
         if len(crown.tree) > MAX_CROWN_NODES:
@@ -102,12 +102,16 @@ def _grow_crown(
     return crown, _in_tree_order(crown, concat(small))
 
 
-def _nodes_in_pass(rules: Rules, open_nodes: Nodes, tasks: int) -> int:
+def _nodes_in_pass(rules: Rules, open_nodes: Nodes, frontier: Frontier, tasks: int) -> int:
     """A pass takes all open nodes of a tree or none. The tasks share out its tallies, but each hears of all doubts."""
-    firsts = run_starts(open_nodes.tree)
-    cells = np.add.reduceat(_cells(rules, open_nodes.rows), firsts)
-    most = PASS_CELLS * (1 if _may_doubt(rules) else tasks)
-    return int(np.append(firsts, len(open_nodes.tree))[slices_by_weight(cells, most)[0].stop])
+    firsts, cells = run_starts(open_nodes.tree), _cells(rules, open_nodes.rows)
+    if _may_doubt(rules):
+        # Only a bin with several values can be in doubt. It takes two rows, and counts as two cells.
+        mixed_bins = np.add.reduceat(rules.bins.low < rules.bins.high, rules.bins.starts[:-1], dtype=int)
+        features = splits.propose(rules, rules.trees.min_leaf[open_nodes.tree], frontier, None).features
+        cells = np.maximum(cells, tasks * np.minimum(open_nodes.rows[:, None], 2 * mixed_bins[features]).sum(axis=1))
+    by_tree = slices_by_weight(np.add.reduceat(cells, firsts), PASS_CELLS * tasks)
+    return int(np.append(firsts, len(open_nodes.tree))[by_tree[0].stop])
 
 
 def _may_doubt(rules: Rules) -> bool:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tabwright.learners import blocks, cuts
+from tabwright.learners import blocks, cuts, growth
 from tabwright.learners.adaboost import AdaBoost
 from tabwright.learners.forest import RandomForest
 from tabwright.learners.gradient_boosting import GradientBoosting
@@ -73,3 +73,15 @@ def test_a_model_is_the_same_on_two_tasks_and_on_four(spark, learner, monkeypatc
 def test_a_forest_collects_its_cuts_but_not_the_slices_of_its_bins(spark, collected_bytes):
     model = RandomForest(keyCol="key", numTrees=4, maxDepth=2, maxBins=64).fit(table_of(spark, *continuous(2_000)))
     assert model.settings.numNodes > 20 and sum(collected_bytes) < 30_000
+
+
+def test_features_with_exact_bins_do_not_add_passes_for_doubts(spark, monkeypatch):
+    passes, find_cuts = [], growth._find_cuts
+    monkeypatch.setattr(growth, "_find_cuts", lambda *given: passes.append(given) or find_cuts(*given))
+    monkeypatch.setattr(growth, "PASS_CELLS", 1_200)
+    matrix, labels = continuous(2_000)
+    matrix[:, 1:] = matrix[:, 1:].round()
+    RandomForest(keyCol="key", numTrees=4, maxDepth=1, maxBins=64, featuresPerSplit=3).fit(
+        table_of(spark, matrix, labels)
+    )
+    assert len(passes) == 1
