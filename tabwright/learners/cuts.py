@@ -179,13 +179,19 @@ def _sliced(
     statistics_of: Callable[[np.ndarray], np.ndarray],
 ) -> Slices:
     """Sum the entries (``row`` in ``node``) that lie in a doubt, by equal slices of its range of doubles."""
-    candidates = np.flatnonzero(np.isin(node, nodes))
-    entries, doubts = [candidates[:0]], [candidates[:0]]
+    candidates = np.flatnonzero((node >= 0) & (node <= nodes.max(initial=-1)))
+    entries, doubts, their_nodes = [candidates[:0]], [candidates[:0]], node.take(candidates)
     for feature in np.unique(features):
         own = np.flatnonzero(features == feature)
-        entry = candidates[np.isin(node[candidates], nodes[own])]
+        # A node's doubts lie close to its best cut, so their range rules out most rows without a search.
+        lowest, highest = np.full((2, nodes.max() + 1), [[np.inf], [-np.inf]])
+        np.minimum.at(lowest, nodes[own], lows[own])
+        np.maximum.at(highest, nodes[own], highs[own])
+        entry = candidates.take(np.flatnonzero((lowest <= highest).take(their_nodes)))
+        values, at = columns[feature].take(row.take(entry)), node.take(entry)
+        near = np.flatnonzero((lowest.take(at) <= values) & (values <= highest.take(at)))
         # Ranked among the lower ends, a node and a value fit one sortable number.
-        ends, values = np.unique(lows[own]), columns[feature].take(row[entry])
+        ends, entry, values = np.unique(lows[own]), entry.take(near), values.take(near)
         starts = nodes[own] * (len(ends) + 1) + np.searchsorted(ends, lows[own], "right")
         places = node[entry] * (len(ends) + 1) + np.searchsorted(ends, values, "right")
         doubt = own[np.searchsorted(starts, places, "right") - 1]

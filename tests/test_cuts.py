@@ -85,3 +85,12 @@ def test_features_with_exact_bins_do_not_add_passes_for_doubts(spark, monkeypatc
         table_of(spark, matrix, labels)
     )
     assert len(passes) == 1
+
+
+def test_only_rows_near_a_doubt_are_searched_for(monkeypatch):
+    searched, search, row = [], np.searchsorted, np.arange(10_000)
+    monkeypatch.setattr(np, "searchsorted", lambda *given: searched.append(len(given[1])) or search(*given))
+    doubts = map(np.array, ([1, 1], [0, 0], [100.0, 160.0], [140.0, 200.0]))
+    slices = cuts._sliced(*doubts, row[None] * 1.0, row, row % 4 - 1, lambda chosen: np.ones((1, len(chosen))))
+    assert list(slices.low) == [*range(102, 140, 4), *range(162, 200, 4)] and slices.sums.sum() == 20
+    assert max(searched) == 25
