@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.learners import blocks, growth
+from tabwright.learners import blocks, growth, voting
 from tabwright.learners.forest import ExtraTrees, ForestModel, RandomForest
 from tabwright.learners.nodes import read_pieces
 from tabwright.learners.voting import WholeForest
@@ -169,3 +169,18 @@ def test_tasks_hold_only_codes_if_every_value_has_a_bin(table, monkeypatch):
     RandomForest(numTrees=1, maxDepth=1).fit(table)
     assert all(block.columns is block.codes for block in held)
     assert sum(block.columns.nbytes for block in held) == MATRIX.size
+
+
+def test_a_row_is_not_copied_for_every_tree_of_a_joined_forest(spark, table, monkeypatch):
+    model, sent, cogroup = RandomForest(keyCol="key", numTrees=12).fit(table), [], voting.cogroup_in_pieces
+    expected = probabilities(model, table)
+
+    def recording(source, source_rows, send, *others):
+        sent.append(send(source).count())
+        return cogroup(source, source_rows, send, *others)
+
+    monkeypatch.setattr(voting, "cogroup_in_pieces", recording)
+    monkeypatch.setattr(ForestModel, "_fits_broadcast", lambda model: False)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    np.testing.assert_allclose(probabilities(model, table), expected, atol=1e-11)
+    assert 0 < sum(sent) <= 2 * len(LABELS)
