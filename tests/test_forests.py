@@ -184,3 +184,13 @@ def test_a_row_is_not_copied_for_every_tree_of_a_joined_forest(spark, table, mon
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
     np.testing.assert_allclose(probabilities(model, table), expected, atol=1e-11)
     assert 0 < sum(sent) <= 2 * len(LABELS)
+
+
+def test_trees_that_differ_only_in_their_minimum_leaf_share_the_rows_they_move(table, monkeypatch):
+    sent, flat_map = [], blocks.Blocks.flat_map
+    monkeypatch.setattr(blocks.Blocks, "flat_map", lambda *given: sent.append(flat_map(*given)) or sent[-1])
+    forest = RandomForest(keyCol="key", numTrees=4, featuresPerSplit=5)
+    for leaves in ([1], [1, 2]):
+        forest.predict_candidates(table, table, [{forest.minLeaf: least} for least in leaves])
+    alone, both = (moved.agg(F.sum(F.length("records"))).first()[0] for moved in sent)
+    assert both < 1.4 * alone
