@@ -194,3 +194,14 @@ def test_trees_that_differ_only_in_their_minimum_leaf_share_the_rows_they_move(t
         forest.predict_candidates(table, table, [{forest.minLeaf: least} for least in leaves])
     alone, both = (moved.agg(F.sum(F.length("records"))).first()[0] for moved in sent)
     assert both < 1.4 * alone
+
+
+@pytest.mark.parametrize(
+    "learner, row_bytes", [(ExtraTrees(), 5 + 10), (RandomForest(bootstrap=False, maxBins=16), 3 * 8 + 2 + 10)]
+)
+def test_each_feature_with_few_values_travels_as_a_code(table, monkeypatch, learner, row_bytes):
+    sent, flat_map = [], blocks.Blocks.flat_map
+    monkeypatch.setattr(blocks.Blocks, "flat_map", lambda *given: sent.append(flat_map(*given)) or sent[-1])
+    pieces = read_pieces(learner.fit(table, {learner.numTrees: 1, learner.featuresPerSplit: 5}).pieces.toArrow())
+    moved_rows = sum(piece.nodes.rows[: len(piece.roots)].sum() for piece in pieces if piece.batch >= 0)
+    assert sent[0].agg(F.sum(F.length("records"))).first()[0] == moved_rows * row_bytes
