@@ -3,7 +3,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tabwright.operators import cells, joins, neighbours
+from tabwright.operators import cells, joins, neighbours, smote
 from tabwright.operators.neighbours import class_neighbours
 from tabwright.operators.smote import synthetic_rows
 from tabwright.plans.risk import records
@@ -117,3 +117,11 @@ def test_every_wine_grade_grows_to_the_largest(spark, small_dir):
         assert grade.sample_id.head(grade.sample_id.count()).is_monotonic_increasing and grade.sample_id.count() > 1
     deviations = real.loc[:, "fixed_acidity":].std(ddof=0)
     assert_interpolated(grown[grown.sample_id.isna()], real.set_index("sample_id"), "quality", deviations)
+
+
+def test_a_base_meets_its_draws_once_and_not_once_per_neighbour(spark, monkeypatch):
+    made, segments = [], smote._segments
+    monkeypatch.setattr(smote, "_segments", lambda *given: made.append(segments(*given)) or made[-1])
+    table = table_of(spark, np.random.default_rng(6).normal(size=(100, 3)), ["few"] * 20 + ["many"] * 80)
+    assert synthetic_rows(table, "label", "id", FEATURES).count() == 60
+    assert made[0].count() == 20
