@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabwright.runtime.session import ship_package
+from tabwright.runtime.session import limit_batch_bytes, ship_package
 from tabwright.runtime.storage import materialise
 
 BLOCK_ROWS = 8_192
@@ -62,6 +62,8 @@ class Blocks:
         Rows are packed where they lie. Whole blocks are moved only if some task would have too many.
         """
         ship_package(rows.sparkSession)
+        # To Spark a block is one row, so its limit on the rows of a batch would let a task hold a great many.
+        limit_batch_bytes(rows.sparkSession)
         weight = math.ceil(width / _USUAL_WIDTH)
         busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, weight * row_count // task_rows)
         partitions = max(2, busy_cores, math.ceil(weight * row_count / MOST_ROWS_PER_TASK))

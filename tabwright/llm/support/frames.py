@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.values import column
 from tabwright.runtime import bounds, storage
-from tabwright.runtime.session import ship_package
+from tabwright.runtime.session import limit_batch_bytes, ship_package
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -22,8 +21,7 @@ def prepare(spark: SparkSession) -> None:
     session has its own. No result depends on it.
     """
     ship_package(spark)
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+    limit_batch_bytes(spark)
 
 
 def text_or_empty(name: str) -> Column:

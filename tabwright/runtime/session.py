@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tabwright.runtime import storage
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -27,6 +28,12 @@ def session_builder(app_name: str = "tabwright") -> SparkSession.Builder:
     )
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Keep the batches that Python tasks receive small, unless the session has a limit of its own."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send the package's source to the executors, once per application.
 

@@ -46,3 +46,13 @@ def test_partials_leave_after_each_stretch_and_every_task_gets_the_sent_values(s
     partials = packed.stream(scaled_rows, sum, factors)
     assert max(blocks.unpacked([partials.toArrow()])) <= 3 * 3_000
     assert packed.finish_by_shard(partials, sum, lambda _, total: total) == [80_000, 120_000]
+
+
+def test_a_task_receives_its_blocks_a_few_megabytes_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 1)
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    with blocks.Blocks.packed(spark.newSession().range(32), 32, lambda _: bytes(1 << 20), 10**6) as large:
+        assert max(large.frame.mapInArrow(sizes, "size bigint").collect()).size < 6 << 20
